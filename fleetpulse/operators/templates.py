@@ -1,28 +1,26 @@
-"""Discovering message templates, and the time windows in which a host's use of them is unusual.
+"""Discovering message templates.
 
 Nothing is known in advance about any message, except that numbers are values. Entries are reduced to their distinct
 shapes, of which there are far fewer, and templates are learnt by comparing those:
 
-* A word is variable if several shapes are equal in everything but that word. Blanking it makes further shapes
-  alike, so this repeats until nothing changes. Shapes meet by a hash of "everything but that word", never in pairs.
-* An opening that is followed by many different words and many different lengths introduces free text.
+1. A word is variable if several shapes are equal in everything but that word. Blanking it makes further shapes
+   alike, so this repeats until nothing changes. Shapes meet by a hash of "everything but that word", never in pairs.
+2. A rare shape that has no such neighbours joins a template that it fits.
+3. An opening that is followed by many different words and many different lengths introduces free text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import period_start
-from fleetpulse.operators.detection import detect_issues
+from fleetpulse.plans.barrier import computed_once
 from fleetpulse.session import materialize
-from fleetpulse.settings import Rules
 
+NUMBER = "<n>"
 VARIABLE = "<*>"
 FREE_TEXT = "<...>"
 
-_NUMBER = "<n>"
-
-# A host's own history outweighs the fleet's once it has more than this many entries to show.
-_FLEET_WEIGHT = 200
+# The key of a `key=value` pair is a word of its own, so that it stays when its value is blanked.
+_WORD = r"\w++=|\S++"
 
 
 def assign_templates(entries: DataFrame, min_variants: int = 3, min_endings: int = 8) -> DataFrame:
@@ -31,43 +29,57 @@ def assign_templates(entries: DataFrame, min_variants: int = 3, min_endings: int
     A word becomes `<*>` once `min_variants` different ones were seen in its place. A message ends in `<...>` from
     where `min_endings` different continuations of as many lengths were seen. The id is a hash of the template.
     """
-    shaped = entries.withColumn("_shape", F.regexp_replace("message", r"[0-9]++(?:\.[0-9]++)*+", _NUMBER))
-    words = F.regexp_extract_all("_shape", F.lit(r"[^\s=]++=?|="), 0)
-    shapes = materialize(shaped.select("_shape").distinct().select(F.md5("_shape").alias("_key"), words.alias("words")))
+    shape = F.regexp_replace("message", r"[0-9]++(?:\.[0-9]++)*+", NUMBER)
+    words = F.regexp_extract_all("shape", F.lit(_WORD), 0)
+    distinct_shapes = entries.select(shape.alias("shape")).distinct()
+    shapes = materialize(distinct_shapes.select(_digest(F.col("shape")).alias("_shape"), words.alias("words")))
     while not (blanks := materialize(_variable_places(shapes, min_variants))).isEmpty():
-        shapes = materialize(_blank_out(shapes, blanks))
-    text = F.replace(F.array_join("words", " "), F.lit("= "), F.lit("="))
-    templates = _cut_free_text(shapes, min_endings).select("_key", text.alias("template"))
-    known = materialize(templates.select("_key", F.xxhash64("template").alias("template_id"), "template"))
-    return shaped.withColumn("_key", F.md5("_shape")).join(known, "_key").drop("_key", "_shape")
+        shapes = materialize(_rewrite(shapes, blanks, _blanked()))
+    endings = _fitting_blanks(shapes).join(_free_text_starts(shapes, min_endings), "form", "full")
+    cut_short = F.array_append(F.slice(_blanked(), 1, F.col("start")), FREE_TEXT)
+    text = F.regexp_replace(F.array_join("words", " "), r"(?<=\w=) ", "")
+    templates = _rewrite(shapes, endings, F.coalesce(cut_short, _blanked())).select(
+        "_shape", F.xxhash64(text).alias("template_id"), text.alias("template")
+    )
+    keyed = entries.withColumn("_shape", computed_once(shape)).withColumn("_shape", _digest(F.col("_shape")))
+    return keyed.join(materialize(templates), "_shape").drop("_shape")
+
+
+def _digest(text: Column) -> Column:
+    """128 bits that stand for a text, so that entries need not carry it through a join."""
+    return F.struct(F.xxhash64(text).alias("low"), F.xxhash64(F.lit(1), text).alias("high"))
 
 
-def _form() -> Column:
-    return F.xxhash64("words").alias("form")
+def _forms(shapes: DataFrame) -> DataFrame:
+    """The distinct lists of `words` that the shapes have come to, each with its hash, `form`, and its `length`."""
+    return shapes.select("words").distinct().withColumns({"form": F.xxhash64("words"), "length": F.size("words")})
 
 
 def _places(shapes: DataFrame) -> DataFrame:
-    """One row per word of each distinct form, with hashes of the words `before` it and of all `others`."""
-    in_form = Window.partitionBy("form").orderBy("place")
-    whole_form = in_form.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mark = F.xxhash64("place", "word")
-    return (
-        shapes.select("words")
-        .distinct()
-        .select(_form(), F.size("words").alias("length"), "words")
-        .select("form", "length", F.posexplode("words").alias("place", "word"))
-        .withColumns(
-            {
-                "before": F.bit_xor(mark).over(in_form).bitwiseXOR(mark),
-                "others": F.bit_xor(mark).over(whole_form).bitwiseXOR(mark),
-            }
-        )
-    )
+    """One row per word of each form."""
+    return _forms(shapes).select("form", "length", F.posexplode("words").alias("place", "word"))
+
+
+def _blanked() -> Column:
+    return F.transform("words", lambda word, place: F.when(F.array_contains("blanks", place), VARIABLE).otherwise(word))
+
+
+def _rewrite(shapes: DataFrame, per_form: DataFrame, words: Column) -> DataFrame:
+    joined = shapes.withColumn("form", F.xxhash64("words")).join(per_form, "form", "left")
+    return joined.select("_shape", words.alias("words"))
 
 
 def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Per form, the places that are not yet blank but should be: several words fit there, or a blank already does."""
-    places = _places(shapes).where(F.col("length") > 1)
+    """Per form, the `blanks` still to be made: places where several words fit, or where a blank already does."""
+    marks = F.transform("words", lambda word, place: F.xxhash64(place, word))
+    all_marks = F.aggregate(marks, F.lit(0).cast("bigint"), lambda total, mark: total.bitwiseXOR(mark))
+    places = (
+        _forms(shapes)
+        .where(F.col("length") > 1)
+        .withColumn("all_marks", all_marks)
+        .select("form", "all_marks", F.posexplode("words").alias("place", "word"))
+        .withColumn("others", F.col("all_marks").bitwiseXOR(F.xxhash64("place", "word")))
+    )
     variable = (
         places.groupBy("others", "place")
         .agg(F.count("*").alias("variants"), F.bool_or(F.col("word") == VARIABLE).alias("blank"))
@@ -77,81 +89,36 @@ def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
     return changing.groupBy("form").agg(F.collect_list("place").alias("blanks"))
 
 
-def _blank_out(shapes: DataFrame, blanks: DataFrame) -> DataFrame:
-    words = F.transform("words", lambda word, place: F.when(F.array_contains("blanks", place), VARIABLE).otherwise(word))
-    return shapes.select("*", _form()).join(blanks, "form", "left").select("_key", words.alias("words"))
+def _fitting_blanks(shapes: DataFrame) -> DataFrame:
+    """Per form, the `blanks` of the most general form that it is an instance of.
 
-
-def _cut_free_text(shapes: DataFrame, min_endings: int) -> DataFrame:
-    places = _places(shapes).where(F.col("place") > 1)
-    openings = (
-        places.groupBy("before")
-        .agg(F.least(F.count_distinct("word"), F.count_distinct("length")).alias("endings"))
-        .where(F.col("endings") >= min_endings)
-    )
-    cuts = places.join(openings, "before").groupBy("form").agg(F.min("place").alias("cut"))
-    words = F.coalesce(F.array_append(F.slice("words", 1, F.col("cut")), FREE_TEXT), "words")
-    return shapes.select("*", _form()).join(cuts, "form", "left").select("_key", words.alias("words"))
-
-
-def sequence_anomalies(
-    entries: DataFrame, window_seconds: int = 600, cutoff: float = 10.0, rules: Rules = Rules()
-) -> DataFrame:
-    """Per host and time window, how unusual its mix of templates and their order are for that host.
-
-    `mix_surprise` is about the template that is most over-represented, and `order_surprise` about the one that most
-    often follows a template that it seldom follows otherwise. A surprise of s has a chance of at most exp(-s), and
-    `unusual_template` names the greater one. A window is `anomalous` if a surprise passes `cutoff` although none of
-    the fixed rules fires on it.
+    A form is tried only with the distinct sets of blanks that go with its length and with a fixed word that it has.
     """
-    scope = ["host_id", "window_start"]
-    windowed = entries.withColumn("window_start", period_start("log_timestamp", window_seconds))
-    previous = F.lag("template_id").over(Window.partitionBy(*scope).orderBy("log_timestamp", "id"))
-    # Each entry is counted in two contexts: anywhere in its window, and after the template before it.
-    anywhere = F.lit(0).cast("bigint")
-    counts = materialize(
-        assign_templates(windowed)
-        .withColumn("previous", previous)
-        .withColumn("context", F.explode(F.array_compact(F.array(anywhere, "previous"))))
-        .groupBy(*scope, "context", "template")
-        .agg(F.count("*").alias("seen"))
-    )
-    is_mix, surprise = F.col("context") == anywhere, F.col("surprise")
-    windows = (
-        _with_surprise(counts)
-        .groupBy(*scope)
+    is_blank = F.col("word") == VARIABLE
+    layouts = (
+        _places(shapes.where(F.array_contains("words", VARIABLE)))
+        .groupBy("form", "length")
         .agg(
-            F.sum(F.when(is_mix, F.col("seen"))).alias("entries"),
-            F.max(F.when(is_mix, surprise)).alias("mix_surprise"),
-            F.max(F.when(~is_mix, surprise).otherwise(0.0)).alias("order_surprise"),
-            F.max(F.struct("surprise", "template"))["template"].alias("unusual_template"),
+            F.sort_array(F.collect_list(F.when(is_blank, F.col("place")))).alias("blanks"),
+            F.min(F.when(~is_blank, F.struct("place", "word"))).alias("first_fixed"),
         )
+        .select("length", "first_fixed.*", "blanks")
+        .distinct()
     )
-    fired = detect_issues(windowed, scope, rules).select(*scope, F.lit(True).alias("rule_fired")).distinct()
-    return (
-        windows.join(fired, scope, "left")
-        .fillna(False, "rule_fired")
-        .withColumn("anomalous", (F.greatest("mix_surprise", "order_surprise") > cutoff) & ~F.col("rule_fired"))
-    )
-
+    tried = _places(shapes).join(layouts, ["length", "place", "word"]).join(_forms(shapes), ["form", "length"])
+    known = _forms(shapes).select(F.col("form").alias("general"))
+    fitting = tried.withColumn("general", F.xxhash64(_blanked())).join(known, "general", "left_semi")
+    return fitting.groupBy("form").agg(F.max(F.struct(F.size("blanks"), "blanks"))["blanks"].alias("blanks"))
 
-def _with_surprise(counts: DataFrame) -> DataFrame:
-    """Add `surprise`: the Chernoff exponent of seeing a template this often, given the host's other windows."""
 
-    def with_total(rows: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
-        return rows.join(rows.groupBy(*keys).agg(F.sum(column).alias(name)), keys)
-
-    in_host = counts.groupBy("host_id", "context", "template").agg(F.sum("seen").alias("host_seen"))
-    in_fleet = in_host.groupBy("context", "template").agg(F.sum("host_seen").alias("fleet_seen"))
-    habits = with_total(in_host, ["host_id", "context"], "host_seen", "host_chances").join(
-        with_total(in_fleet, ["context"], "fleet_seen", "fleet_chances"), ["context", "template"]
-    )
-    seen, chances = F.col("seen"), F.col("chances")
-    fleet_rate = (F.col("fleet_seen") - seen + 1) / (F.col("fleet_chances") - chances + 1)
-    host_rate = (F.col("host_seen") - seen + _FLEET_WEIGHT * fleet_rate) / (F.col("host_chances") - chances + _FLEET_WEIGHT)
-    expected = chances * host_rate
-    return (
-        with_total(counts, ["host_id", "window_start", "context"], "seen", "chances")
-        .join(habits, ["host_id", "context", "template"])
-        .withColumn("surprise", F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).otherwise(0.0))
+def _free_text_starts(shapes: DataFrame, min_endings: int) -> DataFrame:
+    """Per form that ends in free text, the `start` of that text, after an opening of at least two words."""
+    earlier = Window.partitionBy("form").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.bit_xor(F.xxhash64("place", "word")).over(earlier)
+    places = _places(shapes).withColumn("opening", opening).where(F.col("place") > 1)
+    openings = (
+        places.groupBy("opening")
+        .agg(F.least(F.count_distinct("word"), F.count_distinct("length")).alias("endings"))
+        .where(F.col("endings") >= min_endings)
     )
+    return places.join(openings, "opening").groupBy("form").agg(F.min("place").alias("start"))

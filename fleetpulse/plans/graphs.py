@@ -4,15 +4,18 @@ No node's neighbours are ever gathered into a list, so hubs need no special care
 shared folder, and a lost executor costs at most the iteration that it was working on.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.session import materialize
 
-_STEPS_PER_WRITE = 8
+# PageRank joins its edges to themselves only while that yields at most this many paths per original edge.
+_PATHS_PER_EDGE = 64
+_STEPS_PER_WRITE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,17 +28,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(_links(edges))
     merges = []
     while not links.isEmpty():
+        least = F.min(F.least(_shuffled("src", seed=len(merges)), _shuffled("dst", seed=len(merges))))
         both_ways = links.union(links.select("dst", "src"))
-        own, other = (F.struct(F.xxhash64(end, F.lit(len(merges))).alias("rank"), F.col(end).alias("id")) for end in links.columns)
-        merge = materialize(
-            both_ways.groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, other))["id"].alias("label"))
-        )
+        merge = materialize(both_ways.groupBy(F.col("src").alias("node")).agg(least["node"].alias("label")))
         relabelled = links.join(merge.toDF("src", "a"), "src").join(merge.toDF("dst", "b"), "dst")
         links = materialize(_links(relabelled.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
         merges.append(merge)
     return reduce(_followed_by, reversed(merges)) if merges else links.toDF("node", "label")
 
 
+def _shuffled(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("node"))
+
+
 def _links(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("src") != F.col("dst"))
     return proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
@@ -47,41 +52,67 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """`source`, `node` and `hops` for every other node that a source reaches, by breadth-first search from all at once."""
-    frontier = reached = materialize(sources.select("source", F.col("source").alias("node"), F.lit(0).alias("hops")))
-    for hops in count(1):
-        stepped = frontier.join(edges, F.col("node") == F.col("src")).select("source", F.col("dst").alias("node"))
-        unseen = stepped.distinct().join(reached, ["source", "node"], "left_anti")
-        frontier = materialize(unseen.withColumn("hops", F.lit(hops)))
+    """`source`, `node` and `hops` for each other node that a source reaches: breadth-first search from all at once."""
+    pair = ["source", "node"]
+
+    def step(frontier: DataFrame, hops: int) -> DataFrame:
+        ends = frontier.join(edges, F.col("node") == F.col("src")).where(F.col("dst") != F.col("source"))
+        return ends.select("source", F.col("dst").alias("node"), F.lit(hops).alias("hops")).distinct()
+
+    frontier = reached = materialize(step(sources.withColumn("node", F.col("source")), 1))
+    for hops in count(2):
+        frontier = materialize(step(frontier, hops).join(reached, pair, "left_anti"))
         if frontier.isEmpty():
             break
         reached = reached.unionByName(frontier)
-    return reached.where(F.col("hops") > 0)
+    return reached
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, paths_per_edge: int = _PATHS_PER_EDGE
+) -> DataFrame:
     """`node` and `rank`: PageRank over edges with a `weight`, where a node without edges spreads its rank over all.
 
-    Spreading evenly only rescales the solution. So each node starts with one unit, units flow along the edges and
-    fade until less than `tolerance` of them still moves, and what passed through each node is normalised at the end.
+    Spreading evenly only rescales the solution. So one unit enters at each node, flows along the edges and fades,
+    and the totals that pass through the nodes are normalised at the end, with an error below `tolerance`.
+
+    Following the flow edge by edge takes over a hundred steps. Joining the edges to themselves doubles the distance
+    that a step covers, so about eight suffice. The size of each such join is worked out from the degrees first; once
+    it would pass `paths_per_edge` times the graph, as it does around a hub, the rest is done in plain steps.
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        edges.join(outgoing, "src").select("src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
+    shares = edges.join(outgoing, "src").select("src", "dst", damping * F.col("weight") / F.col("outgoing"))
+    entering = edges.select(F.lit(None), F.explode(F.array("src", "dst")), F.lit(1.0)).distinct()
+    flows = materialize(shares.union(entering).toDF("src", "dst", "share"))
+    edge_count, paths, remainder = _measure(flows)
+    while remainder > tolerance and paths <= paths_per_edge * edge_count:
+        flows = materialize(_extend(flows, flows))
+        _, paths, remainder = _measure(flows)
+    totals = _from_outside(flows)
+    for step in range(1, math.ceil(math.log(tolerance, remainder)) if remainder > tolerance else 0):
+        totals = _extend(totals, flows) if step % _STEPS_PER_WRITE else materialize(_extend(totals, flows))
+    rank = F.col("share") / totals.agg(F.sum("share")).scalar()
+    return totals.select(F.col("dst").alias("node"), rank.alias("rank"))
+
+
+def _from_outside(flows: DataFrame) -> DataFrame:
+    """What has reached each node so far is kept as a flow without a `src`."""
+    return flows.where(F.col("src").isNull())
+
+
+def _extend(paths: DataFrame, flows: DataFrame) -> DataFrame:
+    """Carry every path one step further, and let in again what enters from outside."""
+    longer = paths.toDF("origin", "src", "carried").join(flows, "src").select("origin", "dst", F.expr("carried * share"))
+    return _from_outside(flows).union(longer).groupBy("src", "dst").agg(F.sum("share").alias("share"))
+
+
+def _measure(flows: DataFrame) -> tuple[int, int, float]:
+    """The number of edges, the number of two-edge paths, and the largest share that any node passes on."""
+    ends = F.stack(F.lit(2), "src", "share", "dst", F.lit(None)).alias("node", "sent")
+    nodes = (
+        flows.dropna(subset="src")
+        .select(ends)
+        .groupBy("node")
+        .agg(F.count("sent").alias("out"), F.count_if(F.col("sent").isNull()).alias("into"), F.sum("sent").alias("sent"))
     )
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    state = materialize(nodes.select("node", F.lit(1.0).alias("moving"), F.lit(1.0).alias("passed")))
-    while True:
-        moving, passed = state.agg(F.sum("moving"), F.sum("passed")).first()
-        if not moving or moving < tolerance * passed:
-            return state.select("node", (F.col("passed") / F.lit(passed or 1.0)).alias("rank"))
-        for _ in range(_STEPS_PER_WRITE):
-            state = _flow(state, shares)
-        state = materialize(state)
-
-
-def _flow(state: DataFrame, shares: DataFrame) -> DataFrame:
-    arrived = F.col("moving") * F.col("share")
-    moved = state.join(shares, F.col("node") == F.col("src")).select("dst", arrived, arrived)
-    both = state.withColumn("moving", F.lit(0.0)).union(moved)
-    return both.groupBy("node").agg(F.sum("moving").alias("moving"), F.sum("passed").alias("passed"))
+    return tuple(nodes.agg(F.sum("out"), F.sum(F.col("out") * F.col("into")), F.max("sent")).fillna(0).first())

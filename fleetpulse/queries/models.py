@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import host_models, log_models, templates
+from fleetpulse.operators import host_models, log_models, sequences, templates
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import AS_OF, read
 from fleetpulse.tables import LOG_ENTRIES, SYSTEM_METRICS
@@ -66,4 +66,4 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's ten-minute windows, flagged where messages come in an unusual mix or order and no rule fires."""
-    return templates.sequence_anomalies(read(spark, data_dir, LOG_ENTRIES))
+    return sequences.sequence_anomalies(read(spark, data_dir, LOG_ENTRIES))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# A write option for folders whose completeness is known by other means than a `_SUCCESS` file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def build_session(app_name: str = "fleetpulse") -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to `spark-submit`."""
@@ -20,6 +23,7 @@ def build_session(app_name: str = "fleetpulse") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -57,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     an estimate that every join in every iteration multiplies.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

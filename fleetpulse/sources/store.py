@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.positions import RowNumbers
-from fleetpulse.session import run_together
+from fleetpulse.session import WITHOUT_MARKER, run_together
 from fleetpulse.sources.dataset import glob_literal
 from fleetpulse.sources.shared_folder import SharedFolder
 from fleetpulse.tables import Table
@@ -156,10 +156,11 @@ class Transaction(Snapshot):
         table, folder = write.table, f"load={uuid.uuid4().hex}"
         rows, path = table.shaped(write.rows), f"{self.store.root}/{table.name}/{folder}"
         if table.partitioning is None:
-            rows.write.parquet(path)
+            rows.write.options(**WITHOUT_MARKER).parquet(path)
             return [folder]
         column = table.partitioning.name
-        rows.withColumn(column, table.partitioning.value()).write.partitionBy(column).parquet(path)
+        writer = rows.withColumn(column, table.partitioning.value()).write.options(**WITHOUT_MARKER)
+        writer.partitionBy(column).parquet(path)
         return [f"{folder}/{part}" for part in self.store.files.subfolders(f"{table.name}/{folder}")]
 
     def _conflicts_with(self, latest: _Manifest) -> bool:

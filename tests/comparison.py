@@ -8,9 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetpulse import tables
-
-INPUT_TABLES = (*tables.MONITORING_TABLES, tables.LOG_LINES, tables.HOST_SAMPLES, tables.FINDINGS, tables.ISSUE_RESOLUTIONS)
+from fleetpulse.functions.clock import in_utc
+from tests.builders import INPUT_TABLES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -24,10 +23,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
-    """The rows as dictionaries, with timestamps in UTC and without a zone."""
+    """The rows as dictionaries, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return [
-        {name: value.replace(tzinfo=None) if isinstance(value, datetime) else value for name, value in row.items()}
+        {name: in_utc(value) if isinstance(value, datetime) else value for name, value in row.items()}
         for row in table.to_pylist()
     ]
 
@@ -36,6 +35,10 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(record.values()) for record in records(result)]
 
 
+def column(result: DataFrame, name: str) -> list:
+    return [record[name] for record in records(result)]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
     """Equal rows, repeats included. Doubles may differ by floating-point error."""
     if not ordered:
