@@ -25,6 +25,13 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((in_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
 
 
+def parse_utc(text: Column) -> Column:
+    """The moment that a text such as `2024-01-31 09:15:02` names in UTC, or null if there is none."""
+    # The comparison rules out the year 0, which Spark would accept.
+    wall_clock = F.when(text >= "0001", text.try_cast("timestamp_ntz"))
+    return F.timestamp_seconds((wall_clock - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint"))
+
+
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS)
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 # What the applications write into their messages. Group 1 of each pattern is the value.
 # The look-behind starts the search once per digit run, which keeps it linear on very long numbers.
-RESPONSE_TIME = r"([0-9](?<![0-9]{2})[0-9]*+)ms"
-USER_ID = r"user_id[=:]([0-9]+)"
-ERROR_CODE = r"([0-9]{3})"
-HTTP_STATUS = r"^([45][0-9]{2})(?![A-Za-z0-9_])"
+RESPONSE_TIME = r"(\d(?<!\d\d)\d*+)ms"
+USER_ID = r"user_id[=:](\d+)"
+ERROR_CODE = r"(\d\d\d)"
+HTTP_STATUS = r"^([45]\d\d)(?!\w)"
 TRANSACTION_ID = r"transaction_id=([A-Za-z0-9]+)"
 SOURCE_ADDRESS = r"ip=([0-9.]+)"
 CALLEE = r"upstream=([^ ]+)"
@@ -20,8 +20,9 @@ URL_PATH = r"(?:^| )(/[^ ?]*)"
 
 def first_match(text: Column, pattern: str, marker: str | None = None) -> Column:
     """Group 1 of the pattern's first match, or null. Texts without `marker` skip the far costlier search."""
-    found = F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-    return found if marker is None else F.when(text.contains(marker), found)
+    found = F.regexp_extract(text, pattern, 1)
+    # Inside a `when`, Spark would evaluate the argument of `nullif` twice.
+    return F.nullif(F.when(text.contains(marker), found) if marker else found, F.lit(""))
 
 
 def response_time_digits(message: Column) -> Column:

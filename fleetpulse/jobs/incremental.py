@@ -1,66 +1,86 @@
-"""Bringing a stored table up to date from one batch of input, at a cost that depends on the batch and not on history."""
+"""Bringing a stored table up to date from one batch, at a cost that depends on the batch and not on history."""
 
 from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import HOUR, period_number, plus_seconds, utc_date
-from fleetpulse.sources.store import Transaction
+from fleetpulse.sources.store import Partitions, Transaction
 from fleetpulse.tables import Table
 
 
 class Touched:
     """The clock hours in which a batch has rows, or comes within `margin` seconds of having them.
 
-    It is false for an empty batch. One row per hour is collected, however large the batch is.
+    One row per hour is collected, however large the batch is, and only once there are stored rows to pick from.
     """
 
-    def __init__(self, rows: DataFrame, time: Column | str, margin: int = 0):
-        edges = F.array(*(plus_seconds(time, seconds) for seconds in {-margin, margin}))
-        hours = (
-            rows.select(F.explode(edges).alias("at"))
-            .groupBy(period_number("at", HOUR).alias("number"), utc_date("at").alias("day"))
-            .agg(F.unix_micros(F.min("at")).alias("first"), F.unix_micros(F.max("at")).alias("last"))
-            .withColumn("day", F.col("day").cast("string"))
-            .collect()
-        )
-        self._numbers = sorted(hour.number for hour in hours)
-        self.days = {hour.day for hour in hours}
-        self.first = F.timestamp_micros(F.lit(min((hour.first for hour in hours), default=0)))
-        self.last = F.timestamp_micros(F.lit(max((hour.last for hour in hours), default=0)))
+    def __init__(self, txn: Transaction, batch: DataFrame, time: Column | str, margin: int = 0):
+        self._txn, self._batch, self._time, self._margin = txn, batch, time, margin
 
-    def __bool__(self) -> bool:
-        return bool(self._numbers)
+    def days(self, table: Table) -> Partitions:
+        """The table's partitions for these hours. A table that is still empty is taken whole."""
+        return self._days if self._txn.partitions(table) else None
 
-    def covers(self, time: str) -> Column:
-        """Whether a time lies in one of the hours."""
-        return period_number(time, HOUR).isin(self._numbers)
+    def days_onward(self, table: Table) -> set[str]:
+        """The table's partitions from the first touched day on."""
+        return {day for day in set(self._txn.partitions(table)) if self._days and day >= min(self._days)}
+
+    def start(self) -> Column:
+        """The earliest moment that the batch touches."""
+        return F.timestamp_micros(F.lit(min(hour.start for hour in self._hours)))
 
-    def read(self, txn: Transaction, table: Table, time: str) -> DataFrame:
+    def read(self, table: Table, time: str) -> DataFrame:
         """The stored rows of these hours. Other days are not listed, and files of distant hours are skipped."""
-        nearby = F.col(time).between(plus_seconds(self.first, -HOUR), plus_seconds(self.last, HOUR))
-        return table.shaped(txn.read(table, self.days).where(nearby & self.covers(time)))
+        days = self.days(table)
+        stored = table.shaped(self._txn.read(table, days))
+        return stored.where(self.covers(time)) if days else stored
 
-    def days_onward(self, txn: Transaction, table: Table) -> set[str]:
-        """The table's partitions from the first touched day on."""
-        first_day = min(self.days)
-        return self.days | {day for day in txn.partitions(table) if day >= first_day}
+    def replace(self, table: Table, time: str, rows: DataFrame) -> None:
+        """Put the rows in place of the stored rows of these hours. Other days are not rewritten."""
+        days = self.days(table)
+        if days:
+            rows = table.shaped(self._txn.read(table, days).where(~self.covers(time))).unionByName(rows)
+        self._txn.replace(table, rows, days)
+
+    def covers(self, time: str) -> Column:
+        """Whether a time lies in one of the hours."""
+        numbers = sorted(hour.number for hour in self._hours)
+        if not numbers:
+            return F.lit(False)
+        first, last = (F.timestamp_seconds(F.lit(number * HOUR)) for number in (numbers[0], numbers[-1] + 1))
+        return F.col(time).between(first, last) & period_number(time, HOUR).isin(numbers)
+
+    @cached_property
+    def _days(self) -> set[str]:
+        return {hour.day for hour in self._hours}
+
+    @cached_property
+    def _hours(self) -> list[Row]:
+        edges = F.array(*(plus_seconds(self._time, seconds) for seconds in {-self._margin, self._margin}))
+        return (
+            self._batch.select(F.explode(edges).alias("at"))
+            .groupBy(period_number("at", HOUR).alias("number"))
+            .agg(F.unix_micros(F.min("at")).alias("start"), utc_date(F.min("at")).cast("string").alias("day"))
+            .collect()
+        )
 
 
-def unseen(txn: Transaction, rows: DataFrame, register: Table, time: str) -> DataFrame:
-    """The distinct rows that are not in `register`, which the caller then adds them to.
+def take_unseen(txn: Transaction, rows: DataFrame, register: Table, time: str) -> DataFrame:
+    """The rows that no earlier batch brought. Repeats within this batch are left for the caller to drop.
 
-    The register holds the key and the `time` of every row taken in. A second delivery has the time of the first, so
-    only the hours in the batch are searched, however far apart the deliveries are.
+    `register` holds the key and the `time` of every row taken in, and gets those of this batch. A second delivery
+    has the time of the first, so only the batch's own hours are searched, however far apart the deliveries are.
     """
-    seen = Touched(rows, time).read(txn, register, time) if txn.partitions(register) else txn.read(register)
-    return rows.distinct().join(seen, register.columns, "left_anti")
+    txn.append(register, rows)
+    return rows.join(Touched(txn, rows, time).read(register, time).distinct(), register.columns, "left_anti")
 
 
 def add_to(
     txn: Transaction, table: Table, time: str, partial: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Upsert partial totals into a summary table that is partitioned by the day of `time`. Other days stay as they are."""
-    days = Touched(txn.cached(partial), time).days if txn.partitions(table) else None
+    """Upsert partial totals into a summary table that is partitioned by the day of `time`."""
+    days = Touched(txn, txn.cached(partial), time).days(table) if txn.partitions(table) else None
     txn.replace(table, combine(txn.read(table, days).select(*partial.columns).unionByName(partial)), days)

@@ -1,16 +1,18 @@
-"""Loading raw log lines and host samples into the store. What does not fit is quarantined with its reason."""
+"""Loading raw log lines and host samples into the store. What does not fit is quarantined with its reason.
+
+Raw rows are numbered first, and then parsed and written in a single pass. So a rejected row leaves a gap in the ids.
+"""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant
 from fleetpulse.functions.exact import wide
 from fleetpulse.jobs.ledger import read_open_issues, save_open_issues
-from fleetpulse.operators.detection import detect_issues
+from fleetpulse.operators.detection import findings_from, tally
 from fleetpulse.operators.ledger import merge_issues
 from fleetpulse.operators.parsing import classify_lines
 from fleetpulse.operators.samples import classify_samples
@@ -39,22 +41,30 @@ BACKLOG_FINDINGS = Table(
 
 
 def append_lines(txn: Transaction, lines: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Append the lines that fit the entry table and quarantine the others. Returns all of them, classified."""
-    return _append_checked(txn, classify_lines(lines), LOG_ENTRIES, REJECTED_LINES, loaded_at)
+    """Append the lines, each with its `id`, that fit the entry table. Returns all of them, classified."""
+    classified = classify_lines(lines).withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+    return _append_checked(txn, classified, LOG_ENTRIES, REJECTED_LINES, loaded_at)
 
 
 def append_samples(txn: Transaction, samples: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Append the samples that fit the metric table and quarantine the others. Returns all of them, classified."""
+    """Append the samples, each with its `id`, that fit the metric table. Returns all of them, classified."""
     return _append_checked(txn, classify_samples(samples), SYSTEM_METRICS, REJECTED_SAMPLES, loaded_at)
 
 
 def ingest_log_files(store: Store, root: str, loaded_at: datetime, prefix: str = DEFAULT_PREFIX) -> None:
     """Load the finished log files under `root` that the store has not taken in yet."""
     folders = LogFolders(store.spark, root, prefix)
-    store.commit(lambda txn: _append_files(txn, folders, folders.files(), loaded_at))
+
+    def change(txn: Transaction) -> None:
+        if files := _not_loaded(txn, folders.files()):
+            _append_files(txn, folders.read(files), loaded_at)
+
+    store.commit(change)
 
 
-def catch_up(store: Store, root: str, started_at: datetime, prefix: str = DEFAULT_PREFIX, rules: Rules = Rules()) -> None:
+def catch_up(
+    store: Store, root: str, started_at: datetime, prefix: str = DEFAULT_PREFIX, rules: Rules = Rules()
+) -> None:
     """Start monitoring on a backlog: load each host's newest file, judge it as one scope, and update the ledger.
 
     The findings are kept in `backlog_findings`. A file that is in already is neither stored nor judged again.
@@ -62,44 +72,54 @@ def catch_up(store: Store, root: str, started_at: datetime, prefix: str = DEFAUL
     folders = LogFolders(store.spark, root, prefix)
 
     def change(txn: Transaction) -> None:
-        entries = _append_files(txn, folders, folders.newest_files(), started_at)
-        if entries is None:
-            return
-        sizes = entries.groupBy("host_id").agg(F.count("*").alias("batch_entries"))
-        findings = txn.cached(
-            detect_issues(entries, ["host_id"], rules).join(sizes, "host_id").withColumn("detected_at", instant(started_at))
-        )
-        txn.append(BACKLOG_FINDINGS, findings)
-        save_open_issues(txn, merge_issues(read_open_issues(txn), findings, F.col("host_id")))
+        if files := _not_loaded(txn, folders.newest_files()):
+            entries = _append_files(txn, folders.read(files), started_at)
+            findings = txn.cached(_judge_hosts(entries, rules).withColumn("detected_at", instant(started_at)))
+            txn.append(BACKLOG_FINDINGS, findings)
+            save_open_issues(txn, merge_issues(read_open_issues(txn), findings, F.col("host_id")))
 
     store.commit(change)
 
 
 def backfill_samples(store: Store, samples: DataFrame, loaded_at: datetime) -> None:
     """Load one batch of raw samples. Samples have no key, so a batch is recognised by a checksum of its content."""
+
+    def change(txn: Transaction) -> None:
+        append_samples(txn, txn.with_new_ids(SYSTEM_METRICS, txn.cached(HOST_SAMPLES.shaped(samples))), loaded_at)
+
     row_hash = F.xxhash64(*(part for name in HOST_SAMPLES.columns for part in (F.col(name), F.col(name).isNull())))
     rows, checksum = samples.agg(F.count("*"), F.sum(wide(row_hash))).first()
     if rows:
-        store.commit(lambda txn: append_samples(txn, samples, loaded_at), Load(f"samples:{rows}:{checksum}"))
+        store.commit(change, Load(f"samples:{rows}:{checksum}"))
 
 
 def _append_checked(
     txn: Transaction, classified: DataFrame, table: Table, quarantine: Table, loaded_at: datetime
 ) -> DataFrame:
-    classified = txn.cached(classified)
-    txn.append(table, txn.with_new_ids(table, accepted(classified)).withColumn("created_at", instant(loaded_at)))
-    txn.append(quarantine, rejected(classified))
-    return classified
+    stamped = classified.withColumn("created_at", instant(loaded_at))
+    written = txn.append_now(table, stamped, where=F.col("reject_reason").isNull())
+    txn.append(quarantine, rejected(written))
+    return written
 
 
-def _append_files(txn: Transaction, folders: LogFolders, files: Sequence[LogFile], loaded_at: datetime) -> DataFrame | None:
-    """Append those of the files that are new to the store. Returns their entries, or None if no file is new."""
+def _not_loaded(txn: Transaction, files: list[LogFile]) -> list[LogFile]:
     loaded = txn.read(LOADED_FILES)
-    if files and txn.partitions(LOADED_FILES):
-        listing = folders.spark.createDataFrame(pa.table(list(zip(*files)), names=["host_id", "file_name", "path"]))
-        files = [LogFile(*row) for row in listing.join(loaded, ["host_id", "file_name"], "left_anti").collect()]
-    if not files:
-        return None
-    classified = append_lines(txn, folders.read(files).withColumn("line_no", F.lit(None).cast("bigint")), loaded_at)
+    if not files or not txn.partitions(LOADED_FILES):
+        return files
+    listing = txn.store.spark.createDataFrame(pa.table(list(zip(*files)), names=["host_id", "file_name", "path"]))
+    return [LogFile(*row) for row in listing.join(loaded, ["host_id", "file_name"], "left_anti").collect()]
+
+
+def _append_files(txn: Transaction, lines: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Append the lines of whole files, register those files as loaded, and return their entries."""
+    numbered = txn.with_new_ids(LOG_ENTRIES, txn.cached(lines)).withColumn("line_no", F.lit(None).cast("bigint"))
+    classified = append_lines(txn, numbered, loaded_at)
     txn.append(LOADED_FILES, classified.select(*LOADED_FILES.columns).distinct())
     return accepted(classified)
+
+
+def _judge_hosts(entries: DataFrame, rules: Rules) -> DataFrame:
+    """The findings of each host's entries as one scope, with the number of those entries as `batch_entries`."""
+    batch_entries = F.sum("entries").over(Window.partitionBy("host_id"))
+    tallies = tally(entries, ["host_id"], rules).withColumn("batch_entries", batch_entries)
+    return findings_from(tallies, ["host_id", "batch_entries"], rules)

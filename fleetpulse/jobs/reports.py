@@ -3,6 +3,7 @@
 import uuid
 from datetime import date, datetime, time
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ from fleetpulse.sources.store import Store, Transaction
 from fleetpulse.tables import HEALTH_REPORTS, ISSUES, LOG_ENTRIES, SYSTEM_METRICS, Table
 
 
+class Published(NamedTuple):
+    lines: DataFrame
+    folder: str
+
+
 def refresh_daily_reports(
     store: Store,
     as_of: datetime,
@@ -78,13 +84,13 @@ def publish_analyses(source: TableSource, as_of: datetime, output: Store) -> Dat
     return reduce(DataFrame.unionByName, overviews)
 
 
-def publish_health_report(source: TableSource, as_of: datetime, output: str, generated_at: datetime) -> DataFrame:
-    """Write the health report as text to a new folder under `output`, and return its lines.
+def publish_health_report(source: TableSource, as_of: datetime, output: str, generated_at: datetime) -> Published:
+    """Write the health report as text to a new folder under `output`.
 
     The folder's name starts with the report's date and generation time. Its files, in name order, are the report.
     """
     tables = (source.read(table) for table in (LOG_ENTRIES, SYSTEM_METRICS, ISSUES))
-    report = checkpoint(health_report(*tables, as_of))
+    lines = checkpoint(health_report(*tables, as_of))
     name = f"health-report-{in_utc(as_of):%Y%m%d}-{in_utc(generated_at):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    report_text(report, as_of, generated_at).write.text(f"{output}/{name}")
-    return report
+    report_text(lines, as_of, generated_at).write.text(f"{output}/{name}")
+    return Published(lines, f"{output}/{name}")

@@ -47,5 +47,12 @@ def compact(store: Store, table: Table, tolerated_folders: int = 4) -> None:
     store.commit(change)
 
 
+def compact_all(store: Store) -> None:
+    """Compact every table of the store. A store that streams write to needs this regularly."""
+    snapshot = store.snapshot()
+    for name in snapshot.table_names():
+        compact(store, snapshot.table(name))
+
+
 def _first_kept_day(as_of: datetime, days: int) -> date:
     return in_utc(as_of).date() - timedelta(days=days)

@@ -59,23 +59,21 @@ def transaction_traces(entries: DataFrame) -> DataFrame:
         F.min("log_timestamp").alias("started_at"),
         F.count("*").alias("entries"),
         F.count_if(is_warning()).alias("warnings"),
+        F.collect_set("host_id").alias("hosts"),
         joined_in_order("component", ">", *order).alias("route"),
         F.max(F.struct(*order, "log_level")).alias("last"),
         F.min(F.when(F.col("user_id").isNotNull(), F.struct(*order, "user_id"))).alias("first_user"),
     )
-    traces = legs.groupBy("transaction_id").agg(
+    return legs.groupBy("transaction_id").agg(
         F.min("started_at").alias("started_at"),
         F.max("last")["log_timestamp"].alias("ended_at"),
         F.sum("entries").alias("entries"),
         F.sum("warnings").alias("warnings"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("hosts")))).cast("bigint").alias("hosts"),
         joined_in_order("route", ">", "hour").alias("route"),
         F.max("last")["log_level"].alias("last_level"),
         F.min("first_user")["user_id"].alias("user_id"),
     )
-    hosts = steps.groupBy("transaction_id").agg(F.count_distinct("host_id").alias("hosts"))
-    return traces.join(hosts, "transaction_id").select(
-        "transaction_id", "started_at", "ended_at", "entries", "warnings", "hosts", "route", "last_level", "user_id"
-    )
 
 
 def approx_active_users(entries: DataFrame, trailing_days: int = 7) -> DataFrame:
@@ -83,13 +81,14 @@ def approx_active_users(entries: DataFrame, trailing_days: int = 7) -> DataFrame
 
     Entries are read once, into daily HyperLogLog sketches. A week is the union of its days' sketches.
     """
+    affected_user = F.when(is_error(), F.col("user_id"))
     days = (
         entries.where(F.col("user_id").isNotNull())
         .groupBy(utc_date("log_timestamp").alias("log_date"), "component")
         .agg(
             F.count("*").alias("actions"),
             F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_error(), F.col("user_id")), _SKETCH_BITS)).alias("affected"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(affected_user, _SKETCH_BITS)).alias("affected"),
         )
         .withColumn("daily", F.hll_sketch_estimate("users"))
     )

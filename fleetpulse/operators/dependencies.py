@@ -19,7 +19,7 @@ def failed_calls(entries: DataFrame) -> DataFrame:
 
 def failure_blast_radius(entries: DataFrame, issues: DataFrame) -> DataFrame:
     """For each component with a serious open issue, the components that depend on it and over how few calls."""
-    spread = materialize(failed_calls(entries).select(F.col("callee").alias("src"), F.col("caller").alias("dst")))
+    spread = failed_calls(entries).select(F.col("callee").alias("src"), F.col("caller").alias("dst"))
     serious = open_issues(issues).where(F.col("severity").isin("CRITICAL", "HIGH") & F.col("component").isNotNull())
     sources = serious.select(F.col("component").alias("source")).distinct()
     return shortest_hops(spread, sources).withColumnRenamed("node", "affected")

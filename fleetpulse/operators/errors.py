@@ -9,6 +9,7 @@ from fleetpulse.functions.clock import HOUR, MINUTE, instant, period_number, per
 from fleetpulse.functions.exact import wide
 from fleetpulse.functions.messages import extract_error_code, is_error, without_numbers
 from fleetpulse.operators.analyses import LAST_DAY
+from fleetpulse.session import materialize
 
 _SKETCH_COUNTERS = 2**16
 
@@ -36,10 +37,11 @@ def http_status_breakdown(entries: DataFrame) -> DataFrame:
     The stored `error_code` cannot serve here: it is any three digits of the message.
     """
     status = F.col("status")
+    user_with_status = F.when(status.isNotNull(), F.col("user_id"))
     counts = (
         entries.withColumn("status", extract_error_code(F.col("message"), strict=True))
         .groupBy(utc_date("log_timestamp").alias("log_date"), "component", "status")
-        .agg(F.count("*").alias("entries"), F.count_distinct(F.when(status.isNotNull(), F.col("user_id"))).alias("users"))
+        .agg(F.count("*").alias("entries"), F.count_distinct(user_with_status).alias("users"))
     )
     day_total = F.sum("entries").over(Window.partitionBy("log_date", "component"))
     return counts.withColumn("share", F.col("entries") / day_total).where(status.isNotNull())
@@ -73,18 +75,17 @@ def components_failing_together(entries: DataFrame) -> DataFrame:
     combinations = (
         failures.groupBy("host_id", "minute")
         .agg(F.sort_array(F.collect_list("component")).alias("names"))
-        .where(F.size("names") > 1)
         .groupBy("names")
         .count()
     )
     later_names = F.slice("names", F.col("index") + 2, F.size("names"))
     pairs = (
-        combinations.select("*", F.posexplode("names").alias("index", "component_a"))
+        combinations.select("*", F.posexplode_outer("names").alias("index", "component_a"))
         .select("component_a", F.explode(later_names).alias("component_b"), "count")
         .groupBy("component_a", "component_b")
         .agg(F.sum("count").alias("cells_together"))
     )
-    cells = failures.groupBy("component").count()
+    cells = combinations.withColumn("component", F.explode_outer("names")).groupBy("component").sum("count")
     overlap = F.col("cells_together") / (F.col("cells_a") + F.col("cells_b") - F.col("cells_together"))
     return (
         pairs.join(cells.toDF("component_a", "cells_a"), "component_a")
@@ -103,8 +104,9 @@ def frequent_errors(entries: DataFrame, one_in: int = 500) -> DataFrame:
     errors = entries.where(is_error()).select(
         "component", "message", F.pmod(F.xxhash64("component", "message"), F.lit(_SKETCH_COUNTERS)).alias("counter")
     )
-    total = entries.where(is_error()).agg(F.count("*")).scalar()
-    frequent_counters = errors.groupBy("counter").count().where(F.col("count") * one_in >= total)
+    counters = materialize(errors.groupBy("counter").count())
+    total = counters.agg(F.sum("count")).scalar()
+    frequent_counters = counters.where(F.col("count") * one_in >= total)
     return (
         errors.join(F.broadcast(frequent_counters), "counter", "left_semi")
         .groupBy("component", "message")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import seconds_between
 from fleetpulse.functions.messages import first_match
+from fleetpulse.functions.statistics import varies
 from fleetpulse.operators.parsing import classify_lines, has_entry_form, parse_logs
 from fleetpulse.plans.ordered_text import joined_in_order
 from fleetpulse.plans.running import Series, with_prior_max
+from fleetpulse.session import materialize
 
 _FILE = ["host_id", "file_name"]
 
@@ -35,7 +37,7 @@ def multiline_events(lines: DataFrame) -> DataFrame:
         .groupBy(*_FILE, F.col("head").alias("line_no"))
         .agg(F.sum("frames").alias("trace_lines"), joined_in_order("piece", "\n", "chunk").alias("trace"))
     )
-    heads = lines.select(*_FILE, "line_no", "line").join(traces, [*_FILE, "line_no"]).distinct()
+    heads = lines.select(*_FILE, "line_no", "line").join(materialize(traces), [*_FILE, "line_no"]).distinct()
     return parse_logs(heads).select(
         *_FILE, "line_no", "log_timestamp", "log_level", "component", "message", "trace_lines", "trace"
     )
@@ -47,11 +49,11 @@ def line_lateness(lines: DataFrame, tolerated_delay: int = 120) -> DataFrame:
     A line is out of order if an earlier line of its file has a later time. One that was delivered twice counts once.
     """
     written_at = F.when(F.col("reject_reason").isNull(), F.col("log_timestamp"))
-    times = classify_lines(lines).select(*_FILE, "line_no", "polled_at", written_at.alias("written_at")).distinct()
+    times = materialize(classify_lines(lines).select(*_FILE, "line_no", "polled_at", written_at.alias("written_at")))
     disorder = seconds_between("written_at", F.greatest("newest_before", "written_at"))
     delay = seconds_between("written_at", "polled_at")
     return (
-        with_prior_max(times, "newest_before", F.col("written_at"), _in_file_order())
+        with_prior_max(times.distinct(), "newest_before", F.col("written_at"), _in_file_order())
         .groupBy(*_FILE)
         .agg(
             F.count("*").alias("total_lines"),
@@ -67,17 +69,16 @@ def line_lateness(lines: DataFrame, tolerated_delay: int = 120) -> DataFrame:
 def replayed_entries(entries: DataFrame) -> DataFrame:
     """Entries that repeat an earlier-stored one, as happens when a loader restarts and reads its file again.
 
-    Equal entries that were stored together are separate events and are not listed.
+    Equal entries that were stored together are separate events and are not listed. A first pass shuffles only a hash
+    of each entry; the texts of the few whose hash was stored at two times are then compared in full.
     """
     content = ["host_id", "log_timestamp", "log_level", "component", "message"]
-    stored = entries.where(F.col("created_at").isNotNull())
-    originals = (
-        stored.groupBy(*content)
-        .agg(F.min(F.struct("created_at", "id")).alias("original"), F.max("created_at").alias("last_stored"))
-        .where(F.col("last_stored") > F.col("original.created_at"))
-    )
+    stored = entries.dropna(subset="created_at").withColumn("hash", F.xxhash64(*content))
+    repeated = stored.groupBy("hash").agg(varies(F.col("created_at")).alias("again")).where("again")
+    suspects = materialize(stored.join(materialize(repeated), "hash", "left_semi").select("id", *content, "created_at"))
+    originals = suspects.groupBy(*content).agg(F.min(F.struct("created_at", "id")).alias("original"))
     return (
-        stored.join(originals, content)
+        suspects.join(originals, content)
         .where(F.col("created_at") > F.col("original.created_at"))
         .select(
             "id",

@@ -5,11 +5,12 @@ one. The functions return the whole ledger; a new issue has a null `id` until a
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import HOUR, period_number
+from fleetpulse.functions.clock import HOUR, instant, period_number
 from fleetpulse.plans.running import Series, with_prior_max
 from fleetpulse.tables import ISSUE_RESOLUTIONS, ISSUES, is_open, max_length
 
@@ -41,7 +42,9 @@ def summarize_findings(findings: DataFrame, tie_break: Column | None = None, by:
         F.sum("occurrence_count").alias("occurrence_count"),
     )
     last_seen = F.col("latest.detected_at").alias("last_seen")
-    return totals.select(*by, *KEY, "latest.severity", "latest.description", "first_seen", last_seen, "occurrence_count")
+    return totals.select(
+        *by, *KEY, "latest.severity", "latest.description", "first_seen", last_seen, "occurrence_count"
+    )
 
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
@@ -97,38 +100,32 @@ def replay_lifecycle(issues: DataFrame, findings: DataFrame, requests: DataFrame
     detected, and to a new issue if there is none.
     """
     ledger = issues.select(*ISSUES.columns).join(_first_requests(requests), "id", "left")
-    candidates = open_issues(ledger).select(
-        *KEY, F.col("request.resolved_at").alias("detected_at"), precedence().alias("candidate")
-    )
-    staying = candidates.where(F.col("detected_at").isNull()).groupBy(*KEY).agg(F.max("candidate").alias("staying"))
-    events = findings.unionByName(candidates.dropna(subset=["component", "detected_at"]), allowMissingColumns=True)
-    backwards = Series(
-        KEY, [F.desc("detected_at"), F.col("candidate").isNull()], chunk=-period_number("detected_at", HOUR)
-    )
-    routed = (
-        with_prior_max(events, "closing", F.col("candidate"), backwards)
-        .where(F.col("candidate").isNull())
-        .join(staying, KEY, "left")
-        .withColumn("id", F.greatest("closing", "staying")["id"])
-    )
-    return _close(_apply(ledger, summarize_findings(routed, F.col("finding_id"), by=["id"])))
+    open_until = F.coalesce("request.resolved_at", instant(datetime.max))
+    candidates = open_issues(ledger).select(*KEY, open_until.alias("detected_at"), precedence().alias("candidate"))
+    events = findings.unionByName(candidates.dropna(subset="component"), allowMissingColumns=True)
+    is_finding = F.col("candidate").isNull()
+    backwards = Series(KEY, [F.desc("detected_at"), is_finding], chunk=-period_number("detected_at", HOUR))
+    routed = with_prior_max(events, "target", F.col("candidate"), backwards).where(is_finding)
+    summaries = summarize_findings(routed.withColumn("id", F.col("target.id")), F.col("finding_id"), by=["id"])
+    return _close(_apply(ledger, summaries))
 
 
 def _apply(issues: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add each summary to the issue that its `id` names; a summary without one becomes a new issue."""
-    news = F.col("news")
-    extensions = summaries.dropna(subset="id").select("id", F.struct(*summaries.columns).alias("news"))
-    count = F.coalesce("occurrence_count", F.lit(1)) + news["occurrence_count"]
-    extended = issues.join(extensions, "id", "left").withColumns(
-        {
-            "severity": F.coalesce(news["severity"], "severity"),
-            "description": F.coalesce(news["description"], "description"),
-            "last_seen": F.greatest(news["last_seen"], "last_seen"),
-            "occurrence_count": F.coalesce(count, "occurrence_count"),
-        }
-    )
-    opened = summaries.where(F.col("id").isNull()).withColumn("resolved", F.lit(False))
-    return extended.drop("news", ISSUES.partitioning.name).unionByName(opened, allowMissingColumns=True)
+    news, is_new = F.col("news"), F.col("id").isNull()
+    details = F.struct("severity", "description", "first_seen", "last_seen", "occurrence_count").alias("news")
+    count_so_far = F.when(is_new, 0).otherwise(F.coalesce("occurrence_count", F.lit(1)))
+    changes = {
+        "severity": F.coalesce(news["severity"], "severity"),
+        "description": F.coalesce(news["description"], "description"),
+        "first_seen": F.coalesce("first_seen", news["first_seen"]),
+        "last_seen": F.greatest("last_seen", news["last_seen"]),
+        "occurrence_count": F.coalesce(count_so_far + news["occurrence_count"], "occurrence_count"),
+        "resolved": F.when(is_new, False).otherwise(F.col("resolved")),
+    }
+    # The id alone would match the same rows, but would send all new issues to one task.
+    joined = issues.join(summaries.select("id", *KEY, details), ["id", *KEY], "full")
+    return joined.withColumns(changes).select(*issues.drop(ISSUES.partitioning.name).columns)
 
 
 def _flaw() -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import DAY, MICROS, micros_between, period_number, plus_seconds, utc_date
-from fleetpulse.functions.exact import or_zero
 from fleetpulse.functions.messages import is_error
 from fleetpulse.operators.ledger import KEY, open_issues, precedence
+from fleetpulse.plans.intervals import values_during
 from fleetpulse.plans.percentiles import banded_histogram, percentile
 from fleetpulse.tables import is_open
 
@@ -36,36 +36,24 @@ def ledger_audit(issues: DataFrame) -> DataFrame:
 
 
 def issue_evidence(issues: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per open issue: the errors of its component during its lifetime, their hosts and users, and the commonest one.
+    """Per open issue: its component's errors during its lifetime, their hosts and users, and the commonest one."""
+    lifetimes = open_issues(issues).withColumnsRenamed({"first_seen": "first", "last_seen": "last"})
+    errors = entries.where(is_error()).withColumnRenamed("log_timestamp", "time")
 
-    Lifetimes and errors meet on component and day, so a busy component is spread over its days.
-    """
-    lifetime = ["component", "first_seen", "last_seen"]
-    errors = entries.where(is_error()).withColumn("day", period_number("log_timestamp", DAY))
-    lifetime_days = (
-        open_issues(issues)
-        .where(F.col("first_seen") <= F.col("last_seen"))
-        .select(*lifetime)
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(period_number("first_seen", DAY), period_number("last_seen", DAY))))
-    )
-    evidence = errors.join(lifetime_days, ["component", "day"]).where(
-        F.col("log_timestamp").between(F.col("first_seen"), F.col("last_seen"))
-    )
-    facets = ["host_id", "user_id", "message"]
-    counts = evidence.groupingSets([[*lifetime, facet] for facet in facets], *lifetime, *facets).count()
-    message_count = F.when(F.col("message").isNotNull(), F.col("count"))
-    summary = counts.groupBy(*lifetime).agg(
-        F.sum(message_count).alias("errors"),
-        F.count("host_id").alias("hosts"),
-        F.count("user_id").alias("users"),
-        F.min(F.struct(-or_zero(message_count), "message"))["message"].alias("top_message"),
-    )
-    return (
-        open_issues(issues)
-        .join(summary, lifetime, "left")
-        .select("id", *KEY, *(or_zero(name).alias(name) for name in ("errors", "hosts", "users")), "top_message")
+    def figure(facet: str, name: str) -> Column:
+        return F.max(F.when(F.col("facet") == facet, F.col(name)))
+
+    evidence = (
+        values_during(lifetimes, errors, "component", ["host_id", "user_id", "message"])
+        .groupBy("id")
+        .agg(
+            figure("message", "values").alias("errors"),
+            figure("host_id", "distinct").alias("hosts"),
+            figure("user_id", "distinct").alias("users"),
+            figure("message", "commonest").alias("top_message"),
+        )
     )
+    return lifetimes.select("id", *KEY).join(evidence, "id", "left").fillna(0, ["errors", "hosts", "users"])
 
 
 def issue_resolution_stats(issues: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def classify_levels(entries: DataFrame, split_at: datetime) -> DataFrame:
     """For each entry after `split_at`, the `predicted_level` that its text suggests, beside its own `log_level`.
 
     A confident prediction that differs points to a problem logged at the wrong level. The model is naive Bayes over
-    hashed words and word pairs, so its size is fixed. It is trained on the earlier entries' distinct texts, weighted
-    by their counts.
+    hashed words and word pairs, so its size is fixed. Texts repeat once their numbers are masked, so it is trained on
+    the earlier entries' distinct texts, weighted by their counts, and applied once to each later one.
     """
     texts = entries.withColumn("text", without_numbers(F.col("message")))
     is_later = F.col("log_timestamp") > instant(split_at)
@@ -40,13 +40,15 @@ def classify_levels(entries: DataFrame, split_at: datetime) -> DataFrame:
         texts.where(~is_later & F.col("log_level").isin(*LEVELS)).groupBy("text", "component", "log_level").count()
     )
     levels = sorted(row.log_level for row in training.select("log_level").distinct().collect()) or [LEVELS[0]]
+    later = texts.where(is_later)
     if len(levels) == 1:
-        scored = texts.where(is_later).withColumns({"prediction": F.lit(0), "confidence": F.lit(1 / len(LEVELS))})
+        scored = later.withColumns({"prediction": F.lit(0), "confidence": F.lit(1 / len(LEVELS))})
     else:
         labelled = training.withColumn("label", F.array_position(F.lit(levels), F.col("log_level")) - 1)
         model = NaiveBayes(weightCol="count", smoothing=0.1).fit(_with_features(labelled))
         confidence = F.array_max(vector_to_array(F.col("probability")))
-        scored = model.transform(_with_features(texts.where(is_later))).withColumn("confidence", confidence)
+        verdicts = model.transform(_with_features(later.select("text", "component").distinct()))
+        scored = later.join(verdicts.withColumn("confidence", confidence), ["text", "component"])
     predicted = F.lit(levels)[F.col("prediction").cast("int")]
     return scored.select("id", "log_level", predicted.alias("predicted_level"), "confidence")
 
@@ -56,7 +58,8 @@ def _with_features(texts: DataFrame) -> DataFrame:
     pairs = F.zip_with(words, F.array_prepend(words, ""), lambda word, before: F.concat_ws(" ", before, word))
     terms = F.concat(words, pairs, F.array(F.concat(F.lit("component "), "component")))
     tokenized = texts.withColumn("words", F.split("text", r"[\s=:/]+")).withColumn("terms", terms)
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(tokenized)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    return hashing.transform(tokenized)
 
 
 def forecast_volume(entries: DataFrame, day_start: datetime) -> DataFrame:

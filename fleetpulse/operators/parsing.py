@@ -8,18 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import messages
+from fleetpulse.functions.clock import parse_utc
 from fleetpulse.operators.validation import accepted, rejected
 from fleetpulse.plans.barrier import computed_once
 from fleetpulse.settings import DEFAULT_PREFIX
 from fleetpulse.sources.log_layout import LOG_SUFFIX
 from fleetpulse.tables import LOG_ENTRIES, max_length
 
-# The four parts of a line. Runs of Unicode white space separate them and may surround them.
-_TIMESTAMP = r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
-_LEVEL = r"([\p{L}0-9_]++)"
-_TRIMMED_COMPONENT = r"\[(?!\])\s*+([^\]]*[^\]\s])?\s*+\]"
-_PADDED_COMPONENT = r"\[([^\]]++)\]"
-_MESSAGE = r"(.*\S)"
+_TIMESTAMP = r"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+_TIMESTAMP_LENGTH = 19
+_SPACE, _NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
+
+# An entry is a timestamp, a level, a bracketed component and a message, with any white space between and around.
+_ENTRY = (
+    rf"(?s)^{_SPACE}*+(?<time>{_TIMESTAMP}){_SPACE}++(?<level>[\w\p{{L}}]++){_SPACE}++"
+    rf"\[(?!\])(?<padded>{_SPACE}*+(?<trimmed>[^\]]*[^\]{_SPACE}])?{_SPACE}*+)\]{_SPACE}++"
+    rf"(?<message>.*{_NOT_SPACE}){_SPACE}*+"
+)
+# Nearly every line starts like this, with nothing but plain spaces, and can be cut up without further matching.
+_TIDY_START = rf"^{_TIMESTAMP} \w+ +\[[\w.-]+ *\] [!-~]"
 
 
 def is_application_log(prefix: str = DEFAULT_PREFIX) -> Column:
@@ -29,7 +36,7 @@ def is_application_log(prefix: str = DEFAULT_PREFIX) -> Column:
 
 def has_entry_form(line: Column) -> Column:
     """Whether the line has the four parts of an entry, valid or not."""
-    return line.rlike(f"(?sU)^{_line_pattern(trim_component=False)}")
+    return line.rlike(_ENTRY)
 
 
 def classify_lines(lines: DataFrame, trim_component: bool = True) -> DataFrame:
@@ -38,12 +45,10 @@ def classify_lines(lines: DataFrame, trim_component: bool = True) -> DataFrame:
     The reasons, of which the first that applies is given, are `no_match`, `bad_timestamp` (the right form but no
     real time), `out_of_range` (a response time or user id beyond 32 bits) and `too_long` (level or component).
     """
-    parts, message = F.col("_parts"), F.col("message")
+    message = F.col("message")
     entries = (
-        lines.withColumn("_parts", _split_line(F.col("line"), trim_component))
-        .withColumns(
-            {"log_timestamp": _utc_time(parts[0]), "log_level": parts[1], "component": parts[2], "message": parts[3]}
-        )
+        lines.withColumn("_tidy", _tidied(F.col("line"), trim_component))
+        .withColumns(_parts(F.col("_tidy"), trim_component))
         .withColumns({"_millis": messages.response_time_digits(message), "_user": messages.user_id_digits(message)})
         .withColumns(
             {
@@ -54,12 +59,12 @@ def classify_lines(lines: DataFrame, trim_component: bool = True) -> DataFrame:
         )
     )
     reason = (
-        F.when(message == "", "no_match")
+        F.when(F.col("_tidy").isNull(), "no_match")
         .when(F.col("log_timestamp").isNull(), "bad_timestamp")
         .when(_overflowed("_millis", "response_time") | _overflowed("_user", "user_id"), "out_of_range")
         .when(_too_long("log_level") | _too_long("component"), "too_long")
     )
-    return entries.withColumn("reject_reason", computed_once(reason)).drop("_parts", "_millis", "_user")
+    return entries.withColumn("reject_reason", computed_once(reason)).drop("_tidy", "_millis", "_user")
 
 
 def parse_logs(lines: DataFrame, trim_component: bool = True) -> DataFrame:
@@ -72,23 +77,28 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected(classify_lines(lines)).select(*lines.columns, "reject_reason")
 
 
-def _split_line(line: Column, trim_component: bool) -> Column:
-    """The line's four parts, or four empty strings if it has another form.
-
-    Extracting each part would match the line four times. It is matched once and rewritten with `]` between the
-    parts, a character that only the last of them can contain.
-    """
-    return F.split(F.regexp_replace(line, rf"(?sU)^(?:{_line_pattern(trim_component)}|.*)", "$1]$2]$3]$4"), r"\]", 4)
+def _tidied(line: Column, trim_component: bool) -> Column:
+    """The line with only plain spaces between its parts and none around them, or null if it is no entry."""
+    is_tidy = line.rlike(_TIDY_START) & _skip_bytes(line, F.octet_length(line) - 1).between("!", "~")
+    component = "${trimmed}" if trim_component else "${padded}"
+    rewritten = F.regexp_replace(line, _ENTRY, "${time} ${level} [" + component + "] ${message}")
+    return F.when(is_tidy, line).when(has_entry_form(line), rewritten)
 
 
-def _line_pattern(trim_component: bool) -> str:
-    component = _TRIMMED_COMPONENT if trim_component else _PADDED_COMPONENT
-    return rf"\s*+{_TIMESTAMP}\s++{_LEVEL}\s++{component}\s++{_MESSAGE}\s*+"
+def _parts(tidy: Column, trim_component: bool) -> dict[str, Column]:
+    header, time_and_level = F.substring_index(tidy, "]", 1), F.substring_index(tidy, "[", 1)
+    component = _skip_bytes(header, F.octet_length(time_and_level) + len("["))
+    return {
+        "log_timestamp": parse_utc(F.substring(time_and_level, 1, _TIMESTAMP_LENGTH)),
+        "log_level": F.trim(_skip_bytes(time_and_level, F.lit(_TIMESTAMP_LENGTH))),
+        "component": F.trim(component) if trim_component else component,
+        "message": _skip_bytes(tidy, F.octet_length(header) + len("] ")),
+    }
 
 
-def _utc_time(text: Column) -> Column:
-    # The comparison rules out the year 0, which Spark would accept, and spares lines without a time a failing cast.
-    return F.when(text >= "0001", F.concat(text, F.lit("Z")).try_cast("timestamp"))
+def _skip_bytes(text: Column, count: Column) -> Column:
+    """The rest of a text. Cutting by characters would walk through all of it to count them."""
+    return F.substr(text.cast("binary"), count + 1).cast("string")
 
 
 def _overflowed(digits: str, number: str) -> Column:

@@ -1,10 +1,12 @@
 """Host CPU, memory and disk usage against the warning and critical levels."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import HOUR, MICROS, micros_between, period_end, period_number
-from fleetpulse.plans.running import Series, with_prior_max
 from fleetpulse.plans.runs import as_spans, combine_spans
 from fleetpulse.settings import Thresholds
 
@@ -30,7 +32,8 @@ def detect_resource_issues(metrics: DataFrame, thresholds: Thresholds = Threshol
     """One finding per host, hour and resource that passed its warning level, in the form that the ledger takes."""
     hours = (
         _breaches(metrics, thresholds)
-        .groupBy("host_id", period_end("metric_timestamp", HOUR).alias("detected_at"), "resource", "warning", "critical")
+        .withColumn("detected_at", period_end("metric_timestamp", HOUR))
+        .groupBy("host_id", "detected_at", "resource", "warning", "critical")
         .agg(F.count("*").alias("occurrence_count"), F.max("usage").alias("peak_usage"))
         .withColumn("component", F.format_string("host-%s", "host_id"))
     )
@@ -114,8 +117,7 @@ def alert_changes(
 
     Before its first reading a resource is `OK`, unless `starting_levels` has an `alert_level` for it.
     """
-    timeline = Series(["host_id"], ["metric_timestamp"], chunk=period_number("metric_timestamp", HOUR))
-    readings = with_prior_max(peak_readings(metrics), "previous", F.struct("metric_timestamp", *USAGES), timeline)
+    readings = _turning_points(peak_readings(metrics), thresholds)
     previous_usage = _for_resource({resource: F.col(f"previous.{resource}_usage") for resource in ISSUE_TYPES})
     levels = _per_resource(readings, thresholds).select(
         "host_id",
@@ -133,14 +135,36 @@ def alert_changes(
     return levels.fillna("OK", "previous_level").where(differs)
 
 
+def _turning_points(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The readings at which an alert level may change, each with its host's `previous` reading.
+
+    Each of a host's hours is scanned on its own. Only its first and last reading meet those of the other hours.
+    """
+    previous, is_last = F.col("previous"), F.col("is_last")
+    crossings = (
+        (F.col(f"{resource}_usage") > level) != (previous[f"{resource}_usage"] > level)
+        for resource in ISSUE_TYPES
+        for level in thresholds.levels(resource)
+    )
+    in_hour = Window.partitionBy("host_id", "hour").orderBy("metric_timestamp")
+    reading_before = F.lag(F.struct(*USAGES)).over(in_hour)
+    return (
+        readings.withColumn("hour", period_number("metric_timestamp", HOUR))
+        .withColumns({"previous": reading_before, "is_last": F.lead("metric_timestamp").over(in_hour).isNull()})
+        .where(reduce(operator.or_, crossings, previous.isNull() | is_last))
+        .withColumn("hour", F.when(previous.isNotNull() & ~is_last, F.col("hour")))
+        .withColumn("previous", F.coalesce(previous, reading_before))
+    )
+
+
 def _per_resource(metrics: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Each row once per resource, with its `resource`, `usage`, and `warning` and `critical` levels."""
     resources = [
         F.struct(
             F.lit(resource).alias("resource"),
             F.col(f"{resource}_usage").alias("usage"),
-            F.lit(getattr(thresholds, f"{resource}_warning")).alias("warning"),
-            F.lit(getattr(thresholds, f"{resource}_critical")).alias("critical"),
+            F.lit(thresholds.levels(resource).warning).alias("warning"),
+            F.lit(thresholds.levels(resource).critical).alias("critical"),
         )
         for resource in ISSUE_TYPES
     ]

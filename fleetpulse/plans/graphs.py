@@ -1,44 +1,51 @@
-"""Graph algorithms over an edge table of `src` and `dst`, as loops of joins and aggregations.
+"""Graph algorithms over an edge table of `src` and `dst`.
 
-No node's neighbours are ever gathered into a list, so hubs need no special care. Every iteration is written to the
-shared folder, and a lost executor costs at most the iteration that it was working on.
+A Spark iteration costs a few shuffles and a write, whatever it achieves. So edges are dealt into blocks of bounded
+size, and a task follows paths as far as its block allows before the blocks exchange their results. Every iteration
+is written to the shared folder, and a lost executor costs at most the iteration that it was working on.
 """
 
-import math
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import materialize
+from fleetpulse.session import materialize, ship_with_tasks
 
-# PageRank joins its edges to themselves only while that yields at most this many paths per original edge.
-_PATHS_PER_EDGE = 64
-_STEPS_PER_WRITE = 4
+ship_with_tasks(__name__)
 
+_BLOCK_EDGES = 1_000_000
+_BROADCAST_BYTES = 16 * 2**20
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `label` for every node that is linked to another. Nodes share a label exactly if they are connected.
+
+def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> DataFrame:
+    """`node` and `label` for every numbered node that is linked to another. Connected nodes share their label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Every node merges into the neighbour with the least hash. That removes a constant share of the nodes whatever
-    the shape of the graph, so even a long chain needs a logarithmic number of iterations over ever fewer edges.
+    Every node merges into the node with the least hash that it reaches within some block. That removes a constant
+    share of the nodes whatever the shape of the graph, so even a long chain needs few iterations.
     """
-    links = materialize(_links(edges))
-    merges = []
-    while not links.isEmpty():
-        least = F.min(F.least(_shuffled("src", seed=len(merges)), _shuffled("dst", seed=len(merges))))
-        both_ways = links.union(links.select("dst", "src"))
-        merge = materialize(both_ways.groupBy(F.col("src").alias("node")).agg(least["node"].alias("label")))
+    links, merges = materialize(_links(edges)), []
+    while count := links.count():
+        hashes = {f"{end}_hash": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
+        offers = (
+            links.withColumns({**hashes, "block": _block(count, block_edges, "src", "dst")})
+            .groupBy("block")
+            .applyInPandas(_least_within_reach, "node bigint, label bigint, label_hash bigint")
+        )
+        merge = materialize(offers.groupBy("node").agg(F.min_by("label", "label_hash").alias("label")))
         relabelled = links.join(merge.toDF("src", "a"), "src").join(merge.toDF("dst", "b"), "dst")
         links = materialize(_links(relabelled.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
         merges.append(merge)
     return reduce(_followed_by, reversed(merges)) if merges else links.toDF("node", "label")
 
 
-def _shuffled(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("node"))
+def _block(edge_count: int, block_edges: int, *keys: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(edge_count // block_edges + 1))
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -46,73 +53,117 @@ def _links(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
+def _least_within_reach(links: pd.DataFrame) -> pd.DataFrame:
+    """For each node of one block, the node with the least hash that this block's links connect it to."""
+    hashes, firsts, ends = np.unique(np.r_[links.src_hash, links.dst_hash], return_index=True, return_inverse=True)
+    nodes, (src, dst), root = np.r_[links.src, links.dst][firsts], ends.reshape(2, -1), np.arange(len(hashes))
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pd.DataFrame({"node": nodes, "label": nodes[root], "label_hash": hashes[root]})
+
+
 def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     joined = earlier.join(later.toDF("label", "final"), "label", "left")
     return joined.select("node", F.coalesce("final", "label").alias("label"))
 
 
-def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """`source`, `node` and `hops` for each other node that a source reaches: breadth-first search from all at once."""
-    pair = ["source", "node"]
+def shortest_hops(edges: DataFrame, sources: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """`source`, `node` and `hops` for each other named node that a source reaches, by breadth-first search.
+
+    The result can be far larger than the graph. If the edges measure at most `broadcast_bytes`, every task gets them
+    and searches from its share of the sources. Otherwise all searches advance together, one join per hop.
+    """
+    edges = materialize(edges.select("src", "dst"))
+    size = edges.agg(F.sum(F.octet_length("src") + F.octet_length("dst"))).first()[0] or 0
+    return _search_in_tasks(edges, sources) if size <= broadcast_bytes else _search_by_joins(edges, sources)
+
+
+def _search_in_tasks(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    context, targets = edges.sparkSession.sparkContext, defaultdict(list)
+    for src, dst in edges.collect():
+        targets[src].append(dst)
+    shared = context.broadcast(dict(targets))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for source in batch["source"]:
+                if hops := _hops_from(source, shared.value):
+                    yield pd.DataFrame({"source": source, "node": list(hops), "hops": list(hops.values())})
 
-    def step(frontier: DataFrame, hops: int) -> DataFrame:
+    shares = sources.repartition(context.defaultParallelism, "source")
+    return shares.mapInPandas(search, "source string, node string, hops int")
+
+
+def _hops_from(source: str, targets: dict[str, list[str]]) -> dict[str, int]:
+    hops, frontier, distance = {}, {source}, 0
+    while frontier:
+        ends = set().union(*(targets.get(node, ()) for node in frontier))
+        frontier, distance = ends.difference(hops, [source]), distance + 1
+        hops.update(dict.fromkeys(frontier, distance))
+    return hops
+
+
+def _search_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    def step(frontier: DataFrame) -> DataFrame:
         ends = frontier.join(edges, F.col("node") == F.col("src")).where(F.col("dst") != F.col("source"))
-        return ends.select("source", F.col("dst").alias("node"), F.lit(hops).alias("hops")).distinct()
+        return ends.select("source", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops")).distinct()
 
-    frontier = reached = materialize(step(sources.withColumn("node", F.col("source")), 1))
-    for hops in count(2):
-        frontier = materialize(step(frontier, hops).join(reached, pair, "left_anti"))
-        if frontier.isEmpty():
-            break
+    frontier = reached = materialize(step(sources.withColumns({"node": F.col("source"), "hops": F.lit(0)})))
+    while not frontier.isEmpty():
+        frontier = materialize(step(frontier).join(reached, ["source", "node"], "left_anti"))
         reached = reached.unionByName(frontier)
     return reached
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, paths_per_edge: int = _PATHS_PER_EDGE
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, block_edges: int = _BLOCK_EDGES
 ) -> DataFrame:
-    """`node` and `rank`: PageRank over edges with a `weight`, where a node without edges spreads its rank over all.
+    """`node` and `rank`: PageRank of named nodes over edges with a `weight`, within about `tolerance` in total.
 
-    Spreading evenly only rescales the solution. So one unit enters at each node, flows along the edges and fades,
-    and the totals that pass through the nodes are normalised at the end, with an error below `tolerance`.
-
-    Following the flow edge by edge takes over a hundred steps. Joining the edges to themselves doubles the distance
-    that a step covers, so about eight suffice. The size of each such join is worked out from the degrees first; once
-    it would pass `paths_per_edge` times the graph, as it does around a hub, the rest is done in plain steps.
+    A node without edges spreads its rank over all, which only rescales the solution. So one unit enters at each
+    node, flows along the edges and fades, and the totals that have passed through the nodes are normalised at the
+    end. A node's edges lie in one block, unless it is a hub with more of them than a block holds.
     """
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "src").select("src", "dst", damping * F.col("weight") / F.col("outgoing"))
-    entering = edges.select(F.lit(None), F.explode(F.array("src", "dst")), F.lit(1.0)).distinct()
-    flows = materialize(shares.union(entering).toDF("src", "dst", "share"))
-    edge_count, paths, remainder = _measure(flows)
-    while remainder > tolerance and paths <= paths_per_edge * edge_count:
-        flows = materialize(_extend(flows, flows))
-        _, paths, remainder = _measure(flows)
-    totals = _from_outside(flows)
-    for step in range(1, math.ceil(math.log(tolerance, remainder)) if remainder > tolerance else 0):
-        totals = _extend(totals, flows) if step % _STEPS_PER_WRITE else materialize(_extend(totals, flows))
-    rank = F.col("share") / totals.agg(F.sum("share")).scalar()
-    return totals.select(F.col("dst").alias("node"), rank.alias("rank"))
-
-
-def _from_outside(flows: DataFrame) -> DataFrame:
-    """What has reached each node so far is kept as a flow without a `src`."""
-    return flows.where(F.col("src").isNull())
-
-
-def _extend(paths: DataFrame, flows: DataFrame) -> DataFrame:
-    """Carry every path one step further, and let in again what enters from outside."""
-    longer = paths.toDF("origin", "src", "carried").join(flows, "src").select("origin", "dst", F.expr("carried * share"))
-    return _from_outside(flows).union(longer).groupBy("src", "dst").agg(F.sum("share").alias("share"))
-
-
-def _measure(flows: DataFrame) -> tuple[int, int, float]:
-    """The number of edges, the number of two-edge paths, and the largest share that any node passes on."""
-    ends = F.stack(F.lit(2), "src", "share", "dst", F.lit(None)).alias("node", "sent")
-    nodes = (
-        flows.dropna(subset="src")
-        .select(ends)
-        .groupBy("node")
-        .agg(F.count("sent").alias("out"), F.count_if(F.col("sent").isNull()).alias("into"), F.sum("sent").alias("sent"))
+
+    def follow(block: pd.DataFrame) -> pd.DataFrame:
+        return _follow_flow(block, tolerance)
+
+    is_hub = (F.count("*") > block_edges).alias("is_hub")
+    senders = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"), is_hub)
+    shares = edges.join(senders, "src").withColumns(
+        {
+            "share": damping * F.col("weight") / F.col("outgoing"),
+            "block": _block(edges.count(), block_edges, "src", F.when(F.col("is_hub"), F.col("dst"))),
+        }
     )
-    return tuple(nodes.agg(F.sum("out"), F.sum(F.col("out") * F.col("into")), F.max("sent")).fillna(0).first())
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.lit(1.0).alias("passed")).distinct()
+    flows = shares.withColumn("flow", F.col("share"))
+    while True:
+        nodes = materialize(
+            flows.groupBy("block")
+            .applyInPandas(follow, "node string, passed double, waiting double")
+            .unionByName(nodes.withColumn("waiting", F.lit(0.0)))
+            .groupBy("node")
+            .agg(F.sum("passed").alias("passed"), F.sum("waiting").alias("waiting"))
+        )
+        waiting = nodes.select(F.col("node").alias("src"), "waiting")
+        flows = shares.join(waiting, "src").withColumn("flow", F.col("share") * F.col("waiting"))
+        total = nodes.agg(F.sum("passed")).scalar()
+        if not flows.agg(F.sum("flow").alias("left")).select(F.col("left") > total * tolerance).first()[0]:
+            return nodes.select("node", (F.col("passed") / total).alias("rank"))
+
+
+def _follow_flow(edges: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+    """Carry the `flow` on one block's edges onward until it has faded, or waits at a node of another block."""
+    ends, nodes = pd.factorize(pd.concat([edges.src, edges.dst]))
+    src, dst = ends.reshape(2, -1)
+    is_here = np.isin(np.arange(len(nodes)), src[~edges.is_hub])
+    flow, share = edges.flow.to_numpy(), edges.share.to_numpy()
+    passed, faded = np.zeros(len(nodes)), tolerance * flow.sum()
+    while flow.sum() > faded:
+        arrived = np.bincount(dst, flow, len(nodes))
+        passed += arrived
+        flow = (arrived * is_here)[src] * share
+    return pd.DataFrame({"node": nodes, "passed": passed, "waiting": passed * ~is_here})

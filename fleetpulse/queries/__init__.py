@@ -1,4 +1,4 @@
-"""Every job as a one-call query, `query(spark, data_dir)`, over a folder of Parquet tables.
+"""Every job as a one-call query, `query(spark, data_dir)`, over a folder of Parquet tables or over a store.
 
 A job that writes does so to a new store in the shared scratch folder, and the query returns what was stored. Where
 SQL can state a result, the DuckDB statement stands beside the query as its definition, and the tests compare the two.

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.jobs.reports import publish_analyses
 from fleetpulse.operators import analyses
 from fleetpulse.queries import sql_parts as sql
-from fleetpulse.queries.context import AS_OF, empty_store, read
-from fleetpulse.sources.dataset import Dataset
+from fleetpulse.queries.context import AS_OF, empty_store, read, tables_in
 from fleetpulse.tables import ISSUES, LOG_ENTRIES, SYSTEM_METRICS
 
 
@@ -127,7 +126,7 @@ FROM totals
 
 def analysis_suite(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish all eight analyses under one `as_of`, and return an overview of the written tables."""
-    return publish_analyses(Dataset(spark, data_dir), as_of, empty_store(spark))
+    return publish_analyses(tables_in(spark, data_dir), as_of, empty_store(spark))
 
 
 ANALYSIS_SUITE_SQL = f"""

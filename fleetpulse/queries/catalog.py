@@ -2,9 +2,10 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.queries import (
     analyses,
@@ -27,6 +28,11 @@ class Query(NamedTuple):
     run: Callable[..., DataFrame]
     sql: str | None
 
+    def run_at(self, spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+        """Run the query, at `as_of` if its result depends on the time."""
+        timing = {"as_of": as_of} if "as_of" in inspect.signature(self.run).parameters else {}
+        return self.run(spark, data_dir, **timing)
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, with the SQL constant of the same name if there is one."""

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from fleetpulse.jobs.setup import copy_tables
 from fleetpulse.session import scratch_path
-from fleetpulse.sources.dataset import Dataset
-from fleetpulse.sources.store import Store
+from fleetpulse.sources.dataset import Dataset, TableSource
+from fleetpulse.sources.store import Store, is_store
 from fleetpulse.tables import ISSUES, Table
 
 # The moment at which a dataset's stored tables are taken to stand, unless a query is given another `as_of`.
 AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> TableSource:
+    """The tables in a folder, be it a store or a plain dataset."""
+    return Store(spark, data_dir).snapshot() if is_store(spark, data_dir) else Dataset(spark, data_dir)
+
+
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return Dataset(spark, data_dir).read(table)
+    return tables_in(spark, data_dir).read(table)
 
 
 def stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -30,7 +35,7 @@ def empty_store(spark: SparkSession) -> Store:
 def store_holding(spark: SparkSession, data_dir: str, table: Table) -> Store:
     """A new store that starts with one of the dataset's tables."""
     store = empty_store(spark)
-    copy_tables(Dataset(spark, data_dir), store, table)
+    copy_tables(tables_in(spark, data_dir), store, table)
     return store
 
 

@@ -8,8 +8,7 @@ from fleetpulse.jobs.rollup import HOURLY_ROLLUP, refresh_hourly_rollup
 from fleetpulse.jobs.upkeep import copy_retained
 from fleetpulse.operators import feed_quality, parsing
 from fleetpulse.queries import sql_parts as sql
-from fleetpulse.queries.context import AS_OF, empty_store, read, stored
-from fleetpulse.sources.dataset import Dataset
+from fleetpulse.queries.context import AS_OF, empty_store, read, stored, tables_in
 from fleetpulse.tables import LOG_ENTRIES, LOG_LINES, REJECTED_LINES
 
 
@@ -100,7 +99,7 @@ QUALIFY created_at > original_created_at
 def apply_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the entries of the seven-day retention period as a new entry table, and return it."""
     store = empty_store(spark)
-    copy_retained(Dataset(spark, data_dir), store, as_of)
+    copy_retained(tables_in(spark, data_dir), store, as_of)
     return stored(store, LOG_ENTRIES)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.jobs.reports import publish_health_report, refresh_daily_reports
 from fleetpulse.operators import health, report
 from fleetpulse.queries import sql_parts as sql
-from fleetpulse.queries.context import AS_OF, empty_store, read, store_holding, stored, stream
+from fleetpulse.queries.context import AS_OF, empty_store, read, store_holding, stored, stream, tables_in
 from fleetpulse.session import scratch_path
-from fleetpulse.sources.dataset import Dataset
 from fleetpulse.streaming.ingest import feeds_to_daily_health
 from fleetpulse.tables import HEALTH_REPORTS, HOST_SAMPLES, ISSUES, LOG_ENTRIES, LOG_LINES, SYSTEM_METRICS
 
@@ -108,7 +107,7 @@ FROM (SELECT {sql.HEALTH_TOTALS} FROM observed WHERE time > {sql.HOUR_AGO})
 def health_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the six-section health report as text, and return its lines."""
     output = scratch_path(spark, "reports")
-    return publish_health_report(Dataset(spark, data_dir), as_of, output, datetime.now(timezone.utc))
+    return publish_health_report(tables_in(spark, data_dir), as_of, output, datetime.now(timezone.utc)).lines
 
 
 _TEXT = "concat_ws(' | ', UNPACK(coalesce(COLUMNS(lambda c: c NOT IN ('place', 'severity'))::TEXT, '')))"
@@ -157,7 +156,7 @@ FROM scored QUALIFY position <= 10
 def daily_health_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Upsert each day's health summary into the report table, and return that table."""
     store = store_holding(spark, data_dir, HEALTH_REPORTS)
-    refresh_daily_reports(store, as_of, source=Dataset(spark, data_dir))
+    refresh_daily_reports(store, as_of, source=tables_in(spark, data_dir))
     return stored(store, HEALTH_REPORTS)
 
 

@@ -1,12 +1,13 @@
 """Building a session, and the shared scratch space in which intermediate results outlive lost executors."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -65,6 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ship_with_tasks(*module_names: str) -> None:
+    """Send these modules' functions along with the tasks that call them, so executors need not have this package."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     if len(actions) < 2:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field
 from pathlib import Path
+from typing import NamedTuple
 
 DEFAULT_PREFIX = "app"
 DEFAULT_RETENTION_DAYS = 7
@@ -18,6 +19,11 @@ class Rules:
     auth_failures: int = 5
 
 
+class Levels(NamedTuple):
+    warning: int
+    critical: int
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """Warning and critical usage of each host resource, in percent."""
@@ -29,6 +35,10 @@ class Thresholds:
     disk_warning: int = 80
     disk_critical: int = 95
 
+    def levels(self, resource: str) -> Levels:
+        """The two levels of `cpu`, `memory` or `disk`."""
+        return Levels(getattr(self, f"{resource}_warning"), getattr(self, f"{resource}_critical"))
+
 
 @dataclass(frozen=True)
 class Database:

@@ -1,17 +1,18 @@
 """The hosts' log folders: a folder per host under one root, holding UTF-8 files named `<prefix>*.log`."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.messages import first_match
 from fleetpulse.settings import DEFAULT_PREFIX
 from fleetpulse.sources.dataset import glob_literal
-from fleetpulse.sources.log_layout import HOST_FOLDER, LONE_HOST, host_of
+from fleetpulse.sources.log_layout import HOST_FOLDER, LOG_SUFFIX, LONE_HOST, host_of
 from fleetpulse.sources.log_tail import tail_logs
 from fleetpulse.sources.shared_folder import SharedFolder
 
@@ -33,35 +34,57 @@ class LogFolders:
         self._root_path = re.sub(_SCHEME_AND_SERVER, "", self._folder.root).rstrip("/")
 
     def files(self) -> list[LogFile]:
-        """The application's log files in name order, empty ones too. Spark lists the folders in parallel."""
-        if not self._folder.exists():
-            return []
-        listing = self.spark.read.option("recursiveFileLookup", True).text(glob_literal(self._folder.root)).inputFiles()
-        paths = (unquote(re.sub(_SCHEME_AND_SERVER, "", uri))[len(self._root_path) + 1 :] for uri in listing)
-        found = (LogFile(host_of(path, self.prefix), path.rpartition("/")[2], path) for path in paths)
-        return sorted(file for file in found if file.host_id is not None)
+        """The application's log files in name order, empty ones too, as they were when first asked for."""
+        return sorted(file for file in self._listing if file.host_id is not None)
 
     def newest_files(self) -> list[LogFile]:
         """Each host's file whose name comes last. Names carry the date, whereas copying changes modification times."""
         return list({file.host_id: file for file in self.files()}.values())
 
-    def read(self, files: Iterable[LogFile]) -> DataFrame:
+    def read(self, files: Collection[LogFile]) -> DataFrame:
         """`host_id`, `file_name`, `file_size` and `line` for every line of these files. No other file is opened."""
-        paths = [glob_literal(f"{self._folder.root}/{file.relative_path}") for file in files]
-        levels_above = self._root_path.count("/")
-        host_pattern = f"{_SCHEME_AND_SERVER}+(?:/[^/]*+){{{levels_above}}}/{HOST_FOLDER}/"
-        host_id = first_match(F.col("_metadata.file_path"), host_pattern).cast("bigint")
-        return self.spark.read.text(paths).select(
-            F.coalesce(host_id, F.lit(LONE_HOST)).alias("host_id"),
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        if set(files) == set(self._listing):
+            text = self._whole_root
+        else:
+            text = self.spark.read.text([glob_literal(f"{self._folder.root}/{file.relative_path}") for file in files])
+        return text.select(
+            self._host_id().alias("host_id"),
+            _decoded(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_size").alias("file_size", metadata={}),
             F.col("value").alias("line"),
         )
 
     def follow(self) -> DataFrame:
-        """A stream of `host_id`, `file_name`, `byte_offset`, `polled_at` and `line` for each line as it is completed."""
+        """A stream of `host_id`, `file_name`, `byte_offset`, `polled_at` and `line` for each completed line."""
         return tail_logs(self.spark, self._folder.root.removeprefix("file:"), self.prefix)
 
+    @cached_property
+    def _whole_root(self) -> DataFrame:
+        """Every file under the root that is named like a log. Spark lists the folders in parallel."""
+        names = f"{glob_literal(self.prefix)}*{LOG_SUFFIX}"
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+        return reader.text([glob_literal(self._folder.root)] if self._folder.exists() else [])
+
+    @cached_property
+    def _listing(self) -> list[LogFile]:
+        """The files that `_whole_root` reads. Those outside a host's folder have no `host_id`."""
+        paths = (unquote(re.sub(_SCHEME_AND_SERVER, "", uri)) for uri in self._whole_root.inputFiles())
+        relative = (path[len(self._root_path) + 1 :] for path in paths)
+        return [LogFile(host_of(path, self.prefix), path.rpartition("/")[2], path) for path in relative]
+
+    def _host_id(self) -> Column:
+        path = F.col("_metadata.file_path")
+        host_id = first_match(F.substring_index(path, "/", -2), f"^{HOST_FOLDER}/").cast("bigint")
+        if all("/" in file.relative_path for file in self._listing):
+            return host_id
+        lies_in_root = path.rlike(rf"{_SCHEME_AND_SERVER}+(?:/[^/]*+){{{self._root_path.count('/') + 1}}}\z")
+        return F.when(lies_in_root, LONE_HOST).otherwise(host_id)
+
+
+def _decoded(name: Column) -> Column:
+    """Spark reports a file's name as part of a URI."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
 
 def log_scan(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every line of the application's log files, blank and malformed ones included."""

@@ -6,8 +6,6 @@ ranges that executors read. A line belongs to the range that holds its line feed
 only when complete, wherever appends, polls, ranges and restarts fall.
 """
 
-import re
-import sys
 import time
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -15,13 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from fleetpulse.session import ship_with_tasks
 from fleetpulse.sources import log_layout
 from fleetpulse.sources.log_layout import host_of
 
+ship_with_tasks(__name__, log_layout.__name__)
+
 _TASK_BYTES = 32 * 2**20
 # Opening a file takes about as long as reading this much of one, which keeps a task from getting too many files.
 _OPEN_COST_BYTES = 256 * 2**10
@@ -125,9 +125,6 @@ class LogTail(DataSource):
 
 
 def tail_logs(spark: SparkSession, root: str, prefix: str, task_bytes: int = _TASK_BYTES) -> DataFrame:
-    """Every line of the files `<prefix>*.log` as it is completed. `root` is an absolute path or URI on shared storage."""
-    # The reader's code travels with it, so Spark's Python workers do not need this package installed.
-    for module in (log_layout, sys.modules[__name__]):
-        cloudpickle.register_pickle_by_value(module)
+    """Every line of the files `<prefix>*.log` as it is completed. `root` is an absolute path or a URI."""
     spark.dataSource.register(LogTail)
     return spark.readStream.format(LogTail.name()).options(prefix=prefix, taskbytes=task_bytes).load(root)

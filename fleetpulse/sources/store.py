@@ -13,25 +13,31 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.positions import RowNumbers
 from fleetpulse.session import WITHOUT_MARKER, run_together
 from fleetpulse.sources.dataset import glob_literal
 from fleetpulse.sources.shared_folder import SharedFolder
-from fleetpulse.tables import Table
+from fleetpulse.tables import Field, Partitioning, Table
 
 # Partition values as they stand in folder names, such as `2024-01-30` or `true`. None means the whole table.
 Partitions = Collection[str] | None
 
 _ATTEMPTS = 5
 
-# Neither setting changes a result. The first gives stored timestamps the statistics that time filters skip files
-# by; the second lets a small cached batch occupy few partitions, and so become few files.
+# What Spark names the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Spark takes these only from the session. None of them changes a result.
 _SESSION_SETTINGS = {
+    # Stored timestamps get the statistics by which time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small cached batch occupies few partitions, and so becomes few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task writes to this many days at once before it has to sort its rows by day.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
@@ -50,6 +56,8 @@ class Load(NamedTuple):
 class _Manifest:
     version: int = 0
     generation: int = 0
+    columns: dict[str, dict[str, str]] = field(default_factory=dict)
+    partitioned_by: dict[str, list[str]] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     writers: dict[str, str | None] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
@@ -58,6 +66,11 @@ class _Manifest:
     def has_applied(self, load: Load | None) -> bool:
         return load is not None and load.source in self.loads and self.loads[load.source] >= load.number
 
+    def declare(self, table: Table) -> None:
+        self.columns[table.name] = {column.name: column.type for column in table.fields}
+        if table.partitioning:
+            self.partitioned_by[table.name] = [table.partitioning.name, table.partitioning.type]
+
     def folders_of(self, name: str, partitions: Partitions = None) -> list[str]:
         folders = self.folders.get(name, [])
         return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
@@ -67,6 +80,10 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _new_folder() -> str:
+    return f"load={uuid.uuid4().hex}"
+
+
 class Snapshot:
     """All tables of a store as one commit left them."""
 
@@ -89,9 +106,15 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._manifest.folders)
 
+    def table(self, name: str) -> Table:
+        """A stored table's columns and partitioning, for tools that work on any table."""
+        columns = tuple(Field(*column) for column in self._manifest.columns[name].items())
+        by = self._manifest.partitioned_by.get(name)
+        return Table(name, columns, Partitioning(*by, value=lambda: F.col(by[0])) if by else None)
+
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for any other reader."""
-        return [f"{self.store.root}/{name}/{folder}" for folder in self._manifest.folders_of(name)]
+        return [self._path(name, folder) for folder in self._manifest.folders_of(name)]
 
     def partitions(self, table: Table) -> list[str]:
         """The partition value of each of the table's folders; a value comes once for every load that added to it."""
@@ -101,10 +124,13 @@ class Snapshot:
         """The source of the load that last changed the table, if that change had one."""
         return self._manifest.writers.get(table.name)
 
+    def _path(self, name: str, folder: str) -> str:
+        return f"{self.store.root}/{name}/{folder}"
+
 
 class _Write(NamedTuple):
     table: Table
-    rows: DataFrame | None
+    run: Callable[[], list[str]]
     replaces: Partitions
 
 
@@ -124,17 +150,28 @@ class Transaction(Snapshot):
         return super().read(table, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writes.append(_Write(table, rows, replaces=()))
+        self._write_later(table, rows, replaces=())
+
+    def append_now(self, table: Table, rows: DataFrame, where: Column) -> DataFrame:
+        """Append to a partitioned table at once, and return the rows as written, to spare computing them again.
+
+        Columns that the table lacks and rows that fail `where` come back too, but do not become part of the table.
+        """
+        by, folder = table.partitioning, _new_folder()
+        added = self._write_partitions(table, rows.withColumn(by.name, F.when(where, by.value())), folder)
+        self._writes.append(_Write(table, lambda: added, replaces=()))
+        reader = self.store.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(glob_literal(self._path(table.name, folder)))
 
     def replace(self, table: Table, rows: DataFrame | None, partitions: Partitions = None) -> None:
         """Drop the given partitions, or the whole table, and add the rows, if any, wherever they belong."""
         self._relied_on.append((table.name, partitions))
-        self._writes.append(_Write(table, rows, partitions))
+        self._write_later(table, rows, partitions)
 
     def rewrite(self, table: Table, partitions: Collection[str]) -> None:
         """Store the same rows in evenly sized files. Rows that another job appends meanwhile are kept as well."""
         by = [table.partitioning.name] if table.partitioning else []
-        self._writes.append(_Write(table, super().read(table, partitions).hint("rebalance", *by), partitions))
+        self._write_later(table, super().read(table, partitions).hint("rebalance", *by), partitions)
 
     def start_over(self) -> None:
         """Keep only what this transaction writes: forget all other tables, applied loads and stream positions."""
@@ -146,22 +183,29 @@ class Transaction(Snapshot):
         return rows
 
     def with_new_ids(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Give each row an `id` that the table has never used. The rows must come from `cached` without a shuffle."""
+        """Give each row an `id` that the table has never used.
+
+        The rows are counted first, so their partitions must be fixed: those of a micro-batch, or of `cached` rows.
+        """
         numbers = RowNumbers(rows)
         return numbers.assign("id", self.store.reserve_ids(table, numbers.count) if numbers.count else 1)
 
-    def _write_files(self, write: _Write) -> list[str]:
-        if write.rows is None:
-            return []
-        table, folder = write.table, f"load={uuid.uuid4().hex}"
-        rows, path = table.shaped(write.rows), f"{self.store.root}/{table.name}/{folder}"
-        if table.partitioning is None:
-            rows.write.options(**WITHOUT_MARKER).parquet(path)
-            return [folder]
-        column = table.partitioning.name
-        writer = rows.withColumn(column, table.partitioning.value()).write.options(**WITHOUT_MARKER)
-        writer.partitionBy(column).parquet(path)
-        return [f"{folder}/{part}" for part in self.store.files.subfolders(f"{table.name}/{folder}")]
+    def _write_later(self, table: Table, rows: DataFrame | None, replaces: Partitions) -> None:
+        self._writes.append(_Write(table, lambda: [] if rows is None else self._write(table, rows), replaces))
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        folder = _new_folder()
+        if table.partitioning:
+            by = table.partitioning
+            return self._write_partitions(table, table.shaped(rows.withColumn(by.name, by.value()), by.name), folder)
+        table.shaped(rows).write.options(**WITHOUT_MARKER).parquet(self._path(table.name, folder))
+        return [folder]
+
+    def _write_partitions(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
+        writer = rows.write.options(**WITHOUT_MARKER).partitionBy(table.partitioning.name)
+        writer.parquet(self._path(table.name, folder))
+        parts = self.store.files.subfolders(f"{table.name}/{folder}")
+        return [f"{folder}/{part}" for part in parts if _partition_of(part) != _NULL_PARTITION]
 
     def _conflicts_with(self, latest: _Manifest) -> bool:
         start = self._manifest
@@ -182,6 +226,7 @@ class Transaction(Snapshot):
             latest = _Manifest(latest.version, latest.generation + 1)
         for (table, _, replaces), added in zip(self._writes, written):
             dropped = set(self._manifest.folders_of(table.name, replaces))
+            latest.declare(table)
             latest.folders[table.name] = [kept for kept in latest.folders_of(table.name) if kept not in dropped] + added
             latest.writers[table.name] = self.load.source if self.load else None
             if replaces is None:
@@ -193,7 +238,7 @@ class Transaction(Snapshot):
     def _run(self, change: Callable[["Transaction"], None]) -> None:
         try:
             change(self)
-            written = run_together(self.store.spark, [partial(self._write_files, write) for write in self._writes])
+            written = run_together(self.store.spark, [write.run for write in self._writes])
             if self._writes:
                 self.store._publish(partial(self._record, written))
         finally:
@@ -220,7 +265,7 @@ class Store:
         return self.snapshot().read(table)
 
     def commit(self, change: Callable[[Transaction], None], load: Load | None = None) -> None:
-        """Make the changes that `change` asks for, unless `load` is in already. It runs again if another job intervenes."""
+        """Apply `change`, unless `load` is in already. It runs again if another job alters what it has read."""
         for attempts_left in reversed(range(_ATTEMPTS)):
             manifest = self._latest()
             try:
@@ -276,5 +321,9 @@ class Store:
                 return manifest
 
 
+def is_store(spark: SparkSession, folder: str) -> bool:
+    return SharedFolder(spark, str(folder)).exists(_manifest_name(1))
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:012d}.json"

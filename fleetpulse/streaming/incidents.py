@@ -1,15 +1,17 @@
 """Streams that report an incident once: alert changes, error bursts, silent hosts, and slow responses under load."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.clock import day_column, utc_date
+from fleetpulse.functions.messages import is_error
 from fleetpulse.jobs.incremental import Touched
 from fleetpulse.operators import incidents
-from fleetpulse.operators.resources import alert_changes, peak_readings
+from fleetpulse.operators.resources import alert_changes
 from fleetpulse.settings import Rules, Thresholds
 from fleetpulse.sources.store import Store, Transaction
 from fleetpulse.streaming.runner import start_stream
@@ -70,29 +72,32 @@ SLOW_UNDER_LOAD = Table(
 def stream_alert_changes(
     metrics: DataFrame, store: Store, thresholds: Thresholds = Thresholds(), poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep `alert_changes`, the moments at which a host's alert levels changed, and `alert_levels`, where they stand.
+    """Keep `alert_changes`, the moments at which a host's alert levels changed, and `alert_levels`, the latest ones."""
+    step = partial(update_alert_changes, thresholds=thresholds)
+    return start_stream(metrics.select(*ALERT_READINGS.columns), store, "alert_changes", step, poll_seconds)
 
-    A batch rewinds to its earliest sample: it undoes the changes since then and derives them again from the readings.
-    """
-    key = ["host_id", "resource"]
 
-    def step(txn: Transaction, batch: DataFrame) -> None:
-        arrived = txn.cached(peak_readings(batch))
-        touched = Touched(arrived, "metric_timestamp")
-        if not touched:
-            return
-        days, is_undone = touched.days_onward(txn, ALERT_READINGS), F.col("changed_at") >= touched.first
-        stored = ALERT_CHANGES.shaped(txn.read(ALERT_CHANGES, days))
-        before_undone = stored.where(is_undone).groupBy(*key).agg(F.min_by("previous_level", "changed_at").alias("level"))
-        rewound = _override_levels(txn.read(ALERT_LEVELS), before_undone)
-        readings = ALERT_READINGS.shaped(txn.read(ALERT_READINGS, days).where(F.col("metric_timestamp") >= touched.first))
-        changes = txn.cached(alert_changes(readings.unionByName(arrived), thresholds, starting_levels=rewound))
-        latest = changes.groupBy(*key).agg(F.max_by("alert_level", "changed_at").alias("level"))
-        txn.append(ALERT_READINGS, arrived)
-        txn.replace(ALERT_CHANGES, stored.where(~is_undone).unionByName(changes), days)
-        txn.replace(ALERT_LEVELS, _override_levels(rewound, latest))
+def update_alert_changes(txn: Transaction, metrics: DataFrame, thresholds: Thresholds = Thresholds()) -> None:
+    """Take in new samples. The changes since the earliest of them are undone, and derived again from the readings."""
+    touched = Touched(txn, metrics, "metric_timestamp")
+    readings, levels = ALERT_READINGS.shaped(metrics), txn.read(ALERT_LEVELS)
+    if days := touched.days_onward(ALERT_READINGS):
+        since_start = txn.read(ALERT_READINGS, days).where(F.col("metric_timestamp") >= touched.start())
+        readings = readings.unionByName(ALERT_READINGS.shaped(since_start))
+        levels = _override_levels(levels, _undo_changes(txn, touched.start(), days))
+    changes = txn.cached(alert_changes(readings, thresholds, starting_levels=levels))
+    latest = changes.groupBy("host_id", "resource").agg(F.max_by("alert_level", "changed_at").alias("level"))
+    txn.append(ALERT_READINGS, metrics)
+    txn.append(ALERT_CHANGES, changes)
+    txn.replace(ALERT_LEVELS, _override_levels(levels, latest))
 
-    return start_stream(metrics.select(*ALERT_READINGS.columns), store, "alert_changes", step, poll_seconds)
+
+def _undo_changes(txn: Transaction, start: Column, days: set[str]) -> DataFrame:
+    """Drop the stored changes from `start` on, and return the `level` that each of their resources had before."""
+    stored, is_undone = txn.read(ALERT_CHANGES, days), F.col("changed_at") >= start
+    txn.replace(ALERT_CHANGES, stored.where(~is_undone), days)
+    level_before = F.min_by("previous_level", "changed_at").alias("level")
+    return stored.where(is_undone).groupBy("host_id", "resource").agg(level_before)
 
 
 def _override_levels(levels: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -101,32 +106,32 @@ def _override_levels(levels: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def stream_error_bursts(entries: DataFrame, store: Store, poll_seconds: float | None = None) -> StreamingQuery:
-    """Keep `error_bursts` per host and component, running ones too. Shorter runs are remembered, as they may grow."""
+    """Keep `error_bursts` per host and component, running ones too."""
+    errors = entries.where(is_error()).select("host_id", "log_timestamp", "log_level", "component", "response_time")
+    return start_stream(errors, store, "error_bursts", update_error_bursts, poll_seconds)
 
-    def step(txn: Transaction, batch: DataFrame) -> None:
-        touched = Touched(txn.cached(batch), "started_at", margin=incidents.BURST_GAP)
-        if not touched:
-            return
-        days = touched.days_onward(txn, ERROR_RUNS)
-        runs = txn.cached(incidents.error_runs(ERROR_RUNS.shaped(txn.read(ERROR_RUNS, days)).unionByName(batch)))
-        txn.replace(ERROR_RUNS, runs, days)
-        txn.replace(ERROR_BURSTS, incidents.bursts(runs), days)
 
-    return start_stream(incidents.error_spans(entries), store, "error_bursts", step, poll_seconds)
+def update_error_bursts(txn: Transaction, entries: DataFrame) -> None:
+    """Take in new entries. Runs that are too short for a burst are remembered, as they may grow."""
+    spans = incidents.error_spans(entries)
+    days = Touched(txn, spans, "started_at", margin=incidents.BURST_GAP).days_onward(ERROR_RUNS)
+    runs = txn.cached(incidents.error_runs(ERROR_RUNS.shaped(txn.read(ERROR_RUNS, days)).unionByName(spans)))
+    txn.replace(ERROR_RUNS, runs, days)
+    txn.replace(ERROR_BURSTS, incidents.bursts(runs), days)
 
 
 def stream_silent_hosts(metrics: DataFrame, store: Store, poll_seconds: float | None = None) -> StreamingQuery:
-    """Keep `host_silences`. Read it through `incidents.silences`, which tells by the clock which hosts are silent now."""
+    """Keep `host_silences`. Read it through `incidents.silences`, which also tells which hosts are silent now."""
+    moments = metrics.select("host_id", "metric_timestamp")
+    return start_stream(moments, store, "silent_hosts", update_silent_hosts, poll_seconds)
 
-    def step(txn: Transaction, batch: DataFrame) -> None:
-        touched = Touched(batch, "started_at")
-        if not touched:
-            return
-        days = touched.days_onward(txn, HOST_SILENCES)
-        spans = txn.read(HOST_SILENCES, days).select(*batch.columns).unionByName(batch)
-        txn.replace(HOST_SILENCES, incidents.reporting_stretches(spans), days)
 
-    return start_stream(incidents.sample_spans(metrics), store, "silent_hosts", step, poll_seconds)
+def update_silent_hosts(txn: Transaction, metrics: DataFrame) -> None:
+    """Take in new samples. A late one may shorten a silence or split it in two."""
+    arrived = incidents.sample_spans(metrics)
+    days = Touched(txn, arrived, "started_at").days_onward(HOST_SILENCES)
+    spans = txn.read(HOST_SILENCES, days).select(*arrived.columns).unionByName(arrived)
+    txn.replace(HOST_SILENCES, incidents.reporting_stretches(spans), days)
 
 
 def stream_slow_under_load(
@@ -138,13 +143,14 @@ def stream_slow_under_load(
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
     """Keep `slow_under_load`: slow responses paired with high CPU samples of their host, whichever arrives first."""
+    event_time = F.coalesce("log_timestamp", "metric_timestamp")
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        touched = Touched(txn.cached(batch), F.coalesce("log_timestamp", "metric_timestamp"), incidents.MATCH_DISTANCE)
+        touched = Touched(txn, txn.cached(batch), event_time, margin=incidents.MATCH_DISTANCE)
         slow = SLOW_ENTRIES.shaped(batch.dropna(subset="entry_id"))
         busy = BUSY_SAMPLES.shaped(batch.dropna(subset="sample_id"))
-        earlier_slow = touched.read(txn, SLOW_ENTRIES, "log_timestamp")
-        earlier_busy = touched.read(txn, BUSY_SAMPLES, "metric_timestamp")
+        earlier_slow = touched.read(SLOW_ENTRIES, "log_timestamp")
+        earlier_busy = touched.read(BUSY_SAMPLES, "metric_timestamp")
         of_new_entries = incidents.slow_under_load(slow, earlier_busy.unionByName(busy))
         txn.append(SLOW_UNDER_LOAD, of_new_entries.unionByName(incidents.slow_under_load(earlier_slow, busy)))
         txn.append(SLOW_ENTRIES, slow)

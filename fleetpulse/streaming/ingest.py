@@ -1,11 +1,13 @@
 """Storing log lines and host samples as they arrive."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.jobs.incremental import unseen
+from fleetpulse.jobs.incremental import take_unseen
 from fleetpulse.jobs.ingest import append_lines, append_samples
 from fleetpulse.jobs.reports import refresh_daily_reports
 from fleetpulse.operators.parsing import is_application_log
@@ -13,8 +15,8 @@ from fleetpulse.operators.validation import accepted
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
 from fleetpulse.sources.log_files import LogFolders
 from fleetpulse.sources.store import Store, Transaction
-from fleetpulse.streaming.runner import drain, start_stream
-from fleetpulse.tables import Table, by_day, fields
+from fleetpulse.streaming.runner import Step, drain, start_stream
+from fleetpulse.tables import LOG_ENTRIES, SYSTEM_METRICS, Table, by_day, fields
 
 SEEN_LINES = Table(
     "seen_lines", fields("host_id bigint, file_name string, line_no bigint, polled_at timestamp"), by_day("polled_at")
@@ -26,11 +28,11 @@ TAILED_LINES = Table(
 )
 
 
-def append_new_lines(txn: Transaction, lines: DataFrame) -> DataFrame:
-    """Store the delivered lines that the store has not seen before, and return their entries."""
-    classified = append_lines(txn, unseen(txn, lines, SEEN_LINES, "polled_at"), datetime.now(timezone.utc))
-    txn.append(SEEN_LINES, classified)
-    return accepted(classified)
+def append_new_lines(txn: Transaction, batch: DataFrame) -> DataFrame:
+    """Store the lines of a micro-batch that the store has not seen before, and return their entries."""
+    unseen = take_unseen(txn, txn.with_new_ids(LOG_ENTRIES, batch), SEEN_LINES, "polled_at")
+    once_each = unseen.groupBy(*batch.columns).agg(F.min("id").alias("id"))
+    return accepted(append_lines(txn, once_each, datetime.now(timezone.utc)))
 
 
 def stream_entries(
@@ -40,11 +42,18 @@ def stream_entries(
     return start_stream(lines.where(is_application_log(prefix)), store, "entries", append_new_lines, poll_seconds)
 
 
-def stream_metrics(samples: DataFrame, store: Store, poll_seconds: float | None = None) -> StreamingQuery:
-    """Derive metrics from raw host samples into the metric table. Repeated samples are all stored."""
+def stream_metrics(
+    samples: DataFrame, store: Store, poll_seconds: float | None = None, followers: Sequence[Step] = ()
+) -> StreamingQuery:
+    """Derive metrics from raw host samples into the metric table. Repeated samples are all stored.
+
+    Each of the `followers`, such as `update_alert_changes`, takes in the new metrics within the same commit.
+    """
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        append_samples(txn, batch, datetime.now(timezone.utc))
+        metrics = accepted(append_samples(txn, txn.with_new_ids(SYSTEM_METRICS, batch), datetime.now(timezone.utc)))
+        for follower in followers:
+            follower(txn, metrics)
 
     return start_stream(samples, store, "metrics", step, poll_seconds)
 

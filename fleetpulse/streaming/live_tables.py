@@ -1,6 +1,7 @@
 """Event-time summaries that stay current as rows arrive. A late row corrects the window that it belongs to."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from fleetpulse.functions.clock import HOUR, period_end, period_start, plus_seco
 from fleetpulse.functions.exact import percent
 from fleetpulse.functions.messages import is_error
 from fleetpulse.functions.scores import average_usage, report_score
-from fleetpulse.jobs.incremental import Touched, add_to, unseen
+from fleetpulse.jobs.incremental import Touched, add_to, take_unseen
 from fleetpulse.operators.detection import TALLIES, add_tallies, findings_from, tally
 from fleetpulse.operators.health import TOTALS, health_totals, observations
 from fleetpulse.operators.parsing import is_application_log, parse_logs
@@ -20,6 +21,10 @@ from fleetpulse.streaming.ingest import SEEN_LINES
 from fleetpulse.streaming.runner import start_stream
 from fleetpulse.tables import LOG_ENTRIES, Field, Table, by_day, fields
 
+# In seconds: the length of a detection window, and how long after its end an entry may be stored and still count.
+WINDOW = 300
+GRACE = 120
+
 WINDOW_FINDINGS = Table(
     "window_findings",
     fields(
@@ -54,35 +59,28 @@ HEALTH_SCORES = Table(
 
 
 def stream_windowed_findings(
-    entries: DataFrame,
-    store: Store,
-    window_seconds: int = 300,
-    grace_seconds: int = 120,
-    rules: Rules = Rules(),
-    poll_seconds: float | None = None,
+    entries: DataFrame, store: Store, rules: Rules = Rules(), poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep `window_findings`: the four rules over event-time windows, so that findings do not depend on poll timing.
+    """Keep `window_findings`: the four rules over event-time windows, so that findings do not depend on poll timing."""
+    step = partial(update_windowed_findings, rules=rules)
+    return start_stream(entries, store, "windowed_findings", step, poll_seconds)
 
-    An entry that was stored more than `grace_seconds` after its window ended goes to `late_entries` instead. That is
-    decided from the entry alone, so a host whose clock runs ahead cannot make others late, as with a watermark.
-    """
-    if HOUR % window_seconds:
-        raise ValueError("An hour must be a whole number of windows.")
-    scope, window_end = ["window_start"], plus_seconds("window_start", window_seconds)
-    too_late = F.coalesce(F.col("created_at") > plus_seconds(window_end, grace_seconds), F.lit(False))
 
-    def step(txn: Transaction, batch: DataFrame) -> None:
-        arrived = txn.cached(tally(batch.where(~too_late), scope, rules))
-        touched = Touched(arrived, "window_start")
-        tallies = add_tallies(touched.read(txn, WINDOW_TALLIES, "window_start").unionByName(arrived), scope)
-        revised = findings_from(tallies, scope, rules).withColumn("detected_at", window_end)
-        kept = txn.read(WINDOW_FINDINGS, touched.days).where(~touched.covers("window_start"))
-        txn.append(LATE_ENTRIES, batch.where(too_late))
-        txn.append(WINDOW_TALLIES, arrived)
-        txn.replace(WINDOW_FINDINGS, WINDOW_FINDINGS.shaped(kept).unionByName(revised), touched.days)
+def update_windowed_findings(txn: Transaction, entries: DataFrame, rules: Rules = Rules()) -> None:
+    """Take in new entries. One that was stored too long after its window ended goes to `late_entries` instead.
 
-    windowed = entries.withColumn("window_start", period_start("log_timestamp", window_seconds))
-    return start_stream(windowed, store, "windowed_findings", step, poll_seconds)
+    That is decided from the entry alone. With a watermark, a host whose clock runs ahead would make the others late.
+    """
+    scope, window_end = ["window_start"], plus_seconds("window_start", WINDOW)
+    too_late = F.coalesce(F.col("created_at") > plus_seconds(window_end, GRACE), F.lit(False))
+    windowed = entries.withColumn("window_start", period_start("log_timestamp", WINDOW))
+    arrived = txn.cached(tally(windowed.where(~too_late), scope, rules))
+    touched = Touched(txn, arrived, "window_start")
+    tallies = add_tallies(touched.read(WINDOW_TALLIES, "window_start").unionByName(arrived), scope)
+    revised = findings_from(tallies, scope, rules).withColumn("detected_at", window_end)
+    txn.append(LATE_ENTRIES, windowed.where(too_late))
+    txn.append(WINDOW_TALLIES, arrived)
+    touched.replace(WINDOW_FINDINGS, "window_start", revised)
 
 
 def stream_hourly_error_rate(
@@ -97,10 +95,12 @@ def stream_hourly_error_rate(
         )
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        fresh = txn.cached(unseen(txn, batch, COUNTED_LINES, "polled_at"))
-        hours = parse_logs(fresh).groupBy(period_start("log_timestamp", HOUR).alias("hour"), "component")
-        partial = hours.agg(F.count("*").alias("total_logs"), F.count_if(is_error()).alias("errors"))
-        txn.append(COUNTED_LINES, fresh)
+        entries = parse_logs(take_unseen(txn, batch, COUNTED_LINES, "polled_at"))
+        hour = period_start("log_timestamp", HOUR).alias("hour")
+        once_each = entries.select("host_id", "file_name", "line_no", hour, "component", "log_level").distinct()
+        partial = once_each.groupBy("hour", "component").agg(
+            F.count("*").alias("total_logs"), F.count_if(is_error()).alias("errors")
+        )
         add_to(txn, HOURLY_ERROR_RATES, "hour", partial, add_up)
 
     return start_stream(lines.where(is_application_log(prefix)), store, "hourly_error_rate", step, poll_seconds)

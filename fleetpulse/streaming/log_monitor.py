@@ -7,8 +7,11 @@ hours that a batch touches, and merges the summaries into the open issues as it
 
 When another job changes the ledger, for instance to close an issue, the monitor takes that ledger as its new
 starting point. Its findings so far are then final, and stragglers of an earlier poll are judged by themselves.
+
+Both monitors take `followers`, such as `update_error_bursts`, which take in the new entries within the same commit.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -20,16 +23,16 @@ from fleetpulse.functions.exact import or_zero
 from fleetpulse.jobs.incremental import Touched
 from fleetpulse.jobs.ingest import LOADED_FILES, append_lines
 from fleetpulse.jobs.ledger import read_open_issues, save_open_issues
-from fleetpulse.operators.detection import TALLIES, add_tallies, findings_from, tally
-from fleetpulse.operators.ledger import KEY, combine_summaries, merge_summaries, summarize_findings
+from fleetpulse.operators.detection import TALLIES, add_tallies, detect_issues, findings_from, tally
+from fleetpulse.operators.ledger import KEY, combine_summaries, merge_issues, merge_summaries, summarize_findings
 from fleetpulse.operators.parsing import is_application_log
 from fleetpulse.operators.validation import accepted
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
 from fleetpulse.sources.log_files import LogFolders
 from fleetpulse.sources.store import Store, Transaction
 from fleetpulse.streaming.ingest import append_new_lines
-from fleetpulse.streaming.runner import start_stream
-from fleetpulse.tables import ISSUES, Field, Table, by_day, fields
+from fleetpulse.streaming.runner import Step, start_stream
+from fleetpulse.tables import ISSUES, LOG_ENTRIES, Field, Table, by_day, fields
 
 POLL_TALLIES = Table(
     "poll_tallies",
@@ -55,17 +58,26 @@ def monitor_lines(
     prefix: str = DEFAULT_PREFIX,
     rules: Rules = Rules(),
     poll_seconds: float | None = None,
+    followers: Sequence[Step] = (),
 ) -> StreamingQuery:
     """Monitor a collector's stream of lines. A line that is delivered twice counts once."""
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        _judge_polls(txn, append_new_lines(txn, batch), rules)
+        entries = append_new_lines(txn, batch)
+        _judge_polls(txn, entries, rules)
+        for follower in followers:
+            follower(txn, entries)
 
     return start_stream(lines.where(is_application_log(prefix)), store, "line_monitor", step, poll_seconds)
 
 
 def monitor_files(
-    root: str, store: Store, prefix: str = DEFAULT_PREFIX, rules: Rules = Rules(), poll_seconds: float = 5
+    root: str,
+    store: Store,
+    prefix: str = DEFAULT_PREFIX,
+    rules: Rules = Rules(),
+    poll_seconds: float = 5,
+    followers: Sequence[Step] = (),
 ) -> StreamingQuery:
     """Monitor the log files under `root` as they grow, going on from where a batch load of a file ended.
 
@@ -73,23 +85,30 @@ def monitor_files(
     """
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        lines = (
-            batch.join(txn.read(LOADED_FILES), ["host_id", "file_name"], "left")
-            .where(F.col("byte_offset") >= or_zero("file_size"))
-            .withColumn("line_no", F.lit(None).cast("bigint"))
-        )
-        classified = append_lines(txn, lines, datetime.now(timezone.utc))
-        # Registering a followed file keeps the batch loaders from taking it in as well.
-        new_files = classified.where(F.col("file_size").isNull()).select("host_id", "file_name").distinct()
-        if not new_files.isEmpty():
-            txn.append(LOADED_FILES, new_files.withColumn("file_size", F.lit(0)))
-        findings = findings_from(tally(accepted(classified), _POLL, rules), _POLL, rules)
-        summaries = summarize_findings(findings.withColumnRenamed("polled_at", "detected_at"))
-        save_open_issues(txn, merge_summaries(read_open_issues(txn), summaries))
+        entries = _append_tailed_lines(txn, batch)
+        findings = detect_issues(entries, _POLL, rules).withColumnRenamed("polled_at", "detected_at")
+        save_open_issues(txn, merge_issues(read_open_issues(txn), findings))
+        for follower in followers:
+            follower(txn, entries)
 
     return start_stream(LogFolders(store.spark, root, prefix).follow(), store, "file_monitor", step, poll_seconds)
 
 
+def _append_tailed_lines(txn: Transaction, batch: DataFrame) -> DataFrame:
+    lines = (
+        txn.with_new_ids(LOG_ENTRIES, batch)
+        .join(txn.read(LOADED_FILES), ["host_id", "file_name"], "left")
+        .where(F.col("byte_offset") >= or_zero("file_size"))
+        .withColumn("line_no", F.lit(None).cast("bigint"))
+    )
+    classified = append_lines(txn, lines, datetime.now(timezone.utc))
+    # Registering a followed file keeps the batch loaders from taking it in as well.
+    new_files = classified.where(F.col("file_size").isNull()).select("host_id", "file_name").distinct()
+    if not new_files.isEmpty():
+        txn.append(LOADED_FILES, new_files.withColumn("file_size", F.lit(0)))
+    return accepted(classified)
+
+
 def _judge_polls(txn: Transaction, entries: DataFrame, rules: Rules) -> None:
     arrived = txn.cached(tally(entries, _POLL, rules))
     undisturbed = txn.last_writer(ISSUES) == txn.load.source
@@ -105,19 +124,17 @@ def _start_afresh(txn: Transaction, arrived: DataFrame, rules: Rules) -> DataFra
 
 
 def _revise(txn: Transaction, arrived: DataFrame, rules: Rules) -> DataFrame:
-    touched = Touched(arrived, "polled_at")
-    tallies = add_tallies(touched.read(txn, POLL_TALLIES, "polled_at").unionByName(arrived), _POLL)
+    touched = Touched(txn, arrived, "polled_at")
+    tallies = add_tallies(touched.read(POLL_TALLIES, "polled_at").unionByName(arrived), _POLL)
     revised = txn.cached(_summarize_hours(tallies, rules))
-
-    def with_revised(stored: DataFrame) -> DataFrame:
-        return POLL_FINDINGS.shaped(stored.where(~touched.covers("hour"))).unionByName(revised)
-
     txn.append(POLL_TALLIES, arrived)
-    txn.replace(POLL_FINDINGS, with_revised(txn.read(POLL_FINDINGS, touched.days)), touched.days)
+    touched.replace(POLL_FINDINGS, "hour", revised)
+
+    unchanged = POLL_FINDINGS.shaped(txn.read(POLL_FINDINGS).where(~touched.covers("hour")))
     starting_issues = txn.read(STARTING_ISSUES)
-    merged = merge_summaries(starting_issues, combine_summaries(with_revised(txn.read(POLL_FINDINGS))))
-    opened_before = read_open_issues(txn).join(starting_issues, "id", "left_anti").select(*KEY, F.col("id").alias("given"))
-    return merged.join(opened_before, KEY, "left").withColumn("id", F.coalesce("id", "given")).drop("given")
+    merged = merge_summaries(starting_issues, combine_summaries(unchanged.unionByName(revised)))
+    ids_given = read_open_issues(txn).join(starting_issues, "id", "left_anti").select(*KEY, F.col("id").alias("given"))
+    return merged.join(ids_given, KEY, "left").withColumn("id", F.coalesce("id", "given")).drop("given")
 
 
 def _summarize_hours(tallies: DataFrame, rules: Rules) -> DataFrame:

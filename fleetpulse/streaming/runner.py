@@ -7,15 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.sources.store import Load, Store, Transaction
 
+# What a stream does with each batch of rows.
+Step = Callable[[Transaction, DataFrame], object]
 
-def start_stream(
-    rows: DataFrame,
-    store: Store,
-    name: str,
-    step: Callable[[Transaction, DataFrame], object],
-    poll_seconds: float | None,
-) -> StreamingQuery:
-    """Apply `step` to each micro-batch exactly once. Spark repeats a batch after a failure; the store then skips it."""
+
+def start_stream(rows: DataFrame, store: Store, name: str, step: Step, poll_seconds: float | None) -> StreamingQuery:
+    """Apply `step` to each micro-batch exactly once: the store skips a batch that Spark repeats after a failure."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers belong to one checkpoint, and so does the query's id.

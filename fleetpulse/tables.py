@@ -58,9 +58,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
-    def shaped(self, rows: DataFrame) -> DataFrame:
-        """Just this table's columns, in its order and types."""
-        return rows.selectExpr(*(f"cast(`{field.name}` as {field.type}) as `{field.name}`" for field in self.fields))
+    def shaped(self, rows: DataFrame, *more: str) -> DataFrame:
+        """This table's columns, in its order and types, followed by any `more` that are named."""
+        casts = (f"cast(`{field.name}` as {field.type}) as `{field.name}`" for field in self.fields)
+        return rows.selectExpr(*casts, *more)
 
 
 def fields(ddl: str) -> tuple[Field, ...]:

@@ -63,7 +63,7 @@ def test_ingest_loads_each_file_once_and_keeps_equal_lines(store, root):
     ingest_log_files(store, str(root), at(2))
     ingest_log_files(store, str(root), at(3))
     entries = store.read(LOG_ENTRIES).orderBy("id").select("id", "host_id", "created_at")
-    assert rows(entries) == [(1, 1, at(1)), (2, 1, at(1)), (3, 2, at(2))]
+    assert rows(entries) == [(1, 1, at(1)), (2, 1, at(1)), (4, 2, at(2))]
     assert rows(store.read(REJECTED_LINES)) == [(1, "app_1.log", None, "junk", "no_match")]
 
 
@@ -137,6 +137,6 @@ def test_the_file_monitor_and_the_batch_loaders_take_over_from_each_other(store,
     append(root, "1/app_2.log", f"{log_text('ERROR')}\njunk\n")
     drain(monitor_files(str(root), store, poll_seconds=0))
     ingest_log_files(store, str(root), at())
-    assert sorted(column(store.read(LOG_ENTRIES), "id")) == [1, 2, 3]
+    assert sorted(column(store.read(LOG_ENTRIES), "id")) == [1, 3, 4]
     assert rows(store.read(ISSUES).select("id", "occurrence_count", "first_seen")) == [(1, 3, at())]
     assert column(store.read(REJECTED_LINES), "line") == ["junk"]
