@@ -155,6 +155,12 @@ def catch_up(run: Run) -> None:
     ingest.catch_up(run.store, run.log_root, run.as_of, run.prefix, run.rules)
 
 
+@_command("--store", "--source", "--prefix?")
+def backfill_lines(run: Run) -> None:
+    """Load one batch of a collector's log lines."""
+    ingest.backfill_lines(run.store, run.source.read(LOG_LINES), run.now, run.prefix)
+
+
 @_command("--store", "--source")
 def backfill_samples(run: Run) -> None:
     """Load one batch of raw host samples."""
@@ -205,6 +211,12 @@ def merge_findings(run: Run) -> None:
     ledger.merge_findings(run.store, run.source.read(FINDINGS))
 
 
+@_command("--store", "--as-of?")
+def raise_resource_issues(run: Run) -> None:
+    """Enter the CPU, memory and disk breaches of the hours since the last run into the issue ledger."""
+    ledger.raise_resource_issues(run.store, run.store.read(SYSTEM_METRICS), run.as_of, run.thresholds)
+
+
 @_command("--store", "--source")
 def resolve_issues(run: Run) -> None:
     """Close the issues that the source's resolution requests name."""

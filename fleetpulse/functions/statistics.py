@@ -1,5 +1,6 @@
-"""Aggregates over two numeric columns that give a clear answer when one of them is constant."""
+"""Correlation, straight-line fits and distances. The aggregates give a clear answer when a column is constant."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -30,3 +31,18 @@ def fitted_line(x: Column, y: Column) -> Line:
     slope = F.when(varies(x), trend)
     level = F.when(varies(y), F.avg(y)).otherwise(F.min(y))
     return Line(slope, level - slope * F.avg(x))
+
+
+def mahalanobis_squared(offsets: Sequence[Column], covariance: Sequence[Sequence[Column]]) -> Column:
+    """The squared length of a vector of offsets from the mean, in units of a positive definite covariance matrix.
+
+    It is the first offset's own share, plus the length of what that offset leaves unexplained of the others.
+    """
+    first, variance, others = offsets[0], covariance[0][0], range(1, len(offsets))
+    own_share = first * first / variance
+    if not others:
+        return own_share
+    slope = {i: covariance[0][i] / variance for i in others}
+    unexplained = [offsets[i] - slope[i] * first for i in others]
+    remaining = [[covariance[i][j] - slope[i] * covariance[0][j] for j in others] for i in others]
+    return own_share + mahalanobis_squared(unexplained, remaining)

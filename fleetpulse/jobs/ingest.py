@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant
 from fleetpulse.functions.exact import wide
+from fleetpulse.jobs.incremental import take_unseen
 from fleetpulse.jobs.ledger import read_open_issues, save_open_issues
 from fleetpulse.operators.detection import findings_from, tally
 from fleetpulse.operators.ledger import merge_issues
-from fleetpulse.operators.parsing import classify_lines
+from fleetpulse.operators.parsing import classify_lines, is_application_log
 from fleetpulse.operators.samples import classify_samples
 from fleetpulse.operators.validation import accepted, rejected
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
@@ -27,9 +28,13 @@ from fleetpulse.tables import (
     REJECTED_SAMPLES,
     SYSTEM_METRICS,
     Table,
+    by_day,
     fields,
 )
 
+SEEN_LINES = Table(
+    "seen_lines", fields("host_id bigint, file_name string, line_no bigint, polled_at timestamp"), by_day("polled_at")
+)
 LOADED_FILES = Table("loaded_files", fields("host_id bigint, file_name string, file_size bigint"))
 BACKLOG_FINDINGS = Table(
     "backlog_findings",
@@ -46,6 +51,13 @@ def append_lines(txn: Transaction, lines: DataFrame, loaded_at: datetime) -> Dat
     return _append_checked(txn, classified, LOG_ENTRIES, REJECTED_LINES, loaded_at)
 
 
+def append_new_lines(txn: Transaction, batch: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Append, once each, a collector's lines that the store has not seen before. Returns their entries."""
+    unseen = take_unseen(txn, txn.with_new_ids(LOG_ENTRIES, batch), SEEN_LINES, "polled_at")
+    once_each = unseen.groupBy(*batch.columns).agg(F.min("id").alias("id"))
+    return accepted(append_lines(txn, once_each, loaded_at))
+
+
 def append_samples(txn: Transaction, samples: DataFrame, loaded_at: datetime) -> DataFrame:
     """Append the samples, each with its `id`, that fit the metric table. Returns all of them, classified."""
     return _append_checked(txn, classify_samples(samples), SYSTEM_METRICS, REJECTED_SAMPLES, loaded_at)
@@ -81,6 +93,11 @@ def catch_up(
     store.commit(change)
 
 
+def backfill_lines(store: Store, lines: DataFrame, loaded_at: datetime, prefix: str = DEFAULT_PREFIX) -> None:
+    """Load a batch of a collector's lines. Those that this or a stream has brought before are left out."""
+    store.commit(lambda txn: append_new_lines(txn, txn.cached(lines.where(is_application_log(prefix))), loaded_at))
+
+
 def backfill_samples(store: Store, samples: DataFrame, loaded_at: datetime) -> None:
     """Load one batch of raw samples. Samples have no key, so a batch is recognised by a checksum of its content."""
 

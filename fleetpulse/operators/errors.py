@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import HOUR, MINUTE, instant, period_number, period_start, utc_date
 from fleetpulse.functions.exact import wide
-from fleetpulse.functions.messages import extract_error_code, is_error, without_numbers
+from fleetpulse.functions.messages import extract_error_code, is_error, is_warning, without_numbers
 from fleetpulse.operators.analyses import LAST_DAY
+from fleetpulse.plans.slices import Timeline
 from fleetpulse.session import materialize
 
 _SKETCH_COUNTERS = 2**16
@@ -64,6 +65,45 @@ def error_rate_spikes(
     )
 
 
+def host_error_outliers(entries: DataFrame, min_z_score: float = 3.0, tolerated_errors: int = 5) -> DataFrame:
+    """Days on which a component failed far more often on one host than on the others: the host is then the suspect.
+
+    `z_score` is that of the two-proportion test, so a quiet host needs a larger gap than a busy one to stand out.
+    """
+    group = ["log_date", "component"]
+    hosts = entries.groupBy(utc_date("log_timestamp").alias("log_date"), "component", "host_id").agg(
+        F.count("*").alias("entries"), F.count_if(is_error()).alias("errors")
+    )
+    hosts = materialize(hosts)
+    fleet = hosts.groupBy(*group).agg(F.sum("entries").alias("all_entries"), F.sum("errors").alias("all_errors"))
+    errors, total = F.col("errors"), F.col("entries")
+    peer_total, pooled_rate = F.col("all_entries") - total, F.col("all_errors") / F.col("all_entries")
+    peer_rate = F.try_divide(F.col("all_errors") - errors, peer_total)
+    spread = F.sqrt(pooled_rate * (1 - pooled_rate) * (1 / total + F.try_divide(F.lit(1), peer_total)))
+    return (
+        hosts.where(errors > tolerated_errors)
+        .join(fleet, group)
+        .withColumns({"peer_error_rate": peer_rate, "z_score": F.try_divide(errors / total - peer_rate, spread)})
+        .where(F.col("z_score") > min_z_score)
+        .drop("all_entries", "all_errors")
+    )
+
+
+def error_precursors(entries: DataFrame, seconds: int = 300) -> DataFrame:
+    """Which warnings announce errors: per pattern, how often its component failed on that host within `seconds`."""
+    timeline = Timeline(["host_id", "component"], "log_timestamp", ahead=seconds)
+    pattern = F.when(is_warning(), without_numbers(F.col("message"))).alias("pattern")
+    moments = entries.where(is_error() | is_warning()).groupBy("host_id", "component", "log_timestamp", pattern).count()
+    errors_ahead = timeline.coming_sum(F.col("pattern").isNull().cast("int"), seconds)
+    return (
+        timeline.with_columns(moments, {"followed": F.when(errors_ahead > 0, F.col("count")).otherwise(0)})
+        .dropna(subset="pattern")
+        .groupBy("component", "pattern")
+        .agg(F.sum("count").alias("warnings"), F.sum("followed").alias("followed_by_error"))
+        .withColumn("share", F.col("followed_by_error") / F.col("warnings"))
+    )
+
+
 def components_failing_together(entries: DataFrame) -> DataFrame:
     """Pairs of components with errors on the same host in the same minute, and how much those cells overlap.
 

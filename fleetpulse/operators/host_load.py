@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import period_number
+from fleetpulse.functions.clock import period_number, utc_date
 from fleetpulse.functions.messages import is_error, is_timed
 from fleetpulse.functions.scores import average_usage
 from fleetpulse.functions.statistics import correlation, fitted_line
@@ -59,6 +59,25 @@ def error_resource_correlation(entries: DataFrame, metrics: DataFrame, window_se
     )
 
 
+def sampling_coverage(entries: DataFrame, metrics: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Per host and day: the windows in which it logged, the blind ones among them, and the errors that fell in those.
+
+    A window is blind if the host sent no sample in it, so that nothing is known about its load at the time.
+    """
+    day, window = utc_date("observed_at").alias("log_date"), period_number("observed_at", window_seconds)
+    is_blind = F.col("samples") == 0
+    return (
+        health_totals(observations(entries, metrics), ["host_id", day, window])
+        .where(F.col("entries") > 0)
+        .groupBy("host_id", "log_date")
+        .agg(
+            F.count("*").alias("active_windows"),
+            F.count_if(is_blind).alias("blind_windows"),
+            F.sum(F.when(is_blind, F.col("errors")).otherwise(0)).alias("blind_errors"),
+        )
+    )
+
+
 def _with_sample(events: DataFrame, metrics: DataFrame, readings: list[str], max_age: int) -> DataFrame:
     samples = metrics.select("host_id", "metric_timestamp", "id", *readings)
     return join_latest(

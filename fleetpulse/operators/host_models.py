@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import DAY, HOUR, MICROS, instant, micros_between, period_start
-from fleetpulse.functions.exact import mean_usage, or_zero, quotient
-from fleetpulse.functions.statistics import fitted_line
+from fleetpulse.functions.exact import mean_usage, quotient
+from fleetpulse.functions.statistics import fitted_line, mahalanobis_squared
 from fleetpulse.plans.kmeans import kmeans
 from fleetpulse.plans.positions import with_positions
 from fleetpulse.plans.slices import Timeline
@@ -19,55 +19,37 @@ from fleetpulse.settings import Thresholds
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 ANOMALY_CUTOFF = 16.27
 
-# The weight of a new sample in the smoothed series, and a block length over which (1 - weight) ** length underflows
-# to 0 while (1 - weight) ** (length / 2) and its inverse are still ordinary doubles.
+# The weight of a new sample in the smoothed series. After `_WARM_UP` further steps a sample weighs 1e-24, far below
+# the precision of a double, while over a whole block the inverse of that decay still fits into one.
 _SMOOTHING = 0.1
-_BLOCK = 8192
+_WARM_UP = 512
+_BLOCK = 4096
 
 
 def smoothed_usage(metrics: DataFrame) -> DataFrame:
     """Each host's CPU and memory as exponential moving averages, in which every sample is one step of weight 0.1.
 
     The recurrence is unrolled into a weighted running sum over fixed blocks of rows, so that a host's history is
-    shared between tasks. A block needs only the end of the block before it: the weight of anything older is 0 in
-    double precision.
+    shared between tasks. Each block warms up on a copy of the rows before it.
     """
-    series = {"smooth_cpu": "cpu_usage", "smooth_memory": "memory_usage"}
-    order = ["host_id", "metric_timestamp", "id"]
-    rows = with_positions(metrics.select(*order, *series.values()), *order).withColumns(
-        {"block": quotient(F.col("position"), _BLOCK), "step": F.col("position") % _BLOCK}
-    )
-
-    def decay(steps: Column) -> Column:
-        return F.pow(F.lit(1 - _SMOOTHING), steps)
-
-    def weighted(usage: str) -> Column:
-        return _SMOOTHING * F.col(usage).cast("double") * decay(_BLOCK // 2 - F.col("step"))
-
-    # A host starts as if its first reading had been the smoothed value one step earlier.
-    blocks = rows.groupBy("host_id", "block").agg(
-        F.min("step").alias("first_step"),
-        *(F.min_by(usage, "step").cast("double").alias(f"first_{usage}") for usage in series.values()),
-        *(F.sum(weighted(usage)).alias(f"added_{usage}") for usage in series.values()),
-    )
-    in_host = Window.partitionBy("host_id").orderBy("block")
-
-    def seed(usage: str) -> Column:
-        first = F.col(f"first_{usage}")
-        start = F.when(F.col("is_first"), first * decay(_BLOCK - F.col("first_step")))
-        block_end = or_zero(start) + F.col(f"added_{usage}") * decay(F.lit(_BLOCK // 2 - 1))
-        return F.coalesce(F.lag(block_end).over(in_host), first).alias(f"seed_{usage}")
+    order, position = ["host_id", "metric_timestamp", "id"], F.col("position")
+    in_block = Window.partitionBy("host_id", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    growth = F.pow(F.lit(1 - _SMOOTHING), F.col("block") * _BLOCK - position)
 
-    def smoothed(usage: str) -> Column:
-        added = F.sum(weighted(usage)).over(Window.partitionBy("host_id", "block").orderBy("step"))
-        kept = F.col(f"seed_{usage}") * decay(F.col("step") - F.col("first_step") + 1)
-        return kept + added * decay(F.col("step") - _BLOCK // 2)
+    def smoothed(resource: str) -> Column:
+        start = F.col(f"start_{resource}")
+        departures = F.sum((F.col(resource) - start) * F.col("growth")).over(in_block)
+        return (start + _SMOOTHING * departures / F.col("growth")).alias(f"smooth_{resource}")
 
-    seeds = blocks.withColumn("is_first", F.row_number().over(in_host) == 1).select(
-        "host_id", "block", "first_step", *map(seed, series.values())
-    )
-    return rows.join(seeds, ["host_id", "block"]).select(
-        "id", "host_id", "metric_timestamp", *(smoothed(usage).alias(name) for name, usage in series.items())
+    usages = {resource: F.col(f"{resource}_usage").cast("double") for resource in ("cpu", "memory")}
+    return (
+        with_positions(metrics.withColumns(usages).select(*order, *usages), *order)
+        .withColumn("block", F.explode(F.sequence(quotient(position, _BLOCK), quotient(position + _WARM_UP, _BLOCK))))
+        .withColumns({f"start_{resource}": F.first(resource).over(in_block) for resource in usages})
+        .withColumns({"growth": growth, "is_own": F.col("block") == quotient(position, _BLOCK)})
+        .select("id", "host_id", "metric_timestamp", *map(smoothed, usages), "is_own")
+        .where("is_own")
+        .drop("is_own")
     )
 
 
@@ -89,22 +71,19 @@ def metric_anomaly_scores(metrics: DataFrame, cutoff: float = ANOMALY_CUTOFF) ->
     The score is the squared Mahalanobis distance. One is added to each variance, so constant readings do no harm.
     """
     measures = [F.col(name).cast("double") for name in ("cpu_usage", "memory_usage", "active_processes")]
-    size = range(len(measures))
-    normals = metrics.groupBy("host_id").agg(
-        *(F.avg(measures[i]).alias(f"mean_{i}") for i in size),
-        *((F.covar_pop(measures[i], measures[j]) + int(i == j)).alias(f"cov_{i}_{j}") for i in size for j in size[i:]),
+    axes = range(len(measures))
+    means = (F.avg(measures[i]).alias(f"mean_{i}") for i in axes)
+    covariances = (
+        (F.covar_pop(measures[i], measures[j]) + int(i == j)).alias(f"cov_{i}_{j}") for i in axes for j in axes[i:]
+    )
+    normals = materialize(metrics.groupBy("host_id").agg(*means, *covariances))
+    offsets = [measures[i] - F.col(f"mean_{i}") for i in axes]
+    matrix = [[F.col(f"cov_{min(i, j)}_{max(i, j)}") for j in axes] for i in axes]
+    return (
+        metrics.join(normals, "host_id")
+        .select("id", "host_id", "metric_timestamp", mahalanobis_squared(offsets, matrix).alias("score"))
+        .withColumn("anomalous", F.col("score") > cutoff)
     )
-    rows = metrics.join(normals, "host_id").withColumns({f"off_{i}": measures[i] - F.col(f"mean_{i}") for i in size})
-    # Gaussian elimination: take out of each later measure what the earlier one explains, leaving independent parts.
-    for k in size[:-1]:
-        later = size[k + 1 :]
-        share = {i: F.col(f"cov_{k}_{i}") / F.col(f"cov_{k}_{k}") for i in later}
-        offsets = {f"off_{i}": F.col(f"off_{i}") - share[i] * F.col(f"off_{k}") for i in later}
-        spread = {f"cov_{i}_{j}": F.col(f"cov_{i}_{j}") - share[i] * F.col(f"cov_{k}_{j}") for i in later for j in size[i:]}
-        rows = rows.withColumns({**offsets, **spread})
-    score = sum(F.col(f"off_{i}") * F.col(f"off_{i}") / F.col(f"cov_{i}_{i}") for i in size)
-    scored = rows.select("id", "host_id", "metric_timestamp", score.alias("score"))
-    return scored.withColumn("anomalous", F.col("score") > cutoff)
 
 
 def host_load_profiles(metrics: DataFrame, profiles: int = 4) -> DataFrame:
@@ -127,24 +106,28 @@ def cpu_breach_prediction(
     usage, its recent means and whether the host was critical lately. `breached` is what really happened.
     """
     cases = materialize(_breach_cases(metrics, horizon, thresholds))
-    time = F.col("metric_timestamp")
-    inputs = ["cpu", "short_mean", "long_mean", "critical_lately"]
-    # Usage is learnt in steps of two points, so the training set is a bounded grid of weighted cells.
-    steps = [(F.round(F.col(name) / 2) * 2).alias(name) for name in inputs[:3]]
+    time, usages = F.col("metric_timestamp"), ["cpu", "short_mean", "long_mean"]
     known = cases.where(time <= instant(split_at - timedelta(seconds=horizon)))
-    grid = materialize(known.groupBy(*steps, "critical_lately", F.col("breached").cast("double").alias("label")).count())
-    features = [F.col(name) / 100 for name in inputs[:3]] + [F.col("critical_lately").cast("double")]
-    features += [F.greatest(F.col(name) - thresholds.cpu_warning, F.lit(0.0)) / 100 for name in inputs[:3]]
-    risk = _fit_logistic(grid, features)
-    return cases.where(time > instant(split_at)).select("id", "host_id", "metric_timestamp", "breached", risk.alias("risk"))
+    # Usage is learnt in steps of two points, so the training set is a bounded grid of weighted cells.
+    steps = [(F.round(F.col(name) / 2) * 2).alias(name) for name in usages]
+    label = F.col("breached").cast("double").alias("label")
+    features = [
+        *(F.col(name) / 100 for name in usages),
+        *(F.greatest(F.col(name) - thresholds.cpu_warning, F.lit(0.0)) / 100 for name in usages),
+        F.col("critical_lately").cast("double"),
+    ]
+    risk = _fit_logistic(materialize(known.groupBy(*steps, "critical_lately", label).count()), features)
+    later = cases.where(time > instant(split_at))
+    return later.select("id", "host_id", "metric_timestamp", "breached", risk.alias("risk"))
 
 
 def _breach_cases(metrics: DataFrame, horizon: int, thresholds: Thresholds) -> DataFrame:
     critical = (F.col("cpu_usage") > thresholds.cpu_critical).cast("int")
+    hundredths = (F.col("cpu_usage") * 100).cast("int")
     timeline = Timeline(["host_id"], "metric_timestamp", back=horizon, ahead=horizon)
 
     def trailing_mean(seconds: int) -> Column:
-        return timeline.trailing_sum(F.col("cpu_usage"), seconds).cast("double") / timeline.trailing_sum(F.lit(1), seconds)
+        return timeline.trailing_sum(hundredths, seconds) / timeline.trailing_sum(F.lit(100), seconds)
 
     columns = {
         "cpu": F.col("cpu_usage").cast("double"),

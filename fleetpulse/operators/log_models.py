@@ -102,7 +102,7 @@ def forecast_volume(entries: DataFrame, day_start: datetime) -> DataFrame:
 
 
 def _fleet_pattern(fleet_hours: list[tuple[int, int, int]]) -> tuple[float, list[float]]:
-    """How many forecast days the weighted history amounts to, given the growth since; and each hour's share of a day."""
+    """How many forecast days the weighted history amounts to, given the growth since, and each hour's share."""
     days, slots = Counter(), Counter()
     for age, slot, count in sorted(fleet_hours):
         days[age] += count

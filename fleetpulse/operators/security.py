@@ -14,7 +14,7 @@ def repeated_login_failures(entries: DataFrame, seconds: int = 300, rules: Rules
     """Accounts with too many failed sign-ins within `seconds`, on any hosts, and the first success that followed."""
     moments = _user_failures(entries).groupBy("user_id", "log_timestamp").count()
     timeline = Timeline(["user_id"], "log_timestamp", back=seconds)
-    flagged = (
+    flagged = materialize(
         timeline.with_columns(moments, {"recent": timeline.trailing_sum(F.col("count"), seconds)})
         .groupBy("user_id")
         .agg(

@@ -1,14 +1,23 @@
-"""Time windows in which a host's messages depart from its habits."""
+"""Time windows in which a host's messages depart from its habits.
 
-from pyspark.sql import DataFrame, Window
+Each entry is reduced to its template and counted in two *contexts*: anywhere in its window, which describes the mix
+of messages, and after the template before it, which describes their order.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import period_start
 from fleetpulse.operators.detection import detect_issues
-from fleetpulse.operators.templates import assign_templates
+from fleetpulse.operators.templates import assign_templates, learn_templates
 from fleetpulse.session import materialize
 from fleetpulse.settings import Rules
 
+_SCOPE = ["host_id", "window_start"]
+
+# The context "anywhere in the window". Every other context is the id of the preceding template.
+_ANYWHERE = 0
+
 # A host's own history outweighs the fleet's once it has more than this many entries to show.
 _FLEET_WEIGHT = 200
 
@@ -23,54 +32,66 @@ def sequence_anomalies(
     `unusual_template` names the greater one. A window is `anomalous` if a surprise passes `cutoff` although none of
     the fixed rules fires on it.
     """
-    scope = ["host_id", "window_start"]
     windowed = entries.withColumn("window_start", period_start("log_timestamp", window_seconds))
-    previous = F.lag("template_id").over(Window.partitionBy(*scope).orderBy("log_timestamp", "id"))
-    # Each entry is counted in two contexts: anywhere in its window, and after the template before it.
-    anywhere = F.lit(0).cast("bigint")
-    counts = materialize(
-        assign_templates(windowed)
-        .withColumn("previous", previous)
-        .withColumn("context", F.explode(F.array_compact(F.array(anywhere, "previous"))))
-        .groupBy(*scope, "context", "template")
-        .agg(F.count("*").alias("seen"))
-    )
-    is_mix, surprise = F.col("context") == anywhere, F.col("surprise")
+    templates = learn_templates(entries)
+    counts = materialize(_count_in_contexts(assign_templates(windowed, templates)))
+    is_mix, surprise = F.col("context") == _ANYWHERE, F.col("surprise")
     windows = (
-        _with_surprise(counts)
-        .groupBy(*scope)
+        counts.join(_habits(counts), ["host_id", "context", "template_id"])
+        .withColumn("surprise", _surprise())
+        .groupBy(*_SCOPE)
         .agg(
             F.sum(F.when(is_mix, F.col("seen"))).alias("entries"),
             F.max(F.when(is_mix, surprise)).alias("mix_surprise"),
             F.max(F.when(~is_mix, surprise).otherwise(0.0)).alias("order_surprise"),
-            F.max(F.struct("surprise", "template"))["template"].alias("unusual_template"),
+            F.max(F.struct("surprise", "template_id"))["template_id"].alias("template_id"),
         )
     )
-    fired = detect_issues(windowed, scope, rules).select(*scope, F.lit(True).alias("rule_fired")).distinct()
+    names = templates.select("template_id", F.col("template").alias("unusual_template")).distinct()
+    fired = detect_issues(windowed, _SCOPE, rules).select(*_SCOPE, F.lit(True).alias("rule_fired")).distinct()
     return (
-        windows.join(fired, scope, "left")
+        windows.join(fired, _SCOPE, "left")
+        .join(names, "template_id")
         .fillna(False, "rule_fired")
+        .select(*_SCOPE, "entries", "mix_surprise", "order_surprise", "unusual_template", "rule_fired")
         .withColumn("anomalous", (F.greatest("mix_surprise", "order_surprise") > cutoff) & ~F.col("rule_fired"))
     )
 
 
-def _with_surprise(counts: DataFrame) -> DataFrame:
-    """Add `surprise`: the Chernoff exponent of seeing a template this often, given the host's other windows."""
+def _count_in_contexts(entries: DataFrame) -> DataFrame:
+    """Per window, context and template: how often it was `seen`, out of the `chances` that the context gave."""
+    previous = F.lag("template_id").over(Window.partitionBy(*_SCOPE).orderBy("log_timestamp", "id"))
+    return (
+        entries.withColumn("previous", previous)
+        .withColumn("context", F.explode(F.array(F.lit(_ANYWHERE), "previous")))
+        .dropna(subset="context")
+        .groupBy(*_SCOPE, "context", "template_id")
+        .agg(F.count("*").alias("seen"))
+        .withColumn("chances", F.sum("seen").over(Window.partitionBy(*_SCOPE, "context")))
+    )
 
-    def with_total(rows: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
-        return rows.join(rows.groupBy(*keys).agg(F.sum(column).alias(name)), keys)
 
-    in_host = counts.groupBy("host_id", "context", "template").agg(F.sum("seen").alias("host_seen"))
-    in_fleet = in_host.groupBy("context", "template").agg(F.sum("host_seen").alias("fleet_seen"))
-    habits = with_total(in_host, ["host_id", "context"], "host_seen", "host_chances").join(
-        with_total(in_fleet, ["context"], "fleet_seen", "fleet_chances"), ["context", "template"]
-    )
+def _habits(counts: DataFrame) -> DataFrame:
+    """The same two counts over all of a host's windows, and over the whole fleet's."""
+
+    def total(rows: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum(column).alias(name))
+
+    habits = in_host = materialize(total(counts, ["host_id", "context", "template_id"], "seen", "host_seen"))
+    levels = {
+        "host_chances": ["host_id", "context"],
+        "fleet_seen": ["context", "template_id"],
+        "fleet_chances": ["context"],
+    }
+    for name, keys in levels.items():
+        habits = habits.join(total(in_host, keys, "host_seen", name), keys)
+    return habits
+
+
+def _surprise() -> Column:
+    """The Chernoff exponent of seeing a template this often in a window, given the host's other windows."""
     seen, chances = F.col("seen"), F.col("chances")
     fleet_rate = (F.col("fleet_seen") - seen + 1) / (F.col("fleet_chances") - chances + 1)
-    host_rate = (F.col("host_seen") - seen + _FLEET_WEIGHT * fleet_rate) / (F.col("host_chances") - chances + _FLEET_WEIGHT)
-    expected = chances * host_rate
-    return (
-        with_total(counts, ["host_id", "window_start", "context"], "seen", "chances")
-        .join(habits, ["host_id", "context", "template"])
-        .withColumn("surprise", F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).otherwise(0.0))
-    )
+    seen_elsewhere, chances_elsewhere = F.col("host_seen") - seen, F.col("host_chances") - chances
+    expected = chances * (seen_elsewhere + _FLEET_WEIGHT * fleet_rate) / (chances_elsewhere + _FLEET_WEIGHT)
+    return F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).otherwise(0.0)

@@ -7,6 +7,8 @@ shapes, of which there are far fewer, and templates are learnt by comparing thos
    alike, so this repeats until nothing changes. Shapes meet by a hash of "everything but that word", never in pairs.
 2. A rare shape that has no such neighbours joins a template that it fits.
 3. An opening that is followed by many different words and many different lengths introduces free text.
+
+A *form* is a list of words, some of them blanked, that one or more shapes have come to so far.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,26 +25,38 @@ FREE_TEXT = "<...>"
 _WORD = r"\w++=|\S++"
 
 
-def assign_templates(entries: DataFrame, min_variants: int = 3, min_endings: int = 8) -> DataFrame:
-    """Add `template_id` and `template`, such as `Call ok upstream=<*> in <n>ms`, to every entry.
+def learn_templates(entries: DataFrame, min_variants: int = 3, min_endings: int = 8) -> DataFrame:
+    """Per `shape` of message: its `template`, such as `Call ok upstream=<*> in <n>ms`, and a hash as `template_id`.
 
     A word becomes `<*>` once `min_variants` different ones were seen in its place. A message ends in `<...>` from
-    where `min_endings` different continuations of as many lengths were seen. The id is a hash of the template.
+    where `min_endings` different continuations of as many lengths were seen.
     """
-    shape = F.regexp_replace("message", r"[0-9]++(?:\.[0-9]++)*+", NUMBER)
-    words = F.regexp_extract_all("shape", F.lit(_WORD), 0)
-    distinct_shapes = entries.select(shape.alias("shape")).distinct()
-    shapes = materialize(distinct_shapes.select(_digest(F.col("shape")).alias("_shape"), words.alias("words")))
-    while not (blanks := materialize(_variable_places(shapes, min_variants))).isEmpty():
+    texts = entries.select(_masked_message().alias("text")).distinct()
+    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
+    shapes = materialize(texts.select(_digest(F.col("text")).alias("shape"), words.alias("words")))
+    while not (blanks := materialize(_variable_places(_forms(shapes), min_variants))).isEmpty():
         shapes = materialize(_rewrite(shapes, blanks, _blanked()))
-    endings = _fitting_blanks(shapes).join(_free_text_starts(shapes, min_endings), "form", "full")
+
+    forms = materialize(_forms(shapes))
+    endings = _fitting_blanks(forms).join(_free_text_starts(forms, min_endings), "form", "full")
     cut_short = F.array_append(F.slice(_blanked(), 1, F.col("start")), FREE_TEXT)
-    text = F.regexp_replace(F.array_join("words", " "), r"(?<=\w=) ", "")
-    templates = _rewrite(shapes, endings, F.coalesce(cut_short, _blanked())).select(
-        "_shape", F.xxhash64(text).alias("template_id"), text.alias("template")
-    )
-    keyed = entries.withColumn("_shape", computed_once(shape)).withColumn("_shape", _digest(F.col("_shape")))
-    return keyed.join(materialize(templates), "_shape").drop("_shape")
+    template = F.regexp_replace(F.array_join("words", " "), r"(?<=\w=) ", "")
+    finished = _rewrite(shapes, endings, F.coalesce(cut_short, _blanked()))
+    return materialize(finished.select("shape", F.xxhash64(template).alias("template_id"), template.alias("template")))
+
+
+def assign_templates(entries: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """Add `template_id` and `template` to every entry, learning them from the entries unless `templates` are given.
+
+    Both are null for a message of a shape that the given templates have not seen.
+    """
+    templates = learn_templates(entries) if templates is None else templates
+    shaped = entries.withColumn("shape", computed_once(_masked_message())).withColumn("shape", _digest(F.col("shape")))
+    return shaped.join(templates, "shape", "left").drop("shape")
+
+
+def _masked_message() -> Column:
+    return F.regexp_replace("message", r"\d+(?:\.\d+)*+", NUMBER)
 
 
 def _digest(text: Column) -> Column:
@@ -51,13 +65,13 @@ def _digest(text: Column) -> Column:
 
 
 def _forms(shapes: DataFrame) -> DataFrame:
-    """The distinct lists of `words` that the shapes have come to, each with its hash, `form`, and its `length`."""
+    """The distinct lists of `words`, each with its hash, `form`, and its `length`."""
     return shapes.select("words").distinct().withColumns({"form": F.xxhash64("words"), "length": F.size("words")})
 
 
-def _places(shapes: DataFrame) -> DataFrame:
+def _places(forms: DataFrame) -> DataFrame:
     """One row per word of each form."""
-    return _forms(shapes).select("form", "length", F.posexplode("words").alias("place", "word"))
+    return forms.select("*", F.posexplode("words").alias("place", "word")).drop("words")
 
 
 def _blanked() -> Column:
@@ -66,19 +80,15 @@ def _blanked() -> Column:
 
 def _rewrite(shapes: DataFrame, per_form: DataFrame, words: Column) -> DataFrame:
     joined = shapes.withColumn("form", F.xxhash64("words")).join(per_form, "form", "left")
-    return joined.select("_shape", words.alias("words"))
+    return joined.select("shape", words.alias("words"))
 
 
-def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
+def _variable_places(forms: DataFrame, min_variants: int) -> DataFrame:
     """Per form, the `blanks` still to be made: places where several words fit, or where a blank already does."""
     marks = F.transform("words", lambda word, place: F.xxhash64(place, word))
     all_marks = F.aggregate(marks, F.lit(0).cast("bigint"), lambda total, mark: total.bitwiseXOR(mark))
-    places = (
-        _forms(shapes)
-        .where(F.col("length") > 1)
-        .withColumn("all_marks", all_marks)
-        .select("form", "all_marks", F.posexplode("words").alias("place", "word"))
-        .withColumn("others", F.col("all_marks").bitwiseXOR(F.xxhash64("place", "word")))
+    places = _places(forms.where(F.col("length") > 1).withColumn("all_marks", all_marks)).withColumn(
+        "others", F.col("all_marks").bitwiseXOR(F.xxhash64("place", "word"))
     )
     variable = (
         places.groupBy("others", "place")
@@ -89,14 +99,14 @@ def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
     return changing.groupBy("form").agg(F.collect_list("place").alias("blanks"))
 
 
-def _fitting_blanks(shapes: DataFrame) -> DataFrame:
+def _fitting_blanks(forms: DataFrame) -> DataFrame:
     """Per form, the `blanks` of the most general form that it is an instance of.
 
     A form is tried only with the distinct sets of blanks that go with its length and with a fixed word that it has.
     """
     is_blank = F.col("word") == VARIABLE
     layouts = (
-        _places(shapes.where(F.array_contains("words", VARIABLE)))
+        _places(forms.where(F.array_contains("words", VARIABLE)))
         .groupBy("form", "length")
         .agg(
             F.sort_array(F.collect_list(F.when(is_blank, F.col("place")))).alias("blanks"),
@@ -105,17 +115,17 @@ def _fitting_blanks(shapes: DataFrame) -> DataFrame:
         .select("length", "first_fixed.*", "blanks")
         .distinct()
     )
-    tried = _places(shapes).join(layouts, ["length", "place", "word"]).join(_forms(shapes), ["form", "length"])
-    known = _forms(shapes).select(F.col("form").alias("general"))
+    tried = _places(forms).join(layouts, ["length", "place", "word"]).join(forms, ["form", "length"])
+    known = forms.select(F.col("form").alias("general"))
     fitting = tried.withColumn("general", F.xxhash64(_blanked())).join(known, "general", "left_semi")
     return fitting.groupBy("form").agg(F.max(F.struct(F.size("blanks"), "blanks"))["blanks"].alias("blanks"))
 
 
-def _free_text_starts(shapes: DataFrame, min_endings: int) -> DataFrame:
+def _free_text_starts(forms: DataFrame, min_endings: int) -> DataFrame:
     """Per form that ends in free text, the `start` of that text, after an opening of at least two words."""
     earlier = Window.partitionBy("form").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.bit_xor(F.xxhash64("place", "word")).over(earlier)
-    places = _places(shapes).withColumn("opening", opening).where(F.col("place") > 1)
+    places = _places(forms).withColumn("opening", opening).where(F.col("place") > 1)
     openings = (
         places.groupBy("opening")
         .agg(F.least(F.count_distinct("word"), F.count_distinct("length")).alias("endings"))

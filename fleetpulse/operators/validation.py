@@ -31,6 +31,22 @@ def conform(rows: DataFrame, table: Table, as_of: datetime) -> Checked:
 
     Absent columns take their default, with `as_of` as the load time. Nothing is trimmed or cut to make it fit.
     """
+    checked = _check(rows, table, as_of)
+    refused = rejected(checked).select(
+        F.lit(table.name).alias("table_name"), F.to_json("record", _RECORD_FORMAT).alias("record"), "reject_reason"
+    )
+    return Checked(accepted(checked).drop("record"), refused)
+
+
+def verdict_counts(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+    """How many of the rows `conform` would take, with the `verdict` `fits`, and how many it would refuse and why."""
+    verdict = F.coalesce("reject_reason", F.lit("fits")).alias("verdict")
+    verdicts = _check(rows, table, as_of).groupBy(F.lit(table.name).alias("table_name"), verdict)
+    return verdicts.agg(F.count("*").alias("row_count"))
+
+
+def _check(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+    """The rows in the table's shape, each with its original as `record` and its `reject_reason`."""
     given = {
         field.name: F.col(field.name) if field.name in rows.columns else _default(field, as_of)
         for field in table.fields
@@ -40,12 +56,7 @@ def conform(rows: DataFrame, table: Table, as_of: datetime) -> Checked:
         F.struct("*").alias("record"),
         F.coalesce(*(_violation(field, given[field.name]) for field in table.fields)).alias("reject_reason"),
     )
-    if table.unique:
-        checked = _refuse_repeats(checked, table)
-    refused = rejected(checked).select(
-        F.lit(table.name).alias("table_name"), F.to_json("record", _RECORD_FORMAT).alias("record"), "reject_reason"
-    )
-    return Checked(accepted(checked).drop("record"), refused)
+    return _refuse_repeats(checked, table) if table.unique else checked
 
 
 def _default(field: Field, as_of: datetime) -> Column:

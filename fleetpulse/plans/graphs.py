@@ -23,19 +23,19 @@ _BROADCAST_BYTES = 16 * 2**20
 
 
 def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> DataFrame:
-    """`node` and `label` for every numbered node that is linked to another. Connected nodes share their label.
+    """`node` and `label` for every node that is linked to another. Connected nodes share their label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     Every node merges into the node with the least hash that it reaches within some block. That removes a constant
     share of the nodes whatever the shape of the graph, so even a long chain needs few iterations.
     """
-    links, merges = materialize(_links(edges)), []
+    links, node_type, merges = materialize(_links(edges)), _node_type(edges), []
     while count := links.count():
         hashes = {f"{end}_hash": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
         offers = (
             links.withColumns({**hashes, "block": _block(count, block_edges, "src", "dst")})
             .groupBy("block")
-            .applyInPandas(_least_within_reach, "node bigint, label bigint, label_hash bigint")
+            .applyInPandas(_least_within_reach, f"node {node_type}, label {node_type}, label_hash bigint")
         )
         merge = materialize(offers.groupBy("node").agg(F.min_by("label", "label_hash").alias("label")))
         relabelled = links.join(merge.toDF("src", "a"), "src").join(merge.toDF("dst", "b"), "dst")
@@ -44,6 +44,10 @@ def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> D
     return reduce(_followed_by, reversed(merges)) if merges else links.toDF("node", "label")
 
 
+def _node_type(edges: DataFrame) -> str:
+    return dict(edges.dtypes)["src"]
+
+
 def _block(edge_count: int, block_edges: int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(edge_count // block_edges + 1))
 
@@ -70,13 +74,13 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """`source`, `node` and `hops` for each other named node that a source reaches, by breadth-first search.
+    """`source`, `node` and `hops` for each other node that a source reaches, by breadth-first search.
 
     The result can be far larger than the graph. If the edges measure at most `broadcast_bytes`, every task gets them
     and searches from its share of the sources. Otherwise all searches advance together, one join per hop.
     """
     edges = materialize(edges.select("src", "dst"))
-    size = edges.agg(F.sum(F.octet_length("src") + F.octet_length("dst"))).first()[0] or 0
+    size = edges.agg(F.sum(F.octet_length(F.concat("src", "dst")))).first()[0] or 0
     return _search_in_tasks(edges, sources) if size <= broadcast_bytes else _search_by_joins(edges, sources)
 
 
@@ -93,7 +97,7 @@ def _search_in_tasks(edges: DataFrame, sources: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"source": source, "node": list(hops), "hops": list(hops.values())})
 
     shares = sources.repartition(context.defaultParallelism, "source")
-    return shares.mapInPandas(search, "source string, node string, hops int")
+    return shares.mapInPandas(search, f"source {_node_type(edges)}, node {_node_type(edges)}, hops int")
 
 
 def _hops_from(source: str, targets: dict[str, list[str]]) -> dict[str, int]:
@@ -120,7 +124,7 @@ def _search_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, block_edges: int = _BLOCK_EDGES
 ) -> DataFrame:
-    """`node` and `rank`: PageRank of named nodes over edges with a `weight`, within about `tolerance` in total.
+    """`node` and `rank`: PageRank over edges with a `weight`, within about `tolerance` in total.
 
     A node without edges spreads its rank over all, which only rescales the solution. So one unit enters at each
     node, flows along the edges and fades, and the totals that have passed through the nodes are normalised at the
@@ -143,7 +147,7 @@ def pagerank(
     while True:
         nodes = materialize(
             flows.groupBy("block")
-            .applyInPandas(follow, "node string, passed double, waiting double")
+            .applyInPandas(follow, f"node {_node_type(edges)}, passed double, waiting double")
             .unionByName(nodes.withColumn("waiting", F.lit(0.0)))
             .groupBy("node")
             .agg(F.sum("passed").alias("passed"), F.sum("waiting").alias("waiting"))

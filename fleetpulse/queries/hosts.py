@@ -76,7 +76,9 @@ def sustained_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUSTAINED_BREACHES_SQL = f"""
 WITH {sql.METRICS}, {sql.USAGES},
-reading AS (SELECT host_id, resource, metric_timestamp AS time, warning, critical, max(usage) AS peak FROM usage GROUP BY ALL),
+reading AS (
+    SELECT host_id, resource, metric_timestamp AS time, warning, critical, max(usage) AS peak FROM usage GROUP BY ALL
+),
 marked AS (
     SELECT *, coalesce(lag(peak) OVER w <= warning OR time > lag(time) OVER w + INTERVAL 180 SECOND, true) AS opens
     FROM reading WINDOW w AS (PARTITION BY host_id, resource ORDER BY time)
@@ -150,3 +152,19 @@ SELECT host_id, count(*) AS windows,
     CASE WHEN min(rate) < max(rate) AND min(memory) < max(memory) THEN corr(rate, memory) END AS memory_correlation
 FROM rates JOIN means USING (host_id, period) GROUP BY ALL
 """
+
+
+def sampling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and day, the five-minute windows in which it logged but sent no samples."""
+    return host_load.sampling_coverage(read(spark, data_dir, LOG_ENTRIES), read(spark, data_dir, SYSTEM_METRICS))
+
+
+SAMPLING_COVERAGE_SQL = f"""
+WITH {sql.ENTRIES}, {sql.METRICS},
+sampled AS (SELECT DISTINCT host_id, time_bucket(INTERVAL 5 MINUTE, metric_timestamp) AS slot, 1 AS seen FROM metric)
+SELECT host_id, log_timestamp::DATE AS log_date, count(DISTINCT slot) AS active_windows,
+    count(DISTINCT slot) FILTER (seen IS NULL) AS blind_windows,
+    count(*) FILTER (seen IS NULL AND log_level = 'ERROR') AS blind_errors
+FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, log_timestamp) AS slot FROM entry)
+LEFT JOIN sampled USING (host_id, slot) GROUP BY ALL
+"""

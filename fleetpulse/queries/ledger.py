@@ -4,11 +4,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.jobs.ledger import apply_resolutions, merge_findings, replay_history
+from fleetpulse.jobs.ledger import apply_resolutions, merge_findings, raise_resource_issues, replay_history
 from fleetpulse.operators import ledger_insights
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import AS_OF, ledger_with_prior_ids, read, store_holding, stored
-from fleetpulse.tables import FINDINGS, ISSUE_RESOLUTIONS, ISSUES, LOG_ENTRIES
+from fleetpulse.queries.detection import DETECT_RESOURCE_ISSUES_SQL
+from fleetpulse.tables import FINDINGS, ISSUE_RESOLUTIONS, ISSUES, LOG_ENTRIES, SYSTEM_METRICS
 
 
 def merge_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,19 @@ def merge_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_ISSUES_SQL = f"WITH {sql.LEDGER}, {sql.SENT_FINDINGS} {sql.merged_ledger('sent', 'detected_at, finding_id')}"
 
 
+def resource_issue_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Enter the resource breaches of every finished hour into the stored ledger, and return the whole ledger."""
+    store = store_holding(spark, data_dir, ISSUES)
+    raise_resource_issues(store, read(spark, data_dir, SYSTEM_METRICS), as_of)
+    return ledger_with_prior_ids(store, data_dir)
+
+
+RESOURCE_ISSUE_LEDGER_SQL = f"""
+WITH {sql.LEDGER}, breach AS (FROM ({DETECT_RESOURCE_ISSUES_SQL}) WHERE detected_at <= {sql.NOW})
+{sql.merged_ledger("breach", "detected_at")}
+"""
+
+
 def resolve_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close open issues from the resolution requests, and return the whole ledger."""
     store = store_holding(spark, data_dir, ISSUES)
@@ -111,9 +125,11 @@ def issue_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 ISSUE_EVIDENCE_SQL = f"""
 WITH {sql.LEDGER}, {sql.ENTRIES},
 evidence AS (
-    SELECT i.id, issue_type, i.component, host_id, user_id, message, count(*) OVER (PARTITION BY i.id, message) AS repeats
+    SELECT i.id, issue_type, i.component, host_id, user_id, message,
+        count(*) OVER (PARTITION BY i.id, message) AS repeats
     FROM issue i
-    LEFT JOIN entry e ON e.component = i.component AND log_level = 'ERROR' AND log_timestamp BETWEEN first_seen AND last_seen
+    LEFT JOIN entry e
+        ON e.component = i.component AND log_level = 'ERROR' AND log_timestamp BETWEEN first_seen AND last_seen
     WHERE NOT resolved
 )
 SELECT id, issue_type, component, count(message) AS errors, count(DISTINCT host_id) AS hosts,

@@ -1,9 +1,12 @@
 """Queries on raw log lines and on the upkeep of the entry table."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetpulse.functions import messages
+from fleetpulse.jobs.ingest import backfill_lines
 from fleetpulse.jobs.rollup import HOURLY_ROLLUP, refresh_hourly_rollup
 from fleetpulse.jobs.upkeep import copy_retained
 from fleetpulse.operators import feed_quality, parsing
@@ -38,6 +41,56 @@ SELECT host_id, file_name, line_no, line, reject_reason FROM classified WHERE re
 """
 
 
+def log_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the application's valid lines to a new entry table in one batch, and return the stored entries."""
+    store = empty_store(spark)
+    backfill_lines(store, read(spark, data_dir, LOG_LINES), datetime.now(timezone.utc))
+    return stored(store, LOG_ENTRIES).drop("id", "created_at")
+
+
+LOG_STORE_SQL = f"""
+WITH {sql.PARSED_ENTRIES}
+SELECT host_id, log_timestamp, log_level, component, message, response_time, error_code, user_id FROM entry
+"""
+
+
+def extract_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored entry's response time, read afresh from its message, to backfill or check that column."""
+    response_time = messages.extract_response_time(F.col("message"))
+    return read(spark, data_dir, LOG_ENTRIES).select("id", response_time.alias("response_time"))
+
+
+EXTRACT_RESPONSE_TIME_SQL = """
+SELECT id, try_cast(regexp_extract(message, '([0-9]+)ms', 1) AS INT) AS response_time FROM log_entries
+"""
+
+
+def extract_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored entry's user id, read afresh from its message, to backfill or check that column."""
+    return read(spark, data_dir, LOG_ENTRIES).select("id", messages.extract_user_id(F.col("message")).alias("user_id"))
+
+
+EXTRACT_USER_ID_SQL = """
+SELECT id, try_cast(regexp_extract(message, 'user_id[=:]([0-9]+)', 1) AS INT)::BIGINT AS user_id FROM log_entries
+"""
+
+
+def extract_error_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored entry's error code, which is any three digits, beside its real HTTP error status if it has one."""
+    return read(spark, data_dir, LOG_ENTRIES).select(
+        "id",
+        messages.extract_error_code(F.col("message")).alias("error_code"),
+        messages.extract_error_code(F.col("message"), strict=True).alias("http_status"),
+    )
+
+
+EXTRACT_ERROR_CODE_SQL = r"""
+SELECT id, nullif(regexp_extract(message, '[0-9]{3}'), '') AS error_code,
+    nullif(regexp_extract(message, '^[45][0-9]{2}\b'), '') AS http_status
+FROM log_entries
+"""
+
+
 def multiline_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that have a stack trace, with that trace put back together."""
     return feed_quality.multiline_events(read(spark, data_dir, LOG_LINES))
@@ -107,7 +160,7 @@ APPLY_RETENTION_SQL = f"WITH {sql.ENTRIES} SELECT * FROM entry WHERE log_timesta
 
 
 def hourly_rollup_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The stored hourly summary after two refreshes: yesterday's, and today's with the loads that were still waiting."""
+    """The stored hourly summary after two refreshes: yesterday's, and today's with the loads that were waiting."""
     store, entries = empty_store(spark), read(spark, data_dir, LOG_ENTRIES)
     refresh_hourly_rollup(store, entries, through=as_of.date() - timedelta(days=2))
     refresh_hourly_rollup(store, entries)

@@ -23,7 +23,9 @@ _MEANS_AND_PEAKS = ", ".join(
     f"round(max({name}_usage), 1)::DECIMAL(5, 1) AS max_{name}"
     for name in ("cpu", "memory", "disk")
 )
-RESOURCE_SUMMARY_SQL = f"WITH {sql.METRICS} SELECT {_MEANS_AND_PEAKS} FROM metric WHERE metric_timestamp > {sql.DAY_AGO}"
+RESOURCE_SUMMARY_SQL = f"""
+WITH {sql.METRICS} SELECT {_MEANS_AND_PEAKS} FROM metric WHERE metric_timestamp > {sql.DAY_AGO}
+"""
 
 
 def log_statistics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -187,7 +189,8 @@ UNION ALL BY NAME SELECT * FROM report ANTI JOIN days USING (report_date)
 
 def raw_feeds_to_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw log lines and raw host samples to stored tables and daily health summaries in one run."""
-    store, lines, samples = empty_store(spark), stream(spark, data_dir, LOG_LINES), stream(spark, data_dir, HOST_SAMPLES)
+    store = empty_store(spark)
+    lines, samples = stream(spark, data_dir, LOG_LINES), stream(spark, data_dir, HOST_SAMPLES)
     feeds_to_daily_health(lines, samples, store, datetime.now(timezone.utc))
     return stored(store, HEALTH_REPORTS).drop("generated_at")
 

@@ -31,7 +31,9 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-IS_AUTH_FAILURE = f"component = 'Auth' AND log_level = 'ERROR' AND regexp_matches({ascii_lower('message')}, 'failed|invalid')"
+IS_AUTH_FAILURE = (
+    f"component = 'Auth' AND log_level = 'ERROR' AND regexp_matches({ascii_lower('message')}, 'failed|invalid')"
+)
 
 
 def half_up(numerator: str, denominator: str, places: int = 0) -> str:
@@ -164,7 +166,8 @@ def findings(scope: str) -> str:
         UNION ALL BY NAME
         SELECT {scope}, component, 'Database Timeout' AS issue_type,
             CASE WHEN count(*) > 5 THEN 'CRITICAL' ELSE 'HIGH' END AS severity,
-            concat('Database timeouts detected: ', count(*), ' occurrences') AS description, count(*) AS occurrence_count
+            concat('Database timeouts detected: ', count(*), ' occurrences') AS description,
+            count(*) AS occurrence_count
         FROM entry
         WHERE component = 'Database' AND log_level = 'ERROR' AND contains({ascii_lower("message")}, 'timeout')
         GROUP BY ALL

@@ -73,14 +73,17 @@ FROM entry GROUP BY ALL
 
 def stream_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live one-hour health score, every five minutes, kept from the entry and metric streams."""
-    store, entries, metrics = empty_store(spark), stream(spark, data_dir, LOG_ENTRIES), stream(spark, data_dir, SYSTEM_METRICS)
+    store = empty_store(spark)
+    entries, metrics = stream(spark, data_dir, LOG_ENTRIES), stream(spark, data_dir, SYSTEM_METRICS)
     drain(live_tables.stream_health_score(entries, metrics, store))
     return stored(store, live_tables.HEALTH_SCORES).drop("cpu_sum", "memory_sum", "disk_sum")
 
 
 STREAM_HEALTH_SCORE_SQL = f"""
 WITH {sql.ENTRIES}, {sql.METRICS}, {sql.OBSERVED},
-copies AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, time) + to_minutes(unnest(range(5, 65, 5))) AS window_end FROM observed)
+copies AS (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, time) + to_minutes(unnest(range(5, 65, 5))) AS window_end FROM observed
+)
 SELECT window_end, entries, errors, samples, cpu AS avg_cpu, memory AS avg_memory, {sql.REPORT_SCORE} AS health_score
 FROM (SELECT window_end, {sql.HEALTH_TOTALS} FROM copies GROUP BY ALL)
 """
@@ -122,7 +125,8 @@ marked AS (
     FROM entry WHERE log_level = 'ERROR'
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 60 SECOND) OVER (PARTITION BY host_id, component ORDER BY log_timestamp) AS run
+    SELECT *, count(*) FILTER (pause > INTERVAL 60 SECOND)
+        OVER (PARTITION BY host_id, component ORDER BY log_timestamp) AS run
     FROM marked
 )
 SELECT host_id, component, min(log_timestamp) AS started_at, max(log_timestamp) AS ended_at, count(*) AS errors,
@@ -151,14 +155,16 @@ SELECT host_id, last_sample_at, resumed_at, micros // 1000000 AS silent_seconds
 
 def stream_slow_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow responses matched, as they arrive, with high CPU samples of the same host."""
-    store, entries, metrics = empty_store(spark), stream(spark, data_dir, LOG_ENTRIES), stream(spark, data_dir, SYSTEM_METRICS)
+    store = empty_store(spark)
+    entries, metrics = stream(spark, data_dir, LOG_ENTRIES), stream(spark, data_dir, SYSTEM_METRICS)
     drain(incidents.stream_slow_under_load(entries, metrics, store))
     return stored(store, incidents.SLOW_UNDER_LOAD)
 
 
 STREAM_SLOW_UNDER_LOAD_SQL = f"""
 WITH {sql.ENTRIES}, {sql.METRICS}
-SELECT e.id AS entry_id, m.id AS sample_id, host_id, component, log_timestamp, response_time, metric_timestamp, cpu_usage
+SELECT e.id AS entry_id, m.id AS sample_id, host_id, component, log_timestamp, response_time,
+    metric_timestamp, cpu_usage
 FROM entry e JOIN metric m USING (host_id)
 WHERE response_time > 3000 AND cpu_usage > 70 AND abs(epoch_us(log_timestamp) - epoch_us(metric_timestamp)) <= 60000000
 """

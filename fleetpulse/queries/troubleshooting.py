@@ -36,7 +36,8 @@ coded AS (
         count(*) OVER (PARTITION BY log_date, component) AS total
     FROM entry
 )
-SELECT log_date, component, status, count(*) AS entries, count(DISTINCT user_id) AS users, count(*) / max(total) AS share
+SELECT log_date, component, status, count(*) AS entries, count(DISTINCT user_id) AS users,
+    count(*) / max(total) AS share
 FROM coded WHERE status <> '' GROUP BY ALL
 """
 
@@ -62,6 +63,46 @@ FROM compared WHERE errors * baseline_entries > 2 * baseline_errors * entries
 """
 
 
+def host_error_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts on which a component failed far more often than on the rest of the fleet that day."""
+    return errors.host_error_outliers(read(spark, data_dir, LOG_ENTRIES))
+
+
+HOST_ERROR_OUTLIERS_SQL = f"""
+WITH {sql.ENTRIES},
+host AS (
+    SELECT log_timestamp::DATE AS log_date, component, host_id, count(*) AS entries, {sql.ERRORS} AS errors
+    FROM entry GROUP BY ALL
+),
+compared AS (
+    SELECT h.*, sum(p.errors) / sum(p.entries) AS peer_error_rate, sum(p.entries) AS peer_entries,
+        (h.errors + sum(p.errors)) / (h.entries + sum(p.entries)) AS pooled
+    FROM host h JOIN host p ON (p.log_date, p.component) = (h.log_date, h.component) AND p.host_id <> h.host_id
+    WHERE h.errors > 5 GROUP BY 1, 2, 3, 4, 5
+)
+SELECT * EXCLUDE (peer_entries, pooled),
+    (errors / entries - peer_error_rate) / sqrt(pooled * (1 - pooled) * (1 / entries + 1 / peer_entries)) AS z_score
+FROM compared WHERE pooled < 1 AND z_score > 3
+"""
+
+
+def error_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of warning was followed by an error of its component, on its host, within five minutes."""
+    return errors.error_precursors(read(spark, data_dir, LOG_ENTRIES))
+
+
+ERROR_PRECURSORS_SQL = f"""
+WITH {sql.ENTRIES}
+SELECT w.component, regexp_replace(w.message, '[0-9]+', '#', 'g') AS pattern, count(*) AS warnings,
+    count(*) FILTER (e.log_timestamp <= w.log_timestamp + INTERVAL 300 SECOND) AS followed_by_error,
+    followed_by_error / warnings AS share
+FROM (FROM entry WHERE log_level = 'WARN') w
+ASOF LEFT JOIN (FROM entry WHERE log_level = 'ERROR') e
+    ON e.host_id = w.host_id AND e.component = w.component AND e.log_timestamp > w.log_timestamp
+GROUP BY 1, 2
+"""
+
+
 def components_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of components that fail on the same host in the same minute."""
     return errors.components_failing_together(read(spark, data_dir, LOG_ENTRIES))
@@ -71,7 +112,10 @@ COMPONENTS_FAILING_TOGETHER_SQL = f"""
 WITH {sql.ENTRIES},
 failure AS (
     SELECT *, count(*) OVER (PARTITION BY component) AS cells
-    FROM (SELECT DISTINCT host_id, date_trunc('minute', log_timestamp) AS minute, component FROM entry WHERE log_level = 'ERROR')
+    FROM (
+        SELECT DISTINCT host_id, date_trunc('minute', log_timestamp) AS minute, component
+        FROM entry WHERE log_level = 'ERROR'
+    )
 )
 SELECT a.component AS component_a, b.component AS component_b, count(*) AS cells_together, a.cells AS cells_a,
     b.cells AS cells_b, count(*) / (a.cells + b.cells - count(*)) AS overlap
@@ -118,10 +162,12 @@ def slow_statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLOW_STATEMENT_SHAPES_SQL = f"""
 WITH masked AS (
-    SELECT *, regexp_replace(regexp_replace(message[instr(message, ': ') + 2:], '''[^'']*''', '?', 'g'), '[0-9]+', '?', 'g')
+    SELECT *,
+        regexp_replace(regexp_replace(message[instr(message, ': ') + 2:], '''[^'']*''', '?', 'g'), '[0-9]+', '?', 'g')
         AS text
     FROM log_entries
-    WHERE component = 'Database' AND log_level IN ('ERROR', 'WARN') AND response_time IS NOT NULL AND contains(message, ': ')
+    WHERE component = 'Database' AND log_level IN ('ERROR', 'WARN') AND response_time IS NOT NULL
+        AND contains(message, ': ')
 )
 SELECT trim(regexp_replace({sql.ascii_lower("text")}, ' +', ' ', 'g'), ' ') AS shape, count(*) AS executions,
     {sql.ERRORS} AS errors, sum(response_time)::BIGINT AS total_ms, avg(response_time) AS avg_ms,

@@ -16,12 +16,14 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_SESSIONS_SQL = f"""
 WITH {sql.ENTRIES},
 marked AS (
-    SELECT *, log_timestamp > lag(log_timestamp) OVER (PARTITION BY user_id ORDER BY log_timestamp, id) + INTERVAL 1800 SECOND
+    SELECT *,
+        log_timestamp > lag(log_timestamp) OVER (PARTITION BY user_id ORDER BY log_timestamp, id) + INTERVAL 1800 SECOND
         AS after_pause
     FROM entry WHERE user_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY log_timestamp, id) AS session FROM marked
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY log_timestamp, id) AS session
+    FROM marked
 )
 SELECT user_id, min(log_timestamp) AS session_start, max(log_timestamp) AS session_end, count(*) AS actions,
     {sql.ERRORS} AS errors, count(DISTINCT component) AS components,
@@ -39,7 +41,8 @@ TRANSACTION_TRACES_SQL = f"""
 WITH {sql.ENTRIES}
 SELECT regexp_extract(message, 'transaction_id=([A-Za-z0-9]+)', 1) AS transaction_id, min(log_timestamp) AS started_at,
     max(log_timestamp) AS ended_at, count(*) AS entries, {sql.WARNINGS} AS warnings, count(DISTINCT host_id) AS hosts,
-    string_agg(component, '>' ORDER BY log_timestamp, id) AS route, last(log_level ORDER BY log_timestamp, id) AS last_level,
+    string_agg(component, '>' ORDER BY log_timestamp, id) AS route,
+    last(log_level ORDER BY log_timestamp, id) AS last_level,
     any_value(user_id ORDER BY log_timestamp, id) AS user_id
 FROM entry WHERE transaction_id <> '' GROUP BY transaction_id
 """

@@ -1,4 +1,4 @@
-"""Exchanging tables with a relational database. Executors read and write in parallel, over a bounded number of connections."""
+"""Exchanging tables with a relational database. Executors share a bounded number of connections."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from fleetpulse.session import runs_in_one_process, scratch_path
 from fleetpulse.settings import Database
 from fleetpulse.tables import Table
 
-_ROWS_PER_TRIP = 10_000
+_ROWS_PER_TRIP = {"fetchsize": 10_000, "batchsize": 10_000}
 _SETTINGS = "spark.fleetpulse.jdbc."
 
 
@@ -17,7 +17,7 @@ class JdbcTables:
         self.spark = spark
         self._connections, self._name_prefix = connections, name_prefix
         self._quote = "`" if database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
-        self._options = {"fetchsize": _ROWS_PER_TRIP, "batchsize": _ROWS_PER_TRIP, **database.properties, "url": database.url}
+        self._options = {**_ROWS_PER_TRIP, **database.properties, "url": database.url}
 
     def write(self, table: Table, rows: DataFrame, mode: str = "errorifexists") -> None:
         """Create the table with the database's matching types, text unlimited in length, and insert every row."""
@@ -46,7 +46,8 @@ def session_database(spark: SparkSession) -> Database:
     Without one, a single-machine session gets a new embedded Derby database in the scratch folder. Only its own
     process can open that, so it is no option for a cluster.
     """
-    named = {key.removeprefix(_SETTINGS): value for key, value in spark.conf.getAll.items() if key.startswith(_SETTINGS)}
+    settings = spark.conf.getAll
+    named = {key.removeprefix(_SETTINGS): value for key, value in settings.items() if key.startswith(_SETTINGS)}
     if named:
         return Database.from_mapping(named)
     if not runs_in_one_process(spark):

@@ -120,6 +120,10 @@ class Snapshot:
         """The partition value of each of the table's folders; a value comes once for every load that added to it."""
         return [_partition_of(folder) for folder in self._manifest.folders_of(table.name)]
 
+    def last_load(self, source: str) -> int | None:
+        """The number of the source's latest applied load, if there is one."""
+        return self._manifest.loads.get(source)
+
     def last_writer(self, table: Table) -> str | None:
         """The source of the load that last changed the table, if that change had one."""
         return self._manifest.writers.get(table.name)

@@ -3,11 +3,11 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.clock import day_column, utc_date
+from fleetpulse.functions.clock import day_column, utc_date, within
 from fleetpulse.functions.messages import is_error
 from fleetpulse.jobs.incremental import Touched
 from fleetpulse.operators import incidents
@@ -78,13 +78,14 @@ def stream_alert_changes(
 
 
 def update_alert_changes(txn: Transaction, metrics: DataFrame, thresholds: Thresholds = Thresholds()) -> None:
-    """Take in new samples. The changes since the earliest of them are undone, and derived again from the readings."""
-    touched = Touched(txn, metrics, "metric_timestamp")
+    """Take in new samples. Each host's changes since its earliest new one are undone and derived again."""
     readings, levels = ALERT_READINGS.shaped(metrics), txn.read(ALERT_LEVELS)
+    touched = Touched(txn, readings, "metric_timestamp")
     if days := touched.days_onward(ALERT_READINGS):
-        since_start = txn.read(ALERT_READINGS, days).where(F.col("metric_timestamp") >= touched.start())
-        readings = readings.unionByName(ALERT_READINGS.shaped(since_start))
-        levels = _override_levels(levels, _undo_changes(txn, touched.start(), days))
+        starts = txn.cached(readings.groupBy("host_id").agg(F.min("metric_timestamp").alias("start")))
+        stored = within(txn.read(ALERT_READINGS, days), "metric_timestamp", touched.start()).join(starts, "host_id")
+        readings = readings.unionByName(ALERT_READINGS.shaped(stored.where("metric_timestamp >= start")))
+        levels = _override_levels(levels, _undo_changes(txn, starts, days))
     changes = txn.cached(alert_changes(readings, thresholds, starting_levels=levels))
     latest = changes.groupBy("host_id", "resource").agg(F.max_by("alert_level", "changed_at").alias("level"))
     txn.append(ALERT_READINGS, metrics)
@@ -92,9 +93,10 @@ def update_alert_changes(txn: Transaction, metrics: DataFrame, thresholds: Thres
     txn.replace(ALERT_LEVELS, _override_levels(levels, latest))
 
 
-def _undo_changes(txn: Transaction, start: Column, days: set[str]) -> DataFrame:
-    """Drop the stored changes from `start` on, and return the `level` that each of their resources had before."""
-    stored, is_undone = txn.read(ALERT_CHANGES, days), F.col("changed_at") >= start
+def _undo_changes(txn: Transaction, starts: DataFrame, days: set[str]) -> DataFrame:
+    """Drop each host's changes from its `start` on, and return the `level` that their resources had before."""
+    stored = txn.read(ALERT_CHANGES, days).join(starts, "host_id", "left")
+    is_undone = F.coalesce(F.col("changed_at") >= F.col("start"), F.lit(False))
     txn.replace(ALERT_CHANGES, stored.where(~is_undone), days)
     level_before = F.min_by("previous_level", "changed_at").alias("level")
     return stored.where(is_undone).groupBy("host_id", "resource").agg(level_before)

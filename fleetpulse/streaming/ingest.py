@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.jobs.incremental import take_unseen
-from fleetpulse.jobs.ingest import append_lines, append_samples
+from fleetpulse.jobs.ingest import append_new_lines, append_samples
 from fleetpulse.jobs.reports import refresh_daily_reports
 from fleetpulse.operators.parsing import is_application_log
 from fleetpulse.operators.validation import accepted
@@ -16,11 +14,8 @@ from fleetpulse.settings import DEFAULT_PREFIX, Rules
 from fleetpulse.sources.log_files import LogFolders
 from fleetpulse.sources.store import Store, Transaction
 from fleetpulse.streaming.runner import Step, drain, start_stream
-from fleetpulse.tables import LOG_ENTRIES, SYSTEM_METRICS, Table, by_day, fields
+from fleetpulse.tables import SYSTEM_METRICS, Table, by_day, fields
 
-SEEN_LINES = Table(
-    "seen_lines", fields("host_id bigint, file_name string, line_no bigint, polled_at timestamp"), by_day("polled_at")
-)
 TAILED_LINES = Table(
     "tailed_lines",
     fields("host_id bigint, file_name string, byte_offset bigint, polled_at timestamp, line string"),
@@ -28,18 +23,15 @@ TAILED_LINES = Table(
 )
 
 
-def append_new_lines(txn: Transaction, batch: DataFrame) -> DataFrame:
-    """Store the lines of a micro-batch that the store has not seen before, and return their entries."""
-    unseen = take_unseen(txn, txn.with_new_ids(LOG_ENTRIES, batch), SEEN_LINES, "polled_at")
-    once_each = unseen.groupBy(*batch.columns).agg(F.min("id").alias("id"))
-    return accepted(append_lines(txn, once_each, datetime.now(timezone.utc)))
-
-
 def stream_entries(
     lines: DataFrame, store: Store, prefix: str = DEFAULT_PREFIX, poll_seconds: float | None = None
 ) -> StreamingQuery:
     """Parse a collector's lines into the entry table, without judging them."""
-    return start_stream(lines.where(is_application_log(prefix)), store, "entries", append_new_lines, poll_seconds)
+
+    def step(txn: Transaction, batch: DataFrame) -> None:
+        append_new_lines(txn, batch, datetime.now(timezone.utc))
+
+    return start_stream(lines.where(is_application_log(prefix)), store, "entries", step, poll_seconds)
 
 
 def stream_metrics(

@@ -12,12 +12,12 @@ from fleetpulse.functions.exact import percent
 from fleetpulse.functions.messages import is_error
 from fleetpulse.functions.scores import average_usage, report_score
 from fleetpulse.jobs.incremental import Touched, add_to, take_unseen
+from fleetpulse.jobs.ingest import SEEN_LINES
 from fleetpulse.operators.detection import TALLIES, add_tallies, findings_from, tally
 from fleetpulse.operators.health import TOTALS, health_totals, observations
 from fleetpulse.operators.parsing import is_application_log, parse_logs
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
 from fleetpulse.sources.store import Store, Transaction
-from fleetpulse.streaming.ingest import SEEN_LINES
 from fleetpulse.streaming.runner import start_stream
 from fleetpulse.tables import LOG_ENTRIES, Field, Table, by_day, fields
 
@@ -98,10 +98,10 @@ def stream_hourly_error_rate(
         entries = parse_logs(take_unseen(txn, batch, COUNTED_LINES, "polled_at"))
         hour = period_start("log_timestamp", HOUR).alias("hour")
         once_each = entries.select("host_id", "file_name", "line_no", hour, "component", "log_level").distinct()
-        partial = once_each.groupBy("hour", "component").agg(
+        counts = once_each.groupBy("hour", "component").agg(
             F.count("*").alias("total_logs"), F.count_if(is_error()).alias("errors")
         )
-        add_to(txn, HOURLY_ERROR_RATES, "hour", partial, add_up)
+        add_to(txn, HOURLY_ERROR_RATES, "hour", counts, add_up)
 
     return start_stream(lines.where(is_application_log(prefix)), store, "hourly_error_rate", step, poll_seconds)
 
@@ -122,12 +122,12 @@ def stream_health_score(
         return windows.withColumns({**figures, "health_score": report_score().unrounded()})
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        partial = (
+        totals = (
             health_totals(batch, [period_end("observed_at", step_seconds).alias("step_end")])
             .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(HOUR - step_seconds), F.lit(step_seconds))))
             .select(plus_seconds("step_end", F.col("shift")).alias("window_end"), *TOTALS)
         )
-        add_to(txn, HEALTH_SCORES, "window_end", partial, add_up)
+        add_to(txn, HEALTH_SCORES, "window_end", totals, add_up)
 
     observed = observations(entries, metrics).drop("host_id", "response_time")
     return start_stream(observed, store, "health_score", step, poll_seconds)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetpulse.functions.clock import HOUR, period_start
 from fleetpulse.functions.exact import or_zero
 from fleetpulse.jobs.incremental import Touched
-from fleetpulse.jobs.ingest import LOADED_FILES, append_lines
+from fleetpulse.jobs.ingest import LOADED_FILES, append_lines, append_new_lines
 from fleetpulse.jobs.ledger import read_open_issues, save_open_issues
 from fleetpulse.operators.detection import TALLIES, add_tallies, detect_issues, findings_from, tally
 from fleetpulse.operators.ledger import KEY, combine_summaries, merge_issues, merge_summaries, summarize_findings
@@ -30,7 +30,6 @@ from fleetpulse.operators.validation import accepted
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
 from fleetpulse.sources.log_files import LogFolders
 from fleetpulse.sources.store import Store, Transaction
-from fleetpulse.streaming.ingest import append_new_lines
 from fleetpulse.streaming.runner import Step, start_stream
 from fleetpulse.tables import ISSUES, LOG_ENTRIES, Field, Table, by_day, fields
 
@@ -63,7 +62,7 @@ def monitor_lines(
     """Monitor a collector's stream of lines. A line that is delivered twice counts once."""
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        entries = append_new_lines(txn, batch)
+        entries = append_new_lines(txn, batch, datetime.now(timezone.utc))
         _judge_polls(txn, entries, rules)
         for follower in followers:
             follower(txn, entries)

@@ -55,8 +55,8 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
         tables.SYSTEM_METRICS: _metrics(chance),
         tables.ISSUES: _issues(chance),
         tables.HEALTH_REPORTS: [
-            {"report_date": date(2023, 12, 24), "total_log_entries": 9, "avg_cpu_usage": "1.25", "generated_at": at(0.5)},
-            {"report_date": date(2024, 1, 30)},
+            dict(report_date=date(2023, 12, 24), total_log_entries=9, avg_cpu_usage="1.25", generated_at=at(0.5)),
+            dict(report_date=date(2024, 1, 30)),
         ],
         tables.LOG_LINES: _redelivered(chance, _lines(chance)),
         tables.HOST_SAMPLES: _redelivered(chance, _samples(chance)),
@@ -83,7 +83,8 @@ def _message(chance: random.Random) -> str:
             f"Sign-in FAILED ip=192.0.2.{chance.randrange(40)} user_id={number}",
             f"Invalid and failed ip= ip=198.51.100.{chance.randrange(40)}",
             "İnvalid and faİled only to a careless reader",
-            f"{chance.choice(['404', '503', '5000', '404ms', '200', '404_', '500é'])} for /v1/{number}/a{number}/7?x=/1",
+            f"{chance.choice(['404', '503', '5000', '404ms', '200', '404_', '500é'])} "
+            f"for /v1/{number}/a{number}/7?x=/1",
             "503",
             "a/b is no path, but / is",
             f"Call failed upstream={chance.choice(COMPONENTS)} after {number}ms",
@@ -133,7 +134,8 @@ def _metrics(chance: random.Random) -> list[dict]:
     ]
     found += [metric(0.1, 0.1, 96, time, host_id=3) for time in _times(chance, at(days=-1), 25, pauses)]
     found += [metric(99, time=at(days=-5, minutes=3 * step), host_id=4) for step in range(70)]
-    found += [metric(time=at(-180), host_id=5), metric(time=at(-180.5), host_id=6), metric(50, time=at(-180.5), host_id=6)]
+    found += [metric(time=at(-180), host_id=5), metric(time=at(-180.5), host_id=6)]
+    found.append(metric(50, time=at(-180.5), host_id=6))
     return [{**row, "id": id} for row, id in zip(found, chance.sample(range(10**6), len(found)))]
 
 
@@ -185,15 +187,16 @@ def _requests(chance: random.Random) -> list[dict]:
 
 def _lines(chance: random.Random) -> list[dict]:
     def text() -> str:
-        sound = log_text(chance.choice(LEVELS), chance.choice(COMPONENTS), _message(chance), at(chance.randrange(-200, 200)))
+        level, component = chance.choice(LEVELS), chance.choice(COMPONENTS)
+        sound = log_text(level, component, _message(chance), at(chance.randrange(-200, 200)))
         return chance.choice([sound] * 5 + [chance.choice(BROKEN_LINES), chance.choice(BROKEN_LINES[3:5])])
 
     names = ["app_1.log", "app_2.log", "App_3.log", "app_1.log.1"]
     polls = [at(-0.5), at(5), at(hours=1), at(days=1)]
     # The line numbers have gaps and run across a power of two, where a file's chunks meet.
     numbers = [number for number in range(2**14 - 50, 2**14 + 50) if number % 11]
-    files = [(host, name) for host in (1, 2, 3) for name in names]
-    found = [line(text(), n, chance.choice(polls), host_id=host, file_name=name) for host, name in files for n in numbers]
+    files = [{"host_id": host, "file_name": name} for host in (1, 2, 3) for name in names]
+    found = [line(text(), number, chance.choice(polls), **file) for file in files for number in numbers]
     return found + [line(broken, 2**13 * number, host_id=4) for number, broken in enumerate(BROKEN_LINES[::-1] * 2, 1)]
 
 
@@ -206,10 +209,12 @@ def _samples(chance: random.Random) -> list[dict]:
         "disk_used": [None, "G", "\t5G", "0" * 45 + "7G"],
         "disk_percent": [None, "999%", "1000%", " 7 ", "7 %", "9" * 60, "0" * 45 + "7%"],
         "active_processes": [None, -1],
-        "load_averages": [None, "", "  ", "99.99,", "100", "7", "0,52, 0,40", "1.234", "1.", ".5", "1.5,,", " 1.5 x", ","],
+        "load_averages": [None, "", "  ", "99.99,", "100", "7", "0,52, 0,40"]
+        + ["1.234", "1.", ".5", "1.5,,", " 1.5 x", ","],
     }
     single = [sample(**{name: value}) for name, values in oddities.items() for value in values]
-    double = [sample(**{name: chance.choice(oddities[name]) for name in chance.sample(list(oddities), 2)}) for _ in range(150)]
+    pairs = (chance.sample(list(oddities), 2) for _ in range(150))
+    double = [sample(**{name: chance.choice(oddities[name]) for name in pair}) for pair in pairs]
     sound = [sample(cpu_idle=chance.randrange(10_000) / 100) for _ in range(40)]
     placed = ({"host_id": chance.randrange(3), "metric_timestamp": chance.choice(ANCHORS)} for _ in range(1000))
     return [row | place for row, place in zip(single + double + sound, placed)]

@@ -56,7 +56,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    types = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, types))
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -13,14 +13,18 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """The session's zone is off the UTC hour on purpose: no result may depend on it."""
+    """A session that retries a failed task, as a cluster does. Its zone is off the UTC hour, which must not matter."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs never repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

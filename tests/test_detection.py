@@ -32,7 +32,11 @@ def test_the_rate_in_a_description_has_halves_to_even(spark):
 
 def test_one_database_timeout_is_high_and_six_are_critical(spark):
     timeout = entry("ERROR", "Database", "Statement hit TIMEOUT")
-    misses = [entry("ERROR", "Database", "timed out"), entry("WARN", "Database", "timeout"), entry("ERROR", "API", "timeout")]
+    misses = [
+        entry("ERROR", "Database", "timed out"),
+        entry("WARN", "Database", "timeout"),
+        entry("ERROR", "API", "timeout"),
+    ]
     scopes = [misses, [timeout], [timeout] * 5, [timeout] * 6]
     assert judge(spark, detection.detect_db_timeouts, *scopes) == [None, "HIGH", "HIGH", "CRITICAL"]
 
@@ -62,7 +66,8 @@ def test_more_than_five_authentication_errors_are_an_issue(spark):
 
 
 def test_tallies_of_parts_add_up_to_the_findings_of_the_whole(spark):
-    parts = [frame(spark, LOG_ENTRIES, part) for part in (errors_of(1, 1), errors_of(1, 15), [entry(response_time=4000)])]
+    contents = errors_of(1, 1), errors_of(1, 15), [entry(response_time=4000)]
+    parts = [frame(spark, LOG_ENTRIES, part) for part in contents]
     first, second, third = (detection.tally(part, []) for part in parts)
     from_parts = detection.findings_from(detection.add_tallies(first.union(second).union(third), []), [])
     assert_same_rows(rows(from_parts), rows(detection.detect_issues(parts[0].union(parts[1]).union(parts[2]))))

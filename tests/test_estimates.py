@@ -45,7 +45,8 @@ def test_percentile_estimates_are_real_values_within_half_a_percent_of_their_ran
 
 def test_user_estimates_are_within_five_percent(entries):
     actions, affected = defaultdict(list), defaultdict(set)
-    for time, component, level, user in rows(entries.select("log_timestamp", "component", "log_level", "user_id").dropna()):
+    with_users = entries.select("log_timestamp", "component", "log_level", "user_id").dropna()
+    for time, component, level, user in rows(with_users):
         actions[time.date(), component].append(user)
         if level == "ERROR":
             affected[time.date(), component].add(user)

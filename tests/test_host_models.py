@@ -56,7 +56,8 @@ def test_smoothing_carries_over_from_block_to_block(spark):
         for host, length in lengths.items()
         for step in range(length)
     ]
-    assert_same_rows(rows(host_models.smoothed_usage(frame(spark, SYSTEM_METRICS, samples))), smoothed_step_by_step(samples))
+    smoothed = host_models.smoothed_usage(frame(spark, SYSTEM_METRICS, samples))
+    assert_same_rows(rows(smoothed), smoothed_step_by_step(samples))
 
 
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
@@ -72,7 +73,11 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
 
 def test_a_disk_forecast_tells_growing_full_level_and_unknown_disks_apart(spark):
     disks = {1: (88, 89, 90), 2: (96, 96, 96), 3: (50.1, 60.7, 50.1), 4: (60, 55, 50), 5: (70,)}
-    samples = [metric(disk=used, time=at(days=day - 3), host_id=host) for host in disks for day, used in enumerate(disks[host])]
+    samples = [
+        metric(disk=used, time=at(days=day - 3), host_id=host)
+        for host, history in disks.items()
+        for day, used in enumerate(history)
+    ]
     forecast = host_models.disk_full_forecast(frame(spark, SYSTEM_METRICS, samples), at()).orderBy("host_id")
     expected = [(1.0, 4.0), (0.0, 0.0), (0.0, None), (-5.0, None), (None, None)]
     assert_same_rows(rows(forecast.select("growth_per_day", "days_to_critical")), expected, ordered=True)

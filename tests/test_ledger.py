@@ -1,11 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.jobs.ledger import apply_resolutions, merge_findings, replay_history
+from fleetpulse.jobs.ledger import apply_resolutions, merge_findings, raise_resource_issues, replay_history
 from fleetpulse.operators import ledger
-from fleetpulse.tables import FINDINGS, ISSUE_RESOLUTIONS, ISSUES, REJECTED_RESOLUTIONS
+from fleetpulse.tables import FINDINGS, ISSUE_RESOLUTIONS, ISSUES, REJECTED_RESOLUTIONS, SYSTEM_METRICS
 from tests.awkward import awkward_tables
-from tests.builders import at, finding, frame, issue, request
+from tests.builders import at, finding, frame, issue, metric, request
 from tests.comparison import assert_same_rows, column, rows
 
 
@@ -33,7 +33,8 @@ def replayed_one_by_one(issues, findings, requests):
                     row.update(event, resolved=True)
         elif rivals := [row for row in still_open if all(row[name] == event[name] for name in ledger.KEY)]:
             target = max(rivals, key=lambda row: (row["last_seen"], -row.get("id", 0)))
-            count = event["occurrence_count"] + (1 if target["occurrence_count"] is None else target["occurrence_count"])
+            so_far = 1 if target["occurrence_count"] is None else target["occurrence_count"]
+            count = so_far + event["occurrence_count"]
             target.update(event, occurrence_count=count, last_seen=max(time, target["last_seen"]))
         else:
             state.append({**event, "first_seen": time, "last_seen": time, "resolved": False})
@@ -46,13 +47,15 @@ def test_a_finding_extends_the_open_issue_and_may_lower_its_severity(spark):
 
 
 def test_a_late_finding_counts_but_does_not_move_last_seen_back(spark):
-    result = merged(spark, [issue(1, occurrence_count=None)], [finding(1, at(days=-9))], "occurrence_count", "last_seen")
+    late = finding(1, at(days=-9))
+    result = merged(spark, [issue(1, occurrence_count=None)], [late], "occurrence_count", "last_seen")
     assert result == [(1, 2, at(hours=-1))]
 
 
 def test_closed_issues_and_those_of_unknown_state_take_no_findings(spark):
     issues = [issue(1, resolved=True), issue(2, resolved=None)]
-    assert merged(spark, issues, [finding(2), finding(1)], "description") == [(None, "finding 2"), (1, "old"), (2, "old")]
+    result = merged(spark, issues, [finding(2), finding(1)], "description")
+    assert result == [(None, "finding 2"), (1, "old"), (2, "old")]
 
 
 def test_of_several_open_issues_the_last_seen_with_the_smallest_id_is_extended(spark):
@@ -112,3 +115,14 @@ def test_a_problem_that_returns_after_its_fix_opens_a_new_issue(spark, store):
         replay_history(store, frame(spark, FINDINGS, findings), frame(spark, ISSUE_RESOLUTIONS, requests))
         states = store.read(ISSUES).orderBy("id").select("id", "resolved", "occurrence_count")
         assert rows(states) == [(7, True, 7), (8, False, 1)]
+
+
+def test_resource_breaches_enter_the_ledger_once_their_hour_has_ended(spark, store):
+    metrics = frame(spark, SYSTEM_METRICS, [metric(cpu=95, time=at(-1)), metric(cpu=75, time=at())])
+
+    def ledger_at(as_of):
+        raise_resource_issues(store, metrics, as_of)
+        return rows(store.read(ISSUES).select("id", "severity", "occurrence_count"))
+
+    assert ledger_at(at(minutes=1)) == ledger_at(at(minutes=59)) == [(1, "CRITICAL", 1)]
+    assert ledger_at(at(hours=1)) == ledger_at(at(hours=9)) == [(1, "MEDIUM", 2)]

@@ -30,7 +30,9 @@ def test_only_the_applications_files_directly_in_a_hosts_folder_are_read(spark,
     append(root, "host-1/app_1.log", "same\r\nsame\n\nlone\rlast")
     append(root, "host_id=2/app a+b%20{1}.log", "é\n")
     append(root, "app_1.log", "lone machine\n")
-    for stray in ("1/App_1.log", "1/app_1.log.1", "1/audit.log", "1/old/app_1.log", "1/app.log/app.log", "tmp/app_1.log"):
+    misnamed = ["1/App_1.log", "1/app_1.log.1", "1/audit.log"]
+    misplaced = ["1/old/app_1.log", "1/app.log/app.log", "tmp/app_1.log"]
+    for stray in misnamed + misplaced:
         append(root, stray, "stray\n")
     expected = [(1, "app_1.log", text) for text in ("same", "same", "", "lone", "last")]
     expected += [(2, "app a+b%20{1}.log", "é"), (0, "app_1.log", "lone machine")]
@@ -38,6 +40,13 @@ def test_only_the_applications_files_directly_in_a_hosts_folder_are_read(spark,
     assert column(log_scan(spark, str(root), prefix="audit"), "line") == ["stray"]
 
 
+def test_a_lone_machines_files_do_not_take_the_name_of_the_root_for_a_host(spark, tmp_path):
+    append(tmp_path / "7", "app_1.log", "lone machine\n")
+    append(tmp_path / "7", "7/app_1.log", "host seven\n")
+    found = log_scan(spark, str(tmp_path / "7")).select("host_id", "line")
+    assert sorted(rows(found)) == [(0, "lone machine"), (7, "host seven")]
+
+
 @pytest.mark.parametrize("scan", [log_scan, latest_log_scan])
 def test_a_missing_or_empty_folder_has_no_lines(spark, root, scan):
     assert rows(scan(spark, str(root))) == []
@@ -47,7 +56,8 @@ def test_a_missing_or_empty_folder_has_no_lines(spark, root, scan):
 
 
 def test_the_newest_file_is_chosen_by_name_even_if_it_is_empty(spark, root):
-    for path, text in {"1/app_9.log": "new\n", "1/app_10.log": "old\n", "2/app_1.log": "old\n", "2/app_2.log": ""}.items():
+    files = {"1/app_9.log": "new\n", "1/app_10.log": "old\n", "2/app_1.log": "old\n", "2/app_2.log": ""}
+    for path, text in files.items():
         append(root, path, text)
     os.utime(root / "1/app_9.log", (0, 0))
     scan = latest_log_scan(spark, str(root))

@@ -34,7 +34,9 @@ def test_every_later_entry_is_classified_whatever_its_own_level(spark, awkward):
     assert_same_rows(rows(classify_levels(relabelled, SPLIT).drop("log_level")), predictions)
 
 
-@pytest.mark.parametrize(("trained", "predicted"), [((), "INFO"), (("WARN", "FATAL"), "WARN"), (("WARN", "WARN", "DEBUG"), "WARN")])
+@pytest.mark.parametrize(
+    ("trained", "predicted"), [((), "INFO"), (("WARN", "FATAL"), "WARN"), (("WARN", "WARN", "DEBUG"), "WARN")]
+)
 def test_the_classifier_copes_with_missing_levels_and_unseen_text(spark, trained, predicted):
     entries = [entry(level, time=SPLIT) for level in trained] + [entry(message=""), entry(message="在庫 📦")]
     assert column(classify_levels(frame(spark, LOG_ENTRIES, entries), SPLIT), "predicted_level") == [predicted] * 2
@@ -77,6 +79,9 @@ def test_planted_templates_are_recovered(spark):
     def number():
         return chance.randrange(1000)
 
+    def prose():
+        return " ".join(noun() for _ in range(chance.randrange(9, 900)))
+
     planted = {
         "Heartbeat": lambda: "Heartbeat",
         "Started": lambda: "Started",
@@ -86,7 +91,7 @@ def test_planted_templates_are_recovered(spark):
         "Cache miss table=<*>": lambda: f"Cache miss table={noun()}",
         "Served <*> in <n>ms": lambda: f"Served /v1/{noun()}/{number()} in {number()}.5ms",
         "Copy <*> to <*> done": lambda: f"Copy {noun()} to\t{noun()} done",
-        "Refused document: <...>": lambda: f"Refused document: {' '.join(noun() for _ in range(chance.randrange(9, 900)))}",
+        "Refused document: <...>": lambda: f"Refused document: {prose()}",
     }
     entries = [(template, entry(message=write())) for template, write in planted.items() for _ in range(60)]
     assigned = assign_templates(frame(spark, LOG_ENTRIES, [row for _, row in entries]))

@@ -14,7 +14,8 @@ from tests.comparison import column, rows
 
 def fill(store, **contents):
     by_name = {table.name: table for table in (LOG_ENTRIES, SYSTEM_METRICS, ISSUES, HEALTH_REPORTS)}
-    create_store(store, {by_name[name]: frame(store.spark, by_name[name], held) for name, held in contents.items()}, at())
+    inputs = {by_name[name]: frame(store.spark, by_name[name], held) for name, held in contents.items()}
+    create_store(store, inputs, at())
 
 
 def test_a_lookback_excludes_its_start_and_has_no_end(spark):

@@ -36,7 +36,11 @@ STREAMS = {
     "stream_alert_changes": (incidents.stream_alert_changes, [SYSTEM_METRICS], incidents.ALERT_CHANGES),
     "stream_error_bursts": (incidents.stream_error_bursts, [LOG_ENTRIES], incidents.ERROR_BURSTS),
     "stream_silent_hosts": (incidents.stream_silent_hosts, [SYSTEM_METRICS], incidents.HOST_SILENCES),
-    "stream_slow_under_load": (incidents.stream_slow_under_load, [LOG_ENTRIES, SYSTEM_METRICS], incidents.SLOW_UNDER_LOAD),
+    "stream_slow_under_load": (
+        incidents.stream_slow_under_load,
+        [LOG_ENTRIES, SYSTEM_METRICS],
+        incidents.SLOW_UNDER_LOAD,
+    ),
 }
 
 
