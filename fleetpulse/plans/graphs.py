@@ -122,50 +122,49 @@ def _search_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, block_edges: int = _BLOCK_EDGES
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_edges: int = _BLOCK_EDGES
 ) -> DataFrame:
-    """`node` and `rank`: PageRank over edges with a `weight`, within about `tolerance` in total.
+    """`node` and `rank`: PageRank over edges with a `weight`. At most the share `tolerance` of the rank is misplaced.
 
     A node without edges spreads its rank over all, which only rescales the solution. So one unit enters at each
     node, flows along the edges and fades, and the totals that have passed through the nodes are normalised at the
     end. A node's edges lie in one block, unless it is a hub with more of them than a block holds.
     """
-
-    def follow(block: pd.DataFrame) -> pd.DataFrame:
-        return _follow_flow(block, tolerance)
-
-    is_hub = (F.count("*") > block_edges).alias("is_hub")
-    senders = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"), is_hub)
-    shares = edges.join(senders, "src").withColumns(
-        {
-            "share": damping * F.col("weight") / F.col("outgoing"),
-            "block": _block(edges.count(), block_edges, "src", F.when(F.col("is_hub"), F.col("dst"))),
-        }
-    )
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.lit(1.0).alias("passed")).distinct()
+    shares = materialize(_shares(edges, damping, block_edges))
+    ends = F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("node", "sends")
+    nodes = shares.select(ends).groupBy("node").agg(F.lit(1.0).alias("passed"), F.bool_or("sends").alias("sends"))
     flows = shares.withColumn("flow", F.col("share"))
     while True:
         nodes = materialize(
             flows.groupBy("block")
-            .applyInPandas(follow, f"node {_node_type(edges)}, passed double, waiting double")
-            .unionByName(nodes.withColumn("waiting", F.lit(0.0)))
+            .applyInPandas(_follow_flow, f"node {_node_type(edges)}, passed double, waiting double")
+            .unionByName(nodes.drop("waiting"), allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.sum("passed").alias("passed"), F.sum("waiting").alias("waiting"))
+            .agg(F.sum("passed").alias("passed"), F.sum("waiting").alias("waiting"), F.bool_or("sends").alias("sends"))
         )
-        waiting = nodes.select(F.col("node").alias("src"), "waiting")
-        flows = shares.join(waiting, "src").withColumn("flow", F.col("share") * F.col("waiting"))
-        total = nodes.agg(F.sum("passed")).scalar()
-        if not flows.agg(F.sum("flow").alias("left")).select(F.col("left") > total * tolerance).first()[0]:
+        total, waiting = nodes.agg(F.sum("passed"), F.sum(F.when(F.col("sends"), F.col("waiting")))).first()
+        if not waiting or waiting * damping / (1 - damping) <= tolerance * total:
             return nodes.select("node", (F.col("passed") / total).alias("rank"))
+        flows = shares.join(nodes.select(F.col("node").alias("src"), "waiting"), "src")
+        flows = flows.withColumn("flow", F.col("share") * F.col("waiting"))
+
+
+def _shares(edges: DataFrame, damping: float, block_edges: int) -> DataFrame:
+    """Each edge with its `block`, and the `share` that it carries of what passes through its `src`."""
+    is_hub = (F.count("*") > block_edges).alias("is_hub")
+    senders = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"), is_hub)
+    share = damping * F.col("weight") / F.col("outgoing")
+    block = _block(edges.count(), block_edges, "src", F.when(F.col("is_hub"), F.col("dst")))
+    return edges.join(senders, "src").select("src", "dst", "is_hub", share.alias("share"), block.alias("block"))
 
 
-def _follow_flow(edges: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+def _follow_flow(edges: pd.DataFrame) -> pd.DataFrame:
     """Carry the `flow` on one block's edges onward until it has faded, or waits at a node of another block."""
     ends, nodes = pd.factorize(pd.concat([edges.src, edges.dst]))
     src, dst = ends.reshape(2, -1)
     is_here = np.isin(np.arange(len(nodes)), src[~edges.is_hub])
     flow, share = edges.flow.to_numpy(), edges.share.to_numpy()
-    passed, faded = np.zeros(len(nodes)), tolerance * flow.sum()
+    passed, faded = np.zeros(len(nodes)), np.finfo(float).eps * flow.sum()
     while flow.sum() > faded:
         arrived = np.bincount(dst, flow, len(nodes))
         passed += arrived

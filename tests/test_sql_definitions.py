@@ -1,5 +1,7 @@
 """Every query that has a SQL definition gives exactly that result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetpulse.queries.catalog import all_queries
@@ -21,10 +23,24 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started together: one query on small tables leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(DEFINED[name].run(spark, folder), folder, DEFINED[name].sql, ordered=name in ORDERED)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["name"], params["dataset"]) for params in selected]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(name, dataset): pool.submit(compare, name, request.getfixturevalue(dataset)) for name, dataset in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["typical", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, name):
-    query = DEFINED[name]
-    assert_matches_sql(query.run(spark, data_dir), data_dir, query.sql, ordered=name in ORDERED)
+def test_query_matches_its_definition(comparisons, name, dataset):
+    comparisons[name, dataset].result()
 
 
 @pytest.mark.parametrize("name", DEFINED)
