@@ -16,9 +16,8 @@ from fleetpulse.settings import Settings
 from fleetpulse.sources.dataset import Dataset
 from fleetpulse.sources.jdbc import JdbcTables
 from fleetpulse.sources.store import Store
-from fleetpulse.streaming import incidents, live_tables, log_monitor
+from fleetpulse.streaming import event_time_monitor, incidents, live_tables, log_monitor
 from fleetpulse.streaming.ingest import feeds_to_daily_health, stream_log_tail, stream_metrics
-from fleetpulse.streaming.runner import drain
 from fleetpulse.tables import (
     FINDINGS,
     HOST_SAMPLES,
@@ -32,6 +31,7 @@ from fleetpulse.tables import (
 # The streams that `watch` runs, each with the tables that it reads and the settings that it takes.
 _STREAMS = {
     "windowed-findings": (live_tables.stream_windowed_findings, [LOG_ENTRIES], ["rules"]),
+    "final-findings": (event_time_monitor.stream_final_findings, [LOG_ENTRIES], ["rules"]),
     "hourly-error-rate": (live_tables.stream_hourly_error_rate, [LOG_LINES], ["prefix"]),
     "health-score": (live_tables.stream_health_score, [LOG_ENTRIES, SYSTEM_METRICS], []),
     "alert-changes": (incidents.stream_alert_changes, [SYSTEM_METRICS], ["thresholds"]),
@@ -95,11 +95,8 @@ class Run:
 
     def follow(self, start: Callable[..., StreamingQuery], *inputs: object, **more: object) -> None:
         """Run a stream into the store until it is stopped, or with `--once` until it has caught up."""
-        query = start(*inputs, self.store, poll_seconds=0 if self.options.once else self.options.poll_seconds, **more)
-        if self.options.once:
-            drain(query)
-        else:
-            query.awaitTermination()
+        poll_seconds = None if self.options.once else self.options.poll_seconds
+        start(*inputs, self.store, poll_seconds=poll_seconds, **more).awaitTermination()
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -269,7 +266,7 @@ def expire(run: Run) -> None:
 @_command("--store")
 def compact(run: Run) -> None:
     """Rewrite small loads into large files, and list the folders that no table uses any more."""
-    upkeep.compact_all(run.store)
+    upkeep.compact(run.store)
     print("\n".join(run.store.unused_folders()))
 
 

@@ -20,7 +20,8 @@ from fleetpulse.operators.samples import classify_samples
 from fleetpulse.operators.validation import accepted, rejected
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
 from fleetpulse.sources.log_files import LogFile, LogFolders
-from fleetpulse.sources.store import Load, Store, Transaction
+from fleetpulse.sources.manifest import Load
+from fleetpulse.sources.store import Store, Transaction
 from fleetpulse.tables import (
     HOST_SAMPLES,
     LOG_ENTRIES,
@@ -47,7 +48,7 @@ BACKLOG_FINDINGS = Table(
 
 def append_lines(txn: Transaction, lines: DataFrame, loaded_at: datetime) -> DataFrame:
     """Append the lines, each with its `id`, that fit the entry table. Returns all of them, classified."""
-    classified = classify_lines(lines).withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+    classified = _raw_only_if_rejected(classify_lines(lines), ["line"])
     return _append_checked(txn, classified, LOG_ENTRIES, REJECTED_LINES, loaded_at)
 
 
@@ -60,7 +61,9 @@ def append_new_lines(txn: Transaction, batch: DataFrame, loaded_at: datetime) ->
 
 def append_samples(txn: Transaction, samples: DataFrame, loaded_at: datetime) -> DataFrame:
     """Append the samples, each with its `id`, that fit the metric table. Returns all of them, classified."""
-    return _append_checked(txn, classify_samples(samples), SYSTEM_METRICS, REJECTED_SAMPLES, loaded_at)
+    readings = [name for name in HOST_SAMPLES.columns if name not in SYSTEM_METRICS.columns]
+    classified = _raw_only_if_rejected(classify_samples(samples), readings)
+    return _append_checked(txn, classified, SYSTEM_METRICS, REJECTED_SAMPLES, loaded_at)
 
 
 def ingest_log_files(store: Store, root: str, loaded_at: datetime, prefix: str = DEFAULT_PREFIX) -> None:
@@ -110,6 +113,10 @@ def backfill_samples(store: Store, samples: DataFrame, loaded_at: datetime) -> N
         store.commit(change, Load(f"samples:{rows}:{checksum}"))
 
 
+def _raw_only_if_rejected(classified: DataFrame, raw: list[str]) -> DataFrame:
+    return classified.withColumns({name: F.when(F.col("reject_reason").isNotNull(), F.col(name)) for name in raw})
+
+
 def _append_checked(
     txn: Transaction, classified: DataFrame, table: Table, quarantine: Table, loaded_at: datetime
 ) -> DataFrame:

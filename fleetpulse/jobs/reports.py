@@ -12,7 +12,6 @@ from fleetpulse.functions.clock import in_utc, instant, within
 from fleetpulse.operators import analyses
 from fleetpulse.operators.health import daily_health
 from fleetpulse.operators.report import health_report, report_text
-from fleetpulse.session import checkpoint
 from fleetpulse.settings import Rules
 from fleetpulse.sources.dataset import TableSource
 from fleetpulse.sources.store import Store, Transaction
@@ -90,7 +89,7 @@ def publish_health_report(source: TableSource, as_of: datetime, output: str, gen
     The folder's name starts with the report's date and generation time. Its files, in name order, are the report.
     """
     tables = (source.read(table) for table in (LOG_ENTRIES, SYSTEM_METRICS, ISSUES))
-    lines = checkpoint(health_report(*tables, as_of))
+    lines = health_report(*tables, as_of)
     name = f"health-report-{in_utc(as_of):%Y%m%d}-{in_utc(generated_at):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     report_text(lines, as_of, generated_at).write.text(f"{output}/{name}")
     return Published(lines, f"{output}/{name}")

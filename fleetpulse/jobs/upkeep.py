@@ -1,6 +1,5 @@
 """Retention and compaction."""
 
-from collections import Counter
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -32,27 +31,15 @@ def expire_entries(store: Store, as_of: datetime, days: int = DEFAULT_RETENTION_
     store.commit(change)
 
 
-def compact(store: Store, table: Table, tolerated_folders: int = 4) -> None:
-    """Rewrite into few large files each partition that many small loads have added to. Appends may go on meanwhile."""
+def compact(store: Store, *tables: Table, tolerated_folders: int = 4) -> None:
+    """Rewrite the small loads of the given tables, or of all, into few large files. Appends may go on meanwhile."""
 
     def change(txn: Transaction) -> None:
-        folders = Counter(txn.partitions(table))
-        if table.partitioning:
-            scattered = {value for value, count in folders.items() if count > tolerated_folders}
-        else:
-            scattered = set(folders) if len(folders) > tolerated_folders else set()
-        if scattered:
-            txn.rewrite(table, scattered)
+        for table in tables or map(txn.table, txn.table_names()):
+            txn.compact(table, tolerated_folders)
 
     store.commit(change)
 
 
-def compact_all(store: Store) -> None:
-    """Compact every table of the store. A store that streams write to needs this regularly."""
-    snapshot = store.snapshot()
-    for name in snapshot.table_names():
-        compact(store, snapshot.table(name))
-
-
 def _first_kept_day(as_of: datetime, days: int) -> date:
     return in_utc(as_of).date() - timedelta(days=days)

@@ -33,7 +33,7 @@ def is_slow(rules: Rules = Rules()) -> Column:
 
 
 def tally(entries: DataFrame, scope: Sequence[str], rules: Rules = Rules()) -> DataFrame:
-    """The counts that the rules need, per scope and component."""
+    """The counts that the rules need, per scope and component. Works on batch and streaming DataFrames alike."""
     # A slow entry is seen twice: as itself, and as a slow response of the component that those are reported against.
     roles = F.when(is_slow(rules), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     as_slow = F.col("_as_slow")

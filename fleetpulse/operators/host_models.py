@@ -109,7 +109,7 @@ def cpu_breach_prediction(
     time, usages = F.col("metric_timestamp"), ["cpu", "short_mean", "long_mean"]
     known = cases.where(time <= instant(split_at - timedelta(seconds=horizon)))
     # Usage is learnt in steps of two points, so the training set is a bounded grid of weighted cells.
-    steps = [(F.round(F.col(name) / 2) * 2).alias(name) for name in usages]
+    steps = [(F.rint(F.col(name) / 2) * 2).alias(name) for name in usages]
     label = F.col("breached").cast("double").alias("label")
     features = [
         *(F.col(name) / 100 for name in usages),

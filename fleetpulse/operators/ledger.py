@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import HOUR, instant, period_number
 from fleetpulse.plans.running import Series, with_prior_max
+from fleetpulse.session import materialize
 from fleetpulse.tables import ISSUE_RESOLUTIONS, ISSUES, is_open, max_length
 
 KEY = ["issue_type", "component"]
@@ -47,9 +48,9 @@ def summarize_findings(findings: DataFrame, tie_break: Column | None = None, by:
     )
 
 
-def combine_summaries(summaries: DataFrame) -> DataFrame:
+def combine_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One summary per key, from summaries of separate periods."""
-    return summaries.groupBy(*KEY).agg(
+    return summaries.groupBy(*by, *KEY).agg(
         F.max_by("severity", "last_seen").alias("severity"),
         F.max_by("description", "last_seen").alias("description"),
         F.min("first_seen").alias("first_seen"),
@@ -100,14 +101,14 @@ def replay_lifecycle(issues: DataFrame, findings: DataFrame, requests: DataFrame
     detected, and to a new issue if there is none.
     """
     ledger = issues.select(*ISSUES.columns).join(_first_requests(requests), "id", "left")
-    open_until = F.coalesce("request.resolved_at", instant(datetime.max))
-    candidates = open_issues(ledger).select(*KEY, open_until.alias("detected_at"), precedence().alias("candidate"))
-    events = findings.unionByName(candidates.dropna(subset="component"), allowMissingColumns=True)
+    open_until = F.coalesce("request.resolved_at", instant(datetime.max)).alias("detected_at")
+    candidates = open_issues(ledger).groupBy(*KEY, open_until).agg(F.max(precedence()).alias("candidate"))
+    moments = summarize_findings(findings, F.col("finding_id"), by=["detected_at"])
+    events = moments.unionByName(candidates.dropna(subset="component"), allowMissingColumns=True)
     is_finding = F.col("candidate").isNull()
     backwards = Series(KEY, [F.desc("detected_at"), is_finding], chunk=-period_number("detected_at", HOUR))
-    routed = with_prior_max(events, "target", F.col("candidate"), backwards).where(is_finding)
-    summaries = summarize_findings(routed.withColumn("id", F.col("target.id")), F.col("finding_id"), by=["id"])
-    return _close(_apply(ledger, summaries))
+    routed = with_prior_max(materialize(events), "target", F.col("candidate"), backwards).where(is_finding)
+    return _close(_apply(ledger, combine_summaries(routed.withColumn("id", F.col("target.id")), by=["id"])))
 
 
 def _apply(issues: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -59,14 +59,20 @@ def sequence_anomalies(
 
 
 def _count_in_contexts(entries: DataFrame) -> DataFrame:
-    """Per window, context and template: how often it was `seen`, out of the `chances` that the context gave."""
+    """Per window, context and template: how often it was `seen`, out of the `chances` that the context gave.
+
+    A template's entries of one moment are a single step in the order, so a flood does not swell a window's task.
+    """
+    steps = entries.groupBy(*_SCOPE, "log_timestamp", "template_id").agg(
+        F.min("id").alias("id"), F.count("*").alias("entries")
+    )
     previous = F.lag("template_id").over(Window.partitionBy(*_SCOPE).orderBy("log_timestamp", "id"))
     return (
-        entries.withColumn("previous", previous)
+        steps.withColumn("previous", previous)
         .withColumn("context", F.explode(F.array(F.lit(_ANYWHERE), "previous")))
         .dropna(subset="context")
         .groupBy(*_SCOPE, "context", "template_id")
-        .agg(F.count("*").alias("seen"))
+        .agg(F.sum(F.when(F.col("context") == _ANYWHERE, F.col("entries")).otherwise(1)).alias("seen"))
         .withColumn("chances", F.sum("seen").over(Window.partitionBy(*_SCOPE, "context")))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.jobs.setup import copy_tables
 from fleetpulse.session import scratch_path
 from fleetpulse.sources.dataset import Dataset, TableSource
-from fleetpulse.sources.store import Store, is_store
+from fleetpulse.sources.store import Store
 from fleetpulse.tables import ISSUES, Table
 
 # The moment at which a dataset's stored tables are taken to stand, unless a query is given another `as_of`.
@@ -17,7 +17,8 @@ AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
 def tables_in(spark: SparkSession, data_dir: str) -> TableSource:
     """The tables in a folder, be it a store or a plain dataset."""
-    return Store(spark, data_dir).snapshot() if is_store(spark, data_dir) else Dataset(spark, data_dir)
+    store = Store(spark, data_dir)
+    return store.snapshot() if store.exists() else Dataset(spark, data_dir)
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

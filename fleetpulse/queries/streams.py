@@ -9,7 +9,7 @@ from fleetpulse.operators.samples import METRIC_COLUMNS
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import AS_OF, empty_store, ledger_with_prior_ids, store_holding, stored, stream
 from fleetpulse.queries.hosts import DERIVE_METRICS_SQL
-from fleetpulse.streaming import incidents, ingest, live_tables
+from fleetpulse.streaming import event_time_monitor, incidents, ingest, live_tables
 from fleetpulse.streaming.log_monitor import monitor_lines
 from fleetpulse.streaming.runner import drain
 from fleetpulse.tables import HOST_SAMPLES, ISSUES, LOG_ENTRIES, LOG_LINES, SYSTEM_METRICS
@@ -56,6 +56,25 @@ FROM finding
 """
 
 
+def stream_final_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of the five-minute windows that a watermark has closed, which also enter the issue ledger."""
+    store = empty_store(spark)
+    drain(event_time_monitor.stream_final_findings(stream(spark, data_dir, LOG_ENTRIES), store))
+    return stored(store, event_time_monitor.FINAL_FINDINGS)
+
+
+STREAM_FINAL_FINDINGS_SQL = f"""
+WITH timed AS (SELECT *, make_timestamp(epoch_us(least(log_timestamp, created_at))) AS event_time FROM log_entries),
+entry AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start FROM timed),
+{sql.findings("window_start")}
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS detected_at, issue_type, severity, description, component,
+    occurrence_count
+FROM finding
+WHERE window_start + INTERVAL 7 MINUTE <= (SELECT max(event_time) FROM timed)
+    AND window_start >= TIMESTAMP '1970-01-01' -- where the watermark starts
+"""
+
+
 def stream_hourly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of hourly error rates per component, kept straight from raw lines."""
     store = empty_store(spark)

@@ -1,12 +1,14 @@
 """Listings and small text files on any file system that the session can reach."""
 
+import fcntl
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# HDFS and the object-store connectors refuse to rename onto an existing file; a local disk does not.
-_RENAME_LOCK = threading.Lock()
+_THREAD_TURN = threading.Lock()
 
 
 class SharedFolder:
@@ -34,17 +36,28 @@ class SharedFolder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make the file appear whole. Returns False, and leaves it alone, if it exists already."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _RENAME_LOCK:
-            published = not self.exists(name) and self._files.rename(draft, self._path(name))
+        with self._turn():
+            published = not self.exists(name) and self._files.rename(self._path(draft), self._path(name))
         if not published and not self.exists(name):
             raise OSError(f"Could not publish {self.root}/{name}.")
         return published
 
+    @contextmanager
+    def _turn(self) -> Iterator[None]:
+        """HDFS refuses to rename onto an existing file. A mounted file system does not, so writers take turns."""
+        with _THREAD_TURN:
+            if self.root.startswith("file:"):
+                with open(f"{self.root.removeprefix('file:')}/_lock", "a") as lock:
+                    fcntl.flock(lock, fcntl.LOCK_EX)
+                    yield
+            else:
+                yield
+
     def _path(self, name: str):
         return self._new_path(f"{self.root}/{name}")

@@ -1,15 +1,14 @@
 """The monitoring store: Parquet tables that a job changes all at once or not at all.
 
-Spark writes every change to a new folder, `<table>/load=<id>/`. A job then publishes a small numbered manifest that
-names the folders each table now consists of, and the loads applied so far. Readers follow the newest manifest, so
-they never see half of a job, and a job that is run again can tell that its load is in. Nothing is overwritten or
-deleted; `Store.unused_folders` tells a clean-up policy what may go.
+Spark writes every change to a new folder, `<table>/load=<id>/`. A job then publishes a small manifest that names the
+folders each table now consists of, and the loads applied so far. Readers follow the newest manifest, so they never
+see half of a job, and a job that is run again can tell that its load is in. Nothing is overwritten or deleted;
+`Store.unused_folders` tells a clean-up policy what may go.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -19,14 +18,16 @@ from pyspark.sql import functions as F
 from fleetpulse.plans.positions import RowNumbers
 from fleetpulse.session import WITHOUT_MARKER, run_together
 from fleetpulse.sources.dataset import glob_literal
+from fleetpulse.sources.manifest import Load, Manifest, Manifests, Partitions, partition_of
 from fleetpulse.sources.shared_folder import SharedFolder
 from fleetpulse.tables import Field, Partitioning, Table
 
-# Partition values as they stand in folder names, such as `2024-01-30` or `true`. None means the whole table.
-Partitions = Collection[str] | None
-
 _ATTEMPTS = 5
 
+# How the names of folders start: those of any write, and those that a compaction wrote.
+_LOAD = "load="
+_COMPACTED = "load=compacted-"
+
 # What Spark names the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,63 +46,67 @@ class ConcurrentChange(RuntimeError):
     """Another job changed rows that this one had read or meant to replace."""
 
 
-class Load(NamedTuple):
-    """The identity of a unit of input. The loads of one source are applied in rising order of `number`."""
-
-    source: str
-    number: int = 0
-
+class Store:
+    """The tables under one root folder, which need not exist yet."""
 
-@dataclass
-class _Manifest:
-    version: int = 0
-    generation: int = 0
-    columns: dict[str, dict[str, str]] = field(default_factory=dict)
-    partitioned_by: dict[str, list[str]] = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    writers: dict[str, str | None] = field(default_factory=dict)
-    loads: dict[str, int] = field(default_factory=dict)
-    next_ids: dict[str, int] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.files = SharedFolder(spark, str(root))
+        self.root = self.files.root
+        self.manifests = Manifests(self.files)
 
-    def has_applied(self, load: Load | None) -> bool:
-        return load is not None and load.source in self.loads and self.loads[load.source] >= load.number
+    def exists(self) -> bool:
+        return self.manifests.latest().version > 0
 
-    def declare(self, table: Table) -> None:
-        self.columns[table.name] = {column.name: column.type for column in table.fields}
-        if table.partitioning:
-            self.partitioned_by[table.name] = [table.partitioning.name, table.partitioning.type]
+    def snapshot(self) -> "Snapshot":
+        return Snapshot(self, self.manifests.latest())
 
-    def folders_of(self, name: str, partitions: Partitions = None) -> list[str]:
-        folders = self.folders.get(name, [])
-        return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
+    def read(self, table: Table) -> DataFrame:
+        """The table as it stands now. To read several tables in one state, take a `snapshot`."""
+        return self.snapshot().read(table)
 
+    def commit(self, change: Callable[["Transaction"], object], load: Load | None = None) -> None:
+        """Apply `change`, unless `load` is in already. It runs again if another job alters what it has read."""
+        self.prepare_session()
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            manifest = self.manifests.latest()
+            try:
+                if not manifest.has_applied(load):
+                    Transaction(self, manifest, load).run(change)
+                return
+            except ConcurrentChange:
+                if not attempts_left:
+                    raise
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    def prepare_session(self) -> None:
+        """Set the session up for writing. A stream copies the settings when it starts, so it needs this before."""
+        for name, value in _SESSION_SETTINGS.items():
+            self.spark.conf.set(name, value)
 
+    def checkpoint_path(self, stream: str) -> str:
+        """Where a stream into this store records how far it has read."""
+        return f"{self.root}/_checkpoints/{self.manifests.latest().generation}/{stream}"
 
-def _new_folder() -> str:
-    return f"load={uuid.uuid4().hex}"
+    def unused_folders(self) -> list[str]:
+        """Folders that no table includes: replaced data, failed attempts, and the output of jobs still running."""
+        unused = []
+        for name, live in self.manifests.latest().folders.items():
+            for load in self.files.subfolders(name):
+                parts = [f"{load}/{part}" for part in self.files.subfolders(f"{name}/{load}")] or [load]
+                unused += [f"{self.root}/{name}/{folder}" for folder in sorted(set(parts).difference(live))]
+        return unused
 
 
 class Snapshot:
     """All tables of a store as one commit left them."""
 
-    def __init__(self, store: "Store", manifest: _Manifest):
+    def __init__(self, store: Store, manifest: Manifest):
         self.store = store
         self._manifest = manifest
 
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table's rows with its partition column, if it has one. A table that was never written is empty."""
-        types = {column.name: column.type for column in (*table.fields, table.partitioning) if column}
-        folders = self._manifest.folders_of(table.name, partitions)
-        if not folders:
-            nulls = [f"cast(null as {type_name}) as `{name}`" for name, type_name in types.items()]
-            return self.store.spark.range(0).selectExpr(*nulls).limit(0)
-        base = f"{self.store.root}/{table.name}"
-        ddl = ", ".join(f"`{name}` {type_name}" for name, type_name in {**types, "load": "string"}.items())
-        reader = self.store.spark.read.schema(ddl).option("basePath", base)
-        return reader.parquet(*(glob_literal(f"{base}/{folder}") for folder in folders)).select(*types)
+        return self._read_folders(table, self._manifest.folders_of(table.name, partitions))
 
     def table_names(self) -> list[str]:
         return sorted(self._manifest.folders)
@@ -118,34 +123,47 @@ class Snapshot:
 
     def partitions(self, table: Table) -> list[str]:
         """The partition value of each of the table's folders; a value comes once for every load that added to it."""
-        return [_partition_of(folder) for folder in self._manifest.folders_of(table.name)]
+        return [partition_of(folder) for folder in self._manifest.folders_of(table.name)]
 
     def last_load(self, source: str) -> int | None:
         """The number of the source's latest applied load, if there is one."""
         return self._manifest.loads.get(source)
 
     def last_writer(self, table: Table) -> str | None:
-        """The source of the load that last changed the table, if that change had one."""
+        """The source of the load that last changed the table's rows, if that change had one."""
         return self._manifest.writers.get(table.name)
 
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        types = {column.name: column.type for column in (*table.fields, table.partitioning) if column}
+        if not folders:
+            nulls = [f"cast(null as {type_name}) as `{name}`" for name, type_name in types.items()]
+            return self.store.spark.range(0).selectExpr(*nulls).limit(0)
+        ddl = ", ".join(f"`{name}` {type_name}" for name, type_name in {**types, "load": "string"}.items())
+        reader = self.store.spark.read.schema(ddl).option("basePath", f"{self.store.root}/{table.name}")
+        return reader.parquet(*(glob_literal(self._path(table.name, folder)) for folder in folders)).select(*types)
+
     def _path(self, name: str, folder: str) -> str:
         return f"{self.store.root}/{name}/{folder}"
 
 
-class _Write(NamedTuple):
+class _Swap(NamedTuple):
+    """The folders that leave a table, and the write that makes those that join it."""
+
     table: Table
-    run: Callable[[], list[str]]
-    replaces: Partitions
+    dropped: set[str]
+    write: Callable[[], list[str]]
+    changes_rows: bool = True
 
 
 class Transaction(Snapshot):
     """One job's changes. Reads see the store as it was at the start; the writes run together at the end."""
 
-    def __init__(self, store: "Store", manifest: _Manifest, load: Load | None):
+    def __init__(self, store: Store, manifest: Manifest, load: Load | None):
         super().__init__(store, manifest)
         self.load = load
-        self._writes: list[_Write] = []
+        self._swaps: list[_Swap] = []
         self._relied_on: list[tuple[str, Partitions]] = []
+        self._replaced_whole: set[str] = set()
         self._cached: list[DataFrame] = []
         self._starts_over = False
 
@@ -154,28 +172,39 @@ class Transaction(Snapshot):
         return super().read(table, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write_later(table, rows, replaces=())
+        self.replace(table, rows, partitions=())
 
     def append_now(self, table: Table, rows: DataFrame, where: Column) -> DataFrame:
         """Append to a partitioned table at once, and return the rows as written, to spare computing them again.
 
         Columns that the table lacks and rows that fail `where` come back too, but do not become part of the table.
         """
-        by, folder = table.partitioning, _new_folder()
+        by, folder = table.partitioning, _LOAD + uuid.uuid4().hex
         added = self._write_partitions(table, rows.withColumn(by.name, F.when(where, by.value())), folder)
-        self._writes.append(_Write(table, lambda: added, replaces=()))
+        self._swaps.append(_Swap(table, set(), lambda: added))
         reader = self.store.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
         return reader.parquet(glob_literal(self._path(table.name, folder)))
 
     def replace(self, table: Table, rows: DataFrame | None, partitions: Partitions = None) -> None:
         """Drop the given partitions, or the whole table, and add the rows, if any, wherever they belong."""
+        if partitions is None:
+            self._replaced_whole.add(table.name)
         self._relied_on.append((table.name, partitions))
-        self._write_later(table, rows, partitions)
+        dropped = set(self._manifest.folders_of(table.name, partitions))
+        self._swaps.append(_Swap(table, dropped, partial(self._write, table, rows, _LOAD)))
 
-    def rewrite(self, table: Table, partitions: Collection[str]) -> None:
-        """Store the same rows in evenly sized files. Rows that another job appends meanwhile are kept as well."""
-        by = [table.partitioning.name] if table.partitioning else []
-        self._write_later(table, super().read(table, partitions).hint("rebalance", *by), partitions)
+    def compact(self, table: Table, tolerated_folders: int) -> None:
+        """Rewrite into evenly sized files the loads of each partition that has gathered too many of them.
+
+        A row is compacted only once, and loads that another job appends meanwhile are kept.
+        """
+        loads = [folder for folder in self._manifest.folders_of(table.name) if not folder.startswith(_COMPACTED)]
+        places = {folder: partition_of(folder) if table.partitioning else None for folder in loads}
+        crowding = Counter(places.values())
+        if small := [folder for folder, place in places.items() if crowding[place] > tolerated_folders]:
+            by = [table.partitioning.name] if table.partitioning else []
+            write = partial(self._write, table, self._read_folders(table, small).hint("rebalance", *by), _COMPACTED)
+            self._swaps.append(_Swap(table, set(small), write, changes_rows=False))
 
     def start_over(self) -> None:
         """Keep only what this transaction writes: forget all other tables, applied loads and stream positions."""
@@ -187,20 +216,38 @@ class Transaction(Snapshot):
         return rows
 
     def with_new_ids(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Give each row an `id` that the table has never used.
+        """Give each row an `id` that the table has never used. A job that fails leaves a gap.
 
         The rows are counted first, so their partitions must be fixed: those of a micro-batch, or of `cached` rows.
         """
         numbers = RowNumbers(rows)
-        return numbers.assign("id", self.store.reserve_ids(table, numbers.count) if numbers.count else 1)
 
-    def _write_later(self, table: Table, rows: DataFrame | None, replaces: Partitions) -> None:
-        self._writes.append(_Write(table, lambda: [] if rows is None else self._write(table, rows), replaces))
+        def reserve(latest: Manifest) -> Manifest:
+            if table.name not in latest.next_ids:
+                stored = Snapshot(self.store, latest).read(table)
+                highest = stored.agg(F.max("id")).first()[0] if latest.folders_of(table.name) else None
+                latest.next_ids[table.name] = (highest or 0) + 1
+            latest.next_ids[table.name] += numbers.count
+            return latest
+
+        end = self.store.manifests.publish(reserve).next_ids[table.name] if numbers.count else 0
+        return numbers.assign("id", end - numbers.count)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = _new_folder()
-        if table.partitioning:
-            by = table.partitioning
+    def run(self, change: Callable[["Transaction"], object]) -> None:
+        """Gather what `change` asks for, write it and publish it."""
+        try:
+            change(self)
+            if written := run_together(self.store.spark, [swap.write for swap in self._swaps]):
+                self.store.manifests.publish(partial(self._record, written))
+        finally:
+            for rows in reversed(self._cached):
+                rows.unpersist()
+
+    def _write(self, table: Table, rows: DataFrame | None, prefix: str) -> list[str]:
+        by, folder = table.partitioning, prefix + uuid.uuid4().hex
+        if rows is None:
+            return []
+        if by:
             return self._write_partitions(table, table.shaped(rows.withColumn(by.name, by.value()), by.name), folder)
         table.shaped(rows).write.options(**WITHOUT_MARKER).parquet(self._path(table.name, folder))
         return [folder]
@@ -209,125 +256,29 @@ class Transaction(Snapshot):
         writer = rows.write.options(**WITHOUT_MARKER).partitionBy(table.partitioning.name)
         writer.parquet(self._path(table.name, folder))
         parts = self.store.files.subfolders(f"{table.name}/{folder}")
-        return [f"{folder}/{part}" for part in parts if _partition_of(part) != _NULL_PARTITION]
-
-    def _conflicts_with(self, latest: _Manifest) -> bool:
-        start = self._manifest
-        return (
-            latest.generation != start.generation
-            or latest.has_applied(self.load)
-            or any(latest.folders_of(*read) != start.folders_of(*read) for read in self._relied_on)
-            or any(
-                not set(start.folders_of(table.name, replaces)).issubset(latest.folders_of(table.name))
-                for table, _, replaces in self._writes
-            )
-        )
+        return [f"{folder}/{part}" for part in parts if partition_of(part) != _NULL_PARTITION]
 
-    def _record(self, written: list[list[str]], latest: _Manifest) -> _Manifest:
+    def _record(self, written: list[list[str]], latest: Manifest) -> Manifest:
         if self._conflicts_with(latest):
             raise ConcurrentChange(f"Another job changed {self.store.root} in the meantime.")
         if self._starts_over:
-            latest = _Manifest(latest.version, latest.generation + 1)
-        for (table, _, replaces), added in zip(self._writes, written):
-            dropped = set(self._manifest.folders_of(table.name, replaces))
-            latest.declare(table)
-            latest.folders[table.name] = [kept for kept in latest.folders_of(table.name) if kept not in dropped] + added
-            latest.writers[table.name] = self.load.source if self.load else None
-            if replaces is None:
-                latest.next_ids.pop(table.name, None)
+            latest = Manifest(latest.version, latest.generation + 1)
+        for swap, added in zip(self._swaps, written):
+            latest.swap(swap.table, swap.dropped, added)
+            if swap.changes_rows:
+                latest.writers[swap.table.name] = self.load.source if self.load else None
+        # A table that was replaced whole may have brought ids of its own.
+        for name in self._replaced_whole:
+            latest.next_ids.pop(name, None)
         if self.load:
             latest.loads[self.load.source] = self.load.number
         return latest
 
-    def _run(self, change: Callable[["Transaction"], None]) -> None:
-        try:
-            change(self)
-            written = run_together(self.store.spark, [write.run for write in self._writes])
-            if self._writes:
-                self.store._publish(partial(self._record, written))
-        finally:
-            for rows in reversed(self._cached):
-                rows.unpersist()
-
-
-class Store:
-    """The tables under one root folder, which need not exist yet."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        for name, value in _SESSION_SETTINGS.items():
-            spark.conf.set(name, value)
-        self.spark = spark
-        self.files = SharedFolder(spark, str(root))
-        self.root = self.files.root
-        self._known_version = 0
-
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self, self._latest())
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it stands now. To read several tables in one state, take a `snapshot`."""
-        return self.snapshot().read(table)
-
-    def commit(self, change: Callable[[Transaction], None], load: Load | None = None) -> None:
-        """Apply `change`, unless `load` is in already. It runs again if another job alters what it has read."""
-        for attempts_left in reversed(range(_ATTEMPTS)):
-            manifest = self._latest()
-            try:
-                if not manifest.has_applied(load):
-                    Transaction(self, manifest, load)._run(change)
-                return
-            except ConcurrentChange:
-                if not attempts_left:
-                    raise
-
-    def reserve_ids(self, table: Table, count: int) -> int:
-        """The first of `count` consecutive ids that no other job will get. A job that fails leaves a gap."""
-
-        def advance(latest: _Manifest) -> _Manifest:
-            if table.name not in latest.next_ids:
-                stored = Snapshot(self, latest).read(table)
-                highest = stored.agg(F.max("id")).first()[0] if latest.folders_of(table.name) else None
-                latest.next_ids[table.name] = (highest or 0) + 1
-            latest.next_ids[table.name] += count
-            return latest
-
-        return self._publish(advance).next_ids[table.name] - count
-
-    def checkpoint_path(self, stream: str) -> str:
-        """Where a stream into this store records how far it has read."""
-        return f"{self.root}/_checkpoints/{self._latest().generation}/{stream}"
-
-    def unused_folders(self) -> list[str]:
-        """Folders that no table includes: replaced data, failed attempts, and the output of jobs still running."""
-        latest, unused = self._latest(), []
-        for name, live in latest.folders.items():
-            for load in self.files.subfolders(name):
-                parts = [f"{load}/{part}" for part in self.files.subfolders(f"{name}/{load}")] or [load]
-                unused += [f"{self.root}/{name}/{folder}" for folder in sorted(set(parts).difference(live))]
-        return unused
-
-    def _latest(self) -> _Manifest:
-        # Versions are consecutive, so the newest is found in a few probes however many there are.
-        version, step = self._known_version, 1
-        while step:
-            if self.files.exists(_manifest_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known_version = version
-        return _Manifest(**json.loads(self.files.read_text(_manifest_name(version)))) if version else _Manifest()
-
-    def _publish(self, update: Callable[[_Manifest], _Manifest]) -> _Manifest:
-        while True:
-            manifest = update(self._latest())
-            manifest.version += 1
-            if self.files.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest))):
-                return manifest
-
-
-def is_store(spark: SparkSession, folder: str) -> bool:
-    return SharedFolder(spark, str(folder)).exists(_manifest_name(1))
-
-
-def _manifest_name(version: int) -> str:
-    return f"_manifests/{version:012d}.json"
+    def _conflicts_with(self, latest: Manifest) -> bool:
+        start = self._manifest
+        return (
+            latest.generation != start.generation
+            or latest.has_applied(self.load)
+            or any(latest.folders_of(*read) != start.folders_of(*read) for read in self._relied_on)
+            or any(not swap.dropped.issubset(latest.folders_of(swap.table.name)) for swap in self._swaps)
+        )

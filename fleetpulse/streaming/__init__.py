@@ -3,7 +3,8 @@
 Hosts deliver late, twice and out of order, and no row may be dropped for it. A watermark would drop rows, and state
 without one would grow for ever in executor memory. So these jobs keep their state as day-partitioned tables in the
 store: a micro-batch reads only the hours or days that its rows touch, and commits state and results together under
-its batch number. The results are the same however the input is cut, and after any stop and restart.
+its batch number. The results are the same however the input is cut, and after any stop and restart. Only
+`event_time_monitor` trades that for results that are final.
 
 Every job takes `poll_seconds`. With a number it runs until it is stopped; with None it works off what has arrived.
 """

@@ -50,7 +50,9 @@ def stream_metrics(
     return start_stream(samples, store, "metrics", step, poll_seconds)
 
 
-def stream_log_tail(root: str, store: Store, prefix: str = DEFAULT_PREFIX, poll_seconds: float = 5) -> StreamingQuery:
+def stream_log_tail(
+    root: str, store: Store, prefix: str = DEFAULT_PREFIX, poll_seconds: float | None = None
+) -> StreamingQuery:
     """Follow the log files under `root` and keep every completed line, unparsed, in `tailed_lines`."""
     lines = LogFolders(store.spark, root, prefix).follow()
     return start_stream(lines, store, "log_tail", lambda txn, batch: txn.append(TAILED_LINES, batch), poll_seconds)

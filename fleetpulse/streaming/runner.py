@@ -5,20 +5,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.sources.store import Load, Store, Transaction
+from fleetpulse.jobs.upkeep import compact
+from fleetpulse.session import materialize
+from fleetpulse.sources.manifest import Load
+from fleetpulse.sources.store import Store, Transaction
 
 # What a stream does with each batch of rows.
 Step = Callable[[Transaction, DataFrame], object]
 
+# Every batch adds a folder to the tables that it appends to, so a stream compacts them after this many.
+BATCHES_PER_COMPACTION = 60
 
-def start_stream(rows: DataFrame, store: Store, name: str, step: Step, poll_seconds: float | None) -> StreamingQuery:
-    """Apply `step` to each micro-batch exactly once: the store skips a batch that Spark repeats after a failure."""
+
+def start_stream(
+    rows: DataFrame, store: Store, name: str, step: Step, poll_seconds: float | None, stateful: bool = False
+) -> StreamingQuery:
+    """Apply `step` to each micro-batch exactly once: the store skips a batch that Spark repeats after a failure.
+
+    The state of `stateful` rows advances only when a batch is computed, so that is done once even for a skipped one.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch) if stateful else batch
         # Batch numbers belong to one checkpoint, and so does the query's id.
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store.commit(lambda txn: step(txn, batch), Load(f"{name}:{query_id}", batch_id))
+        source = f"{name}:{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        store.commit(lambda txn: step(txn, batch), Load(source, batch_id))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            _compact_own_tables(store, source)
 
+    store.prepare_session()
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", store.checkpoint_path(name))
     return writer.trigger(**trigger).start()
@@ -32,3 +47,10 @@ def drain(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _compact_own_tables(store: Store, source: str) -> None:
+    snapshot = store.snapshot()
+    tables = map(snapshot.table, snapshot.table_names())
+    if own := [table for table in tables if snapshot.last_writer(table) == source]:
+        compact(store, *own)

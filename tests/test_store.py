@@ -15,7 +15,8 @@ from fleetpulse.operators.validation import conform
 from fleetpulse.session import run_together
 from fleetpulse.sources.dataset import Dataset
 from fleetpulse.sources.jdbc import JdbcTables, session_database
-from fleetpulse.sources.store import Load, Store
+from fleetpulse.sources.manifest import Load
+from fleetpulse.sources.store import Store
 from fleetpulse.tables import (
     HEALTH_REPORTS,
     HOST_SAMPLES,

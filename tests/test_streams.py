@@ -10,7 +10,8 @@ from fleetpulse.operators.incidents import silences
 from fleetpulse.queries.catalog import all_queries
 from fleetpulse.sources.dataset import Dataset
 from fleetpulse.sources.store import Store
-from fleetpulse.streaming import incidents, ingest, live_tables
+from fleetpulse.streaming import incidents, ingest, live_tables, runner
+from fleetpulse.streaming.event_time_monitor import FINAL_FINDINGS, stream_final_findings
 from fleetpulse.streaming.log_monitor import monitor_lines
 from fleetpulse.streaming.runner import drain
 from fleetpulse.tables import (
@@ -24,7 +25,7 @@ from fleetpulse.tables import (
     SYSTEM_METRICS,
 )
 from tests.awkward import awkward_tables
-from tests.builders import at, deliver, entry, frame, issue, line, log_text, metric, request
+from tests.builders import at, deliver, entry, frame, issue, line, log_text, metric, request, sample
 from tests.comparison import assert_same_rows, column, rows, run_sql
 
 # Per query: the job, the tables that it streams, and the table that it keeps.
@@ -167,3 +168,23 @@ def test_scheduled_runs_over_growing_feeds_double_nothing(spark, store, tmp_path
             deliver(tmp_path, table, data[table][part])
         ingest.feeds_to_daily_health(feeds.stream(LOG_LINES), feeds.stream(HOST_SAMPLES), store, at())
     assert_holds_definition(store.read(HEALTH_REPORTS), tmp_path, "raw_feeds_to_daily_health")
+
+
+def test_a_window_enters_the_ledger_once_it_has_closed_and_a_fast_clock_closes_none(spark, store, tmp_path):
+    from_the_future = entry(component="Queue", time=at(days=400), created_at=at(300))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        first = [entry("ERROR", time=at()), from_the_future]
+        feed(CrashingStore(spark, store.root), tmp_path, stream_final_findings, LOG_ENTRIES, first)
+    feed(store, tmp_path, stream_final_findings, LOG_ENTRIES, [entry("ERROR", time=at(1)), entry(time=at(420))])
+    feed(store, tmp_path, stream_final_findings, LOG_ENTRIES, [entry("ERROR", time=at(2))])
+    assert rows(store.read(FINAL_FINDINGS).select("window_start", "occurrence_count")) == [(at(), 2)]
+    assert rows(store.read(ISSUES).select("last_seen", "occurrence_count")) == [(at(300), 2)]
+
+
+def test_a_stream_compacts_its_small_batches_once(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 5)
+    for _ in range(11):
+        deliver(tmp_path, HOST_SAMPLES, [sample()])
+    drain(ingest.stream_metrics(Dataset(spark, tmp_path).stream(HOST_SAMPLES, files_per_batch=1), store))
+    assert ["compacted" in path for path in store.snapshot().paths(SYSTEM_METRICS.name)] == [True, True, False]
+    assert sorted(column(store.read(SYSTEM_METRICS), "id")) == list(range(1, 12))
