@@ -1,12 +1,13 @@
 """What line-by-line parsing hides: stack traces, disorder and delay in the feed, and entries that were stored twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import seconds_between
 from fleetpulse.functions.messages import first_match
 from fleetpulse.functions.statistics import varies
 from fleetpulse.operators.parsing import classify_lines, has_entry_form, parse_logs
+from fleetpulse.plans.barrier import computed_once
 from fleetpulse.plans.ordered_text import joined_in_order
 from fleetpulse.plans.running import Series, with_prior_max
 from fleetpulse.session import materialize
@@ -26,12 +27,11 @@ def multiline_events(lines: DataFrame) -> DataFrame:
 
     A line that was delivered twice counts once. Indented lines that follow no valid entry are left out.
     """
-    line, frame = F.col("line"), F.col("frame")
+    line = F.col("line")
     continues = (line.startswith(" ") | line.startswith("\t")) & ~has_entry_form(line)
-    outline = lines.select(*_FILE, "line_no", F.when(continues, first_match(line, r"(?sU)^\s*+(.*\S)")).alias("frame"))
-    attached = with_prior_max(outline.distinct(), "head", F.when(frame.isNull(), F.col("line_no")), _in_file_order())
+    frame = F.when(continues, first_match(line, r"(?sU)^\s*+(.*\S)"))
     traces = (
-        attached.dropna(subset=["frame", "head"])
+        _frames_with_heads(lines.select(*_FILE, "line_no", computed_once(frame).alias("frame")))
         .groupBy(*_FILE, "head", _in_file_order().chunk.alias("chunk"))
         .agg(F.count("*").alias("frames"), joined_in_order("frame", "\n", "line_no").alias("piece"))
         .groupBy(*_FILE, F.col("head").alias("line_no"))
@@ -43,6 +43,29 @@ def multiline_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def _frames_with_heads(outline: DataFrame) -> DataFrame:
+    """The distinct lines that have a `frame`, each with its `head`: the number of the last line before it without one.
+
+    Frames are rare. Of all the other lines only a bit each is shuffled, in one mask per 64 line numbers.
+    """
+    is_head, own_bit = F.col("frame").isNull(), F.expr("shiftleft(1L, int(line_no & 63))")
+    outline = outline.withColumn("base", F.col("line_no").bitwiseAND(-64))
+
+    def last_line_in(mask: Column) -> Column:
+        return F.when(mask != 0, F.col("base") + F.length(F.bin(mask)) - 1)
+
+    masks = materialize(outline.groupBy(*_FILE, "base").agg(F.bit_or(F.when(is_head, own_bit)).alias("heads")))
+    in_order = Series(_FILE, ["base"], chunk=F.shiftright("base", _CHUNK_BITS))
+    masks = with_prior_max(masks, "earlier_head", last_line_in(F.col("heads")), in_order)
+    heads_below = F.expr("heads & ~shiftleft(-1L, int(line_no & 63))")
+    return (
+        outline.where(~is_head)
+        .distinct()
+        .join(masks, [*_FILE, "base"])
+        .select(*_FILE, "line_no", "frame", F.coalesce(last_line_in(heads_below), "earlier_head").alias("head"))
+    )
+
+
 def line_lateness(lines: DataFrame, tolerated_delay: int = 120) -> DataFrame:
     """Per log file: how many lines are unusable, out of order, or picked up late, and by how many seconds at worst.
 

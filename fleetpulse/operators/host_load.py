@@ -9,7 +9,7 @@ from fleetpulse.functions.scores import average_usage
 from fleetpulse.functions.statistics import correlation, fitted_line
 from fleetpulse.operators.health import health_totals, observations
 from fleetpulse.operators.resources import USAGES
-from fleetpulse.plans.slices import join_latest
+from fleetpulse.plans.as_of import AsOf
 
 # Samples are due every minute, so one may be missed before a host's state counts as unknown.
 MAX_SAMPLE_AGE = 120
@@ -80,6 +80,4 @@ def sampling_coverage(entries: DataFrame, metrics: DataFrame, window_seconds: in
 
 def _with_sample(events: DataFrame, metrics: DataFrame, readings: list[str], max_age: int) -> DataFrame:
     samples = metrics.select("host_id", "metric_timestamp", "id", *readings)
-    return join_latest(
-        events, samples, key="host_id", event_time="log_timestamp", state_time="metric_timestamp", max_age=max_age
-    )
+    return AsOf("host_id", "log_timestamp", "metric_timestamp", tie_break="id", max_age=max_age).join(events, samples)

@@ -25,6 +25,8 @@ _SMOOTHING = 0.1
 _WARM_UP = 512
 _BLOCK = 4096
 
+_READING = ["host_id", "metric_timestamp", "cpu_usage"]
+
 
 def smoothed_usage(metrics: DataFrame) -> DataFrame:
     """Each host's CPU and memory as exponential moving averages, in which every sample is one step of weight 0.1.
@@ -116,18 +118,20 @@ def cpu_breach_prediction(
         *(F.greatest(F.col(name) - thresholds.cpu_warning, F.lit(0.0)) / 100 for name in usages),
         F.col("critical_lately").cast("double"),
     ]
-    risk = _fit_logistic(materialize(known.groupBy(*steps, "critical_lately", label).count()), features)
-    later = cases.where(time > instant(split_at))
+    grid = known.groupBy(*steps, "critical_lately", label).agg(F.sum("count").alias("count"))
+    risk = _fit_logistic(materialize(grid), features)
+    later = metrics.where(time > instant(split_at)).join(cases, _READING)
     return later.select("id", "host_id", "metric_timestamp", "breached", risk.alias("risk"))
 
 
 def _breach_cases(metrics: DataFrame, horizon: int, thresholds: Thresholds) -> DataFrame:
+    """Each distinct non-critical reading with its `count` of samples, what led up to it and what followed."""
     critical = (F.col("cpu_usage") > thresholds.cpu_critical).cast("int")
-    hundredths = (F.col("cpu_usage") * 100).cast("int")
+    hundredths, count = (F.col("cpu_usage") * 100).cast("int"), F.col("count")
     timeline = Timeline(["host_id"], "metric_timestamp", back=horizon, ahead=horizon)
 
     def trailing_mean(seconds: int) -> Column:
-        return timeline.trailing_sum(hundredths, seconds) / timeline.trailing_sum(F.lit(100), seconds)
+        return timeline.trailing_sum(hundredths * count, seconds) / timeline.trailing_sum(100 * count, seconds)
 
     columns = {
         "cpu": F.col("cpu_usage").cast("double"),
@@ -136,8 +140,7 @@ def _breach_cases(metrics: DataFrame, horizon: int, thresholds: Thresholds) -> D
         "critical_lately": timeline.trailing_sum(critical, horizon) > 0,
         "breached": timeline.coming_sum(critical, horizon) > 0,
     }
-    samples = metrics.select("id", "host_id", "metric_timestamp", "cpu_usage")
-    return timeline.with_columns(samples, columns).where(critical == 0).drop("cpu_usage")
+    return timeline.with_columns(metrics.groupBy(*_READING).count(), columns).where(critical == 0)
 
 
 def _fit_logistic(cells: DataFrame, features: list[Column]) -> Column:

@@ -1,7 +1,8 @@
 """Looking a bounded distance along a key's timeline, one slice of time per task.
 
 Time is cut into clock-aligned slices. A row near the edge of its slice is copied into the neighbouring one, so each
-slice holds all that its own rows can see, and a hot key is spread over as many tasks as it has slices.
+slice holds all that its own rows can see, and a hot key is spread over as many tasks as it has slices. Rows of
+one moment cannot be parted this way, so aggregate them first.
 """
 
 from collections.abc import Sequence
@@ -9,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import MICROS, micros_between, period_number, plus_seconds
+from fleetpulse.functions.clock import MICROS, period_number, plus_seconds
 from fleetpulse.functions.exact import or_zero
 
 # A slice is this many times longer than the distance looked across, which makes about one row in ten a copy.
-_SLICE_FACTOR = 10
+SLICE_FACTOR = 10
 
 
 def into_slices(rows: DataFrame, time: str, width: int, *, back: int = 0, ahead: int = 0) -> DataFrame:
@@ -27,7 +28,7 @@ class Timeline:
 
     def __init__(self, keys: Sequence[str], time: str, *, back: int = 0, ahead: int = 0):
         self._time, self._back, self._ahead = time, back, ahead
-        self._width = _SLICE_FACTOR * (back + ahead)
+        self._width = SLICE_FACTOR * max(back, ahead)
         self._slice = Window.partitionBy(*keys, "slice")
 
     def trailing_sum(self, value: Column, seconds: int) -> Column:
@@ -53,27 +54,3 @@ class Timeline:
 
 def _sum_up_to(value: Column, order: WindowSpec, micros: int) -> Column:
     return or_zero(F.sum(value).over(order.rangeBetween(Window.unboundedPreceding, micros)))
-
-
-def join_latest(
-    events: DataFrame, states: DataFrame, *, key: str, event_time: str, state_time: str, max_age: int
-) -> DataFrame:
-    """As-of join: add to each event, as the struct `state`, its key's latest state at most `max_age` seconds old.
-
-    `state` is null if there is none. Among states of the same moment the greatest wins, compared by their other
-    columns in order. Both sides are sorted together, so no event is ever paired with more than one state.
-    """
-    width = _SLICE_FACTOR * max_age
-    details = [column for column in states.columns if column not in (key, state_time)]
-    offered = into_slices(states, state_time, width, back=max_age).select(
-        key, "slice", F.col(state_time).alias(event_time), F.struct(state_time, *details).alias("_offer")
-    )
-    so_far = Window.partitionBy(key, "slice").orderBy(event_time)
-    fresh = micros_between(f"state.{state_time}", event_time) <= max_age * MICROS
-    return (
-        events.withColumn("slice", period_number(event_time, width))
-        .unionByName(offered, allowMissingColumns=True)
-        .withColumn("state", F.max("_offer").over(so_far))
-        .where(F.col("_offer").isNull())
-        .select(*events.columns, F.when(fresh, F.col("state")).alias("state"))
-    )

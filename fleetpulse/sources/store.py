@@ -136,8 +136,9 @@ class Snapshot:
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         types = {column.name: column.type for column in (*table.fields, table.partitioning) if column}
         if not folders:
-            nulls = [f"cast(null as {type_name}) as `{name}`" for name, type_name in types.items()]
-            return self.store.spark.range(0).selectExpr(*nulls).limit(0)
+            # Spark knows that this is empty, and so drops every join and union with it from the plan.
+            nulls = ", ".join(f"cast(null as {type_name}) as `{name}`" for name, type_name in types.items())
+            return self.store.spark.sql(f"select {nulls} limit 0")
         ddl = ", ".join(f"`{name}` {type_name}" for name, type_name in {**types, "load": "string"}.items())
         reader = self.store.spark.read.schema(ddl).option("basePath", f"{self.store.root}/{table.name}")
         return reader.parquet(*(glob_literal(self._path(table.name, folder)) for folder in folders)).select(*types)

@@ -14,14 +14,16 @@ from fleetpulse.functions.clock import HOUR, instant, period_number, plus_second
 from fleetpulse.jobs.ingest import backfill_lines
 from fleetpulse.jobs.setup import copy_tables
 from fleetpulse.operators import analyses, report
+from fleetpulse.plans.as_of import AsOf
 from fleetpulse.plans.intervals import values_during
 from fleetpulse.plans.positions import with_positions
 from fleetpulse.plans.running import Series, with_prior_sum
-from fleetpulse.plans.slices import Timeline, join_latest
+from fleetpulse.plans.slices import Timeline
 from fleetpulse.queries.catalog import all_queries
 from fleetpulse.queries.logs import LOG_STORE_SQL
 from fleetpulse.sources.dataset import Dataset
-from fleetpulse.tables import ISSUES, LOG_ENTRIES, LOG_LINES
+from fleetpulse.tables import ISSUES, LOG_ENTRIES, LOG_LINES, SYSTEM_METRICS
+from tests.awkward import awkward_tables
 from tests.builders import at, entry, frame, issue
 from tests.comparison import assert_matches_sql, assert_same_rows, column, rows
 
@@ -89,7 +91,7 @@ def trailing_sum(events):
 
 def latest_state(events):
     states = events.withColumnRenamed("time", "since")
-    joined = join_latest(events, states, key="key", event_time="time", state_time="since", max_age=120)
+    joined = AsOf("key", "time", "since", tie_break="id", max_age=120).join(events, states)
     return joined.withColumn("result", F.col("state.id"))
 
 
@@ -104,8 +106,25 @@ def test_a_key_that_holds_every_row_is_shared_between_tasks(hot_key, shape):
     assert max(Counter(task for _, _, task in found).values()) < len(found) / 4
 
 
-@pytest.mark.parametrize("block_rows", [7, 10_000], ids=["many blocks", "one block"])
-def test_values_during_overlapping_intervals_equal_a_plain_count(spark, block_rows):
+@pytest.mark.parametrize("slice_rows", [1, 10_000], ids=["by moments", "directly"])
+def test_an_as_of_join_finds_the_latest_fresh_state(spark, slice_rows):
+    data = awkward_tables()
+
+    def latest(event):
+        time, own = event["log_timestamp"], (m for m in data[SYSTEM_METRICS] if m["host_id"] == event["host_id"])
+        fresh = (m for m in own if 0 <= (time - m["metric_timestamp"]).total_seconds() <= 120)
+        return max(((m["metric_timestamp"], m["id"], m.get("load_average")) for m in fresh), default=(None,) * 3)
+
+    tables = (frame(spark, table, data[table]) for table in (LOG_ENTRIES, SYSTEM_METRICS))
+    joined = AsOf("host_id", "log_timestamp", "metric_timestamp", "id", max_age=120).join(*tables, slice_rows)
+    found = joined.select("id", "state.metric_timestamp", F.col("state.id").alias("sample"), "state.load_average")
+    assert sorted(rows(found)) == sorted((event["id"], *latest(event)) for event in data[LOG_ENTRIES])
+
+
+@pytest.mark.parametrize(
+    "limits", [(0, 7), (0, 10_000), (10_000, 10_000)], ids=["many blocks", "one block", "plain join"]
+)
+def test_values_during_overlapping_intervals_equal_a_plain_count(spark, limits):
     chance = random.Random(5)
 
     def moment():
@@ -129,7 +148,7 @@ def test_values_during_overlapping_intervals_equal_a_plain_count(spark, block_ro
         frame(spark, LOG_ENTRIES, events).withColumnRenamed("log_timestamp", "time"),
         "component",
         ["message", "user_id"],
-        block_rows,
+        *limits,
     )
     assert_same_rows(rows(found), expected)
 
