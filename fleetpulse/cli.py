@@ -1,5 +1,6 @@
 """The command line: `fleetpulse <command>`, or `spark-submit fleetpulse/__main__.py <command>` on a cluster."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
@@ -101,6 +102,8 @@ class Run:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fleetpulse").setLevel(logging.INFO)
     options.command(Run(spark or build_session(), options))
 
 

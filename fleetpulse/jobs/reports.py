@@ -1,51 +1,58 @@
 """Publishing the daily summaries, the standing analyses and the health report."""
 
 import uuid
-from datetime import date, datetime, time
+from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import in_utc, instant, within
+from fleetpulse.functions.clock import in_utc, instant
+from fleetpulse.jobs.upkeep import first_unexpired_day
 from fleetpulse.operators import analyses
 from fleetpulse.operators.health import daily_health
 from fleetpulse.operators.report import health_report, report_text
 from fleetpulse.settings import Rules
 from fleetpulse.sources.dataset import TableSource
-from fleetpulse.sources.store import Store, Transaction
+from fleetpulse.sources.manifest import Load, partition_of
+from fleetpulse.sources.store import Snapshot, Store, Transaction
 from fleetpulse.tables import HEALTH_REPORTS, ISSUES, LOG_ENTRIES, SYSTEM_METRICS, Table
 
+_DAILY_REPORTS = "daily_reports"
+
 
 class Published(NamedTuple):
     lines: DataFrame
     folder: str
 
 
-def refresh_daily_reports(
-    store: Store,
-    as_of: datetime,
-    source: TableSource | None = None,
-    since: date | None = None,
-    rules: Rules = Rules(),
+def upsert_daily_reports(
+    txn: Transaction, entries: DataFrame, metrics: DataFrame, as_of: datetime, rules: Rules = Rules()
 ) -> None:
-    """Compute the summary of each day that has entries or samples, and upsert it into the store's report table.
+    """Put the summary of each day that has entries or samples into the report table. Other days' reports stay."""
+    computed = txn.cached(daily_health(entries, metrics, rules).withColumn("generated_at", instant(as_of)))
+    kept = txn.read(HEALTH_REPORTS).join(computed, "report_date", "left_anti")
+    txn.replace(HEALTH_REPORTS, kept.unionByName(computed))
 
-    They are read from the store itself unless `source` is given. `since` limits the work to recent days. Reports of
-    days whose rows have expired stay as they are.
-    """
-    source = source or store.snapshot()
-    first = instant(datetime.combine(since, time())) if since else None
-    entries = within(source.read(LOG_ENTRIES), "log_timestamp", first)
-    metrics = within(source.read(SYSTEM_METRICS), "metric_timestamp", first)
 
-    def change(txn: Transaction) -> None:
-        computed = txn.cached(daily_health(entries, metrics, rules).withColumn("generated_at", instant(as_of)))
-        kept = txn.read(HEALTH_REPORTS).join(computed, "report_date", "left_anti")
-        txn.replace(HEALTH_REPORTS, kept.unionByName(computed))
+def refresh_daily_reports(store: Store, as_of: datetime, since: date | None = None, rules: Rules = Rules()) -> None:
+    """Upsert the reports of the days that have gained rows since the last refresh, or of all days from `since` on.
 
-    store.commit(change)
+    Only those days are read. A day whose entries have expired keeps the report that it has.
+    """
+    now = store.snapshot()
+    reported = store.snapshot(0 if since else now.last_load(_DAILY_REPORTS) or 0)
+    first_day = max(since or date.min, first_unexpired_day(now)).isoformat()
+    if days := {day for day in _days_added(reported, now) if day >= first_day}:
+        inputs = now.read(LOG_ENTRIES, days), now.read(SYSTEM_METRICS, days)
+        load = None if since else Load(_DAILY_REPORTS, now.version)
+        store.commit(lambda txn: upsert_daily_reports(txn, *inputs, as_of, rules), load)
+
+
+def _days_added(before: Snapshot, after: Snapshot) -> set[str]:
+    names = LOG_ENTRIES.name, SYSTEM_METRICS.name
+    return {partition_of(path) for name in names for path in set(after.paths(name)).difference(before.paths(name))}
 
 
 def publish_analyses(source: TableSource, as_of: datetime, output: Store) -> DataFrame:

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from fleetpulse.functions.clock import in_utc, instant, within
 from fleetpulse.settings import DEFAULT_RETENTION_DAYS
 from fleetpulse.sources.dataset import TableSource
-from fleetpulse.sources.store import Store, Transaction
+from fleetpulse.sources.manifest import Load
+from fleetpulse.sources.store import Snapshot, Store, Transaction
 from fleetpulse.tables import LOG_ENTRIES, Table
 
+_EXPIRY = "expiry"
+
 
 def apply_retention(entries: DataFrame, as_of: datetime, days: int = DEFAULT_RETENTION_DAYS) -> DataFrame:
     """The entries dated at most `days` days before the date of `as_of`. When they were stored plays no part."""
@@ -22,13 +25,18 @@ def copy_retained(source: TableSource, store: Store, as_of: datetime, days: int
 
 
 def expire_entries(store: Store, as_of: datetime, days: int = DEFAULT_RETENTION_DAYS) -> None:
-    """Apply retention within a store. Whole days leave the table, so no entry is read or rewritten."""
-    first_kept = _first_kept_day(as_of, days).isoformat()
+    """Apply retention within a store, once a day. Whole days leave the table, so no entry is read or rewritten."""
+    first_kept = _first_kept_day(as_of, days)
 
     def change(txn: Transaction) -> None:
-        txn.replace(LOG_ENTRIES, None, {day for day in txn.partitions(LOG_ENTRIES) if day < first_kept})
+        txn.replace(LOG_ENTRIES, None, {day for day in txn.partitions(LOG_ENTRIES) if day < first_kept.isoformat()})
 
-    store.commit(change)
+    store.commit(change, Load(_EXPIRY, first_kept.toordinal()))
+
+
+def first_unexpired_day(snapshot: Snapshot) -> date:
+    """The day from which on the store still has all the entries that it was given."""
+    return date.fromordinal(snapshot.last_load(_EXPIRY) or 1)
 
 
 def compact(store: Store, *tables: Table, tolerated_folders: int = 4) -> None:

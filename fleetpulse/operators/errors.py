@@ -120,7 +120,9 @@ def components_failing_together(entries: DataFrame) -> DataFrame:
     )
     later_names = F.slice("names", F.col("index") + 2, F.size("names"))
     pairs = (
-        combinations.select("*", F.posexplode_outer("names").alias("index", "component_a"))
+        # The sets take few bytes but much work, so Spark must not gather them in a few tasks.
+        combinations.repartition(entries.sparkSession.sparkContext.defaultParallelism, F.xxhash64("names"))
+        .select("*", F.posexplode_outer("names").alias("index", "component_a"))
         .select("component_a", F.explode(later_names).alias("component_b"), "count")
         .groupBy("component_a", "component_b")
         .agg(F.sum("count").alias("cells_together"))

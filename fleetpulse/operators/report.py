@@ -16,15 +16,15 @@ from fleetpulse.operators.ledger import open_issues
 from fleetpulse.operators.resources import ISSUE_TYPES
 from fleetpulse.plans.positions import with_positions
 
-# The titles of the report's sections, in order, and the line that stands in for an empty list of issues.
-SECTIONS = (
-    "SYSTEM METRICS",
-    "LOG STATISTICS",
-    "ACTIVE ISSUES",
-    "TOP 5 ERRORS",
-    "PERFORMANCE SUMMARY",
-    "OVERALL HEALTH SCORE",
-)
+# The titles of the report's sections in order, each with the legend that the written report prints under it.
+SECTIONS = {
+    "SYSTEM METRICS": "last 24 hours, in percent: CPU mean | peak | memory mean | peak | disk mean | peak",
+    "LOG STATISTICS": "last 24 hours: entries | errors | percent | warnings | percent",
+    "ACTIVE ISSUES": "id | issue | component | count | last seen",
+    "TOP 5 ERRORS": "last 24 hours: component | message | count",
+    "PERFORMANCE SUMMARY": "last 24 hours: component | requests | mean ms | worst ms",
+    "OVERALL HEALTH SCORE": "last hour, out of 100",
+}
 ALL_CLEAR = "No active issues"
 
 _TOP_ERRORS = 5
@@ -103,7 +103,7 @@ def report_text(report: DataFrame, as_of: datetime, generated_at: datetime) -> D
     """The report as people read it, in the single ordered column `value`, under its date and section titles."""
     frame = [
         (0, f"SYSTEM HEALTH REPORT - {in_utc(as_of):%Y-%m-%d}"),
-        *((number, f"\n{title}") for number, title in enumerate(SECTIONS, 1)),
+        *((number, f"\n{title}\n({legend})") for number, (title, legend) in enumerate(SECTIONS.items(), 1)),
         (len(SECTIONS) + 1, f"\nReport generated at {in_utc(generated_at):%Y-%m-%d %H:%M:%S} UTC"),
     ]
     titles = F.inline(F.array(*(F.struct(F.lit(number), F.lit(0), F.lit(text)) for number, text in frame)))
@@ -154,7 +154,7 @@ def _lines(
     cells = (F.coalesce(cell.cast("string"), F.lit("")) for cell in shown or map(F.col, rows.columns))
     return rows.select(
         F.lit(section_no).alias("section_no"),
-        F.lit(SECTIONS[section_no - 1]).alias("section"),
+        F.lit(list(SECTIONS)[section_no - 1]).alias("section"),
         F.concat_ws(" | ", *cells).alias("text"),
         F.array(*ranks).cast("array<bigint>").alias("ranks"),
         F.array(*names).cast("array<string>").alias("names"),

@@ -17,8 +17,7 @@ AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
 def tables_in(spark: SparkSession, data_dir: str) -> TableSource:
     """The tables in a folder, be it a store or a plain dataset."""
-    store = Store(spark, data_dir)
-    return store.snapshot() if store.exists() else Dataset(spark, data_dir)
+    return Store(spark, data_dir).snapshot() if Store.exists(spark, data_dir) else Dataset(spark, data_dir)
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

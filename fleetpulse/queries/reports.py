@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.jobs.reports import publish_health_report, refresh_daily_reports
+from fleetpulse.jobs.reports import publish_health_report, upsert_daily_reports
 from fleetpulse.operators import health, report
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import AS_OF, empty_store, read, store_holding, stored, stream, tables_in
@@ -158,7 +158,8 @@ FROM scored QUALIFY position <= 10
 def daily_health_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Upsert each day's health summary into the report table, and return that table."""
     store = store_holding(spark, data_dir, HEALTH_REPORTS)
-    refresh_daily_reports(store, as_of, source=tables_in(spark, data_dir))
+    entries, metrics = read(spark, data_dir, LOG_ENTRIES), read(spark, data_dir, SYSTEM_METRICS)
+    store.commit(lambda txn: upsert_daily_reports(txn, entries, metrics, as_of))
     return stored(store, HEALTH_REPORTS)
 
 

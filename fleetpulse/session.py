@@ -29,6 +29,26 @@ def build_session(app_name: str = "fleetpulse") -> SparkSession:
     )
 
 
+def tune_for_files(spark: SparkSession) -> None:
+    """Apply the settings for listing and writing files that Spark takes only from the session.
+
+    None of them changes a result, and one that the user has set is left alone.
+    """
+    settings = {
+        # Stored timestamps get the statistics by which time filters skip files.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A small cached batch occupies few partitions, and so becomes few files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+        # A task writes to this many days at once before it has to sort its rows by day.
+        "spark.sql.maxConcurrentOutputFileWriters": 16,
+        # Folders are listed by a task per core rather than by a task per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a single-machine session may leave that unset."""
     context = spark.sparkContext

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.messages import first_match
+from fleetpulse.session import tune_for_files
 from fleetpulse.settings import DEFAULT_PREFIX
 from fleetpulse.sources.dataset import glob_literal
 from fleetpulse.sources.log_layout import HOST_FOLDER, LOG_SUFFIX, LONE_HOST, host_of
@@ -29,6 +30,7 @@ class LogFolders:
     """A root that is missing or holds no matching file simply has no lines."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
+        tune_for_files(spark)
         self.spark, self.prefix = spark, prefix
         self._folder = SharedFolder(spark, str(root))
         self._root_path = re.sub(_SCHEME_AND_SERVER, "", self._folder.root).rstrip("/")

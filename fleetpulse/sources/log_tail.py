@@ -87,9 +87,9 @@ class LogTailReader(DataSourceStreamReader):
             except FileNotFoundError:
                 continue
             if lines:
-                host, name = host_of(path, self._prefix), path.rpartition("/")[2]
-                columns = [[host] * len(lines), [name] * len(lines), offsets, [polled_at] * len(lines), lines]
-                yield pa.record_batch(columns, schema=_SCHEMA)
+                constants = host_of(path, self._prefix), path.rpartition("/")[2], polled_at
+                hosts, names, polls = (pa.repeat(value, len(lines)) for value in constants)
+                yield pa.record_batch([hosts, names, offsets, polls, lines], schema=_SCHEMA)
 
     def _file_system(self) -> tuple[fs.FileSystem, str]:
         files, root = fs.FileSystem.from_uri(self._root)

@@ -6,6 +6,7 @@ see half of a job, and a job that is run again can tell that its load is in. Not
 `Store.unused_folders` tells a clean-up policy what may go.
 """
 
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable
@@ -16,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.positions import RowNumbers
-from fleetpulse.session import WITHOUT_MARKER, run_together
+from fleetpulse.session import WITHOUT_MARKER, run_together, tune_for_files
 from fleetpulse.sources.dataset import glob_literal
 from fleetpulse.sources.manifest import Load, Manifest, Manifests, Partitions, partition_of
 from fleetpulse.sources.shared_folder import SharedFolder
 from fleetpulse.tables import Field, Partitioning, Table
 
+logger = logging.getLogger(__name__)
+
 _ATTEMPTS = 5
 
 # How the names of folders start: those of any write, and those that a compaction wrote.
@@ -31,16 +34,6 @@ _COMPACTED = "load=compacted-"
 # What Spark names the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Spark takes these only from the session. None of them changes a result.
-_SESSION_SETTINGS = {
-    # Stored timestamps get the statistics by which time filters skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small cached batch occupies few partitions, and so becomes few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A task writes to this many days at once before it has to sort its rows by day.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-}
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed rows that this one had read or meant to replace."""
@@ -50,16 +43,19 @@ class Store:
     """The tables under one root folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, root: str):
+        tune_for_files(spark)
         self.spark = spark
         self.files = SharedFolder(spark, str(root))
         self.root = self.files.root
         self.manifests = Manifests(self.files)
 
-    def exists(self) -> bool:
-        return self.manifests.latest().version > 0
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return Manifests(SharedFolder(spark, str(root))).latest().version > 0
 
-    def snapshot(self) -> "Snapshot":
-        return Snapshot(self, self.manifests.latest())
+    def snapshot(self, version: int | None = None) -> "Snapshot":
+        """The store as it stands now, or as it stood at an earlier snapshot's `version`."""
+        return Snapshot(self, self.manifests.latest() if version is None else self.manifests.read(version))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now. To read several tables in one state, take a `snapshot`."""
@@ -67,7 +63,6 @@ class Store:
 
     def commit(self, change: Callable[["Transaction"], object], load: Load | None = None) -> None:
         """Apply `change`, unless `load` is in already. It runs again if another job alters what it has read."""
-        self.prepare_session()
         for attempts_left in reversed(range(_ATTEMPTS)):
             manifest = self.manifests.latest()
             try:
@@ -77,11 +72,7 @@ class Store:
             except ConcurrentChange:
                 if not attempts_left:
                     raise
-
-    def prepare_session(self) -> None:
-        """Set the session up for writing. A stream copies the settings when it starts, so it needs this before."""
-        for name, value in _SESSION_SETTINGS.items():
-            self.spark.conf.set(name, value)
+                logger.warning("Another job changed %s meanwhile; trying again.", self.root)
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream into this store records how far it has read."""
@@ -101,7 +92,7 @@ class Snapshot:
     """All tables of a store as one commit left them."""
 
     def __init__(self, store: Store, manifest: Manifest):
-        self.store = store
+        self.store, self.version = store, manifest.version
         self._manifest = manifest
 
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
@@ -239,7 +230,9 @@ class Transaction(Snapshot):
         try:
             change(self)
             if written := run_together(self.store.spark, [swap.write for swap in self._swaps]):
-                self.store.manifests.publish(partial(self._record, written))
+                version = self.store.manifests.publish(partial(self._record, written)).version
+                names = ", ".join(sorted({swap.table.name for swap in self._swaps}))
+                logger.info("Committed version %d of %s: %s", version, self.store.root, names)
         finally:
             for rows in reversed(self._cached):
                 rows.unpersist()

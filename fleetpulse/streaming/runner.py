@@ -33,7 +33,6 @@ def start_stream(
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             _compact_own_tables(store, source)
 
-    store.prepare_session()
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", store.checkpoint_path(name))
     return writer.trigger(**trigger).start()

@@ -5,6 +5,7 @@ import pytest
 
 from fleetpulse.jobs.reports import publish_analyses, publish_health_report, refresh_daily_reports
 from fleetpulse.jobs.setup import create_store
+from fleetpulse.jobs.upkeep import expire_entries
 from fleetpulse.operators import analyses, report
 from fleetpulse.sources.store import Store
 from fleetpulse.tables import HEALTH_REPORTS, ISSUES, LOG_ENTRIES, SYSTEM_METRICS
@@ -63,12 +64,13 @@ def test_the_health_report_is_written_as_text_in_order(store, tmp_path):
     [folder] = (tmp_path / "out").iterdir()
     assert "".join(part.read_text() for part in sorted(folder.glob("part-*"))).split("\n\n") == [
         "SYSTEM HEALTH REPORT - 2024-01-31",
-        "SYSTEM METRICS\n  20.0 | 20.0 | 30.0 | 30.0 | 0.5 | 0.5",
-        "LOG STATISTICS\n  2 | 1 | 50.0 | 0 | 0.0",
-        "ACTIVE ISSUES\n  No active issues",
-        "TOP 5 ERRORS\n  API | Done | 1",
-        "PERFORMANCE SUMMARY\n  API | 1 | 5 | 5",
-        "OVERALL HEALTH SCORE\n  50",
+        "SYSTEM METRICS\n(last 24 hours, in percent: CPU mean | peak | memory mean | peak | disk mean | peak)\n"
+        "  20.0 | 20.0 | 30.0 | 30.0 | 0.5 | 0.5",
+        "LOG STATISTICS\n(last 24 hours: entries | errors | percent | warnings | percent)\n  2 | 1 | 50.0 | 0 | 0.0",
+        "ACTIVE ISSUES\n(id | issue | component | count | last seen)\n  No active issues",
+        "TOP 5 ERRORS\n(last 24 hours: component | message | count)\n  API | Done | 1",
+        "PERFORMANCE SUMMARY\n(last 24 hours: component | requests | mean ms | worst ms)\n  API | 1 | 5 | 5",
+        "OVERALL HEALTH SCORE\n(last hour, out of 100)\n  50",
         "Report generated at 2024-01-31 00:01:30 UTC\n",
     ]
 
@@ -94,3 +96,15 @@ def test_daily_reports_are_upserted_and_a_rerun_changes_nothing(store):
     for _ in range(2):
         refresh_daily_reports(store, at())
         assert totals() == [99, 1, 2]
+
+
+def test_a_refresh_recomputes_only_days_with_new_rows_and_never_expired_ones(spark, store):
+    fill(store, log_entries=[entry(time=at(days=days)) for days in (-9, -3, -1)])
+    refresh_daily_reports(store, at())
+    expire_entries(store, at())
+    late_samples = frame(spark, SYSTEM_METRICS, [metric(time=at(days=days)) for days in (-9, -1)])
+    store.commit(lambda txn: txn.append(SYSTEM_METRICS, late_samples))
+    refresh_daily_reports(store, at(60))
+    reports = store.read(HEALTH_REPORTS).orderBy("report_date")
+    found = rows(reports.select("total_log_entries", "max_cpu_usage", "generated_at"))
+    assert found == [(1, None, at()), (1, None, at()), (1, 10, at(60))]
