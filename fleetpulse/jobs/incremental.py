@@ -1,27 +1,38 @@
 """Bringing a stored table up to date from one batch, at a cost that depends on the batch and not on history."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import HOUR, period_number, plus_seconds, utc_date
-from fleetpulse.sources.store import Partitions, Transaction
+from fleetpulse.functions.clock import HOUR, period_end, period_number, period_start, plus_seconds, utc_date
+from fleetpulse.sources.manifest import Partitions
+from fleetpulse.sources.store import Transaction
 from fleetpulse.tables import Table
 
+# A filter of this many time ranges is still short enough for Parquet to skip files by.
+_MAX_RANGES = 16
+
 
 class Touched:
-    """The clock hours in which a batch has rows, or comes within `margin` seconds of having them.
+    """The times at which a batch may change stored rows: in each clock hour, from its first row to its last.
 
-    One row per hour is collected, however large the batch is, and only once there are stored rows to pick from.
+    Those stretches are widened by `margin` seconds, or to `whole_hours`. One row per hour is collected, however large
+    the batch is, and only once there are stored rows to pick from.
     """
 
-    def __init__(self, txn: Transaction, batch: DataFrame, time: Column | str, margin: int = 0):
-        self._txn, self._batch, self._time, self._margin = txn, batch, time, margin
+    def __init__(
+        self, txn: Transaction, batch: DataFrame, time: Column | str, margin: int = 0, whole_hours: bool = False
+    ):
+        self._txn, self._batch, self._time = txn, batch, time
+        self._margin, self._whole_hours = margin, whole_hours
 
     def days(self, table: Table) -> Partitions:
-        """The table's partitions for these hours. A table that is still empty is taken whole."""
+        """The table's partitions for these times. A table that is still empty is taken whole."""
         return self._days if self._txn.partitions(table) else None
 
     def days_onward(self, table: Table) -> set[str]:
@@ -30,49 +41,60 @@ class Touched:
 
     def start(self) -> Column:
         """The earliest moment that the batch touches."""
-        return F.timestamp_micros(F.lit(min(hour.start for hour in self._hours)))
+        return _moment(self._stretches[0].start)
 
     def read(self, table: Table, time: str) -> DataFrame:
-        """The stored rows of these hours. Other days are not listed, and files of distant hours are skipped."""
+        """The stored rows of these times. Other days are not listed, and files of other times are skipped."""
         days = self.days(table)
         stored = table.shaped(self._txn.read(table, days))
         return stored.where(self.covers(time)) if days else stored
 
     def replace(self, table: Table, time: str, rows: DataFrame) -> None:
-        """Put the rows in place of the stored rows of these hours. Other days are not rewritten."""
+        """Put the rows in place of the stored rows of these times. Other days are not rewritten."""
         days = self.days(table)
         if days:
             rows = table.shaped(self._txn.read(table, days).where(~self.covers(time))).unionByName(rows)
         self._txn.replace(table, rows, days)
 
     def covers(self, time: str) -> Column:
-        """Whether a time lies in one of the hours."""
-        numbers = sorted(hour.number for hour in self._hours)
-        if not numbers:
+        """Whether a time is touched. If there are many stretches, the shorter gaps between them count as well."""
+        stretches = self._stretches
+        if not stretches:
             return F.lit(False)
-        first, last = (F.timestamp_seconds(F.lit(number * HOUR)) for number in (numbers[0], numbers[-1] + 1))
-        return F.col(time).between(first, last) & period_number(time, HOUR).isin(numbers)
+        gaps = {place: after.start - before.end for place, (before, after) in enumerate(pairwise(stretches), 1)}
+        cuts = sorted({0, len(stretches), *nlargest(_MAX_RANGES - 1, gaps, key=gaps.get)})
+        ranges = (
+            (F.col(time) >= _moment(stretches[first].start)) & (F.col(time) < _moment(stretches[stop - 1].end))
+            for first, stop in pairwise(cuts)
+        )
+        return reduce(or_, ranges) & utc_date(time).isin([F.lit(day).cast("date") for day in self._days])
 
     @cached_property
     def _days(self) -> set[str]:
-        return {hour.day for hour in self._hours}
+        return {day for stretch in self._stretches for day in stretch.days}
 
     @cached_property
-    def _hours(self) -> list[Row]:
-        edges = F.array(*(plus_seconds(self._time, seconds) for seconds in {-self._margin, self._margin}))
-        return (
-            self._batch.select(F.explode(edges).alias("at"))
-            .groupBy(period_number("at", HOUR).alias("number"))
-            .agg(F.unix_micros(F.min("at")).alias("start"), utc_date(F.min("at")).cast("string").alias("day"))
-            .collect()
-        )
+    def _stretches(self) -> list[Row]:
+        """In time order: each one's `start` and exclusive `end` in microseconds, and its first and last date."""
+        first, last = F.min(self._time), F.max(self._time)
+        if self._whole_hours:
+            start, end = period_start(first, HOUR), F.unix_micros(period_end(last, HOUR))
+        else:
+            start, end = plus_seconds(first, -self._margin), F.unix_micros(plus_seconds(last, self._margin)) + 1
+        days = F.array(utc_date(start), utc_date(F.timestamp_micros(end - 1))).cast("array<string>")
+        hours = self._batch.groupBy(period_number(self._time, HOUR))
+        return sorted(hours.agg(F.unix_micros(start).alias("start"), end.alias("end"), days.alias("days")).collect())
+
+
+def _moment(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 def take_unseen(txn: Transaction, rows: DataFrame, register: Table, time: str) -> DataFrame:
     """The rows that no earlier batch brought. Repeats within this batch are left for the caller to drop.
 
     `register` holds the key and the `time` of every row taken in, and gets those of this batch. A second delivery
-    has the time of the first, so only the batch's own hours are searched, however far apart the deliveries are.
+    has the time of the first, so only the batch's own times are searched, however far apart the deliveries are.
     """
     txn.append(register, rows)
     return rows.join(Touched(txn, rows, time).read(register, time).distinct(), register.columns, "left_anti")

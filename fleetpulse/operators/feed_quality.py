@@ -8,6 +8,7 @@ from fleetpulse.functions.messages import first_match
 from fleetpulse.functions.statistics import varies
 from fleetpulse.operators.parsing import classify_lines, has_entry_form, parse_logs
 from fleetpulse.plans.barrier import computed_once
+from fleetpulse.plans.joins import join_back
 from fleetpulse.plans.ordered_text import joined_in_order
 from fleetpulse.plans.running import Series, with_prior_max
 from fleetpulse.session import materialize
@@ -101,7 +102,7 @@ def replayed_entries(entries: DataFrame) -> DataFrame:
     suspects = materialize(stored.join(materialize(repeated), "hash", "left_semi").select("id", *content, "created_at"))
     originals = suspects.groupBy(*content).agg(F.min(F.struct("created_at", "id")).alias("original"))
     return (
-        suspects.join(originals, content)
+        join_back(suspects, originals, content)
         .where(F.col("created_at") > F.col("original.created_at"))
         .select(
             "id",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import HOUR, instant, period_number
+from fleetpulse.plans.joins import join_back
 from fleetpulse.plans.running import Series, with_prior_max
 from fleetpulse.session import materialize
 from fleetpulse.tables import ISSUE_RESOLUTIONS, ISSUES, is_open, max_length
@@ -82,14 +83,14 @@ def resolve_issues(issues: DataFrame, requests: DataFrame) -> DataFrame:
 
 def unapplied_requests(issues: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests that `resolve_issues` does not use, each with its `reject_reason`."""
-    states = issues.select("id", "resolved").join(_first_requests(requests), "id", "left")
+    states = issues.select("id", "resolved").join(_first_requests(requests), "id")
     reason = (
         F.when(_flaw().isNotNull(), _flaw())
         .when(F.col("id").isNull(), "unknown_issue")
         .when(~is_open(), "not_open")
         .when(F.col("resolution_id") != F.col("request.resolution_id"), "superseded")
     )
-    checked = requests.distinct().join(states, F.col("issue_id") == F.col("id"), "left")
+    checked = join_back(requests.distinct(), states.withColumn("issue_id", F.col("id")), ["issue_id"], "left")
     return checked.select(*ISSUE_RESOLUTIONS.columns, reason.alias("reject_reason")).dropna(subset="reject_reason")
 
 

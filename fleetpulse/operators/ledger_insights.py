@@ -9,6 +9,7 @@ from fleetpulse.functions.clock import DAY, MICROS, micros_between, period_numbe
 from fleetpulse.functions.messages import is_error
 from fleetpulse.operators.ledger import KEY, open_issues, precedence
 from fleetpulse.plans.intervals import values_during
+from fleetpulse.plans.joins import join_back
 from fleetpulse.plans.percentiles import banded_histogram, percentile
 from fleetpulse.tables import is_open
 
@@ -31,7 +32,7 @@ def ledger_audit(issues: DataFrame) -> DataFrame:
         .agg(F.max(precedence())["id"].alias("target"), F.count("*").alias("rivals"))
         .where(F.col("rivals") > 1)
     )
-    shadowed = open_issues(issues).join(contested, KEY).where(F.col("id") != F.col("target"))
+    shadowed = join_back(open_issues(issues), contested, KEY).where(F.col("id") != F.col("target"))
     return flawed.unionByName(shadowed.select("id", F.lit("shadowed").alias("problem"), *KEY))
 
 
@@ -94,7 +95,7 @@ def _recurred(issues: DataFrame) -> DataFrame:
         )
     )
     fixed = issues.where(_is_fixed()).withColumn("fix_day", period_number("resolved_at", DAY))
-    return fixed.join(openings, [*KEY, "fix_day"]).where(
+    return join_back(fixed, openings, [*KEY, "fix_day"]).where(
         (F.col("last_that_day") > F.col("resolved_at")) | (F.col("first_next_day") <= plus_seconds("resolved_at", DAY))
     )
 

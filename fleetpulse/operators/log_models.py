@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.clock import DAY, HOUR, instant, period_number, plus_seconds
 from fleetpulse.functions.exact import or_zero
 from fleetpulse.functions.messages import without_numbers
+from fleetpulse.plans.joins import join_back
 from fleetpulse.session import materialize
 
 # The levels that applications are meant to use. The first is assumed when there is nothing to learn from.
 LEVELS = ("INFO", "WARN", "ERROR", "DEBUG")
 
+_WORDING = ["text", "component"]
 _HASHED_FEATURES = 2**16
 
 # In a forecast each day weighs this much of the day after it; beyond `_MEMORY_DAYS` that is less than a millionth.
@@ -37,7 +39,7 @@ def classify_levels(entries: DataFrame, split_at: datetime) -> DataFrame:
     texts = entries.withColumn("text", without_numbers(F.col("message")))
     is_later = F.col("log_timestamp") > instant(split_at)
     training = materialize(
-        texts.where(~is_later & F.col("log_level").isin(*LEVELS)).groupBy("text", "component", "log_level").count()
+        texts.where(~is_later & F.col("log_level").isin(*LEVELS)).groupBy(*_WORDING, "log_level").count()
     )
     levels = sorted(row.log_level for row in training.select("log_level").distinct().collect()) or [LEVELS[0]]
     later = texts.where(is_later)
@@ -47,8 +49,8 @@ def classify_levels(entries: DataFrame, split_at: datetime) -> DataFrame:
         labelled = training.withColumn("label", F.array_position(F.lit(levels), F.col("log_level")) - 1)
         model = NaiveBayes(weightCol="count", smoothing=0.1).fit(_with_features(labelled))
         confidence = F.array_max(vector_to_array(F.col("probability")))
-        verdicts = model.transform(_with_features(later.select("text", "component").distinct()))
-        scored = later.join(verdicts.withColumn("confidence", confidence), ["text", "component"])
+        verdicts = model.transform(_with_features(later.select(*_WORDING).distinct()))
+        scored = join_back(later, verdicts.select(*_WORDING, "prediction", confidence.alias("confidence")), _WORDING)
     predicted = F.lit(levels)[F.col("prediction").cast("int")]
     return scored.select("id", "log_level", predicted.alias("predicted_level"), "confidence")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.messages import is_auth_failure, source_address
 from fleetpulse.plans.graphs import connected_components
+from fleetpulse.plans.joins import join_back
 from fleetpulse.plans.slices import Timeline
 from fleetpulse.session import materialize
 from fleetpulse.settings import Rules
@@ -45,10 +46,10 @@ def auth_attack_clusters(entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("failures"))
         .dropna(subset="address")
     )
-    anchored = attempts.join(attempts.groupBy("address").agg(F.min("user_id").alias("anchor")), "address")
+    anchored = join_back(attempts, attempts.groupBy("address").agg(F.min("user_id").alias("anchor")), ["address"])
     components = connected_components(anchored.select(F.col("user_id").alias("src"), F.col("anchor").alias("dst")))
     # An address is counted for its anchor alone, and so once for its cluster.
-    users = (
+    users = materialize(
         anchored.groupBy("user_id")
         .agg(F.sum("failures").alias("failures"), F.count_if(F.col("user_id") == F.col("anchor")).alias("addresses"))
         .join(components.withColumnRenamed("node", "user_id"), "user_id", "left")
@@ -60,7 +61,7 @@ def auth_attack_clusters(entries: DataFrame) -> DataFrame:
         F.sum("addresses").alias("cluster_addresses"),
         F.sum("failures").alias("cluster_failures"),
     )
-    return users.select("user_id", "label").join(clusters, "label").drop("label")
+    return join_back(users.select("user_id", "label"), clusters, ["label"]).drop("label")
 
 
 def _user_failures(entries: DataFrame) -> DataFrame:

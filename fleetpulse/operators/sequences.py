@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.clock import period_start
 from fleetpulse.operators.detection import detect_issues
 from fleetpulse.operators.templates import assign_templates, learn_templates
+from fleetpulse.plans.joins import join_back
 from fleetpulse.session import materialize
 from fleetpulse.settings import Rules
 
@@ -90,7 +91,7 @@ def _habits(counts: DataFrame) -> DataFrame:
         "fleet_chances": ["context"],
     }
     for name, keys in levels.items():
-        habits = habits.join(total(in_host, keys, "host_seen", name), keys)
+        habits = join_back(habits, total(in_host, keys, "host_seen", name), keys)
     return habits
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.barrier import computed_once
+from fleetpulse.plans.joins import join_back
 from fleetpulse.session import materialize
 
 NUMBER = "<n>"
@@ -95,7 +96,7 @@ def _variable_places(forms: DataFrame, min_variants: int) -> DataFrame:
         .agg(F.count("*").alias("variants"), F.bool_or(F.col("word") == VARIABLE).alias("blank"))
         .where((F.col("variants") >= min_variants) | F.col("blank"))
     )
-    changing = places.join(variable, ["others", "place"]).where(F.col("word") != VARIABLE)
+    changing = join_back(places, variable, ["others", "place"]).where(F.col("word") != VARIABLE)
     return changing.groupBy("form").agg(F.collect_list("place").alias("blanks"))
 
 
@@ -131,4 +132,4 @@ def _free_text_starts(forms: DataFrame, min_endings: int) -> DataFrame:
         .agg(F.least(F.count_distinct("word"), F.count_distinct("length")).alias("endings"))
         .where(F.col("endings") >= min_endings)
     )
-    return places.join(openings, "opening").groupBy("form").agg(F.min("place").alias("start"))
+    return join_back(places, openings, ["opening"]).groupBy("form").agg(F.min("place").alias("start"))

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.plans.joins import join_back
 from fleetpulse.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -153,9 +154,9 @@ def _shares(edges: DataFrame, damping: float, block_edges: int) -> DataFrame:
     """Each edge with its `block`, and the `share` that it carries of what passes through its `src`."""
     is_hub = (F.count("*") > block_edges).alias("is_hub")
     senders = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"), is_hub)
-    share = damping * F.col("weight") / F.col("outgoing")
-    block = _block(edges.count(), block_edges, "src", F.when(F.col("is_hub"), F.col("dst")))
-    return edges.join(senders, "src").select("src", "dst", "is_hub", share.alias("share"), block.alias("block"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    block = _block(edges.count(), block_edges, "src", F.when(F.col("is_hub"), F.col("dst"))).alias("block")
+    return join_back(edges, senders, ["src"]).select("src", "dst", "is_hub", share, block)
 
 
 def _follow_flow(edges: pd.DataFrame) -> pd.DataFrame:

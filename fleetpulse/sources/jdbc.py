@@ -20,7 +20,11 @@ class JdbcTables:
         self._options = {**_ROWS_PER_TRIP, **database.properties, "url": database.url}
 
     def write(self, table: Table, rows: DataFrame, mode: str = "errorifexists") -> None:
-        """Create the table with the database's matching types, text unlimited in length, and insert every row."""
+        """Create the table with the database's matching types, text unlimited in length, and insert every row.
+
+        Each task inserts in one database transaction. One that is lost just after committing inserts its rows
+        again, so compare `control_totals` of both sides after an export.
+        """
         writer = table.shaped(rows).write.format("jdbc").options(**self._options).mode(mode)
         writer.options(dbtable=self._name_prefix + table.name, numPartitions=self._connections).save()
 

@@ -123,7 +123,7 @@ def _start_afresh(txn: Transaction, arrived: DataFrame, rules: Rules) -> DataFra
 
 
 def _revise(txn: Transaction, arrived: DataFrame, rules: Rules) -> DataFrame:
-    touched = Touched(txn, arrived, "polled_at")
+    touched = Touched(txn, arrived, "polled_at", whole_hours=True)
     tallies = add_tallies(touched.read(POLL_TALLIES, "polled_at").unionByName(arrived), _POLL)
     revised = txn.cached(_summarize_hours(tallies, rules))
     txn.append(POLL_TALLIES, arrived)

@@ -16,6 +16,7 @@ from fleetpulse.jobs.setup import copy_tables
 from fleetpulse.operators import analyses, report
 from fleetpulse.plans.as_of import AsOf
 from fleetpulse.plans.intervals import values_during
+from fleetpulse.plans.joins import join_back
 from fleetpulse.plans.positions import with_positions
 from fleetpulse.plans.running import Series, with_prior_sum
 from fleetpulse.plans.slices import Timeline
@@ -73,11 +74,19 @@ def test_a_look_back_reads_only_recent_days_and_needed_columns(spark, store, awk
 
 @pytest.fixture
 def hot_key(spark):
-    """Twenty days of rows that all share one key, in a session that leaves small partitions apart."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    minute = F.col("id")
-    yield spark.range(20 * 24 * 60).withColumns({"key": minute * 0, "time": plus_seconds(instant(at()), minute * 60)})
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    """Twenty days of rows that all share one key, in a session that treats even these few as large."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    minutes, minute = spark.range(20 * 24 * 60, numPartitions=8), F.col("id")
+    yield minutes.withColumns({"key": minute * 0, "time": plus_seconds(instant(at()), minute * 60)})
+    for name in settings:
+        spark.conf.unset(name)
 
 
 def running_sum(events):
@@ -99,7 +108,12 @@ def row_numbers(events):
     return with_positions(events, "key", "time").withColumn("result", F.col("position") - 1)
 
 
-@pytest.mark.parametrize("shape", [running_sum, trailing_sum, latest_state, row_numbers])
+def own_summary(events):
+    joined = join_back(events, events.groupBy("key").agg(F.min("id").alias("first")), ["key"])
+    return joined.withColumn("result", F.col("id") - F.col("first"))
+
+
+@pytest.mark.parametrize("shape", [running_sum, trailing_sum, latest_state, row_numbers, own_summary])
 def test_a_key_that_holds_every_row_is_shared_between_tasks(hot_key, shape):
     found = rows(shape(hot_key).select("id", "result", F.spark_partition_id()))
     assert sorted(row[:2] for row in found) == [(number, number) for number in range(hot_key.count())]

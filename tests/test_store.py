@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetpulse.jobs.exchange import export_tables
+from fleetpulse.jobs.incremental import Touched
 from fleetpulse.jobs.ingest import backfill_samples
 from fleetpulse.jobs.rollup import HOURLY_ROLLUP, refresh_hourly_rollup
 from fleetpulse.jobs.setup import create_store, inventory
@@ -111,6 +112,32 @@ def test_compaction_keeps_every_row_in_fewer_folders(store):
     assert_same_rows(rows(store.read(LOG_ENTRIES)), before)
 
 
+def test_a_batch_reads_back_only_the_stored_times_near_its_own(spark, store):
+    append(store, LOG_ENTRIES, [entry(time=at(seconds)) for seconds in (-61, -60, 70, 71, 3599, 3600)])
+    batch = frame(spark, LOG_ENTRIES, [entry(time=at()), entry(time=at(10))])
+
+    def seconds_read(**widening):
+        stored = Touched(store.snapshot(), batch, "log_timestamp", **widening).read(LOG_ENTRIES, "log_timestamp")
+        return sorted((time - at()).total_seconds() for time in column(stored, "log_timestamp"))
+
+    assert (seconds_read(), seconds_read(margin=60), seconds_read(whole_hours=True)) == ([], [-60, 70], [70, 71, 3599])
+
+
+def test_a_widely_scattered_batch_replaces_exactly_what_it_read(spark, store):
+    append(store, LOG_ENTRIES, [entry(time=at(hours=hour)) for hour in range(200)])
+    hours = [*range(0, 48, 2), *range(150, 200, 3)]
+    batch = frame(spark, LOG_ENTRIES, [entry(time=at(hours=hour)) for hour in hours])
+
+    def mark(txn):
+        touched = Touched(txn, batch, "log_timestamp")
+        touched.replace(LOG_ENTRIES, "log_timestamp", touched.read(LOG_ENTRIES, "log_timestamp").fillna(1, "user_id"))
+
+    store.commit(mark)
+    marks = rows(store.read(LOG_ENTRIES).orderBy("log_timestamp").select("log_timestamp", "user_id"))
+    assert [time for time, _ in marks] == [at(hours=hour) for hour in range(200)]
+    assert all(marks[hour][1] for hour in hours) and not any(mark for _, mark in marks[48:150])
+
+
 def test_absent_columns_take_defaults_but_nulls_stay(spark):
     given = frame(spark, ISSUES, [issue(1, occurrence_count=None, resolved=None)])
     state = ["occurrence_count", "resolved"]
