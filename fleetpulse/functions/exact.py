@@ -38,13 +38,10 @@ class Ratio(NamedTuple):
 
     def rounded(self, places: int = 0, *, half_even: bool = False) -> Column:
         """A decimal with `places` places. Halves go away from zero, or to the even neighbour."""
-        scaled = F.abs(wide(self.numerator)) * 10**places
-        denominator = wide(F.nullif(self.denominator, F.lit(0)))
-        below = quotient(scaled, denominator)
-        past_half = scaled % denominator * 2 - denominator
-        goes_up = (past_half > 0) | ((past_half == 0) & (below % 2 == 1)) if half_even else past_half >= 0
-        units = (below + goes_up.cast("int")) * F.when(self.numerator < 0, -1).otherwise(1)
-        return units.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))
+        doubled, denominator = wide(self.numerator) * (2 * 10**places), wide(F.nullif(self.denominator, F.lit(0)))
+        # Whole halves of the last place, and a quarter for any remainder, round exactly as the true quotient does.
+        quarters = quotient(doubled, denominator) * 2 + F.signum(doubled % denominator).cast("int")
+        return (F.bround if half_even else F.round)(quarters * F.lit(Decimal("0.25").scaleb(-places)), places)
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:

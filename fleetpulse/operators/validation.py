@@ -1,5 +1,6 @@
 """Checking rows against a table's types, defaults and limits. A bad row is set aside and never costs another."""
 
+from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -47,14 +48,17 @@ def verdict_counts(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
 
 def _check(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
     """The rows in the table's shape, each with its original as `record` and its `reject_reason`."""
-    given = {
-        field.name: F.col(field.name) if field.name in rows.columns else _default(field, as_of)
+    absent = {field.name: _default(field, as_of) for field in table.fields if field.name not in rows.columns}
+    given = rows.withColumns({"_record": F.struct("*"), **absent})
+    mistyped = {(field.name, field.type) for field in table.fields}.difference(given.dtypes)
+    typed = {name: F.col(name).try_cast(type_name) for name, type_name in mistyped}
+    reasons = (
+        F.when(broken, f"{violation}: {field.name}")
         for field in table.fields
-    }
-    checked = rows.select(
-        *(given[field.name].try_cast(field.type).alias(field.name) for field in table.fields),
-        F.struct("*").alias("record"),
-        F.coalesce(*(_violation(field, given[field.name]) for field in table.fields)).alias("reject_reason"),
+        for violation, broken in _violations(field, typed.get(field.name))
+    )
+    checked = given.withColumns({**typed, "reject_reason": F.coalesce(*reasons, F.lit(None).cast("string"))}).select(
+        *table.columns, F.col("_record").alias("record"), "reject_reason"
     )
     return _refuse_repeats(checked, table) if table.unique else checked
 
@@ -63,16 +67,18 @@ def _default(field: Field, as_of: datetime) -> Column:
     return instant(as_of) if field.default is LOAD_TIME else F.lit(field.default)
 
 
-def _violation(field: Field, given: Column) -> Column:
-    typed = given.try_cast(field.type)
-    reason = F.when(given.isNotNull() & typed.isNull(), f"bad_type: {field.name}")
+def _violations(field: Field, converted: Column | None) -> Iterator[tuple[str, Column]]:
+    """The ways in which a column can break its limits. `converted` is its value if it came in another type."""
+    given = F.col(field.name)
+    value = given if converted is None else converted
+    if converted is not None:
+        yield "bad_type", given.isNotNull() & converted.isNull()
     if field.required:
-        reason = reason.when(given.isNull(), f"missing_value: {field.name}")
+        yield "missing_value", given.isNull()
     if field.max_length:
-        reason = reason.when(F.length(typed) > field.max_length, f"too_long: {field.name}")
+        yield "too_long", F.length(value) > field.max_length
     if field.bounds:
-        reason = reason.when(~typed.between(*field.bounds), f"out_of_range: {field.name}")
-    return reason
+        yield "out_of_range", ~value.between(*field.bounds)
 
 
 def _refuse_repeats(checked: DataFrame, table: Table) -> DataFrame:

@@ -84,7 +84,8 @@ def hot_key(spark):
     for name, value in settings.items():
         spark.conf.set(name, value)
     minutes, minute = spark.range(20 * 24 * 60, numPartitions=8), F.col("id")
-    yield minutes.withColumns({"key": minute * 0, "time": plus_seconds(instant(at()), minute * 60)})
+    # The key is always 0, but not in a way that the optimiser can see.
+    yield minutes.withColumns({"key": F.shiftright(minute, 40), "time": plus_seconds(instant(at()), minute * 60)})
     for name in settings:
         spark.conf.unset(name)
 
