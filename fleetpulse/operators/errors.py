@@ -118,6 +118,7 @@ def components_failing_together(entries: DataFrame) -> DataFrame:
         .groupBy("names")
         .count()
     )
+    # A plain `explode` would push a filter into its input, and the two uses below could no longer share it.
     later_names = F.slice("names", F.col("index") + 2, F.size("names"))
     pairs = (
         # The sets take few bytes but much work, so Spark must not gather them in a few tasks.

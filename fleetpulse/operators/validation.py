@@ -57,8 +57,10 @@ def _check(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
         for field in table.fields
         for violation, broken in _violations(field, typed.get(field.name))
     )
-    checked = given.withColumns({**typed, "reject_reason": F.coalesce(*reasons, F.lit(None).cast("string"))}).select(
-        *table.columns, F.col("_record").alias("record"), "reject_reason"
+    checked = given.select(
+        *(typed.get(name, F.col(name)).alias(name) for name in table.columns),
+        F.col("_record").alias("record"),
+        F.coalesce(*reasons, F.lit(None).cast("string")).alias("reject_reason"),
     )
     return _refuse_repeats(checked, table) if table.unique else checked
 

@@ -9,7 +9,7 @@ from fleetpulse.jobs.setup import copy_tables
 from fleetpulse.session import scratch_path
 from fleetpulse.sources.dataset import Dataset, TableSource
 from fleetpulse.sources.store import Store
-from fleetpulse.tables import ISSUES, Table
+from fleetpulse.tables import ISSUES, MONITORING_TABLES, Table
 
 # The moment at which a dataset's stored tables are taken to stand, unless a query is given another `as_of`.
 AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
@@ -21,10 +21,14 @@ def tables_in(spark: SparkSession, data_dir: str) -> TableSource:
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return tables_in(spark, data_dir).read(table)
+    """One of the folder's tables. A store holds no raw feeds, so asking it for one fails."""
+    source = tables_in(spark, data_dir) if table in MONITORING_TABLES else Dataset(spark, data_dir)
+    return source.read(table)
 
 
 def stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    if Store.exists(spark, data_dir):
+        raise ValueError(f"A stream needs a folder in which {table.name} files arrive, and {data_dir} is a store.")
     return Dataset(spark, data_dir).stream(table)
 
 

@@ -21,7 +21,7 @@ _SCHEME_AND_SERVER = r"^[^/]*:(?://[^/]*)?"
 
 
 class LogFile(NamedTuple):
-    host_id: int
+    host_id: int | None
     name: str
     relative_path: str
 
@@ -79,8 +79,8 @@ class LogFolders:
         host_id = first_match(F.substring_index(path, "/", -2), f"^{HOST_FOLDER}/").cast("bigint")
         if all("/" in file.relative_path for file in self._listing):
             return host_id
-        lies_in_root = path.rlike(rf"{_SCHEME_AND_SERVER}+(?:/[^/]*+){{{self._root_path.count('/') + 1}}}\z")
-        return F.when(lies_in_root, LONE_HOST).otherwise(host_id)
+        depth = F.size(F.split(F.regexp_replace(path, _SCHEME_AND_SERVER, ""), "/")) - len(self._root_path.split("/"))
+        return F.when(depth == 1, LONE_HOST).otherwise(host_id)
 
 
 def _decoded(name: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.jobs.upkeep import compact
-from fleetpulse.session import materialize
 from fleetpulse.sources.manifest import Load
 from fleetpulse.sources.store import Store, Transaction
 
@@ -26,16 +25,22 @@ def start_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch) if stateful else batch
         # Batch numbers belong to one checkpoint, and so does the query's id.
         source = f"{name}:{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         store.commit(lambda txn: step(txn, batch), Load(source, batch_id))
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             _compact_own_tables(store, source)
 
+    def compute_and_apply(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().count()
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", store.checkpoint_path(name))
-    return writer.trigger(**trigger).start()
+    writer = rows.writeStream.foreachBatch(compute_and_apply if stateful else apply)
+    return writer.option("checkpointLocation", store.checkpoint_path(name)).trigger(**trigger).start()
 
 
 def drain(*queries: StreamingQuery) -> None:

@@ -1,6 +1,7 @@
 """The command line, from raw input to reports."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fleetpulse.cli import main
 from fleetpulse.operators.incidents import silences
@@ -133,6 +134,25 @@ def test_queries_and_analyses_run_over_a_store_at_the_given_time(run, spark, sto
     assert rows(spark.read.parquet(output)) == rows(spark.read.parquet(*published)) == [("API", 1, 1, at(days=5))]
 
 
+def test_raw_feeds_become_daily_reports_and_a_backfill_corrects_them(run, store, tmp_path):
+    deliver(tmp_path / "feeds", LOG_LINES, [line(log_text(), 1)])
+    deliver(tmp_path / "feeds", HOST_SAMPLES, [sample(cpu_idle=90)])
+    deliver(tmp_path / "archive", HOST_SAMPLES, [sample(cpu_idle=70)])
+    run("feeds-to-reports", "--source", tmp_path / "feeds")
+    assert column(store.read(HEALTH_REPORTS), "avg_cpu_usage") == [10]
+    run("backfill-samples", "--source", tmp_path / "archive")
+    run("daily-reports")
+    assert rows(store.read(HEALTH_REPORTS).select("total_log_entries", "avg_cpu_usage")) == [(1, 20)]
+
+
+def test_a_store_is_not_mistaken_for_an_empty_feed(run, spark, store):
+    run("create-store")
+    with pytest.raises(AnalysisException, match="log_lines"):
+        main(["run-query", "--query", "parse_logs", "--source", store.root], spark)
+    with pytest.raises(ValueError, match="is a store"):
+        main(["run-query", "--query", "stream_error_bursts", "--source", store.root], spark)
+
+
 def test_a_missing_log_folder_or_database_is_explained(run):
     with pytest.raises(SystemExit, match="--logs"):
         run("ingest-logs")
