@@ -39,16 +39,18 @@ class Touched:
         """The table's partitions from the first touched day on."""
         return {day for day in set(self._txn.partitions(table)) if self._days and day >= min(self._days)}
 
-    def start(self) -> Column:
-        """The earliest moment that the batch touches."""
-        return _moment(self._stretches[0].start)
-
     def read(self, table: Table, time: str) -> DataFrame:
         """The stored rows of these times. Other days are not listed, and files of other times are skipped."""
         days = self.days(table)
         stored = table.shaped(self._txn.read(table, days))
         return stored.where(self.covers(time)) if days else stored
 
+    def read_onward(self, table: Table, time: str) -> DataFrame:
+        """The stored rows from the first touched moment on."""
+        days = self.days_onward(table)
+        stored = table.shaped(self._txn.read(table, days))
+        return stored.where(F.col(time) >= _moment(self._stretches[0].start)) if days else stored
+
     def replace(self, table: Table, time: str, rows: DataFrame) -> None:
         """Put the rows in place of the stored rows of these times. Other days are not rewritten."""
         days = self.days(table)

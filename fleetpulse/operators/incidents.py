@@ -21,6 +21,8 @@ BURST_GAP = 60
 SILENCE_GAP = 180
 MATCH_DISTANCE = 60
 
+RUN_KEY = ["host_id", "component"]
+
 
 def error_spans(entries: DataFrame) -> DataFrame:
     """Each error as a run of one."""
@@ -37,7 +39,12 @@ def error_spans(entries: DataFrame) -> DataFrame:
 def error_runs(spans: DataFrame) -> DataFrame:
     """The longest runs of errors per host and component. A late error may extend a run or unite two."""
     totals = [F.sum("errors").alias("errors"), F.max("max_response_ms").alias("max_response_ms")]
-    return merge_runs(spans, ["host_id", "component"], BURST_GAP, totals)
+    return merge_runs(spans, RUN_KEY, BURST_GAP, totals)
+
+
+def latest_runs(versions: DataFrame) -> DataFrame:
+    """The current runs, from every state that they have been in. A run only grows, so its last state holds the rest."""
+    return merge_runs(versions, RUN_KEY, BURST_GAP, [F.max(name).alias(name) for name in ("errors", "max_response_ms")])
 
 
 def bursts(runs: DataFrame, tolerated_errors: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.clock import day_column, utc_date, within
+from fleetpulse.functions.clock import day_column, plus_seconds, utc_date
 from fleetpulse.functions.messages import is_error
 from fleetpulse.jobs.incremental import Touched
 from fleetpulse.operators import incidents
@@ -83,7 +83,7 @@ def update_alert_changes(txn: Transaction, metrics: DataFrame, thresholds: Thres
     touched = Touched(txn, readings, "metric_timestamp")
     if days := touched.days_onward(ALERT_READINGS):
         starts = txn.cached(readings.groupBy("host_id").agg(F.min("metric_timestamp").alias("start")))
-        stored = within(txn.read(ALERT_READINGS, days), "metric_timestamp", touched.start()).join(starts, "host_id")
+        stored = touched.read_onward(ALERT_READINGS, "metric_timestamp").join(starts, "host_id")
         readings = readings.unionByName(ALERT_READINGS.shaped(stored.where("metric_timestamp >= start")))
         levels = _override_levels(levels, _undo_changes(txn, starts, days))
     changes = txn.cached(alert_changes(readings, thresholds, starting_levels=levels))
@@ -114,12 +114,21 @@ def stream_error_bursts(entries: DataFrame, store: Store, poll_seconds: float |
 
 
 def update_error_bursts(txn: Transaction, entries: DataFrame) -> None:
-    """Take in new entries. Runs that are too short for a burst are remembered, as they may grow."""
-    spans = incidents.error_spans(entries)
-    days = Touched(txn, spans, "started_at", margin=incidents.BURST_GAP).days_onward(ERROR_RUNS)
-    runs = txn.cached(incidents.error_runs(ERROR_RUNS.shaped(txn.read(ERROR_RUNS, days)).unionByName(spans)))
-    txn.replace(ERROR_RUNS, runs, days)
-    txn.replace(ERROR_BURSTS, incidents.bursts(runs), days)
+    """Take in new entries, merging their errors with just those stored runs that they can reach.
+
+    Runs that are too short for a burst are remembered too, as they may grow. There are nearly as many of them as
+    errors, so a run that has grown is appended anew rather than rewritten.
+    """
+    spans, key = incidents.error_spans(entries), incidents.RUN_KEY
+    touched = Touched(txn, spans, "started_at", margin=incidents.BURST_GAP)
+    days = touched.days_onward(ERROR_RUNS)
+    reach = spans.groupBy(*key).agg(plus_seconds(F.min("started_at"), -incidents.BURST_GAP).alias("since"))
+    is_reached = F.coalesce(F.col("ended_at") >= F.col("since"), F.lit(False))
+    reached = incidents.latest_runs(touched.read_onward(ERROR_RUNS, "ended_at").join(reach, key).where(is_reached))
+    runs = txn.cached(incidents.error_runs(reached.unionByName(spans)))
+    unchanged = ERROR_BURSTS.shaped(txn.read(ERROR_BURSTS, days).join(reach, key, "left").where(~is_reached))
+    txn.append(ERROR_RUNS, runs)
+    txn.replace(ERROR_BURSTS, unchanged.unionByName(incidents.bursts(runs)), days)
 
 
 def stream_silent_hosts(metrics: DataFrame, store: Store, poll_seconds: float | None = None) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """A stream's result is the same however its input is cut, and wherever it is stopped or fails."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -188,3 +189,14 @@ def test_a_stream_compacts_its_small_batches_once(spark, store, tmp_path, monkey
     drain(ingest.stream_metrics(Dataset(spark, tmp_path).stream(HOST_SAMPLES, files_per_batch=1), store))
     assert ["compacted" in path for path in store.snapshot().paths(SYSTEM_METRICS.name)] == [True, True, False]
     assert sorted(column(store.read(SYSTEM_METRICS), "id")) == list(range(1, 12))
+
+
+def test_bursts_that_grow_and_unite_over_many_batches_count_each_error_once(spark, store, tmp_path):
+    chance = random.Random(5)
+    errors = [entry("ERROR", chance.choice("ab"), time=at(20 * chance.randrange(-90, 90))) for _ in range(240)]
+    for start in range(0, len(errors), 60):
+        batch = frame(spark, LOG_ENTRIES, errors[start : start + 60])
+        store.commit(partial(incidents.update_error_bursts, entries=batch))
+    deliver(tmp_path, LOG_ENTRIES, errors)
+    assert store.read(incidents.ERROR_BURSTS).count() > 5
+    assert_holds_definition(store.read(incidents.ERROR_BURSTS), tmp_path, "stream_error_bursts")
