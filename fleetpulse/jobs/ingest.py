@@ -80,16 +80,16 @@ def ingest_log_files(store: Store, root: str, loaded_at: datetime, prefix: str =
 def catch_up(
     store: Store, root: str, started_at: datetime, prefix: str = DEFAULT_PREFIX, rules: Rules = Rules()
 ) -> None:
-    """Start monitoring on a backlog: load each host's newest file, judge it as one scope, and update the ledger.
+    """Start monitoring on a backlog: load each host's newest file, evaluate it as one scope, and update the ledger.
 
-    The findings are kept in `backlog_findings`. A file that is in already is neither stored nor judged again.
+    The findings are kept in `backlog_findings`. A file that is in already is neither stored nor evaluated again.
     """
     folders = LogFolders(store.spark, root, prefix)
 
     def change(txn: Transaction) -> None:
         if files := _not_loaded(txn, folders.newest_files()):
             entries = _append_files(txn, folders.read(files), started_at)
-            findings = txn.cached(_judge_hosts(entries, rules).withColumn("detected_at", instant(started_at)))
+            findings = txn.cached(_evaluate_hosts(entries, rules).withColumn("detected_at", instant(started_at)))
             txn.append(BACKLOG_FINDINGS, findings)
             save_open_issues(txn, merge_issues(read_open_issues(txn), findings, F.col("host_id")))
 
@@ -142,7 +142,7 @@ def _append_files(txn: Transaction, lines: DataFrame, loaded_at: datetime) -> Da
     return accepted(classified)
 
 
-def _judge_hosts(entries: DataFrame, rules: Rules) -> DataFrame:
+def _evaluate_hosts(entries: DataFrame, rules: Rules) -> DataFrame:
     """The findings of each host's entries as one scope, with the number of those entries as `batch_entries`."""
     batch_entries = F.sum("entries").over(Window.partitionBy("host_id"))
     tallies = tally(entries, ["host_id"], rules).withColumn("batch_entries", batch_entries)

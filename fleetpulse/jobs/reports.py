@@ -42,7 +42,8 @@ def refresh_daily_reports(store: Store, as_of: datetime, since: date | None = No
     Only those days are read. A day whose entries have expired keeps the report that it has.
     """
     now = store.snapshot()
-    reported = store.snapshot(0 if since else now.last_load(_DAILY_REPORTS) or 0)
+    last_version = now.last_load(_DAILY_REPORTS) or 0
+    reported = store.snapshot(last_version if not since and store.manifests.has(last_version) else 0)
     first_day = max(since or date.min, first_unexpired_day(now)).isoformat()
     if days := {day for day in _days_added(reported, now) if day >= first_day}:
         inputs = now.read(LOG_ENTRIES, days), now.read(SYSTEM_METRICS, days)

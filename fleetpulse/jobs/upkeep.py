@@ -39,12 +39,15 @@ def first_unexpired_day(snapshot: Snapshot) -> date:
     return date.fromordinal(snapshot.last_load(_EXPIRY) or 1)
 
 
-def compact(store: Store, *tables: Table, tolerated_folders: int = 4) -> None:
-    """Rewrite the small loads of the given tables, or of all, into few large files. Appends may go on meanwhile."""
+def compact(store: Store, *tables: Table, tolerated_folders: int = 4, only_new: bool = False) -> None:
+    """Rewrite the small loads of the given tables, or of all, into few large files. Appends may go on meanwhile.
+
+    `only_new` suits frequent runs: it rewrites no row twice.
+    """
 
     def change(txn: Transaction) -> None:
         for table in tables or map(txn.table, txn.table_names()):
-            txn.compact(table, tolerated_folders)
+            txn.compact(table, tolerated_folders, only_new)
 
     store.commit(change)
 

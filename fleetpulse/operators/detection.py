@@ -1,6 +1,6 @@
 """The four rules that turn log entries into findings.
 
-Rules judge the entries of one *scope* together: a poll, a day, a host's hour, or whatever columns are named. They
+Rules evaluate the entries of one *scope* together: a poll, a day, a host's hour, or whatever columns are named. They
 work in two steps. `tally` reduces entries to additive counts, which can be stored and added to as more entries
 arrive; `findings_from` words the findings that complete counts give. Together they cost one scan and one shuffle.
 """

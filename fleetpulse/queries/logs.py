@@ -115,7 +115,7 @@ WHERE h.reject_reason IS NULL GROUP BY ALL
 
 
 def line_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable, out-of-order and late lines per log file, to judge feeds and choose stream delays."""
+    """Unusable, out-of-order and late lines per log file, to assess feeds and choose stream delays."""
     return feed_quality.line_lateness(read(spark, data_dir, LOG_LINES))
 
 

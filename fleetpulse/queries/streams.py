@@ -16,7 +16,7 @@ from fleetpulse.tables import HOST_SAMPLES, ISSUES, LOG_ENTRIES, LOG_LINES, SYST
 
 
 def log_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the line feed end to end: store entries, judge each poll, and return the resulting issue ledger."""
+    """Monitor the line feed end to end: store entries, evaluate each poll, and return the resulting issue ledger."""
     store = store_holding(spark, data_dir, ISSUES)
     drain(monitor_lines(stream(spark, data_dir, LOG_LINES), store))
     return ledger_with_prior_ids(store, data_dir)

@@ -1,10 +1,10 @@
 """A folder of Parquet tables, read under their declared schemas."""
 
-import re
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.sources.shared_folder import glob_literal
 from fleetpulse.tables import Table
 
 # A backlog is worked off in micro-batches of about this much Parquet, so that no single one outgrows the cluster.
@@ -41,8 +41,3 @@ class Dataset:
 
     def _path(self, table: Table) -> str:
         return f"{glob_literal(self.folder)}/{table.name}.parquet"
-
-
-def glob_literal(text: str) -> str:
-    """A file pattern that matches exactly this text."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.messages import first_match
 from fleetpulse.session import tune_for_files
 from fleetpulse.settings import DEFAULT_PREFIX
-from fleetpulse.sources.dataset import glob_literal
 from fleetpulse.sources.log_layout import HOST_FOLDER, LOG_SUFFIX, LONE_HOST, host_of
 from fleetpulse.sources.log_tail import tail_logs
-from fleetpulse.sources.shared_folder import SharedFolder
+from fleetpulse.sources.shared_folder import SharedFolder, glob_literal
 
 _SCHEME_AND_SERVER = r"^[^/]*:(?://[^/]*)?"
 

@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that the session can reach."""
 
 import fcntl
+import re
 import threading
 import uuid
 from collections.abc import Iterator
@@ -27,6 +28,11 @@ class SharedFolder:
         listing = self._files.listStatus(self._path(name)) if self.exists(name) else []
         return sorted(status.getPath().getName() for status in listing if status.isDirectory())
 
+    def last_match(self, pattern: str) -> str | None:
+        """Of the files that match a pattern, the name that sorts last."""
+        matches = self._files.globStatus(self._new_path(f"{glob_literal(self.root)}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
@@ -61,3 +67,8 @@ class SharedFolder:
 
     def _path(self, name: str):
         return self._new_path(f"{self.root}/{name}")
+
+
+def glob_literal(text: str) -> str:
+    """A file pattern that matches exactly this text."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)

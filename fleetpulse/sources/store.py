@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.plans.positions import RowNumbers
 from fleetpulse.session import WITHOUT_MARKER, run_together, tune_for_files
-from fleetpulse.sources.dataset import glob_literal
 from fleetpulse.sources.manifest import Load, Manifest, Manifests, Partitions, partition_of
-from fleetpulse.sources.shared_folder import SharedFolder
+from fleetpulse.sources.shared_folder import SharedFolder, glob_literal
 from fleetpulse.tables import Field, Partitioning, Table
 
 logger = logging.getLogger(__name__)
@@ -185,12 +184,13 @@ class Transaction(Snapshot):
         dropped = set(self._manifest.folders_of(table.name, partitions))
         self._swaps.append(_Swap(table, dropped, partial(self._write, table, rows, _LOAD)))
 
-    def compact(self, table: Table, tolerated_folders: int) -> None:
+    def compact(self, table: Table, tolerated_folders: int, only_new: bool) -> None:
         """Rewrite into evenly sized files the loads of each partition that has gathered too many of them.
 
-        A row is compacted only once, and loads that another job appends meanwhile are kept.
+        `only_new` leaves out what was compacted before. Loads that another job appends meanwhile are kept.
         """
-        loads = [folder for folder in self._manifest.folders_of(table.name) if not folder.startswith(_COMPACTED)]
+        folders = self._manifest.folders_of(table.name)
+        loads = [folder for folder in folders if not (only_new and folder.startswith(_COMPACTED))]
         places = {folder: partition_of(folder) if table.partitioning else None for folder in loads}
         crowding = Counter(places.values())
         if small := [folder for folder, place in places.items() if crowding[place] > tolerated_folders]:

@@ -27,7 +27,7 @@ def stream_final_findings(
     """Append each closed window's findings to `final_findings`, and merge them into the ledger.
 
     A window closes when an entry from `grace` seconds after its end has been seen; entries for it that come later
-    still are not judged. An entry that is dated ahead of its `created_at` counts at that time instead, so that one
+    still are not evaluated. An entry that is dated ahead of its `created_at` counts at that time instead, so that one
     fast clock does not close everyone's windows.
     """
 

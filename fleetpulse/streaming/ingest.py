@@ -26,7 +26,7 @@ TAILED_LINES = Table(
 def stream_entries(
     lines: DataFrame, store: Store, prefix: str = DEFAULT_PREFIX, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Parse a collector's lines into the entry table, without judging them."""
+    """Parse a collector's lines into the entry table, without evaluating them."""
 
     def step(txn: Transaction, batch: DataFrame) -> None:
         append_new_lines(txn, batch, datetime.now(timezone.utc))

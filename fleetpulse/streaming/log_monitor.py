@@ -1,4 +1,4 @@
-"""Monitoring logs end to end: store the arriving lines, judge each poll, and keep the issue ledger current.
+"""Monitoring logs end to end: store the arriving lines, evaluate each poll, and keep the issue ledger current.
 
 A poll is all the lines that share a `polled_at`. Its lines may come in several micro-batches, and more lines can
 change or cancel a finding: one error in five is an issue, one in twenty is not. So findings are not added to the
@@ -6,7 +6,7 @@ ledger once and for all. The monitor keeps each poll's tallies and a summary of
 hours that a batch touches, and merges the summaries into the open issues as it first found them.
 
 When another job changes the ledger, for instance to close an issue, the monitor takes that ledger as its new
-starting point. Its findings so far are then final, and stragglers of an earlier poll are judged by themselves.
+starting point. Its findings so far are then final, and stragglers of an earlier poll are evaluated by themselves.
 
 Both monitors take `followers`, such as `update_error_bursts`, which take in the new entries within the same commit.
 """
@@ -63,7 +63,7 @@ def monitor_lines(
 
     def step(txn: Transaction, batch: DataFrame) -> None:
         entries = append_new_lines(txn, batch, datetime.now(timezone.utc))
-        _judge_polls(txn, entries, rules)
+        _evaluate_polls(txn, entries, rules)
         for follower in followers:
             follower(txn, entries)
 
@@ -108,7 +108,7 @@ def _append_tailed_lines(txn: Transaction, batch: DataFrame) -> DataFrame:
     return accepted(classified)
 
 
-def _judge_polls(txn: Transaction, entries: DataFrame, rules: Rules) -> None:
+def _evaluate_polls(txn: Transaction, entries: DataFrame, rules: Rules) -> None:
     arrived = txn.cached(tally(entries, _POLL, rules))
     undisturbed = txn.last_writer(ISSUES) == txn.load.source
     save_open_issues(txn, _revise(txn, arrived, rules) if undisturbed else _start_afresh(txn, arrived, rules))

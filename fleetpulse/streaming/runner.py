@@ -57,4 +57,4 @@ def _compact_own_tables(store: Store, source: str) -> None:
     snapshot = store.snapshot()
     tables = map(snapshot.table, snapshot.table_names())
     if own := [table for table in tables if snapshot.last_writer(table) == source]:
-        compact(store, *own)
+        compact(store, *own, only_new=True)

@@ -34,6 +34,7 @@ def run(spark, store):
 
 
 def configured(tmp_path, text):
+    pytest.importorskip("yaml")
     (tmp_path / "config.yaml").write_text(text)
     return ["--config", tmp_path / "config.yaml"]
 

@@ -5,7 +5,7 @@ from tests.builders import entry, frame
 from tests.comparison import assert_same_rows, records, rows
 
 
-def judge(spark, rule, *scopes, field="severity", **options):
+def evaluate(spark, rule, *scopes, field="severity", **options):
     """What the rule says about each scope, a list of entries, or None where it finds nothing."""
     entries = [{**row, "host_id": host} for host, scope in enumerate(scopes) for row in scope]
     found = records(rule(frame(spark, LOG_ENTRIES, entries), ["host_id"], **options))
@@ -20,11 +20,11 @@ def errors_of(errors, total):
 
 def test_error_rate_limits_are_strict_and_need_no_minimum(spark):
     scopes = [errors_of(1, total) for total in (10, 9, 5, 4, 1)]
-    assert judge(spark, detection.detect_error_rate, *scopes) == [None, "MEDIUM", "MEDIUM", "HIGH", "HIGH"]
+    assert evaluate(spark, detection.detect_error_rate, *scopes) == [None, "MEDIUM", "MEDIUM", "HIGH", "HIGH"]
 
 
 def test_the_rate_in_a_description_has_halves_to_even(spark):
-    assert judge(spark, detection.detect_error_rate, errors_of(5, 16), errors_of(23, 80), field="description") == [
+    assert evaluate(spark, detection.detect_error_rate, errors_of(5, 16), errors_of(23, 80), field="description") == [
         "API has 31.2% error rate (5/16 entries)",
         "API has 28.8% error rate (23/80 entries)",
     ]
@@ -38,13 +38,13 @@ def test_one_database_timeout_is_high_and_six_are_critical(spark):
         entry("ERROR", "API", "timeout"),
     ]
     scopes = [misses, [timeout], [timeout] * 5, [timeout] * 6]
-    assert judge(spark, detection.detect_db_timeouts, *scopes) == [None, "HIGH", "HIGH", "CRITICAL"]
+    assert evaluate(spark, detection.detect_db_timeouts, *scopes) == [None, "HIGH", "HIGH", "CRITICAL"]
 
 
 def test_slow_responses_of_any_component_are_reported_against_the_api(spark):
     scopes = [[entry(response_time=3000)], [entry(component="Queue", response_time=time) for time in (3002, 3003, 5)]]
-    assert judge(spark, detection.detect_slow_responses, *scopes, field="component") == [None, "API"]
-    assert judge(spark, detection.detect_issues, *scopes, field="description") == [
+    assert evaluate(spark, detection.detect_slow_responses, *scopes, field="component") == [None, "API"]
+    assert evaluate(spark, detection.detect_issues, *scopes, field="description") == [
         None,
         "Slow responses detected: 2 requests averaging 3002ms",
     ]
@@ -61,8 +61,9 @@ def test_slow_responses_of_other_components_do_not_dilute_the_error_rate_of_the_
 def test_more_than_five_authentication_errors_are_an_issue(spark):
     failure = entry("ERROR", "Auth", "Invalid code, sign-in FAILED")
     scopes = [[failure] * 5, [failure] * 6, [{**failure, "log_level": "WARN"}] * 6]
-    assert judge(spark, detection.detect_auth_failures, *scopes) == [None, "HIGH", None]
-    assert judge(spark, detection.detect_auth_failures, *scopes, rules=Rules(auth_failures=4)) == ["HIGH", "HIGH", None]
+    assert evaluate(spark, detection.detect_auth_failures, *scopes) == [None, "HIGH", None]
+    stricter = Rules(auth_failures=4)
+    assert evaluate(spark, detection.detect_auth_failures, *scopes, rules=stricter) == ["HIGH", "HIGH", None]
 
 
 def test_tallies_of_parts_add_up_to_the_findings_of_the_whole(spark):

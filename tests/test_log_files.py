@@ -77,7 +77,7 @@ def test_ingest_loads_each_file_once_and_keeps_equal_lines(store, root):
     assert rows(store.read(REJECTED_LINES)) == [(1, "app_1.log", None, "junk", "no_match")]
 
 
-def test_catching_up_judges_each_hosts_newest_file_once(store, root):
+def test_catching_up_evaluates_each_hosts_newest_file_once(store, root):
     append(root, "1/app_1.log", f"{log_text('ERROR', 'Old')}\n")
     append(root, "1/app_2.log", f"{log_text('ERROR')}\n" * 2)
     append(root, "2/app_2.log", f"{log_text('ERROR')}\n" + f"{log_text()}\n" * 5)

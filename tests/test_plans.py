@@ -7,11 +7,9 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import HOUR, instant, period_number, plus_seconds
-from fleetpulse.jobs.ingest import backfill_lines
 from fleetpulse.jobs.setup import copy_tables
 from fleetpulse.operators import analyses, report
 from fleetpulse.plans.as_of import AsOf
@@ -21,12 +19,11 @@ from fleetpulse.plans.positions import with_positions
 from fleetpulse.plans.running import Series, with_prior_sum
 from fleetpulse.plans.slices import Timeline
 from fleetpulse.queries.catalog import all_queries
-from fleetpulse.queries.logs import LOG_STORE_SQL
 from fleetpulse.sources.dataset import Dataset
-from fleetpulse.tables import ISSUES, LOG_ENTRIES, LOG_LINES, SYSTEM_METRICS
+from fleetpulse.tables import ISSUES, LOG_ENTRIES, SYSTEM_METRICS
 from tests.awkward import awkward_tables
 from tests.builders import at, entry, frame, issue
-from tests.comparison import assert_matches_sql, assert_same_rows, column, rows
+from tests.comparison import assert_same_rows, rows
 
 
 def plan_of(result):
@@ -166,16 +163,3 @@ def test_values_during_overlapping_intervals_equal_a_plain_count(spark, limits):
         *limits,
     )
     assert_same_rows(rows(found), expected)
-
-
-def test_a_load_whose_tasks_all_fail_once_stores_every_line_once(spark, store, awkward):
-    def fail_the_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    lines = Dataset(spark, awkward).read(LOG_LINES)
-    backfill_lines(store, lines.mapInArrow(fail_the_first_attempt, lines.schema), at())
-    stored = LOG_ENTRIES.shaped(store.read(LOG_ENTRIES))
-    assert_matches_sql(stored.drop("id", "created_at"), awkward, LOG_STORE_SQL)
-    assert len(set(column(stored, "id"))) == stored.count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.jobs.exchange import export_tables
 from fleetpulse.jobs.incremental import Touched
 from fleetpulse.jobs.ingest import backfill_samples
+from fleetpulse.jobs.reports import refresh_daily_reports
 from fleetpulse.jobs.rollup import HOURLY_ROLLUP, refresh_hourly_rollup
 from fleetpulse.jobs.setup import create_store, inventory
 from fleetpulse.jobs.upkeep import compact, expire_entries
@@ -73,6 +74,18 @@ def test_jobs_that_append_at_the_same_time_lose_no_rows_and_share_no_ids(spark,
     assert sorted(column(store.read(SYSTEM_METRICS), "id")) == list(range(1, 81))
 
 
+def test_a_store_goes_on_after_its_old_manifests_were_cleaned_up(spark, store, tmp_path):
+    append(store, LOG_ENTRIES, [entry()])
+    refresh_daily_reports(store, at())
+    for _ in range(3):
+        append(Store(spark, store.root), LOG_ENTRIES, [entry()])
+    for manifest in sorted((tmp_path / "store/_manifests").glob("[0-9]*.json"))[:-1]:
+        manifest.unlink()
+    append(store, LOG_ENTRIES, [entry()])
+    refresh_daily_reports(store, at())
+    assert column(Store(spark, store.root).read(HEALTH_REPORTS), "total_log_entries") == [5]
+
+
 def test_a_store_may_lie_in_a_folder_with_pattern_characters(spark, tmp_path):
     store = Store(spark, str(tmp_path / "a [b] {c} 100%"))
     append(store, LOG_ENTRIES, [entry()])
