@@ -14,7 +14,12 @@ from tests.comparison import assert_matches_sql, column, rows
 
 
 def cached_blocks(spark):
-    return sum(info.numCachedPartitions() for info in spark._jsc.sc().getRDDStorageInfo())
+    blocks, block_id = spark._jsc.sc().env().blockManager(), spark._jvm.org.apache.spark.storage.RDDBlockId
+    return sum(
+        blocks.getStatus(block_id(rdd_id, partition)).isDefined()
+        for rdd_id, rdd in spark._jsc.getPersistentRDDs().items()
+        for partition in range(rdd.getNumPartitions())
+    )
 
 
 def lose_the_executor(spark):
