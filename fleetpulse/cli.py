@@ -14,7 +14,7 @@ from fleetpulse.jobs import exchange, ingest, ledger, reports, rollup, setup, up
 from fleetpulse.queries.catalog import all_queries
 from fleetpulse.session import build_session
 from fleetpulse.settings import Settings
-from fleetpulse.sources.dataset import Dataset
+from fleetpulse.sources.dataset import Dataset, TableSource, Until
 from fleetpulse.sources.jdbc import JdbcTables
 from fleetpulse.sources.store import Store
 from fleetpulse.streaming import event_time_monitor, incidents, live_tables, log_monitor
@@ -49,6 +49,7 @@ _OPTIONS = {
     "--prefix": {"help": "how the names of the application's log files start (default: the configured prefix)"},
     "--output": {"help": "folder to write to"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the moment that counts as now, in UTC unless it has a zone"},
+    "--until": {"type": datetime.fromisoformat, "help": "leave out entries and samples dated after this moment"},
     "--since": {"type": date.fromisoformat, "help": "the first date to compute"},
     "--poll-seconds": {"type": float, "default": 5, "help": "time between polls (default: 5)"},
     "--once": {"action": "store_true", "help": "stop when all that has arrived is worked off"},
@@ -78,6 +79,11 @@ class Run:
     def store(self) -> Store:
         return Store(self.spark, self.options.store)
 
+    @property
+    def tables(self) -> TableSource:
+        """One state of the store, cut off at `--until` if that is given."""
+        return Until(self.store.snapshot(), self.options.until) if self.options.until else self.store.snapshot()
+
     @property
     def source(self) -> Dataset:
         return Dataset(self.spark, self.options.source)
@@ -229,16 +235,16 @@ def replay_issues(run: Run) -> None:
     ledger.replay_history(run.store, run.source.read(FINDINGS), run.source.read(ISSUE_RESOLUTIONS))
 
 
-@_command("--store", "--output", "--as-of?")
+@_command("--store", "--output", "--as-of?", "--until?")
 def health_report(run: Run) -> None:
     """Write the six-section health report as text."""
-    print(reports.publish_health_report(run.store.snapshot(), run.as_of, run.options.output, run.now).folder)
+    print(reports.publish_health_report(run.tables, run.as_of, run.options.output, run.now).folder)
 
 
-@_command("--store", "--output", "--as-of?")
+@_command("--store", "--output", "--as-of?", "--until?")
 def analyses(run: Run) -> None:
     """Run the eight standing analyses and publish their results as a store of their own."""
-    _show(reports.publish_analyses(run.store.snapshot(), run.as_of, Store(run.spark, run.options.output)))
+    _show(reports.publish_analyses(run.tables, run.as_of, Store(run.spark, run.options.output)))
 
 
 @_command("--store", "--as-of?", "--since?")

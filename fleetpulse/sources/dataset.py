@@ -1,11 +1,13 @@
 """A folder of Parquet tables, read under their declared schemas."""
 
-from typing import Protocol
+from datetime import datetime
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.functions.clock import instant, within
 from fleetpulse.sources.shared_folder import glob_literal
-from fleetpulse.tables import Table
+from fleetpulse.tables import LOG_ENTRIES, SYSTEM_METRICS, Table
 
 # A backlog is worked off in micro-batches of about this much Parquet, so that no single one outgrows the cluster.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -17,6 +19,21 @@ class TableSource(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+class Until(NamedTuple):
+    """A source without the entries and samples that are dated after a moment, for reports on the past.
+
+    Look-backs have no upper bound of their own. The ledger keeps no history, so it is read as it stands.
+    """
+
+    source: TableSource
+    moment: datetime
+
+    def read(self, table: Table) -> DataFrame:
+        time = {LOG_ENTRIES: "log_timestamp", SYSTEM_METRICS: "metric_timestamp"}.get(table)
+        rows = self.source.read(table)
+        return within(rows, time, last=instant(self.moment)) if time else rows
+
+
 class Dataset:
     """Tables kept as `<folder>/<name>.parquet`, each a single file or a folder of files."""
 

@@ -135,6 +135,14 @@ def test_queries_and_analyses_run_over_a_store_at_the_given_time(run, spark, sto
     assert rows(spark.read.parquet(output)) == rows(spark.read.parquet(*published)) == [("API", 1, 1, at(days=5))]
 
 
+def test_analyses_of_the_past_can_leave_out_what_came_later(run, spark, store, tmp_path):
+    entries = frame(spark, LOG_ENTRIES, [entry("ERROR", time=time) for time in (at(-1), at(), at(1), at(days=3))])
+    store.commit(lambda txn: txn.append(LOG_ENTRIES, entries))
+    run("analyses", "--output", tmp_path / "past", "--as-of", at().isoformat(), "--until", at().isoformat())
+    published = Store(spark, tmp_path / "past").snapshot()
+    assert column(published.read(published.table("error_summary")), "error_count") == [2]
+
+
 def test_raw_feeds_become_daily_reports_and_a_backfill_corrects_them(run, store, tmp_path):
     deliver(tmp_path / "feeds", LOG_LINES, [line(log_text(), 1)])
     deliver(tmp_path / "feeds", HOST_SAMPLES, [sample(cpu_idle=90)])
