@@ -67,7 +67,8 @@ def detect_issues(entries: DataFrame, scope: Sequence[str] = (), rules: Rules =
 
 def detect_error_rate(entries: DataFrame, scope: Sequence[str] = (), rules: Rules = Rules()) -> DataFrame:
     """Components whose share of errors is too high. There is no minimum number of entries."""
-    return _apply(tally(entries, scope, rules), scope, rules, _error_rate)
+    counts = F.count("*").alias("entries"), F.count_if(is_error()).alias("errors")
+    return _apply(entries.groupBy(*scope, "component").agg(*counts), scope, rules, _error_rate)
 
 
 def detect_db_timeouts(entries: DataFrame, scope: Sequence[str] = (), rules: Rules = Rules()) -> DataFrame:

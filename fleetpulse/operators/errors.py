@@ -9,6 +9,7 @@ from fleetpulse.functions.clock import HOUR, MINUTE, instant, period_number, per
 from fleetpulse.functions.exact import wide
 from fleetpulse.functions.messages import extract_error_code, is_error, is_warning, without_numbers
 from fleetpulse.operators.analyses import LAST_DAY
+from fleetpulse.plans.cooccurrence import pair_counts
 from fleetpulse.plans.slices import Timeline
 from fleetpulse.session import materialize
 
@@ -108,27 +109,14 @@ def components_failing_together(entries: DataFrame) -> DataFrame:
     """Pairs of components with errors on the same host in the same minute, and how much those cells overlap.
 
     Entries are never paired. They are reduced to one set of component names per cell, and cells with the same set
-    to one weighted row; only then is each distinct set expanded into the pairs that the result must list anyway.
+    to one weighted row.
     """
     minute = period_number("log_timestamp", MINUTE).alias("minute")
     failures = entries.where(is_error()).select("host_id", minute, "component").distinct()
-    combinations = (
-        failures.groupBy("host_id", "minute")
-        .agg(F.sort_array(F.collect_list("component")).alias("names"))
-        .groupBy("names")
-        .count()
-    )
-    # A plain `explode` would push a filter into its input, and the two uses below could no longer share it.
-    later_names = F.slice("names", F.col("index") + 2, F.size("names"))
-    pairs = (
-        # The sets take few bytes but much work, so Spark must not gather them in a few tasks.
-        combinations.repartition(entries.sparkSession.sparkContext.defaultParallelism, F.xxhash64("names"))
-        .select("*", F.posexplode_outer("names").alias("index", "component_a"))
-        .select("component_a", F.explode(later_names).alias("component_b"), "count")
-        .groupBy("component_a", "component_b")
-        .agg(F.sum("count").alias("cells_together"))
-    )
-    cells = combinations.withColumn("component", F.explode_outer("names")).groupBy("component").sum("count")
+    names = F.sort_array(F.collect_list("component")).alias("names")
+    sets = materialize(failures.groupBy("host_id", "minute").agg(names).groupBy("names").count())
+    pairs = pair_counts(sets).toDF("component_a", "component_b", "cells_together")
+    cells = sets.withColumn("component", F.explode("names")).groupBy("component").sum("count")
     overlap = F.col("cells_together") / (F.col("cells_a") + F.col("cells_b") - F.col("cells_together"))
     return (
         pairs.join(cells.toDF("component_a", "cells_a"), "component_a")

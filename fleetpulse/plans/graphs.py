@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> D
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     Every node merges into the node with the least hash that it reaches within some block. That removes a constant
-    share of the nodes whatever the shape of the graph, so even a long chain needs few iterations.
+    share of the nodes whatever the shape of the graph, so even a long chain soon shrinks to one block, the last.
     """
     links, node_type, merges = materialize(_links(edges)), _node_type(edges), []
     while count := links.count():
@@ -39,9 +39,11 @@ def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> D
             .applyInPandas(_least_within_reach, f"node {node_type}, label {node_type}, label_hash bigint")
         )
         merge = materialize(offers.groupBy("node").agg(F.min_by("label", "label_hash").alias("label")))
+        merges.append(merge)
+        if count < block_edges:
+            break
         relabelled = links.join(merge.toDF("src", "a"), "src").join(merge.toDF("dst", "b"), "dst")
         links = materialize(_links(relabelled.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
-        merges.append(merge)
     return reduce(_followed_by, reversed(merges)) if merges else links.toDF("node", "label")
 
 
@@ -161,7 +163,7 @@ def _shares(edges: DataFrame, damping: float, block_edges: int) -> DataFrame:
 
 def _follow_flow(edges: pd.DataFrame) -> pd.DataFrame:
     """Carry the `flow` on one block's edges onward until it has faded, or waits at a node of another block."""
-    ends, nodes = pd.factorize(pd.concat([edges.src, edges.dst]))
+    nodes, ends = np.unique(np.r_[edges.src, edges.dst], return_inverse=True)
     src, dst = ends.reshape(2, -1)
     is_here = np.isin(np.arange(len(nodes)), src[~edges.is_hub])
     flow, share = edges.flow.to_numpy(), edges.share.to_numpy()

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from fleetpulse.functions.clock import HOUR, instant, period_number, plus_second
 from fleetpulse.jobs.setup import copy_tables
 from fleetpulse.operators import analyses, report
 from fleetpulse.plans.as_of import AsOf
+from fleetpulse.plans.cooccurrence import pair_counts
 from fleetpulse.plans.intervals import values_during
 from fleetpulse.plans.joins import join_back
 from fleetpulse.plans.positions import with_positions
@@ -163,3 +165,14 @@ def test_values_during_overlapping_intervals_equal_a_plain_count(spark, limits):
         *limits,
     )
     assert_same_rows(rows(found), expected)
+
+
+@pytest.mark.parametrize("limits", [(4, 7), (1, 1000), (1000, 1000)], ids=["both ways", "one matrix", "expanded"])
+def test_pair_counts_equal_a_plain_count(spark, limits):
+    chance, names = random.Random(5), ["", "ｚ", "𝒳", *(f"Search-{number}" for number in range(27))]
+    sets = [(sorted(chance.sample(names, chance.randint(1, 12))), chance.choice([1, 2, 2**40 + 1])) for _ in range(200)]
+    expected = Counter()
+    for members, count in sets:
+        expected.update(dict.fromkeys(combinations(members, 2), count))
+    found = pair_counts(spark.createDataFrame(sets, "names array<string>, count bigint"), *limits)
+    assert sorted(rows(found)) == sorted((*pair, count) for pair, count in expected.items())
