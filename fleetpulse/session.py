@@ -39,8 +39,6 @@ def tune_for_files(spark: SparkSession) -> None:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # A small cached batch occupies few partitions, and so becomes few files.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
-        # A task writes to this many days at once before it has to sort its rows by day.
-        "spark.sql.maxConcurrentOutputFileWriters": 16,
         # Folders are listed by a task per core rather than by a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
