@@ -1,118 +1,53 @@
-"""Graph algorithms over an edge table of `src` and `dst`.
+"""Graph algorithms over an edge table of `src` and `dst`, as joins and aggregates.
 
-A Spark iteration costs a few shuffles and a write, whatever it achieves. So edges are dealt into blocks of bounded
-size, and a task follows paths as far as its block allows before the blocks exchange their results. Every iteration
-is written to the shared folder, and a lost executor costs at most the iteration that it was working on.
+Iterations are written to the shared folder, so a lost executor costs at most the one that it was working on. A hub's
+edges are combined before they are shuffled, and adaptive execution splits its side of a join.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.joins import join_back
-from fleetpulse.session import materialize, ship_with_tasks
+from fleetpulse.session import materialize
 
-ship_with_tasks(__name__)
+_STEPS_PER_WRITE = 8
 
-_BLOCK_EDGES = 1_000_000
-_BROADCAST_BYTES = 16 * 2**20
 
-
-def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `label` for every node that is linked to another. Connected nodes share their label.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Every node merges into the node with the least hash that it reaches within some block. That removes a constant
-    share of the nodes whatever the shape of the graph, so even a long chain soon shrinks to one block, the last.
+    Every node merges into the first of itself and its neighbours, until no link is left. The order alternates. By
+    value, a star around its smallest node collapses at once. By a fresh hash, a constant share of the nodes goes
+    whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    links, node_type, merges = materialize(_links(edges)), _node_type(edges), []
-    while count := links.count():
-        hashes = {f"{end}_hash": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
-        offers = (
-            links.withColumns({**hashes, "block": _block(count, block_edges, "src", "dst")})
-            .groupBy("block")
-            .applyInPandas(_least_within_reach, f"node {node_type}, label {node_type}, label_hash bigint")
-        )
-        merge = materialize(offers.groupBy("node").agg(F.min_by("label", "label_hash").alias("label")))
+    links, merges = materialize(_links(edges)), []
+    while not links.isEmpty():
+        offers = links.select(F.explode(F.array("src", "dst")).alias("node"), F.array("src", "dst").alias("ends"))
+        offers = offers.select("node", F.explode("ends").alias("label"))
+        first = F.min_by("label", F.xxhash64("label", F.lit(len(merges)))) if len(merges) % 2 else F.min("label")
+        merge = materialize(offers.groupBy("node").agg(first.alias("label")))
         merges.append(merge)
-        if count < block_edges:
-            break
         relabelled = links.join(merge.toDF("src", "a"), "src").join(merge.toDF("dst", "b"), "dst")
         links = materialize(_links(relabelled.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     return reduce(_followed_by, reversed(merges)) if merges else links.toDF("node", "label")
 
 
-def _node_type(edges: DataFrame) -> str:
-    return dict(edges.dtypes)["src"]
-
-
-def _block(edge_count: int, block_edges: int, *keys: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(edge_count // block_edges + 1))
-
-
 def _links(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("src") != F.col("dst"))
     return proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _least_within_reach(links: pd.DataFrame) -> pd.DataFrame:
-    """For each node of one block, the node with the least hash that this block's links connect it to."""
-    hashes, firsts, ends = np.unique(np.r_[links.src_hash, links.dst_hash], return_index=True, return_inverse=True)
-    nodes, (src, dst), root = np.r_[links.src, links.dst][firsts], ends.reshape(2, -1), np.arange(len(hashes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "label": nodes[root], "label_hash": hashes[root]})
-
-
 def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     joined = earlier.join(later.toDF("label", "final"), "label", "left")
     return joined.select("node", F.coalesce("final", "label").alias("label"))
 
 
-def shortest_hops(edges: DataFrame, sources: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """`source`, `node` and `hops` for each other node that a source reaches, by breadth-first search.
-
-    The result can be far larger than the graph. If the edges measure at most `broadcast_bytes`, every task gets them
-    and searches from its share of the sources. Otherwise all searches advance together, one join per hop.
-    """
+def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """`source`, `node` and `hops` for each other node that a source reaches. All searches advance by one join a hop."""
     edges = materialize(edges.select("src", "dst"))
-    size = edges.agg(F.sum(F.octet_length(F.concat("src", "dst")))).first()[0] or 0
-    return _search_in_tasks(edges, sources) if size <= broadcast_bytes else _search_by_joins(edges, sources)
 
-
-def _search_in_tasks(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    context, targets = edges.sparkSession.sparkContext, defaultdict(list)
-    for src, dst in edges.collect():
-        targets[src].append(dst)
-    shared = context.broadcast(dict(targets))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for source in batch["source"]:
-                if hops := _hops_from(source, shared.value):
-                    yield pd.DataFrame({"source": source, "node": list(hops), "hops": list(hops.values())})
-
-    shares = sources.repartition(context.defaultParallelism, "source")
-    return shares.mapInPandas(search, f"source {_node_type(edges)}, node {_node_type(edges)}, hops int")
-
-
-def _hops_from(source: str, targets: dict[str, list[str]]) -> dict[str, int]:
-    hops, frontier, distance = {}, {source}, 0
-    while frontier:
-        ends = set().union(*(targets.get(node, ()) for node in frontier))
-        frontier, distance = ends.difference(hops, [source]), distance + 1
-        hops.update(dict.fromkeys(frontier, distance))
-    return hops
-
-
-def _search_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
     def step(frontier: DataFrame) -> DataFrame:
         ends = frontier.join(edges, F.col("node") == F.col("src")).where(F.col("dst") != F.col("source"))
         return ends.select("source", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops")).distinct()
@@ -124,52 +59,27 @@ def _search_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return reached
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_edges: int = _BLOCK_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """`node` and `rank`: PageRank over edges with a `weight`. At most the share `tolerance` of the rank is misplaced.
 
     A node without edges spreads its rank over all, which only rescales the solution. So one unit enters at each
     node, flows along the edges and fades, and the totals that have passed through the nodes are normalised at the
-    end. A node's edges lie in one block, unless it is a hub with more of them than a block holds.
+    end. What is still flowing bounds the error.
     """
-    shares = materialize(_shares(edges, damping, block_edges))
-    ends = F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("node", "sends")
-    nodes = shares.select(ends).groupBy("node").agg(F.lit(1.0).alias("passed"), F.bool_or("sends").alias("sends"))
-    flows = shares.withColumn("flow", F.col("share"))
-    while True:
-        nodes = materialize(
-            flows.groupBy("block")
-            .applyInPandas(_follow_flow, f"node {_node_type(edges)}, passed double, waiting double")
-            .unionByName(nodes.drop("waiting"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("passed").alias("passed"), F.sum("waiting").alias("waiting"), F.bool_or("sends").alias("sends"))
-        )
-        total, waiting = nodes.agg(F.sum("passed"), F.sum(F.when(F.col("sends"), F.col("waiting")))).first()
-        if not waiting or waiting * damping / (1 - damping) <= tolerance * total:
-            return nodes.select("node", (F.col("passed") / total).alias("rank"))
-        flows = shares.join(nodes.select(F.col("node").alias("src"), "waiting"), "src")
-        flows = flows.withColumn("flow", F.col("share") * F.col("waiting"))
-
-
-def _shares(edges: DataFrame, damping: float, block_edges: int) -> DataFrame:
-    """Each edge with its `block`, and the `share` that it carries of what passes through its `src`."""
-    is_hub = (F.count("*") > block_edges).alias("is_hub")
-    senders = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"), is_hub)
+    senders = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    block = _block(edges.count(), block_edges, "src", F.when(F.col("is_hub"), F.col("dst"))).alias("block")
-    return join_back(edges, senders, ["src"]).select("src", "dst", "is_hub", share, block)
-
-
-def _follow_flow(edges: pd.DataFrame) -> pd.DataFrame:
-    """Carry the `flow` on one block's edges onward until it has faded, or waits at a node of another block."""
-    nodes, ends = np.unique(np.r_[edges.src, edges.dst], return_inverse=True)
-    src, dst = ends.reshape(2, -1)
-    is_here = np.isin(np.arange(len(nodes)), src[~edges.is_hub])
-    flow, share = edges.flow.to_numpy(), edges.share.to_numpy()
-    passed, faded = np.zeros(len(nodes)), np.finfo(float).eps * flow.sum()
-    while flow.sum() > faded:
-        arrived = np.bincount(dst, flow, len(nodes))
-        passed += arrived
-        flow = (arrived * is_here)[src] * share
-    return pd.DataFrame({"node": nodes, "passed": passed, "waiting": passed * ~is_here})
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    # An edge from each node to itself, without a share, hands its total on. A step thus reads the last one only once.
+    loops = nodes.select("src", F.col("src").alias("dst"), F.lit(None).cast("double").alias("share"))
+    moves = materialize(join_back(edges, senders, ["src"]).select("src", "dst", share).unionByName(loops))
+    is_loop = F.col("share").isNull()
+    state = moves.where(is_loop).select("src", F.lit(1.0).alias("passed"), F.lit(1.0).alias("flowing"))
+    arriving = F.coalesce(F.sum(F.col("flowing") * F.col("share")), F.lit(0.0))
+    totals = (F.sum(F.when(is_loop, F.col("passed"))) + arriving).alias("passed"), arriving.alias("flowing")
+    while True:
+        for _ in range(_STEPS_PER_WRITE):
+            state = moves.join(state, "src").groupBy(F.col("dst").alias("src")).agg(*totals)
+        state = materialize(state)
+        total, flowing = state.agg(F.sum("passed"), F.sum("flowing")).first()
+        if not flowing or flowing * damping / (1 - damping) <= tolerance * total:
+            return state.select(F.col("src").alias("node"), (F.col("passed") / total).alias("rank"))

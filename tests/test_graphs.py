@@ -39,30 +39,27 @@ def solved_pagerank(weights):
     return dict(zip(nodes, ranks.tolist()))
 
 
-@pytest.mark.parametrize("block_edges", [100, 10_000], ids=["many blocks", "one block"])
-def test_components_of_a_long_chain_a_star_and_random_links(spark, block_edges):
+def test_components_of_a_long_chain_a_star_and_random_links(spark):
     chance = random.Random(5)
     links = [(node, node + 1) for node in range(600)] + [(1000, node) for node in range(1001, 1300)]
     links += [tuple(chance.sample(range(2000, 2400), 2)) for _ in range(200)]
     found = defaultdict(set)
-    for node, label in rows(connected_components(edge_frame(spark, [*links, *links, (-1, -1)]), block_edges)):
+    for node, label in rows(connected_components(edge_frame(spark, [*links, *links, (-1, -1)]))):
         found[label].add(node)
     assert set(map(frozenset, found.values())) == groups_of(links)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [11, 12], ids=["joins", "broadcast"])
-def test_hops_are_the_fewest_and_a_cycle_does_not_lead_back_to_the_source(spark, broadcast_bytes):
+def test_hops_are_the_fewest_and_a_cycle_does_not_lead_back_to_the_source(spark):
     edges = edge_frame(spark, ["ab", "bc", "cd", "ac", "da", "xa"])
-    reached = shortest_hops(edges, edge_frame(spark, ["a", "z"], ["source"]), broadcast_bytes)
+    reached = shortest_hops(edges, edge_frame(spark, ["a", "z"], ["source"]))
     assert sorted(rows(reached)) == [("a", "b", 1), ("a", "c", 1), ("a", "d", 2)]
 
 
-@pytest.mark.parametrize("block_edges", [3, 30, 10_000], ids=["split hubs", "two blocks", "one block"])
-def test_pagerank_is_the_same_however_the_edges_are_dealt_out(spark, block_edges):
+def test_pagerank_keeps_its_tolerance_with_dead_ends_and_a_closed_cycle(spark):
     chance = random.Random(5)
     weights = {tuple(chance.sample(range(25), 2)): chance.randint(1, 9) for _ in range(50)} | {(30, 31): 1, (31, 30): 2}
     edges = edge_frame(spark, [(*edge, weight) for edge, weight in weights.items()], ["src", "dst", "weight"])
-    ranks = dict(rows(pagerank(edges, tolerance=1e-3, block_edges=block_edges)))
+    ranks = dict(rows(pagerank(edges, tolerance=1e-3)))
     assert sum(ranks.values()) == pytest.approx(1)
     assert sum(abs(ranks[node] - rank) for node, rank in solved_pagerank(weights).items()) < 2e-3
 
