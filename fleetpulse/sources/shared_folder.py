@@ -33,6 +33,13 @@ class SharedFolder:
         matches = self._files.globStatus(self._new_path(f"{glob_literal(self.root)}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def change_suffixes(self, pattern: str, old: str, new: str) -> None:
+        """Give the files that match a pattern and end in `old` the ending `new`, which Spark's writers cannot."""
+        for status in self._files.globStatus(self._new_path(f"{glob_literal(self.root)}/{pattern}{old}")) or []:
+            path = status.getPath()
+            if not self._files.rename(path, self._new_path(path.getParent(), path.getName().removesuffix(old) + new)):
+                raise OSError(f"Could not rename {path.toString()}.")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
