@@ -16,14 +16,14 @@ class Sparse(NamedTuple):
 
     @classmethod
     def of_sets(cls, sets: Sequence[Sequence[int]]) -> "Sparse":
-        """A row per set, with a 1 in each column that the set names."""
+        """A row per set, counting how often the set names each column."""
         rows = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
         columns = np.concatenate([[], *sets]).astype(np.intp)
         return cls(rows, columns, np.ones(len(rows)), len(sets))
 
-    def minus(self, other: "Sparse") -> "Sparse":
+    def plus(self, other: "Sparse", factor: float = 1.0) -> "Sparse":
         rows, columns = np.r_[self.rows, other.rows], np.r_[self.columns, other.columns]
-        return Sparse(rows, columns, np.r_[self.values, -other.values], self.height)
+        return Sparse(rows, columns, np.r_[self.values, factor * other.values], self.height)
 
     def transposed(self, width: int) -> "Sparse":
         return Sparse(self.columns, self.rows, self.values, width)
@@ -57,7 +57,8 @@ def fit_logistic(
     by less than the share `tolerance`.
     """
     width, outputs = shape
-    design = examples.minus(Sparse.of_sets([[width]] * examples.height)._replace(values=-np.ones(examples.height)))
+    # The intercepts are the weights of one more feature, which every example has.
+    design = examples.plus(Sparse.of_sets([[width]] * examples.height))
     design_t, changes_t = design.transposed(width + 1), changes.transposed(width + 1)
     targets = np.eye(outputs + 1)[labels]
     # Steps are scaled per feature, so that a rare feature is learnt as fast as a frequent one.

@@ -4,8 +4,8 @@ Abuse often names its target, so a plain classifier learns that the name is abus
 counterfactual logit pairing (Garg and others, 2019): each labelled sentence with an identity term is set beside the
 same sentence about someone else, and any difference between their scores is penalised.
 
-The model is logistic regression on the presence of words, word stems and word pairs. No weight is negative, so
-abuse cannot hide in a long, otherwise harmless text.
+The model is logistic regression on words, word stems and word pairs, each counted up to three times. No weight is
+negative, so abuse cannot hide in a long, otherwise harmless text.
 """
 
 import re
@@ -42,6 +42,11 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+_MAX_COUNT = 3
+# A feature must be this many times as common in toxic examples as in the others.
+_MIN_LIFT = 4
+# Mostly the squared penalty, which spreads weight over all telling words where the other would pick a few.
+_L1, _L2 = 0.03, 0.1
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -70,7 +75,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 4096,
+    max_features: int = 8192,
     counterfactual_weight: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -94,7 +99,7 @@ def fit_toxicity(
         return ToxicityModel(features, np.zeros(0), np.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 2)))
     present, toxic, changes = _training_matrices(examples, features, identity_terms)
     changes = changes._replace(values=changes.values * np.sqrt(counterfactual_weight))
-    weights, intercept = fit_logistic(present, toxic, (len(features), 1), 0.1, 0.01, changes, non_negative=True)
+    weights, intercept = fit_logistic(present, toxic, (len(features), 1), _L1, _L2, changes, non_negative=True)
     # The two classes were thinned by different factors, which moves only the intercept.
     thinning = [max(sizes.get(label, 0) / max_examples, 1) for label in (0, 1)]
     used = weights[:, 0] > 0
@@ -134,18 +139,18 @@ def _feature_keys(texts: list[str]) -> np.ndarray:
     return np.concatenate([hashes >> SLICE_BITS << SLICE_BITS | owner for hashes, owner in found])
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The feature and the text index of each different key, ordered by feature."""
+def _sorted_keys(keys: np.ndarray, max_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The feature and the text index of each key, ordered by feature, with at most `max_count` equal ones."""
     keys = np.sort(keys)
-    keys = keys[run_starts(keys)]
+    keys = np.r_[keys[:max_count], keys[max_count:][keys[max_count:] != keys[:-max_count]]]
     return (keys >> SLICE_BITS).astype(np.int64), (keys % 2**SLICE_BITS).astype(np.intp)
 
 
 def _present(texts: list[str], features: np.ndarray) -> list[np.ndarray]:
-    """For each text, the indexes of the sorted `features` that it has."""
+    """For each text, the indexes of the sorted `features` that it has, repeated as often as they count."""
     keys, likely = _feature_keys(texts), np.zeros(2**18, bool)
     likely[features >> (46 - SLICE_BITS)] = True
-    found, owners = _distinct(keys[likely[keys >> 46]])
+    found, owners = _sorted_keys(keys[likely[keys >> 46]], _MAX_COUNT)
     indexes = np.searchsorted(features, found) % max(len(features), 1)
     known = np.flatnonzero(features[indexes] == found)
     known = known[np.argsort(owners[known], kind="stable")]
@@ -158,7 +163,7 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                found, owners = _distinct(_feature_keys(batch["text"][part].to_pylist()))
+                found, owners = _sorted_keys(_feature_keys(batch["text"][part].to_pylist()), 1)
                 firsts = run_starts(found)
                 toxic = np.add.reduceat(batch["toxic"][part].to_numpy()[owners], firsts, dtype=np.int64)
                 yield pa.record_batch({"feature": found[firsts], "toxic": toxic, "n": np.diff([*firsts, len(found)])})
@@ -169,11 +174,12 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     all_toxic, all_examples = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     toxic, total = F.col("toxic"), F.col("n")
     evidence = log_likelihood(toxic, total) + log_likelihood(all_toxic - toxic, all_examples - total)
+    is_telling = toxic * (all_examples - all_toxic) > _MIN_LIFT * (total - toxic) * all_toxic
     chosen = (
         examples.mapInArrow(count, "feature bigint, toxic bigint, n bigint")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-        .where((toxic >= min(2, all_toxic)) & (toxic * all_examples > total * all_toxic))
+        .where((toxic >= min(2, all_toxic)) & is_telling)
         .orderBy(evidence.desc(), "feature")
         .limit(limit)
     )
@@ -187,8 +193,8 @@ def _training_matrices(
     alternatives = {term: [other for other in group if other != term] for group in identity_terms for term in group[1:]}
 
     def swaps(text: str) -> list[list[list[int]]]:
-        pairs = (map(set, _present(list(pair), features)) for pair in set(counterfactuals(text, alternatives)))
-        changes = {(tuple(sorted(said - swapped)), tuple(sorted(swapped - said))) for said, swapped in pairs}
+        pairs = (map(Counter, _present(list(pair), features)) for pair in set(counterfactuals(text, alternatives)))
+        changes = {(tuple((said - swapped).elements()), tuple((swapped - said).elements())) for said, swapped in pairs}
         return [list(map(list, change)) for change in changes if any(change)]
 
     def describe(texts: list[str]) -> pa.Array:
@@ -200,6 +206,6 @@ def _training_matrices(
     table = examples.select(F.xxhash64("text").alias("order"), "toxic", described).toArrow().sort_by("order").flatten()
     tally = Counter(tuple(map(tuple, change)) for changes in table["described.swaps"].to_pylist() for change in changes)
     kinds = sorted(tally)
-    changes = Sparse.of_sets([lost for lost, _ in kinds]).minus(Sparse.of_sets([gained for _, gained in kinds]))
+    changes = Sparse.of_sets([lost for lost, _ in kinds]).plus(Sparse.of_sets([gained for _, gained in kinds]), -1)
     changes = changes._replace(values=changes.values * np.sqrt([tally[kind] for kind in kinds])[changes.rows])
     return Sparse.of_sets(table["described.has"].to_numpy()), table["toxic"].to_numpy(), changes
