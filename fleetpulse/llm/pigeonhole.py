@@ -27,16 +27,19 @@ _PROBE_COST = 50
 _ROWS_AT_ONCE = 2**19
 
 
-def hamming_links(fingerprints: DataFrame, distance: int, tile_rows: int = 2048) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, distance: int, partition_count: int | None = None, tile_rows: int = 2048
+) -> DataFrame:
     """Edges `src` and `dst` that connect exactly those distinct `fingerprint`s that a chain of links connects.
 
     Every link is verified, but each task reports only a spanning forest of those it found, so a large group of near
     copies yields edges in proportion to its members. Crowded buckets are cut into tiles of about `tile_rows` a side.
+    By default a partition is a few bits wider than it takes to number the fingerprints, so most buckets are empty.
     """
     together = _bit_cooccurrence(fingerprints)
     count = int(together[64, 64])
-    # A partition is a few bits wider than it takes to number the fingerprints, so that most buckets are empty.
-    partitions = correlated_partitions(together, min(max(int(64 / (log2(count + 2) + 2)), 2), distance + 1))
+    partition_count = partition_count or min(max(int(64 / (log2(count + 2) + 2)), 2), distance + 1)
+    partitions = correlated_partitions(together, partition_count)
     shared = fingerprints.sparkSession.sparkContext.broadcast(_estimates(fingerprints, partitions, count, distance))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
