@@ -10,6 +10,7 @@ import random
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ _NOTICE_CUES = "(?i)licen[cs]|copyright|©|spdx|public domain|permi[st]|redistri
 class LicenseModel:
     """Calibrated logit `weights` per n-gram and `intercepts`, both in the order of `classes`, of which none is first.
 
-    `templates` holds, per family, the n-grams of each of its names and passages.
+    `templates` holds the n-grams of each name and passage of a family, and for `unknown` of each notice's opening.
     """
 
     classes: list[str]
@@ -55,12 +56,16 @@ def fit_licenses(
     spark, classes = docs.sparkSession, [NONE, UNKNOWN, *families]
     labels, texts = zip(*_examples(families, examples_per_class))
     wordings = [(name, text) for name, family in families.items() for text in _wordings(family)]
+    wordings += [(UNKNOWN, frame.partition("{}")[0]) for frame in (*notices.NOTICE_FRAMES, notices.IDENTIFIER_FRAME)]
     grams = _grams_of(spark, [*texts, *(text for _, text in wordings)])
-    templates = {name: [] for name in families}
+    templates = {name: [] for name in classes[1:]}
     for (name, _), own in zip(wordings, grams[len(texts) :]):
         templates[name].append(own)
-    vocabulary = sorted(gram for gram, n in Counter(g for own in grams[: len(texts)] for g in own).items() if n >= 3)
-    grams = grams[: len(texts)] + _background(docs, vocabulary, max_background)
+    vocabulary = sorted(gram for gram, n in Counter(chain(*grams[: len(texts)])).items() if n >= 3)
+    background = _background(docs, vocabulary, max_background)
+    # Everyday words get no weight, or a long paragraph would add up to a notice.
+    everyday = {gram for gram, n in Counter(chain(*background)).items() if n > len(background) / 200}
+    vocabulary, grams = [gram for gram in vocabulary if gram not in everyday], grams[: len(texts)] + background
     targets = np.array([classes.index(label) for label in labels] + [0] * (len(grams) - len(labels)))
     column = {gram: index for index, gram in enumerate(vocabulary)}
     sets = [[column[gram] for gram in own if gram in column] for own in grams]
@@ -80,7 +85,8 @@ def find_notices(docs: DataFrame, model: LicenseModel, separator: str = "\n", mi
 
     It has `doc_id`, `paragraph_no` from 0, the `predicted` class and its `probability`, and the `similarity`: the
     largest share of one of that class's templates that the paragraph contains. `family` is the prediction if it is
-    `confirmed` by both, and otherwise `unknown`. Of equally likely classes the first wins. Null texts have no notices.
+    `confirmed` by both, and otherwise `unknown`. A paragraph with less than half of `min_similarity` is no notice. Of
+    equally likely classes the first wins. Null texts have no notices.
     """
     weights = constant(model.weights, "map<string, array<double>>")
     logits = F.aggregate(
@@ -92,7 +98,8 @@ def find_notices(docs: DataFrame, model: LicenseModel, separator: str = "\n", mi
     probability = 1 / F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
     templates = constant(model.templates, "map<string, array<array<string>>>")[F.col("predicted")]
     contained = F.transform(templates, lambda grams: F.size(F.array_intersect("grams", grams)) / F.size(grams))
-    confirmed = (F.col("probability") >= model.min_probability) & (F.col("similarity") >= min_similarity)
+    is_likely = (F.col("predicted") != UNKNOWN) & (F.col("probability") >= model.min_probability)
+    confirmed = is_likely & (F.col("similarity") >= min_similarity)
     return (
         _with_words(_paragraphs(docs, separator))
         .withColumn("known", computed_once(_among(_grams(), list(model.weights))))
@@ -103,7 +110,9 @@ def find_notices(docs: DataFrame, model: LicenseModel, separator: str = "\n", mi
         .withColumn("predicted", predicted)
         .where(F.col("predicted") != NONE)
         .withColumn("grams", computed_once(_grams()))
-        .withColumns({"probability": probability, "similarity": F.coalesce(F.array_max(contained), F.lit(0.0))})
+        .withColumn("similarity", computed_once(F.array_max(contained)))
+        .where(F.col("similarity") >= min_similarity / 2)
+        .withColumn("probability", probability)
         .select("doc_id", "paragraph_no", "predicted", "probability", "similarity", confirmed.alias("confirmed"))
         .withColumn("family", F.when(F.col("confirmed"), F.col("predicted")).otherwise(UNKNOWN))
     )
@@ -192,7 +201,10 @@ def _examples(families: Mapping[str, notices.Family], count: int) -> Iterator[tu
     for name, family in {UNKNOWN: notices.Family(tuple(strange), tuple(invented)), **families}.items():
         yield from ((name, varied(notice(family))) for _ in range(count * (1 + (name == UNKNOWN))))
     yield from ((NONE, varied(chance.choice(notices.NEAR_MISSES))) for _ in range(2 * count))
-    yield from ((NONE, varied("")) for _ in range(count))
+    # No single word makes a notice, least of all a name that is also an ordinary word.
+    names = [name for family in families.values() for name in _wordings(family) if name not in family.passages]
+    words = sorted({word for name in names for word in name.replace("-", " ").split()})
+    yield from ((NONE, varied(word)) for word in words for _ in range(count // 20))
 
 
 def _calibrate(logits: np.ndarray, targets: np.ndarray, precision: float) -> tuple[float, float]:
