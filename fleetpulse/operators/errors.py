@@ -108,15 +108,13 @@ def error_precursors(entries: DataFrame, seconds: int = 300) -> DataFrame:
 def components_failing_together(entries: DataFrame) -> DataFrame:
     """Pairs of components with errors on the same host in the same minute, and how much those cells overlap.
 
-    Entries are never paired. They are reduced to one set of component names per cell, and cells with the same set
-    to one weighted row.
+    Entries are never paired. They are first reduced to one row per cell and component.
     """
     minute = period_number("log_timestamp", MINUTE).alias("minute")
-    failures = entries.where(is_error()).select("host_id", minute, "component").distinct()
-    names = F.sort_array(F.collect_list("component")).alias("names")
-    sets = materialize(failures.groupBy("host_id", "minute").agg(names).groupBy("names").count())
-    pairs = pair_counts(sets).toDF("component_a", "component_b", "cells_together")
-    cells = sets.withColumn("component", F.explode("names")).groupBy("component").sum("count")
+    failures = entries.where(is_error()).select("host_id", minute, F.col("component").alias("name")).distinct()
+    failures = materialize(failures)
+    pairs = pair_counts(failures, ["host_id", "minute"]).toDF("component_a", "component_b", "cells_together")
+    cells = failures.groupBy("name").count()
     overlap = F.col("cells_together") / (F.col("cells_a") + F.col("cells_b") - F.col("cells_together"))
     return (
         pairs.join(cells.toDF("component_a", "cells_a"), "component_a")

@@ -24,14 +24,11 @@ class AsOf(NamedTuple):
     tie_break: str
     max_age: int
 
-    def join(self, events: DataFrame, states: DataFrame, slice_rows: int = 100_000) -> DataFrame:
+    def join(self, events: DataFrame, states: DataFrame) -> DataFrame:
         """The events with their state's columns in the struct `state`, which is null if there is none.
 
-        The slices are measured first. If one holds more than `slice_rows`, as in a flood of copies, only the distinct
-        moments are sorted, and the events are joined to those afterwards.
+        Only the distinct moments are sorted, so a flood of copies fills no slice. The events are joined to those.
         """
-        if self._largest_slice(events, states) <= slice_rows:
-            return self._fill(events, states)
         moment, state_moment = [self.key, self.event_time], [self.key, self.state_time]
         winners = (F.max_by(name, self.tie_break).alias(name) for name in states.columns if name not in state_moment)
         answers = self._fill(events.select(*moment).distinct(), states.groupBy(*state_moment).agg(*winners))
@@ -41,11 +38,6 @@ class AsOf(NamedTuple):
     def _width(self) -> int:
         return SLICE_FACTOR * self.max_age
 
-    def _largest_slice(self, events: DataFrame, states: DataFrame) -> int:
-        times = events.select(self.key, self.event_time).union(states.select(self.key, self.state_time))
-        sizes = times.groupBy(self.key, period_number(self.event_time, self._width)).count()
-        return sizes.agg(F.max("count")).first()[0] or 0
-
     def _fill(self, events: DataFrame, states: DataFrame) -> DataFrame:
         offer = F.struct(*(name for name in states.columns if name != self.key)).alias("_offer")
         offered = into_slices(states, self.state_time, self._width, back=self.max_age).select(

@@ -1,56 +1,27 @@
-"""Counting how often two names occur in the same set.
+"""Counting how often two names occur in the same cell."""
 
-Only small sets are expanded into their pairs. Large ones mostly repeat each other's pairs, so a thousand of them at a
-time become a membership matrix, whose product with itself gives each pair once.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import ship_with_tasks
+from fleetpulse.plans.joins import join_back
 
-ship_with_tasks(__name__)
+_BLOCK_NAMES = 64
 
 
-def pair_counts(sets: DataFrame, small_size: int = 128, tile: int = 1024) -> DataFrame:
-    """For names `a` before `b`, the summed `count` of the sets that hold both, as `together`.
+def pair_counts(members: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """For names `a` before `b`, the number of cells that hold both, as `together`. Each `name` is in a cell once.
 
-    `sets` is a stored table with a sorted array of distinct `names` and a `count` in each row.
+    No cell is gathered. Its names are dealt into blocks of about 64, and each block meets the cell's names on its own,
+    so the pairs of a large cell are counted by many tasks.
     """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, tile):
-                yield from _products(batch.slice(start, tile), tile)
-
-    # Sets take few bytes but much work, so Spark must not gather them in a few tasks.
-    spread = sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "names")
-    is_large, later_names = F.size("names") > small_size, F.slice("names", F.col("index") + 2, small_size)
-    pairs = (
-        spread.where(~is_large)
-        .select("*", F.posexplode("names").alias("index", "a"))
-        .select("a", F.explode(later_names).alias("b"), "count")
-    )
-    if not sets.where(is_large).isEmpty():
-        pairs = pairs.union(spread.where(is_large).mapInArrow(multiply, "a string, b string, count bigint"))
-    return pairs.groupBy("a", "b").agg(F.sum("count").alias("together"))
-
-
-def _products(sets: pa.RecordBatch, tile: int) -> Iterator[pa.RecordBatch]:
-    """The pair counts of some sets, for a square of `tile` by `tile` names at a time."""
-    members = sets["names"].flatten()
-    names = pc.unique(members).sort()
-    held = np.zeros((len(names), sets.num_rows), bool)
-    held[pc.index_in(members, names), np.repeat(np.arange(sets.num_rows), sets["names"].value_lengths())] = True
-    weights = sets["count"].to_numpy().astype(float)
-    for top, left in combinations_with_replacement(range(0, len(names), tile), 2):
-        square = (held[top : top + tile] * weights) @ held[left : left + tile].T.astype(float)
-        a, b = np.nonzero(np.triu(square, top - left + 1))
-        columns = [names.take(top + a), names.take(left + b), square[a, b].astype(np.int64)]
-        yield pa.record_batch(columns, ["a", "b", "count"])
+    blocks = members.groupBy(*cell).agg(F.ceil(F.count("*") / _BLOCK_NAMES).alias("blocks"))
+    sized, block = join_back(members, blocks, cell), [*cell, "block"]
+    own = sized.select(*cell, F.pmod(F.xxhash64("name"), "blocks").alias("block"), F.col("name").alias("a"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    others = sized.select(*cell, every, F.col("name").alias("b"))
+    # Blocks take few bytes but much work, so Spark must not gather them in a few tasks.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = own.repartition(tasks, *block).join(others, block).where(F.col("a") < F.col("b"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))

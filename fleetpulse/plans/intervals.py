@@ -1,129 +1,45 @@
 """Exact counts of the values seen during each of many overlapping time intervals.
 
-The events of a key with few intervals are simply joined to those that hold them. For a crowded key that would make
-a quadratic number of rows. Its events are instead counted per value and per stretch between two interval edges. The
-counts are dealt into shards by value, so that the shards' answers add up, and the intervals into batches. A task then
-answers one batch from slices of one shard's sorted arrays.
+An interval takes the hours inside it as counts per value, which all intervals share, and single events only from the
+hours at its two ends. Both joins are on key and hour, so a key with very many events is spread over its hours.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import DAY, HOUR, MICROS
-from fleetpulse.functions.exact import quotient
-from fleetpulse.plans.running import Series, with_prior_max
-from fleetpulse.session import materialize, ship_with_tasks
+from fleetpulse.functions.clock import HOUR, period_number
 
-ship_with_tasks(__name__)
 
-# Figures over some of a facet's values: how many were seen, how many differ, and the one that was seen `most` often.
-_PARTIAL = "id bigint, facet string, values bigint, distinct bigint, most bigint, value string"
-
-
-def values_during(
-    intervals: DataFrame,
-    events: DataFrame,
-    key: str,
-    facets: Sequence[str],
-    joined_intervals: int = 100,
-    block_rows: int = 50_000,
-) -> DataFrame:
+def values_during(intervals: DataFrame, events: DataFrame, key: str, facets: Sequence[str]) -> DataFrame:
     """Per interval `id` and `facet`: the number of non-null `values`, of `distinct` ones, and the `commonest` as text.
 
     An interval holds the events of its `key` whose `time` is from its `first` through its `last`. Each facet is a
-    column of the events. Ties go to the smallest text. An interval without values has no row for that facet. A key
-    counts as crowded if it has more than `joined_intervals` intervals.
+    column of the events. Ties go to the smallest text. An interval without values has no row for that facet.
     """
-    spans = intervals.select("id", key, F.unix_micros("first").alias("start"), (F.unix_micros("last") + 1).alias("end"))
-    spans = spans.where(F.col(key).isNotNull() & (F.col("start") < F.col("end")))
-    points = events.select(key, F.unix_micros("time").alias("at"), *(F.col(facet).cast("string") for facet in facets))
-    crowded = materialize(spans.groupBy(key).count().where(F.col("count") > joined_intervals).select(key))
-    partials = _by_joining(spans.join(crowded, key, "left_anti"), points, key, facets)
-    if not crowded.isEmpty():
-        spans, points = spans.join(crowded, key), points.join(crowded, key)
-        counts = materialize(_count_per_stretch(spans, points, key, facets))
-        partials = partials.union(_by_slicing(spans, counts, key, block_rows))
-    return partials.groupBy("id", "facet").agg(
-        F.sum("values").alias("values"),
-        F.sum("distinct").alias("distinct"),
-        F.min(F.struct(-F.col("most"), "value"))["value"].alias("commonest"),
-    )
-
-
-def _by_joining(spans: DataFrame, points: DataFrame, key: str, facets: Sequence[str]) -> DataFrame:
-    """Intervals and events meet on key and day, so a key with very many events is spread over its days."""
-
-    def day(micros: str) -> Column:
-        return quotient(F.col(micros), DAY * MICROS)
-
-    return (
-        points.withColumn("day", day("at"))
-        .join(spans.withColumn("day", F.explode(F.sequence(day("start"), day("end")))), [key, "day"])
-        .where((F.col("start") <= F.col("at")) & (F.col("at") < F.col("end")))
-        .unpivot("id", list(facets), "facet", "value")
+    first_hour, last_hour, hour = period_number("first", HOUR), period_number("last", HOUR), F.col("hour")
+    spans = intervals.select("id", key, "first", "last")
+    texts = (F.col(facet).cast("string") for facet in facets)
+    points = (
+        events.select(key, "time", period_number("time", HOUR).alias("hour"), *texts)
+        .unpivot([key, "time", "hour"], list(facets), "facet", "value")
         .dropna(subset="value")
-        .groupBy("id", "facet", "value")
-        .agg(F.count("*").alias("values"))
-        .select("id", "facet", "values", F.lit(1).alias("distinct"), F.col("values").alias("most"), "value")
     )
-
-
-def _count_per_stretch(spans: DataFrame, points: DataFrame, key: str, facets: Sequence[str]) -> DataFrame:
-    """The `count` of each facet's `value` per `stretch`, which is named by the interval edge at which it starts."""
-    edges = spans.select(key, F.explode(F.array("start", "end")).alias("at")).distinct().withColumn("edge", F.col("at"))
-    rows = materialize(points.groupBy(*points.columns).count().unionByName(edges, allowMissingColumns=True))
-    timeline = Series([key], ["at", F.col("edge").isNull()], chunk=quotient(F.col("at"), HOUR * MICROS))
+    busy_hours = events.select(key, period_number("time", HOUR).alias("hour")).distinct()
+    inner = spans.join(busy_hours, key).where((first_hour < hour) & (hour < last_hour))
+    inside = points.groupBy(key, "hour", "facet", "value").count().join(inner, [key, "hour"])
+    ends = spans.withColumn("hour", F.explode(F.array_distinct(F.array(first_hour, last_hour))))
+    at_ends = points.join(ends, [key, "hour"]).where(F.col("time").between(F.col("first"), F.col("last")))
     return (
-        with_prior_max(rows, "stretch", F.col("edge"), timeline)
-        .unpivot([key, "stretch", "count"], list(facets), "facet", "value")
-        .dropna(subset=["stretch", "value"])
-        .groupBy(key, "facet", "stretch", "value")
+        inside.select("id", "facet", "value", "count")
+        .union(at_ends.select("id", "facet", "value", F.lit(1)))
+        .groupBy("id", "facet", "value")
         .agg(F.sum("count").alias("count"))
+        .groupBy("id", "facet")
+        .agg(
+            F.sum("count").alias("values"),
+            F.count("*").alias("distinct"),
+            F.min(F.struct(-F.col("count"), "value"))["value"].alias("commonest"),
+        )
     )
-
-
-def _by_slicing(spans: DataFrame, counts: DataFrame, key: str, block_rows: int) -> DataFrame:
-    def one_of(count: str, by: str) -> Column:
-        return F.pmod(F.xxhash64(by), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    block, blocks = [key, "facet", "shard", "batch"], F.ceil(F.count("*") / block_rows)
-    grid = counts.groupBy(key, "facet").agg(blocks.alias("shards"))
-    grid = materialize(grid.join(spans.groupBy(key).agg(blocks.alias("batches")), key))
-    asked = (
-        spans.join(grid, key)
-        .withColumns({"shard": each_of("shards"), "batch": one_of("batches", "id")})
-        .select(*block, "id", "start", "end")
-    )
-    known = (
-        counts.join(grid, [key, "facet"])
-        .withColumns({"shard": one_of("shards", "value"), "batch": each_of("batches")})
-        .select(*block, "stretch", "value", "count")
-    )
-    return asked.groupBy(*block).cogroup(known.groupBy(*block)).applyInArrow(_answer, _PARTIAL)
-
-
-def _answer(spans: pa.Table, counts: pa.Table) -> pa.Table:
-    """One shard's figures for one batch of intervals. Intervals that cover the same slice are worked out once."""
-    counts = counts.sort_by("stretch")
-    values = pc.unique(counts["value"]).sort()
-    codes = pc.index_in(counts["value"], values).to_numpy().astype(np.intp)
-    weights = counts["count"].to_numpy().astype(float)
-    bounds = np.searchsorted(counts["stretch"].to_numpy(), np.c_[spans["start"].to_numpy(), spans["end"].to_numpy()])
-    is_filled = bounds[:, 0] < bounds[:, 1]
-    slices, slice_of_span = np.unique(bounds[is_filled], axis=0, return_inverse=True)
-    figures = np.zeros((4, len(slices)), np.int64)
-    for number, (start, end) in enumerate(slices):
-        seen = np.bincount(codes[start:end], weights[start:end]).astype(np.int64)
-        figures[:, number] = seen.sum(), np.count_nonzero(seen), seen.max(), seen.argmax()
-    total, distinct, most, commonest = (figure[slice_of_span] for figure in figures)
-    answered = spans.select(["id", "facet"]).filter(is_filled)
-    names = ["id", "facet", "values", "distinct", "most", "value"]
-    return pa.table([*answered.columns, total, distinct, most, values.take(commonest)], names)

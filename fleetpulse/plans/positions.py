@@ -16,19 +16,22 @@ _INDEX_BITS = 33
 
 
 class RowNumbers:
-    """Numbers for rows that are cached or checkpointed, and so fall into the same partitions whenever they are read."""
+    """Numbers for rows that fall into the same partitions whenever they are read. Other rows raise an error."""
 
     def __init__(self, rows: DataFrame, slot: Column | None = None):
         self._rows = rows.withColumn("_slot", F.monotonically_increasing_id() if slot is None else slot)
         sizes = dict(self._rows.groupBy(F.shiftright("_slot", _INDEX_BITS)).count().collect())
-        self._before = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
+        self._before = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0))
         self.count = sum(sizes.values())
 
     def assign(self, name: str, first: int = 1) -> DataFrame:
         """The rows with `first`, `first + 1` and so on in the column `name`."""
-        before = F.from_json(F.lit(str(self._before)), "array<bigint>")[F.shiftright("_slot", _INDEX_BITS).cast("int")]
-        index = F.col("_slot").bitwiseAND(2**_INDEX_BITS - 1)
-        return self._rows.withColumn(name, before + index + first).drop("_slot")
+        before = F.from_json(F.lit(str(self._before)), "array<bigint>")
+        partition = F.shiftright("_slot", _INDEX_BITS).cast("int")
+        number = F.get(before, partition) + F.col("_slot").bitwiseAND(2**_INDEX_BITS - 1)
+        moved = F.raise_error("The rows changed partitions after they were counted. Write or checkpoint them first.")
+        checked = F.when(number < F.get(before, partition + 1), number + first).otherwise(moved)
+        return self._rows.withColumn(name, checked).drop("_slot")
 
 
 def with_positions(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -8,6 +8,7 @@ from io import StringIO
 from itertools import combinations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import HOUR, instant, period_number, plus_seconds
@@ -17,7 +18,7 @@ from fleetpulse.plans.as_of import AsOf
 from fleetpulse.plans.cooccurrence import pair_counts
 from fleetpulse.plans.intervals import values_during
 from fleetpulse.plans.joins import join_back
-from fleetpulse.plans.positions import with_positions
+from fleetpulse.plans.positions import RowNumbers, with_positions
 from fleetpulse.plans.running import Series, with_prior_sum
 from fleetpulse.plans.slices import Timeline
 from fleetpulse.queries.catalog import all_queries
@@ -120,8 +121,7 @@ def test_a_key_that_holds_every_row_is_shared_between_tasks(hot_key, shape):
     assert max(Counter(task for _, _, task in found).values()) < len(found) / 4
 
 
-@pytest.mark.parametrize("slice_rows", [1, 10_000], ids=["by moments", "directly"])
-def test_an_as_of_join_finds_the_latest_fresh_state(spark, slice_rows):
+def test_an_as_of_join_finds_the_latest_fresh_state(spark):
     data = awkward_tables()
 
     def latest(event):
@@ -130,15 +130,12 @@ def test_an_as_of_join_finds_the_latest_fresh_state(spark, slice_rows):
         return max(((m["metric_timestamp"], m["id"], m.get("load_average")) for m in fresh), default=(None,) * 3)
 
     tables = (frame(spark, table, data[table]) for table in (LOG_ENTRIES, SYSTEM_METRICS))
-    joined = AsOf("host_id", "log_timestamp", "metric_timestamp", "id", max_age=120).join(*tables, slice_rows)
+    joined = AsOf("host_id", "log_timestamp", "metric_timestamp", "id", max_age=120).join(*tables)
     found = joined.select("id", "state.metric_timestamp", F.col("state.id").alias("sample"), "state.load_average")
     assert sorted(rows(found)) == sorted((event["id"], *latest(event)) for event in data[LOG_ENTRIES])
 
 
-@pytest.mark.parametrize(
-    "limits", [(0, 7), (0, 10_000), (10_000, 10_000)], ids=["many blocks", "one block", "plain join"]
-)
-def test_values_during_overlapping_intervals_equal_a_plain_count(spark, limits):
+def test_values_during_overlapping_intervals_equal_a_plain_count(spark):
     chance = random.Random(5)
 
     def moment():
@@ -162,17 +159,34 @@ def test_values_during_overlapping_intervals_equal_a_plain_count(spark, limits):
         frame(spark, LOG_ENTRIES, events).withColumnRenamed("log_timestamp", "time"),
         "component",
         ["message", "user_id"],
-        *limits,
     )
     assert_same_rows(rows(found), expected)
 
 
-@pytest.mark.parametrize("limits", [(4, 7), (1, 1000), (1000, 1000)], ids=["both ways", "one matrix", "expanded"])
-def test_pair_counts_equal_a_plain_count(spark, limits):
-    chance, names = random.Random(5), ["", "ｚ", "𝒳", *(f"Search-{number}" for number in range(27))]
-    sets = [(sorted(chance.sample(names, chance.randint(1, 12))), chance.choice([1, 2, 2**40 + 1])) for _ in range(200)]
-    expected = Counter()
-    for members, count in sets:
-        expected.update(dict.fromkeys(combinations(members, 2), count))
-    found = pair_counts(spark.createDataFrame(sets, "names array<string>, count bigint"), *limits)
+def test_many_long_intervals_of_one_key_are_counted_exactly(hot_key):
+    starts = hot_key.where(F.col("id") % 97 == 0).select("id", "key", F.col("time").alias("first"))
+    spans = starts.withColumn("last", plus_seconds("first", 3000 * 60))
+    found = values_during(spans, hot_key.withColumn("digit", F.col("id") % 10), "key", ["digit"])
+    total = hot_key.count()
+    expected = [(id, min(3001, total - id), 10) for id in range(0, total, 97)]
+    assert sorted(rows(found.select("id", "values", "distinct"))) == expected
+
+
+def test_pair_counts_equal_a_plain_count_with_one_cell_that_holds_a_third_of_the_rows(spark):
+    chance, names = random.Random(5), sorted(["", "ｚ", "𝒳", *(f"Search-{number}" for number in range(400))])
+    cells = [names, *(sorted(chance.sample(names[::14], chance.randint(1, 12))) for _ in range(120))]
+    expected = Counter(pair for members in cells for pair in combinations(members, 2))
+    members = [(number, name) for number, cell in enumerate(cells) for name in cell]
+    found = pair_counts(spark.createDataFrame(members, "cell int, name string"), ["cell"])
     assert sorted(rows(found)) == sorted((*pair, count) for pair, count in expected.items())
+
+
+def test_rows_that_change_partitions_after_they_were_counted_are_not_numbered(spark, tmp_path):
+    def more_each_time(batches):
+        with open(tmp_path / "runs", "ab") as runs:
+            runs.write(b".")
+            yield from list(batches) * runs.tell()
+
+    numbers = RowNumbers(spark.range(3, numPartitions=1).mapInArrow(more_each_time, "id bigint"))
+    with pytest.raises(PySparkException, match="changed partitions"):
+        numbers.assign("number").collect()
