@@ -1,13 +1,11 @@
 """Models learnt from the entries themselves: the level that a message deserves, and tomorrow's volume."""
 
-from collections import Counter
 from datetime import datetime
-from statistics import median
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import DAY, HOUR, instant, period_number, plus_seconds
@@ -22,9 +20,10 @@ LEVELS = ("INFO", "WARN", "ERROR", "DEBUG")
 _WORDING = ["text", "component"]
 _HASHED_FEATURES = 2**16
 
-# In a forecast each day weighs this much of the day after it; beyond `_MEMORY_DAYS` that is less than a millionth.
+# In a forecast each day weighs this much of the day after it.
 _DAILY_WEIGHT = 0.8
-_MEMORY_DAYS = 62
+# Growth is damped by adding this to the variance of the days' ages, so that a short history shows little of it.
+_GROWTH_DAMPING = 0.5
 # A component's own daily rhythm outweighs the fleet's once it has more than this many weighted entries to show.
 _FLEET_WEIGHT = 5000
 
@@ -67,7 +66,7 @@ def _with_features(texts: DataFrame) -> DataFrame:
 def forecast_volume(entries: DataFrame, day_start: datetime) -> DataFrame:
     """Each component's expected entries in the 24 hours from `day_start`, a full hour, learnt from earlier entries.
 
-    The forecast is the component's recent daily volume, carried forward at the fleet's rate of growth and spread
+    The forecast is the component's recent share of the fleet's volume, carried forward at its growth and spread
     over the hours by a blend of its own rhythm and the fleet's. Beside it stand the actual count and the count of the
     day before, against which floods and silences show.
     """
@@ -78,9 +77,11 @@ def forecast_volume(entries: DataFrame, day_start: datetime) -> DataFrame:
         .groupBy("component", (-F.floor(offset / 24)).alias("age"), F.pmod(offset, F.lit(24)).cast("int").alias("slot"))
         .count()
     )
-    fleet_hours = counts.where(age.between(1, _MEMORY_DAYS)).groupBy("age", "slot").agg(F.sum("count")).collect()
-    days_learnt, fleet_rhythm = _fleet_pattern(fleet_hours)
     weighted = F.sum(F.when(age > 0, count * F.pow(F.lit(_DAILY_WEIGHT), age)))
+    fleet_slots = dict(counts.where(age > 0).groupBy("slot").agg(weighted).collect())
+    fleet_volume = sum(fleet_slots.values()) or 1.0
+    fleet_rhythm = [fleet_slots.get(slot, 0.0) / fleet_volume for slot in range(24)]
+    fleet_forecast = _next_total(counts.where(age > 0).groupBy("age").agg(F.sum(count).alias("count")))
     slots = counts.groupBy("component", "slot").agg(
         F.sum(F.when(age == 0, count)).alias("actual"),
         F.sum(F.when(age == 1, count)).alias("previous"),
@@ -98,19 +99,22 @@ def forecast_volume(entries: DataFrame, day_start: datetime) -> DataFrame:
             plus_seconds(instant(day_start), F.col("slot") * HOUR).alias("hour"),
             or_zero("actual").alias("actual_entries"),
             or_zero("previous").alias("previous_day_entries"),
-            (F.col("volume") / days_learnt * rhythm).alias("forecast_entries"),
+            (F.col("volume") / fleet_volume * fleet_forecast * rhythm).alias("forecast_entries"),
         )
     )
 
 
-def _fleet_pattern(fleet_hours: list[tuple[int, int, int]]) -> tuple[float, list[float]]:
-    """How many forecast days the weighted history amounts to, given the growth since, and each hour's share."""
-    days, slots = Counter(), Counter()
-    for age, slot, count in sorted(fleet_hours):
-        days[age] += count
-        slots[slot] += count * _DAILY_WEIGHT**age
-    # The median over all pairs of days is not misled by an outage, a flood or a first day that began late.
-    rates = [(days[new] / days[old]) ** (1 / (old - new)) for new in days for old in days if new < old <= 14]
-    growth = median(rates) if len(rates) > 3 else 1.0
-    days_learnt = sum((_DAILY_WEIGHT / growth) ** age for age in days)
-    return days_learnt or 1.0, [slots[slot] / (slots.total() or 1.0) for slot in range(24)]
+def _next_total(days: DataFrame) -> float:
+    """The `count` at `age` 0 on an exponential trend through all days.
+
+    A day weighs by its age and by its entries, so an outage, a first day that began late or a stray date says little.
+    """
+    age, size = F.col("age"), F.log("count")
+    weight = F.col("count") * F.pow(F.lit(_DAILY_WEIGHT), age)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    slope = (mean(age * size) - mean(age) * mean(size)) / (mean(age * age) - mean(age) ** 2 + _GROWTH_DAMPING)
+    # The trend is followed for one day past the last that has entries, however long ago that was.
+    return days.agg(F.exp(mean(size) + slope * (F.min(age) - 1 - mean(age)))).first()[0] or 0.0

@@ -19,33 +19,26 @@ Point = tuple[float, ...]
 _SCALE = 10**9
 
 
-def kmeans(
-    rows: DataFrame,
-    axes: Sequence[str],
-    k: int,
-    order: Sequence[str],
-    max_iterations: int = 20,
-    min_gain: float = 0.005,
-) -> DataFrame:
+def kmeans(rows: DataFrame, axes: Sequence[str], k: int, order: Sequence[str], min_gain: float = 0.005) -> DataFrame:
     """Add `cluster` and its `centre`, an array. There are `k` clusters unless there are fewer distinct points.
 
     The result is never worse than cutting the rows into `k` equal groups along `order`, as that is where it starts.
-    It stops once an iteration lowers the summed squared distance by less than the share `min_gain`.
+    It runs until an iteration lowers the summed squared distance by less than the share `min_gain`.
     """
     points = with_positions(rows, *order)
     size, larger = divmod(points.count(), k)
     ends = [size * group + min(group, larger) for group in range(1, k)]
     first_cut = sum(((F.col("position") > end).cast("int") for end in ends), F.lit(0))
     centres, _ = _means(points, axes, first_cut, F.lit(0.0))
-    previous_cost, iteration = None, 0
+    previous_cost = None
     while centres:
         distances = _distances(axes, centres)
         means, cost = _means(points, axes, _nearest(distances), F.array_min(distances))
         outlier = _farthest(points, axes, means) if len(means) < k else None
         settled = previous_cost is not None and previous_cost - cost <= min_gain * previous_cost
-        if outlier is None and (settled or iteration >= max_iterations):
+        if outlier is None and settled:
             break
-        centres, previous_cost, iteration = means + [outlier] if outlier else means, cost, iteration + 1
+        centres, previous_cost = means + [outlier] if outlier else means, cost
     centres = centres or [(0.0,) * len(axes)]
     table = F.array(*(F.array(*map(F.lit, centre)) for centre in centres))
     clustered = points.drop("position").withColumn("cluster", _nearest(_distances(axes, centres)))
