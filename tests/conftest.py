@@ -35,6 +35,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def typical() -> str:
     """A dataset of ordinary traffic."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the dataset sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
