@@ -151,7 +151,7 @@ def create_store(run: Run) -> None:
 
 @_command("--store", "--logs?", "--prefix?")
 def ingest_logs(run: Run) -> None:
-    """Load the finished log files that the store has not taken in yet."""
+    """Load the complete lines of log files that the store has not taken in yet."""
     ingest.ingest_log_files(run.store, run.log_root, run.now, run.prefix)
 
 
@@ -219,8 +219,8 @@ def merge_findings(run: Run) -> None:
 
 @_command("--store", "--as-of?")
 def raise_resource_issues(run: Run) -> None:
-    """Enter the CPU, memory and disk breaches of the hours since the last run into the issue ledger."""
-    ledger.raise_resource_issues(run.store, run.store.read(SYSTEM_METRICS), run.as_of, run.thresholds)
+    """Enter the CPU, memory and disk breaches of finished hours, late ones too, into the issue ledger."""
+    ledger.raise_stored_resource_issues(run.store, run.as_of, run.thresholds)
 
 
 @_command("--store", "--source")
@@ -260,10 +260,16 @@ def feeds_to_reports(run: Run) -> None:
     feeds_to_daily_health(*feeds, run.store, run.as_of, run.prefix, run.rules)
 
 
-@_command("--store", "--as-of?")
+@_command("--store")
 def refresh_rollup(run: Run) -> None:
-    """Add the entries that were stored up to the end of yesterday to the hourly summary."""
-    rollup.refresh_hourly_rollup(run.store, run.store.read(LOG_ENTRIES), run.as_of.date() - timedelta(days=1))
+    """Add the entries that were stored since the last refresh to the hourly summary."""
+    rollup.refresh_hourly_rollup(run.store)
+
+
+@_command("--store")
+def refresh_fields(run: Run) -> None:
+    """Add the name=value fields of the entries that were stored since the last refresh to message_fields."""
+    upkeep.refresh_message_fields(run.store)
 
 
 @_command("--store", "--as-of?")
@@ -280,9 +286,9 @@ def compact(run: Run) -> None:
 
 
 @_command("--store")
-def export_database(run: Run) -> None:
-    """Copy the four monitoring tables to the configured database."""
-    exchange.export_tables(run.store.snapshot(), run.database)
+def sync_database(run: Run) -> None:
+    """Bring the four monitoring tables in the configured database up to date."""
+    exchange.sync_tables(run.store.snapshot(), run.database)
 
 
 @_command("--store", "--table?")
@@ -298,7 +304,8 @@ def show(run: Run) -> None:
 @_command("--query", "--source", "--output?", "--as-of?")
 def run_query(run: Run) -> None:
     """Run one named query over Parquet tables or a store, and show its first rows or write all of them as Parquet."""
-    result = all_queries()[run.options.query].run_at(run.spark, run.options.source, run.as_of)
+    settings = {"as_of": run.as_of, "rules": run.rules, "thresholds": run.thresholds, "database": run.settings.database}
+    result = all_queries()[run.options.query].run_with(run.spark, run.options.source, **settings)
     if run.options.output:
         result.write.parquet(run.options.output)
     else:

@@ -9,10 +9,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import HOUR, period_end, period_number, period_start, plus_seconds, utc_date
+from fleetpulse.functions.clock import HOUR, period_number, plus_seconds, utc_date
 from fleetpulse.sources.manifest import Partitions
 from fleetpulse.sources.store import Transaction
-from fleetpulse.tables import Table
+from fleetpulse.tables import Table, host_bucket
 
 # A filter of this many time ranges is still short enough for Parquet to skip files by.
 _MAX_RANGES = 16
@@ -21,15 +21,12 @@ _MAX_RANGES = 16
 class Touched:
     """The times at which a batch may change stored rows: in each clock hour, from its first row to its last.
 
-    Those stretches are widened by `margin` seconds, or to `whole_hours`. One row per hour is collected, however large
-    the batch is, and only once there are stored rows to pick from.
+    Those stretches are widened by `margin` seconds. One row per hour is collected, however large the batch is, and
+    only once there are stored rows to pick from.
     """
 
-    def __init__(
-        self, txn: Transaction, batch: DataFrame, time: Column | str, margin: int = 0, whole_hours: bool = False
-    ):
-        self._txn, self._batch, self._time = txn, batch, time
-        self._margin, self._whole_hours = margin, whole_hours
+    def __init__(self, txn: Transaction, batch: DataFrame, time: Column | str, margin: int = 0):
+        self._txn, self._batch, self._time, self._margin = txn, batch, time, margin
 
     def days(self, table: Table) -> Partitions:
         """The table's partitions for these times. A table that is still empty is taken whole."""
@@ -79,15 +76,37 @@ class Touched:
     def _stretches(self) -> list[Row]:
         """In time order: each one's `start` and exclusive `end` in microseconds, and its first and last date."""
         first, last = F.min(self._time), F.max(self._time)
-        if self._whole_hours:
-            start, end = period_start(first, HOUR), F.unix_micros(period_end(last, HOUR))
-        else:
-            start, end = plus_seconds(first, -self._margin), F.unix_micros(plus_seconds(last, self._margin)) + 1
+        start, end = plus_seconds(first, -self._margin), F.unix_micros(plus_seconds(last, self._margin)) + 1
         days = F.array(utc_date(start), utc_date(F.timestamp_micros(end - 1))).cast("array<string>")
         hours = self._batch.groupBy(period_number(self._time, HOUR))
         return sorted(hours.agg(F.unix_micros(start).alias("start"), end.alias("end"), days.alias("days")).collect())
 
 
+class TouchedHosts:
+    """For tables that are partitioned by day and host bucket: each bucket's rows from its first new moment on.
+
+    That moment is moved back by `margin` seconds. Buckets without a new row are neither read nor rewritten.
+    """
+
+    def __init__(self, txn: Transaction, batch: DataFrame, time: str, margin: int = 0):
+        self._txn, self._batch, self._first = txn, batch, plus_seconds(F.min(time), -margin)
+
+    def partitions(self, table: Table) -> set[str]:
+        stored = (partition.split("_") for partition in set(self._txn.partitions(table)))
+        return {f"{day}_{hosts}" for day, hosts in stored if hosts in self._starts and day >= self._starts[hosts].day}
+
+    def read(self, table: Table, time: str) -> DataFrame:
+        partitions = self.partitions(table)
+        stored = table.shaped(self._txn.read(table, partitions))
+        return stored.where(F.col(time) >= _moment(min(self._starts.values()).start)) if partitions else stored
+
+    @cached_property
+    def _starts(self) -> dict[str, Row]:
+        start, day = F.unix_micros(self._first).alias("start"), utc_date(self._first).cast("string").alias("day")
+        buckets = self._batch.groupBy(host_bucket().alias("hosts")).agg(start, day).select("start", "day", "hosts")
+        return {row.hosts: row for row in buckets.collect()}
+
+
 def _moment(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 

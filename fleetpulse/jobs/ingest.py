@@ -1,11 +1,10 @@
 """Loading raw log lines and host samples into the store. What does not fit is quarantined with its reason.
 
-Raw rows are numbered first, and then parsed and written in a single pass. So a rejected row leaves a gap in the ids.
+Raw rows are numbered by their position, and then parsed and written in a single pass. So the ids have gaps.
 """
 
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +16,8 @@ from fleetpulse.operators.detection import findings_from, tally
 from fleetpulse.operators.ledger import merge_issues
 from fleetpulse.operators.parsing import classify_lines, is_application_log
 from fleetpulse.operators.samples import classify_samples
-from fleetpulse.operators.validation import accepted, rejected
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
-from fleetpulse.sources.log_files import LogFile, LogFolders
+from fleetpulse.sources.log_tail import GrowingLogs
 from fleetpulse.sources.manifest import Load
 from fleetpulse.sources.store import Store, Transaction
 from fleetpulse.tables import (
@@ -36,7 +34,10 @@ from fleetpulse.tables import (
 SEEN_LINES = Table(
     "seen_lines", fields("host_id bigint, file_name string, line_no bigint, polled_at timestamp"), by_day("polled_at")
 )
-LOADED_FILES = Table("loaded_files", fields("host_id bigint, file_name string, file_size bigint"))
+FILE_POSITIONS = Table(
+    "file_positions",
+    fields("host_id bigint, path string, size bigint, modified bigint, offset bigint, fingerprint string"),
+)
 BACKLOG_FINDINGS = Table(
     "backlog_findings",
     fields(
@@ -46,35 +47,60 @@ BACKLOG_FINDINGS = Table(
 )
 
 
-def append_lines(txn: Transaction, lines: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Append the lines, each with its `id`, that fit the entry table. Returns all of them, classified."""
-    classified = _raw_only_if_rejected(classify_lines(lines), ["line"])
-    return _append_checked(txn, classified, LOG_ENTRIES, REJECTED_LINES, loaded_at)
-
-
 def append_new_lines(txn: Transaction, batch: DataFrame, loaded_at: datetime) -> DataFrame:
     """Append, once each, a collector's lines that the store has not seen before. Returns their entries."""
     unseen = take_unseen(txn, txn.with_new_ids(LOG_ENTRIES, batch), SEEN_LINES, "polled_at")
     once_each = unseen.groupBy(*batch.columns).agg(F.min("id").alias("id"))
-    return accepted(append_lines(txn, once_each, loaded_at))
+    return _append_lines(txn, classify_lines(once_each), loaded_at)
+
+
+def take_file_lines(
+    txn: Transaction, logs: GrowingLogs, listing: DataFrame, register: Table
+) -> tuple[DataFrame | None, int]:
+    """The lines completed in the listed files since their positions in `register`, if any, and their size in bytes.
+
+    The positions move on with the transaction. That of a file which is not listed stays, as it may come back.
+    """
+    positions = register.shaped(txn.read(register))
+    advanced = logs.advance(listing, positions)
+    files, new_bytes = advanced.agg(F.count("*"), F.sum(F.col("offset") - F.col("start"))).first()
+    if files:
+        txn.replace(register, positions.join(advanced, "path", "left_anti").unionByName(register.shaped(advanced)))
+    return (logs.lines(advanced, new_bytes), new_bytes) if new_bytes else (None, 0)
+
+
+def append_file_lines(txn: Transaction, logs: GrowingLogs, listing: DataFrame, loaded_at: datetime) -> DataFrame | None:
+    """Append the complete lines that no loader or monitor has taken from the listed files. Returns their entries.
+
+    LF, CRLF and a lone CR end a line. Bytes that vanished before they could be read are reported in the quarantine.
+    """
+    lines, new_bytes = take_file_lines(txn, logs, listing, FILE_POSITIONS)
+    if lines is None:
+        return None
+    text = F.col("text")
+    parts = F.when(text.contains("\r"), F.split(F.regexp_replace(text, r"\r\z", ""), "\r")).otherwise(F.array(text))
+    numbered = (
+        lines.withColumnRenamed("line", "text")
+        .select("host_id", "file_name", "place", "unread_bytes", F.posexplode(parts).alias("part", "line"))
+        .withColumn("id", F.col("place") + F.col("part") + txn.reserve_ids(LOG_ENTRIES, new_bytes))
+        .withColumn("line_no", F.lit(None).cast("bigint"))
+    )
+    reason = F.coalesce(F.concat(F.lit("unread_bytes: "), F.col("unread_bytes").cast("string")), "reject_reason")
+    classified = classify_lines(numbered).withColumn("reject_reason", reason).drop("place", "part", "unread_bytes")
+    return _append_lines(txn, classified, loaded_at)
 
 
 def append_samples(txn: Transaction, samples: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Append the samples, each with its `id`, that fit the metric table. Returns all of them, classified."""
+    """Append the raw samples that fit the metric table. Returns their metrics."""
     readings = [name for name in HOST_SAMPLES.columns if name not in SYSTEM_METRICS.columns]
-    classified = _raw_only_if_rejected(classify_samples(samples), readings)
+    classified = _raw_only_if_rejected(classify_samples(txn.with_new_ids(SYSTEM_METRICS, samples)), readings)
     return _append_checked(txn, classified, SYSTEM_METRICS, REJECTED_SAMPLES, loaded_at)
 
 
 def ingest_log_files(store: Store, root: str, loaded_at: datetime, prefix: str = DEFAULT_PREFIX) -> None:
-    """Load the finished log files under `root` that the store has not taken in yet."""
-    folders = LogFolders(store.spark, root, prefix)
-
-    def change(txn: Transaction) -> None:
-        if files := _not_loaded(txn, folders.files()):
-            _append_files(txn, folders.read(files), loaded_at)
-
-    store.commit(change)
+    """Load the log files under `root` from where each was left. A half-written line waits for the next run."""
+    logs = GrowingLogs(store.spark, root, prefix)
+    store.commit(lambda txn: append_file_lines(txn, logs, logs.listing(), loaded_at))
 
 
 def catch_up(
@@ -82,13 +108,14 @@ def catch_up(
 ) -> None:
     """Start monitoring on a backlog: load each host's newest file, evaluate it as one scope, and update the ledger.
 
-    The findings are kept in `backlog_findings`. A file that is in already is neither stored nor evaluated again.
+    The findings are kept in `backlog_findings`. Lines that are in already are neither stored nor evaluated again.
     """
-    folders = LogFolders(store.spark, root, prefix)
+    logs = GrowingLogs(store.spark, root, prefix)
+    last_by_name = F.max_by(F.struct("*"), F.substring_index("path", "/", -1)).alias("file")
+    newest = logs.listing().groupBy("host_id").agg(last_by_name).select("file.*")
 
     def change(txn: Transaction) -> None:
-        if files := _not_loaded(txn, folders.newest_files()):
-            entries = _append_files(txn, folders.read(files), started_at)
+        if (entries := append_file_lines(txn, logs, newest, started_at)) is not None:
             findings = txn.cached(_evaluate_hosts(entries, rules).withColumn("detected_at", instant(started_at)))
             txn.append(BACKLOG_FINDINGS, findings)
             save_open_issues(txn, merge_issues(read_open_issues(txn), findings, F.col("host_id")))
@@ -98,19 +125,20 @@ def catch_up(
 
 def backfill_lines(store: Store, lines: DataFrame, loaded_at: datetime, prefix: str = DEFAULT_PREFIX) -> None:
     """Load a batch of a collector's lines. Those that this or a stream has brought before are left out."""
-    store.commit(lambda txn: append_new_lines(txn, txn.cached(lines.where(is_application_log(prefix))), loaded_at))
+    store.commit(lambda txn: append_new_lines(txn, lines.where(is_application_log(prefix)), loaded_at))
 
 
 def backfill_samples(store: Store, samples: DataFrame, loaded_at: datetime) -> None:
     """Load one batch of raw samples. Samples have no key, so a batch is recognised by a checksum of its content."""
-
-    def change(txn: Transaction) -> None:
-        append_samples(txn, txn.with_new_ids(SYSTEM_METRICS, txn.cached(HOST_SAMPLES.shaped(samples))), loaded_at)
-
+    samples = HOST_SAMPLES.shaped(samples)
     row_hash = F.xxhash64(*(part for name in HOST_SAMPLES.columns for part in (F.col(name), F.col(name).isNull())))
     rows, checksum = samples.agg(F.count("*"), F.sum(wide(row_hash))).first()
     if rows:
-        store.commit(change, Load(f"samples:{rows}:{checksum}"))
+        store.commit(lambda txn: append_samples(txn, samples, loaded_at), Load(f"samples:{rows}:{checksum}"))
+
+
+def _append_lines(txn: Transaction, classified: DataFrame, loaded_at: datetime) -> DataFrame:
+    return _append_checked(txn, _raw_only_if_rejected(classified, ["line"]), LOG_ENTRIES, REJECTED_LINES, loaded_at)
 
 
 def _raw_only_if_rejected(classified: DataFrame, raw: list[str]) -> DataFrame:
@@ -121,25 +149,7 @@ def _append_checked(
     txn: Transaction, classified: DataFrame, table: Table, quarantine: Table, loaded_at: datetime
 ) -> DataFrame:
     stamped = classified.withColumn("created_at", instant(loaded_at))
-    written = txn.append_now(table, stamped, where=F.col("reject_reason").isNull())
-    txn.append(quarantine, rejected(written))
-    return written
-
-
-def _not_loaded(txn: Transaction, files: list[LogFile]) -> list[LogFile]:
-    loaded = txn.read(LOADED_FILES)
-    if not files or not txn.partitions(LOADED_FILES):
-        return files
-    listing = txn.store.spark.createDataFrame(pa.table(list(zip(*files)), names=["host_id", "file_name", "path"]))
-    return [LogFile(*row) for row in listing.join(loaded, ["host_id", "file_name"], "left_anti").collect()]
-
-
-def _append_files(txn: Transaction, lines: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Append the lines of whole files, register those files as loaded, and return their entries."""
-    numbered = txn.with_new_ids(LOG_ENTRIES, txn.cached(lines)).withColumn("line_no", F.lit(None).cast("bigint"))
-    classified = append_lines(txn, numbered, loaded_at)
-    txn.append(LOADED_FILES, classified.select(*LOADED_FILES.columns).distinct())
-    return accepted(classified)
+    return txn.append_now(table, stamped, where=F.col("reject_reason").isNull(), otherwise=quarantine)
 
 
 def _evaluate_hosts(entries: DataFrame, rules: Rules) -> DataFrame:

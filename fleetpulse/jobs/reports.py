@@ -15,8 +15,8 @@ from fleetpulse.operators.health import daily_health
 from fleetpulse.operators.report import health_report, report_text
 from fleetpulse.settings import Rules
 from fleetpulse.sources.dataset import TableSource
-from fleetpulse.sources.manifest import Load, partition_of
-from fleetpulse.sources.store import Snapshot, Store, Transaction
+from fleetpulse.sources.manifest import Load
+from fleetpulse.sources.store import Store, Transaction
 from fleetpulse.tables import HEALTH_REPORTS, ISSUES, LOG_ENTRIES, SYSTEM_METRICS, Table
 
 _DAILY_REPORTS = "daily_reports"
@@ -42,20 +42,15 @@ def refresh_daily_reports(store: Store, as_of: datetime, since: date | None = No
     Only those days are read. A day whose entries have expired keeps the report that it has.
     """
     now = store.snapshot()
-    last_version = now.last_load(_DAILY_REPORTS) or 0
-    reported = store.snapshot(last_version if not since and store.manifests.has(last_version) else 0)
+    reported = 0 if since else now.last_load(_DAILY_REPORTS) or 0
+    grown = {day for table in (LOG_ENTRIES, SYSTEM_METRICS) for day in now.partitions(table, after=reported)}
     first_day = max(since or date.min, first_unexpired_day(now)).isoformat()
-    if days := {day for day in _days_added(reported, now) if day >= first_day}:
+    if days := {day for day in grown if day >= first_day}:
         inputs = now.read(LOG_ENTRIES, days), now.read(SYSTEM_METRICS, days)
         load = None if since else Load(_DAILY_REPORTS, now.version)
         store.commit(lambda txn: upsert_daily_reports(txn, *inputs, as_of, rules), load)
 
 
-def _days_added(before: Snapshot, after: Snapshot) -> set[str]:
-    names = LOG_ENTRIES.name, SYSTEM_METRICS.name
-    return {partition_of(path) for name in names for path in set(after.paths(name)).difference(before.paths(name))}
-
-
 def publish_analyses(source: TableSource, as_of: datetime, output: Store) -> DataFrame:
     """Write the eight standing analyses to `output`, replacing its earlier results all at once.
 

@@ -1,73 +1,66 @@
-"""An hourly summary of the entries, kept current load by load so that trend queries need not scan them again.
+"""An hourly summary of the stored entries, kept current load by load so that trend queries need not scan them again.
 
-A load is all the entries stored on one date; those with no `created_at` make one more. Late entries come in a later
-load and correct the hours that they belong to.
+Late entries come in a later load and correct the hours that they belong to. A row's `loads` counts the dates on which
+its entries were stored; entries with no `created_at` make one more.
 """
 
-from datetime import date, datetime, time, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import HOUR, instant, period_start, utc_date
+from fleetpulse.functions.clock import HOUR, period_start, utc_date
 from fleetpulse.functions.exact import or_zero
 from fleetpulse.functions.messages import is_error, is_warning
-from fleetpulse.jobs.incremental import add_to
+from fleetpulse.jobs.upkeep import first_unexpired_day
+from fleetpulse.sources.manifest import Load
 from fleetpulse.sources.store import Store, Transaction
-from fleetpulse.tables import Table, by_day, fields
+from fleetpulse.tables import LOG_ENTRIES, Table, by_day, fields
 
 HOURLY_ROLLUP = Table(
     "hourly_rollup",
     fields(
         "hour timestamp, component string, entries bigint, errors bigint, warnings bigint, timed_entries bigint, "
-        "total_response_ms bigint, max_response_ms int, loads bigint"
+        "total_response_ms bigint, max_response_ms int, loads bigint, load_dates array<string>"
     ),
     by_day("hour"),
 )
-ROLLUP_LOADS = Table("hourly_rollup_loads", fields("load_date date"))
 
 
-def refresh_hourly_rollup(store: Store, entries: DataFrame, through: date | None = None) -> None:
-    """Take in the waiting loads through the given date, which must be over; without one, all, the undated one too.
+def refresh_hourly_rollup(store: Store) -> None:
+    """Take in the entries that the store has gained since the last refresh, whatever dates they carry.
 
-    The summary and the list of applied loads change together, so a repeated or interrupted refresh adds nothing twice.
+    The summary and the record of what it covers change together, so a repeated or interrupted refresh adds nothing
+    twice. A day that was compacted meanwhile is counted afresh, unless its earlier entries have expired.
     """
 
     def change(txn: Transaction) -> None:
-        applied = txn.read(ROLLUP_LOADS)
-        latest, has_undated = applied.agg(F.max("load_date"), F.count_if(F.col("load_date").isNull())).first()
-        created_at = F.col("created_at")
-        waiting = created_at >= _end_of(latest) if latest else created_at.isNotNull()
-        if through:
-            waiting &= created_at < _end_of(through)
-        elif not has_undated:
-            waiting |= created_at.isNull()
-        loads = txn.cached(_summarize_loads(entries.where(waiting)))
-        txn.append(ROLLUP_LOADS, loads.select("load_date").distinct())
-        add_to(txn, HOURLY_ROLLUP, "hour", loads.drop("load_date"), _add_up)
+        covered = txn.last_load(HOURLY_ROLLUP.name) or 0
+        if days := set(txn.partitions(LOG_ENTRIES, after=covered)):
+            afresh = {day for day in txn.rewritten(LOG_ENTRIES, covered) if day >= first_unexpired_day(txn).isoformat()}
+            entries = txn.stored.read(LOG_ENTRIES, afresh).union(txn.stored.read(LOG_ENTRIES, days - afresh, covered))
+            news = _summarize_loads(entries)
+            earlier = txn.read(HOURLY_ROLLUP, days - afresh).select(*news.columns)
+            txn.replace(HOURLY_ROLLUP, _add_up(earlier.union(news)), days)
+            txn.record(Load(HOURLY_ROLLUP.name, txn.version))
 
     store.commit(change)
 
 
-def _end_of(day: date) -> Column:
-    return instant(datetime.combine(day + timedelta(days=1), time()))
-
-
 def _summarize_loads(entries: DataFrame) -> DataFrame:
-    hour, load_date = period_start("log_timestamp", HOUR).alias("hour"), utc_date("created_at").alias("load_date")
-    return entries.groupBy(hour, "component", load_date).agg(
+    load = F.array(F.coalesce(utc_date("created_at").cast("string"), F.lit("undated"))).alias("load_dates")
+    return entries.groupBy(period_start("log_timestamp", HOUR).alias("hour"), "component", load).agg(
         F.count("*").alias("entries"),
         F.count_if(is_error()).alias("errors"),
         F.count_if(is_warning()).alias("warnings"),
         F.count("response_time").alias("timed_entries"),
         or_zero(F.sum("response_time")).alias("total_response_ms"),
         F.max("response_time").alias("max_response_ms"),
-        F.lit(1).alias("loads"),
     )
 
 
 def _add_up(partials: DataFrame) -> DataFrame:
-    sums = ("entries", "errors", "warnings", "timed_entries", "total_response_ms", "loads")
-    return partials.groupBy("hour", "component").agg(
-        *(F.sum(name).alias(name) for name in sums), F.max("max_response_ms").alias("max_response_ms")
+    totals = partials.groupBy("hour", "component").agg(
+        *(F.sum(name).alias(name) for name in ("entries", "errors", "warnings", "timed_entries", "total_response_ms")),
+        F.max("max_response_ms").alias("max_response_ms"),
+        F.array_distinct(F.flatten(F.collect_list("load_dates"))).alias("load_dates"),
     )
+    return totals.withColumn("loads", F.size("load_dates"))

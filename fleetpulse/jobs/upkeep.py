@@ -1,10 +1,11 @@
-"""Retention and compaction."""
+"""Retention, compaction, and the searchable table of message fields."""
 
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
 from fleetpulse.functions.clock import in_utc, instant, within
+from fleetpulse.operators.message_fields import MESSAGE_FIELDS, extract_fields
 from fleetpulse.settings import DEFAULT_RETENTION_DAYS
 from fleetpulse.sources.dataset import TableSource
 from fleetpulse.sources.manifest import Load
@@ -52,5 +53,18 @@ def compact(store: Store, *tables: Table, tolerated_folders: int = 4, only_new:
     store.commit(change)
 
 
+def refresh_message_fields(store: Store) -> None:
+    """Add the fields of the entries stored since the last refresh. Rewritten and expired days follow their entries."""
+
+    def change(txn: Transaction) -> None:
+        covered = txn.last_load(MESSAGE_FIELDS.name) or 0
+        days, afresh = set(txn.partitions(LOG_ENTRIES)), txn.rewritten(LOG_ENTRIES, covered)
+        entries = txn.stored.read(LOG_ENTRIES, afresh).union(txn.stored.read(LOG_ENTRIES, days - afresh, covered))
+        txn.replace(MESSAGE_FIELDS, extract_fields(entries), afresh | (set(txn.partitions(MESSAGE_FIELDS)) - days))
+        txn.record(Load(MESSAGE_FIELDS.name, txn.version))
+
+    store.commit(change)
+
+
 def _first_kept_day(as_of: datetime, days: int) -> date:
     return in_utc(as_of).date() - timedelta(days=days)

@@ -60,10 +60,9 @@ def combine_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def merge_summaries(issues: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The ledger after each key's summary has extended its open issue or opened a new one."""
-    targets = open_issues(issues).groupBy(*KEY).agg(F.max(precedence())["id"].alias("id"))
-    return _apply(issues, summaries.join(targets, KEY, "left"))
+def targets(issues: DataFrame) -> DataFrame:
+    """Per key, the `id` of the open issue that its findings go to."""
+    return open_issues(issues).groupBy(*KEY).agg(F.max(precedence())["id"].alias("id"))
 
 
 def merge_issues(issues: DataFrame, findings: DataFrame, tie_break: Column | None = None) -> DataFrame:
@@ -72,7 +71,7 @@ def merge_issues(issues: DataFrame, findings: DataFrame, tie_break: Column | Non
     An extended issue adds their counts and takes the latest one's severity, even a lower one, and description.
     Findings are reduced to one row per key before any join, so a hot key costs no more than a rare one.
     """
-    return merge_summaries(issues, summarize_findings(findings, tie_break))
+    return _apply(issues, summarize_findings(findings, tie_break).join(targets(issues), KEY, "left"))
 
 
 def resolve_issues(issues: DataFrame, requests: DataFrame) -> DataFrame:

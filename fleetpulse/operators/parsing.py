@@ -21,7 +21,7 @@ _SPACE, _NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 
 # An entry is a timestamp, a level, a bracketed component and a message, with any white space between and around.
 _ENTRY = (
-    rf"(?s)^{_SPACE}*+(?<time>{_TIMESTAMP}){_SPACE}++(?<level>[\w\p{{L}}]++){_SPACE}++"
+    rf"(?s)^{_SPACE}*+(?<time>{_TIMESTAMP}){_SPACE}++(?<level>[\w\p{{L}}\p{{N}}]++){_SPACE}++"
     rf"\[(?!\])(?<padded>{_SPACE}*+(?<trimmed>[^\]]*[^\]{_SPACE}])?{_SPACE}*+)\]{_SPACE}++"
     rf"(?<message>.*{_NOT_SPACE}){_SPACE}*+"
 )

@@ -2,7 +2,6 @@
 
 import inspect
 from collections.abc import Callable
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +27,10 @@ class Query(NamedTuple):
     run: Callable[..., DataFrame]
     sql: str | None
 
-    def run_at(self, spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-        """Run the query, at `as_of` if its result depends on the time."""
-        timing = {"as_of": as_of} if "as_of" in inspect.signature(self.run).parameters else {}
-        return self.run(spark, data_dir, **timing)
+    def run_with(self, spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
+        """Run the query with those of the settings, such as `as_of` and `rules`, that its result depends on."""
+        wanted = inspect.signature(self.run).parameters
+        return self.run(spark, data_dir, **{name: value for name, value in settings.items() if name in wanted})
 
 
 def all_queries() -> dict[str, Query]:

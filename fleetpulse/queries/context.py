@@ -2,9 +2,10 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.clock import instant
 from fleetpulse.jobs.setup import copy_tables
 from fleetpulse.session import scratch_path
 from fleetpulse.sources.dataset import Dataset, TableSource
@@ -48,7 +49,16 @@ def stored(store: Store, table: Table) -> DataFrame:
     return store.read(table).select(*table.columns)
 
 
+def stored_before(moment: datetime) -> Column:
+    """Whether an entry or sample is known to have been stored before a moment."""
+    return F.coalesce(F.col("created_at") < instant(moment), F.lit(False))
+
+
+def with_prior_ids(rows: DataFrame, issue_id: str, data_dir: str) -> DataFrame:
+    """The rows with `prior_id` in place of an issue's id: its id in the dataset's ledger, or null for a new issue."""
+    prior = read(rows.sparkSession, data_dir, ISSUES).select(F.col("id").alias("prior_id"))
+    return prior.join(rows, F.col("prior_id") == F.col(issue_id), "right").drop(issue_id)
+
+
 def ledger_with_prior_ids(store: Store, data_dir: str) -> DataFrame:
-    """The stored ledger with `prior_id` in place of `id`: the id in the dataset's ledger, or null for a new issue."""
-    prior = read(store.spark, data_dir, ISSUES).select(F.col("id").alias("prior_id"))
-    return prior.join(stored(store, ISSUES), F.col("prior_id") == F.col("id"), "right").drop("id")
+    return with_prior_ids(stored(store, ISSUES), "id", data_dir)

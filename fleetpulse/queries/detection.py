@@ -6,6 +6,7 @@ from fleetpulse.functions.clock import DAY, HOUR, period_end
 from fleetpulse.operators import detection, resources
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import read
+from fleetpulse.settings import Rules, Thresholds
 from fleetpulse.tables import LOG_ENTRIES, SYSTEM_METRICS
 
 _HOST_HOUR = ["host_id", "detected_at"]
@@ -15,9 +16,9 @@ def _entries_by(spark: SparkSession, data_dir: str, seconds: int) -> DataFrame:
     return read(spark, data_dir, LOG_ENTRIES).withColumn("detected_at", period_end("log_timestamp", seconds))
 
 
-def detect_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_issues(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """All four rules over each day's entries, all hosts together."""
-    return detection.detect_issues(_entries_by(spark, data_dir, DAY), ["detected_at"])
+    return detection.detect_issues(_entries_by(spark, data_dir, DAY), ["detected_at"], rules)
 
 
 DETECT_ISSUES_SQL = f"""
@@ -31,41 +32,41 @@ SELECT host_id, detected_at, issue_type, severity, description, component, occur
 """
 
 
-def detect_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_error_rate(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Components whose share of errors is too high on a host in an hour."""
-    return detection.detect_error_rate(_entries_by(spark, data_dir, HOUR), _HOST_HOUR)
+    return detection.detect_error_rate(_entries_by(spark, data_dir, HOUR), _HOST_HOUR, rules)
 
 
 DETECT_ERROR_RATE_SQL = f"{_HOST_HOUR_FINDINGS} WHERE issue_type = 'High Error Rate'"
 
 
-def detect_db_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_db_timeouts(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Database timeouts per host and hour, critical when they pile up."""
-    return detection.detect_db_timeouts(_entries_by(spark, data_dir, HOUR), _HOST_HOUR)
+    return detection.detect_db_timeouts(_entries_by(spark, data_dir, HOUR), _HOST_HOUR, rules)
 
 
 DETECT_DB_TIMEOUTS_SQL = f"{_HOST_HOUR_FINDINGS} WHERE issue_type = 'Database Timeout'"
 
 
-def detect_slow_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_slow_responses(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Responses slower than three seconds per host and hour."""
-    return detection.detect_slow_responses(_entries_by(spark, data_dir, HOUR), _HOST_HOUR)
+    return detection.detect_slow_responses(_entries_by(spark, data_dir, HOUR), _HOST_HOUR, rules)
 
 
 DETECT_SLOW_RESPONSES_SQL = f"{_HOST_HOUR_FINDINGS} WHERE issue_type = 'Slow Response Time'"
 
 
-def detect_auth_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_auth_failures(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Repeated authentication failures per host and hour."""
-    return detection.detect_auth_failures(_entries_by(spark, data_dir, HOUR), _HOST_HOUR)
+    return detection.detect_auth_failures(_entries_by(spark, data_dir, HOUR), _HOST_HOUR, rules)
 
 
 DETECT_AUTH_FAILURES_SQL = f"{_HOST_HOUR_FINDINGS} WHERE issue_type = 'Authentication Failures'"
 
 
-def detect_resource_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_resource_issues(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Resource threshold breaches per host and hour, as findings that the ledger can take."""
-    return resources.detect_resource_issues(read(spark, data_dir, SYSTEM_METRICS))
+    return resources.detect_resource_issues(read(spark, data_dir, SYSTEM_METRICS), thresholds)
 
 
 DETECT_RESOURCE_ISSUES_SQL = f"""

@@ -9,6 +9,7 @@ from fleetpulse.operators import host_load, resources, samples
 from fleetpulse.operators.totals import sample_totals
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import empty_store, read, store_holding, stored
+from fleetpulse.settings import Thresholds
 from fleetpulse.tables import HOST_SAMPLES, LOG_ENTRIES, REJECTED_SAMPLES, SYSTEM_METRICS
 
 
@@ -56,9 +57,9 @@ FROM (FROM metric UNION ALL BY NAME FROM ({DERIVE_METRICS_SQL})) GROUP BY ALL
 """
 
 
-def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_alerts(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """A warning or critical alert for each sample and resource above its level."""
-    return resources.threshold_alerts(read(spark, data_dir, SYSTEM_METRICS))
+    return resources.threshold_alerts(read(spark, data_dir, SYSTEM_METRICS), thresholds)
 
 
 THRESHOLD_ALERTS_SQL = f"""
@@ -69,9 +70,9 @@ FROM usage WHERE usage > warning
 """
 
 
-def sustained_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def sustained_breaches(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The episodes in which a host stayed above a warning level for at least five readings."""
-    return resources.sustained_breaches(read(spark, data_dir, SYSTEM_METRICS))
+    return resources.sustained_breaches(read(spark, data_dir, SYSTEM_METRICS), thresholds)
 
 
 SUSTAINED_BREACHES_SQL = f"""

@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.jobs.ledger import apply_resolutions, merge_findings, raise_resource_issues, replay_history
-from fleetpulse.operators import ledger_insights
+from fleetpulse.operators import fixes, ledger_insights
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import AS_OF, ledger_with_prior_ids, read, store_holding, stored
 from fleetpulse.queries.detection import DETECT_RESOURCE_ISSUES_SQL
+from fleetpulse.settings import Rules, Thresholds
 from fleetpulse.tables import FINDINGS, ISSUE_RESOLUTIONS, ISSUES, LOG_ENTRIES, SYSTEM_METRICS
 
 
@@ -22,10 +23,12 @@ def merge_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_ISSUES_SQL = f"WITH {sql.LEDGER}, {sql.SENT_FINDINGS} {sql.merged_ledger('sent', 'detected_at, finding_id')}"
 
 
-def resource_issue_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def resource_issue_ledger(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Enter the resource breaches of every finished hour into the stored ledger, and return the whole ledger."""
     store = store_holding(spark, data_dir, ISSUES)
-    raise_resource_issues(store, read(spark, data_dir, SYSTEM_METRICS), as_of)
+    raise_resource_issues(store, read(spark, data_dir, SYSTEM_METRICS), as_of, thresholds)
     return ledger_with_prior_ids(store, data_dir)
 
 
@@ -42,13 +45,7 @@ def resolve_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(store, ISSUES)
 
 
-_AFTER_REQUESTS = f"""{sql.LEDGER}, {sql.REQUESTS},
-closing AS (
-    SELECT * FROM request
-    WHERE resolved_at IS NOT NULL AND coalesce(length(resolved_by), 0) <= 50
-        AND issue_id IN (SELECT id FROM issue WHERE NOT resolved)
-    QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY resolved_at, resolution_id) = 1
-),
+_AFTER_REQUESTS = f"""{sql.LEDGER}, {sql.CLOSING_REQUESTS},
 after_requests AS (
     SELECT * FROM issue ANTI JOIN closing ON issue_id = id
     UNION ALL
@@ -138,6 +135,44 @@ FROM evidence GROUP BY ALL
 """
 
 
+def fix_verification(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Whether each closed issue's rule stopped firing in the day after its fix."""
+    tables = (read(spark, data_dir, table) for table in (ISSUES, LOG_ENTRIES, SYSTEM_METRICS))
+    return fixes.fix_verification(*tables, rules, thresholds)
+
+
+FIX_VERIFICATION_SQL = f"""
+WITH {sql.LEDGER}, {sql.ENTRIES}, {sql.METRICS},
+observation (issue_type, subject, time, hit) AS (
+    SELECT 'High Error Rate', component, log_timestamp, log_level = 'ERROR' FROM entry
+    UNION ALL SELECT 'Database Timeout', component, log_timestamp,
+        component = 'Database' AND log_level = 'ERROR' AND contains({sql.ascii_lower("message")}, 'timeout') FROM entry
+    UNION ALL SELECT 'Authentication Failures', component, log_timestamp, {sql.IS_AUTH_FAILURE} FROM entry
+    UNION ALL SELECT 'Slow Response Time', '', log_timestamp, response_time > 3000 FROM entry
+    UNION ALL SELECT unnest(['High CPU', 'High Memory', 'High Disk']), 'host-' || host_id, metric_timestamp,
+        unnest([cpu_usage > 70, memory_usage > 75, disk_usage > 80]) FROM metric
+)
+SELECT id, i.issue_type, component, resolved_at,
+    count(*) FILTER (time <= resolved_at) AS rows_before, count(*) FILTER (time <= resolved_at AND hit) AS hits_before,
+    count(*) FILTER (time > resolved_at) AS rows_after, count(*) FILTER (time > resolved_at AND hit) AS hits_after,
+    CASE WHEN rows_after = 0 THEN 'unknown'
+        WHEN 10 * hits_after
+            > CASE i.issue_type WHEN 'High Error Rate' THEN rows_after WHEN 'Authentication Failures' THEN 50 ELSE 0 END
+            THEN 'persists'
+        ELSE 'cleared' END AS verdict
+FROM issue i
+LEFT JOIN observation o ON o.issue_type = i.issue_type
+    AND subject = if(i.issue_type = 'Slow Response Time', '', component)
+    AND time > resolved_at - INTERVAL 24 HOUR AND time <= resolved_at + INTERVAL 24 HOUR
+WHERE resolved AND resolved_at IS NOT NULL AND component IS NOT NULL AND i.issue_type IN (
+    'High Error Rate', 'Database Timeout', 'Authentication Failures', 'Slow Response Time',
+    'High CPU', 'High Memory', 'High Disk')
+GROUP BY id, i.issue_type, component, resolved_at
+"""
+
+
 def issue_resolution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast issues get fixed and how often they come back, per type and severity."""
     return ledger_insights.issue_resolution_stats(read(spark, data_dir, ISSUES))

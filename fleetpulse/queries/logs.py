@@ -1,6 +1,7 @@
 """Queries on raw log lines and on the upkeep of the entry table."""
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from fleetpulse.jobs.ingest import backfill_lines
 from fleetpulse.jobs.rollup import HOURLY_ROLLUP, refresh_hourly_rollup
 from fleetpulse.jobs.upkeep import copy_retained
 from fleetpulse.operators import feed_quality, parsing
+from fleetpulse.operators.message_fields import MESSAGE_FIELDS, extract_fields, profile_fields
 from fleetpulse.queries import sql_parts as sql
-from fleetpulse.queries.context import AS_OF, empty_store, read, stored, tables_in
+from fleetpulse.queries.context import AS_OF, empty_store, read, stored, stored_before, tables_in
+from fleetpulse.sources.store import Transaction
 from fleetpulse.tables import LOG_ENTRIES, LOG_LINES, REJECTED_LINES
 
 
@@ -149,6 +152,28 @@ QUALIFY created_at > original_created_at
 """
 
 
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the `name=value` fields of all messages as a table, and profile which fields each component logs."""
+    store, entries = empty_store(spark), read(spark, data_dir, LOG_ENTRIES)
+    store.commit(lambda txn: txn.append(MESSAGE_FIELDS, extract_fields(entries)))
+    return profile_fields(store.read(MESSAGE_FIELDS), entries)
+
+
+MESSAGE_FIELDS_SQL = """
+WITH field AS (
+    SELECT id, component, split_part(word, '=', 1) AS field_name, word[strpos(word, '=') + 1:] AS value,
+        count(*) OVER (PARTITION BY component, word) AS repeats
+    FROM (SELECT id, component, unnest(string_split(message, ' ')) AS word FROM log_entries)
+    WHERE regexp_full_match(word, '(?s)[A-Za-z][A-Za-z0-9_]*=.+')
+)
+SELECT component, field_name, count(*) AS occurrences, count(DISTINCT id) AS entries,
+    entries / (SELECT count(*) FROM log_entries e WHERE e.component = field.component) AS coverage,
+    count(DISTINCT value) AS distinct_values, first(value ORDER BY repeats DESC, value) AS top_value,
+    max(repeats) AS top_count
+FROM field GROUP BY component, field_name
+"""
+
+
 def apply_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the entries of the seven-day retention period as a new entry table, and return it."""
     store = empty_store(spark)
@@ -162,9 +187,11 @@ APPLY_RETENTION_SQL = f"WITH {sql.ENTRIES} SELECT * FROM entry WHERE log_timesta
 def hourly_rollup_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stored hourly summary after two refreshes: yesterday's, and today's with the loads that were waiting."""
     store, entries = empty_store(spark), read(spark, data_dir, LOG_ENTRIES)
-    refresh_hourly_rollup(store, entries, through=as_of.date() - timedelta(days=2))
-    refresh_hourly_rollup(store, entries)
-    return stored(store, HOURLY_ROLLUP)
+    earlier = stored_before(as_of - timedelta(days=1))
+    for load in (entries.where(earlier), entries.where(~earlier)):
+        store.commit(partial(Transaction.append, table=LOG_ENTRIES, rows=load))
+        refresh_hourly_rollup(store)
+    return stored(store, HOURLY_ROLLUP).drop("load_dates")
 
 
 HOURLY_ROLLUP_REFRESH_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators import host_models, log_models, sequences, templates
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import AS_OF, read
+from fleetpulse.settings import Rules, Thresholds
 from fleetpulse.tables import LOG_ENTRIES, SYSTEM_METRICS
 
 
@@ -15,9 +16,11 @@ def smoothed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_models.smoothed_usage(read(spark, data_dir, SYSTEM_METRICS))
 
 
-def disk_full_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def disk_full_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Each host's disk trend, and when it reaches the critical level."""
-    return host_models.disk_full_forecast(read(spark, data_dir, SYSTEM_METRICS), as_of)
+    return host_models.disk_full_forecast(read(spark, data_dir, SYSTEM_METRICS), as_of, thresholds)
 
 
 DISK_FULL_FORECAST_SQL = f"""
@@ -44,9 +47,12 @@ def host_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_models.host_load_profiles(read(spark, data_dir, SYSTEM_METRICS))
 
 
-def cpu_breach_prediction(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def cpu_breach_prediction(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """For the last three days' samples, the risk that CPU usage turns critical within ten minutes."""
-    return host_models.cpu_breach_prediction(read(spark, data_dir, SYSTEM_METRICS), as_of - timedelta(days=3))
+    metrics = read(spark, data_dir, SYSTEM_METRICS)
+    return host_models.cpu_breach_prediction(metrics, as_of - timedelta(days=3), thresholds=thresholds)
 
 
 def log_level_classifier(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -64,6 +70,6 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.assign_templates(read(spark, data_dir, LOG_ENTRIES)).select("id", "template_id", "template")
 
 
-def log_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_sequence_anomalies(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Each host's ten-minute windows, flagged where messages come in an unusual mix or order and no rule fires."""
-    return sequences.sequence_anomalies(read(spark, data_dir, LOG_ENTRIES))
+    return sequences.sequence_anomalies(read(spark, data_dir, LOG_ENTRIES), rules=rules)

@@ -9,6 +9,7 @@ from fleetpulse.operators import health, report
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import AS_OF, empty_store, read, store_holding, stored, stream, tables_in
 from fleetpulse.session import scratch_path
+from fleetpulse.settings import Rules
 from fleetpulse.streaming.ingest import feeds_to_daily_health
 from fleetpulse.tables import HEALTH_REPORTS, HOST_SAMPLES, ISSUES, LOG_ENTRIES, LOG_LINES, SYSTEM_METRICS
 
@@ -155,11 +156,13 @@ FROM scored QUALIFY position <= 10
 """
 
 
-def daily_health_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def daily_health_reports(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rules: Rules = Rules()
+) -> DataFrame:
     """Upsert each day's health summary into the report table, and return that table."""
     store = store_holding(spark, data_dir, HEALTH_REPORTS)
     entries, metrics = read(spark, data_dir, LOG_ENTRIES), read(spark, data_dir, SYSTEM_METRICS)
-    store.commit(lambda txn: upsert_daily_reports(txn, entries, metrics, as_of))
+    store.commit(lambda txn: upsert_daily_reports(txn, entries, metrics, as_of, rules))
     return stored(store, HEALTH_REPORTS)
 
 
@@ -188,11 +191,11 @@ UNION ALL BY NAME SELECT * FROM report ANTI JOIN days USING (report_date)
 """
 
 
-def raw_feeds_to_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_feeds_to_daily_health(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Go from raw log lines and raw host samples to stored tables and daily health summaries in one run."""
     store = empty_store(spark)
     lines, samples = stream(spark, data_dir, LOG_LINES), stream(spark, data_dir, HOST_SAMPLES)
-    feeds_to_daily_health(lines, samples, store, datetime.now(timezone.utc))
+    feeds_to_daily_health(lines, samples, store, datetime.now(timezone.utc), rules=rules)
     return stored(store, HEALTH_REPORTS).drop("generated_at")
 
 

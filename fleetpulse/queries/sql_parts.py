@@ -21,6 +21,15 @@ LINES = _in_utc("raw_line", "(SELECT DISTINCT * FROM log_lines)", "polled_at")
 SENT_FINDINGS = _in_utc("sent", "(SELECT DISTINCT * FROM findings)", "detected_at")
 REQUESTS = _in_utc("request", "(SELECT DISTINCT * FROM issue_resolutions)", "resolved_at")
 
+# Defines `closing`: for each open `issue`, the earliest request that can close it.
+CLOSING_REQUESTS = f"""{REQUESTS},
+    closing AS (
+        SELECT * FROM request
+        WHERE resolved_at IS NOT NULL AND coalesce(length(resolved_by), 0) <= 50
+            AND issue_id IN (SELECT id FROM issue WHERE NOT resolved)
+        QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY resolved_at, resolution_id) = 1
+    )"""
+
 ERRORS = "count(*) FILTER (log_level = 'ERROR')"
 WARNINGS = "count(*) FILTER (log_level = 'WARN')"
 SEVERITY_RANK = "coalesce(list_position(['CRITICAL', 'HIGH', 'MEDIUM'], severity), 4)"
@@ -77,7 +86,7 @@ def stripped(text: str) -> str:
 
 def classified(lines: str) -> str:
     """Defines `classified`: each of the lines with its entry columns and `reject_reason`."""
-    form = rf"(?s)^(\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d){SPACE}+([\pL\d_]+){SPACE}+\[([^\]]+)\]{SPACE}+(.+)$"
+    form = rf"(?s)^(\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d){SPACE}+([\pL\pN_]+){SPACE}+\[([^\]]+)\]{SPACE}+(.+)$"
     return rf"""
     split AS (
         SELECT *, regexp_extract({stripped("line")}, '{form}', ['time', 'level', 'component', 'message']) AS part

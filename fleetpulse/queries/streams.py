@@ -4,21 +4,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.functions.clock import plus_seconds
 from fleetpulse.operators.incidents import silences
 from fleetpulse.operators.samples import METRIC_COLUMNS
 from fleetpulse.queries import sql_parts as sql
-from fleetpulse.queries.context import AS_OF, empty_store, ledger_with_prior_ids, store_holding, stored, stream
+from fleetpulse.queries.context import (
+    AS_OF,
+    empty_store,
+    ledger_with_prior_ids,
+    store_holding,
+    stored,
+    stream,
+    with_prior_ids,
+)
 from fleetpulse.queries.hosts import DERIVE_METRICS_SQL
+from fleetpulse.settings import Rules, Thresholds
 from fleetpulse.streaming import event_time_monitor, incidents, ingest, live_tables
-from fleetpulse.streaming.log_monitor import monitor_lines
+from fleetpulse.streaming.log_monitor import LEDGER_CHANGES, monitor_lines
 from fleetpulse.streaming.runner import drain
 from fleetpulse.tables import HOST_SAMPLES, ISSUES, LOG_ENTRIES, LOG_LINES, SYSTEM_METRICS
 
 
-def log_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_monitor_stream(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Monitor the line feed end to end: store entries, evaluate each poll, and return the resulting issue ledger."""
     store = store_holding(spark, data_dir, ISSUES)
-    drain(monitor_lines(stream(spark, data_dir, LOG_LINES), store))
+    drain(monitor_lines(stream(spark, data_dir, LOG_LINES), store, rules=rules))
     return ledger_with_prior_ids(store, data_dir)
 
 
@@ -28,6 +38,38 @@ WITH {sql.PARSED_ENTRIES}, {sql.LEDGER}, {sql.findings("polled_at AS detected_at
 """
 
 
+def ledger_changes(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """Which issue each poll's findings opened or extended, and the state in which they left it."""
+    store = store_holding(spark, data_dir, ISSUES)
+    drain(monitor_lines(stream(spark, data_dir, LOG_LINES), store, rules=rules))
+    changes = with_prior_ids(store.read(LEDGER_CHANGES), "issue_id", data_dir)
+    return changes.withColumnRenamed("detected_at", "polled_at").select(
+        *("polled_at", "issue_type", "component", "change", "prior_id", "added_count"),
+        *("previous_severity", "severity", "description", "occurrence_count", "last_seen"),
+    )
+
+
+# Defines `target`: the open issue that each key's findings go to.
+_TARGETS = f"""{sql.LEDGER},
+target AS (
+    FROM issue WHERE NOT resolved
+    QUALIFY row_number() OVER (PARTITION BY issue_type, component ORDER BY last_seen DESC, id) = 1
+)"""
+
+LEDGER_CHANGES_SQL = f"""
+WITH {sql.PARSED_ENTRIES}, {_TARGETS}, {sql.findings("polled_at")}
+SELECT polled_at, issue_type, component,
+    if(id IS NULL AND row_number() OVER polls = 1, 'opened', 'extended') AS change, id AS prior_id,
+    f.occurrence_count AS added_count, coalesce(lag(f.severity) OVER polls, t.severity) AS previous_severity,
+    f.severity, f.description,
+    (if(id IS NULL, 0, coalesce(t.occurrence_count, 1)) + sum(f.occurrence_count) OVER polls)::BIGINT
+        AS occurrence_count,
+    greatest(last_seen, polled_at) AS last_seen
+FROM finding f LEFT JOIN target t USING (issue_type, component)
+WINDOW polls AS (PARTITION BY issue_type, component ORDER BY polled_at)
+"""
+
+
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the sample feed end to end, and return the stored metrics."""
     store = empty_store(spark)
@@ -38,10 +80,10 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_METRICS_SQL = DERIVE_METRICS_SQL
 
 
-def stream_windowed_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windowed_findings(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """The findings of each five-minute window of event time, without the entries that came too late for it."""
     store = empty_store(spark)
-    drain(live_tables.stream_windowed_findings(stream(spark, data_dir, LOG_ENTRIES), store))
+    drain(live_tables.stream_windowed_findings(stream(spark, data_dir, LOG_ENTRIES), store, rules))
     return stored(store, live_tables.WINDOW_FINDINGS)
 
 
@@ -56,22 +98,19 @@ FROM finding
 """
 
 
-def stream_final_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The findings of the five-minute windows that a watermark has closed, which also enter the issue ledger."""
-    store = empty_store(spark)
-    drain(event_time_monitor.stream_final_findings(stream(spark, data_dir, LOG_ENTRIES), store))
-    return stored(store, event_time_monitor.FINAL_FINDINGS)
+def stream_final_findings(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """The findings of each five-minute window as they entered the ledger, with the dataset's issue that took them."""
+    store = store_holding(spark, data_dir, ISSUES)
+    drain(event_time_monitor.stream_final_findings(stream(spark, data_dir, LOG_ENTRIES), store, rules))
+    entered = with_prior_ids(store.read(event_time_monitor.FINAL_FINDINGS), "issue_id", data_dir)
+    start = plus_seconds("detected_at", -live_tables.WINDOW).alias("window_start")
+    count = entered["added_count"].alias("occurrence_count")
+    return entered.select(start, "detected_at", "issue_type", "severity", "description", "component", count, "prior_id")
 
 
 STREAM_FINAL_FINDINGS_SQL = f"""
-WITH timed AS (SELECT *, make_timestamp(epoch_us(least(log_timestamp, created_at))) AS event_time FROM log_entries),
-entry AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start FROM timed),
-{sql.findings("window_start")}
-SELECT window_start, window_start + INTERVAL 5 MINUTE AS detected_at, issue_type, severity, description, component,
-    occurrence_count
-FROM finding
-WHERE window_start + INTERVAL 7 MINUTE <= (SELECT max(event_time) FROM timed)
-    AND window_start >= TIMESTAMP '1970-01-01' -- where the watermark starts
+WITH {_TARGETS}
+SELECT f.*, id AS prior_id FROM ({STREAM_WINDOWED_FINDINGS_SQL}) f LEFT JOIN target USING (issue_type, component)
 """
 
 
@@ -108,10 +147,10 @@ FROM (SELECT window_end, {sql.HEALTH_TOTALS} FROM copies GROUP BY ALL)
 """
 
 
-def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_changes(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """A notification for each change of a host's CPU, memory or disk alert level, instead of one per sample."""
     store = empty_store(spark)
-    drain(incidents.stream_alert_changes(stream(spark, data_dir, SYSTEM_METRICS), store))
+    drain(incidents.stream_alert_changes(stream(spark, data_dir, SYSTEM_METRICS), store, thresholds))
     return stored(store, incidents.ALERT_CHANGES)
 
 
@@ -172,11 +211,13 @@ SELECT host_id, last_sample_at, resumed_at, micros // 1000000 AS silent_seconds
 """
 
 
-def stream_slow_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slow_under_load(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Slow responses matched, as they arrive, with high CPU samples of the same host."""
     store = empty_store(spark)
     entries, metrics = stream(spark, data_dir, LOG_ENTRIES), stream(spark, data_dir, SYSTEM_METRICS)
-    drain(incidents.stream_slow_under_load(entries, metrics, store))
+    drain(incidents.stream_slow_under_load(entries, metrics, store, rules, thresholds))
     return stored(store, incidents.SLOW_UNDER_LOAD)
 
 

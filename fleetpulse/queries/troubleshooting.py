@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators import dependencies, errors, latency
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import AS_OF, read
+from fleetpulse.settings import Rules
 from fleetpulse.tables import ISSUES, LOG_ENTRIES
 
 
@@ -135,9 +136,9 @@ FROM log_entries WHERE log_level = 'ERROR' GROUP BY component, message QUALIFY 5
 """
 
 
-def endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_latency(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Which API endpoints are slow or failing."""
-    return latency.endpoint_latency(read(spark, data_dir, LOG_ENTRIES))
+    return latency.endpoint_latency(read(spark, data_dir, LOG_ENTRIES), rules)
 
 
 ENDPOINT_LATENCY_SQL = f"""

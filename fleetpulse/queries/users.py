@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators import activity, security
 from fleetpulse.queries import sql_parts as sql
 from fleetpulse.queries.context import read
+from fleetpulse.settings import Rules
 from fleetpulse.tables import LOG_ENTRIES
 
 
@@ -53,9 +54,9 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_active_users(read(spark, data_dir, LOG_ENTRIES))
 
 
-def repeated_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_login_failures(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """The accounts under password guessing, and whether a successful sign-in followed."""
-    return security.repeated_login_failures(read(spark, data_dir, LOG_ENTRIES))
+    return security.repeated_login_failures(read(spark, data_dir, LOG_ENTRIES), rules=rules)
 
 
 REPEATED_LOGIN_FAILURES_SQL = f"""

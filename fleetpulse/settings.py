@@ -42,19 +42,21 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address and its connection properties, such as `user` and `password`."""
+    """A JDBC address, its properties such as `user` and `password`, and the `connections` per table."""
 
     url: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
 
     @classmethod
     def from_mapping(cls, values: dict) -> "Database":
         """Take a JDBC `url`, or the `host`, `port` and `name` of a PostgreSQL database; other keys are properties."""
         properties = {key: str(value) for key, value in values.items()}
+        connections = int(properties.pop("connections", cls.connections))
         if "url" in properties:
-            return cls(properties.pop("url"), properties)
+            return cls(properties.pop("url"), properties, connections)
         host, port, name = properties.pop("host"), properties.pop("port", "5432"), properties.pop("name")
-        return cls(f"jdbc:postgresql://{host}:{port}/{name}", properties)
+        return cls(f"jdbc:postgresql://{host}:{port}/{name}", properties, connections)
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,13 @@ class Until(NamedTuple):
         return within(rows, time, last=instant(self.moment)) if time else rows
 
 
+class Frames(dict[Table, DataFrame]):
+    """A source of DataFrames that are at hand."""
+
+    def read(self, table: Table) -> DataFrame:
+        return self[table]
+
+
 class Dataset:
     """Tables kept as `<folder>/<name>.parquet`, each a single file or a folder of files."""
 

@@ -1,6 +1,12 @@
 """Exchanging tables with a relational database. Executors share a bounded number of connections."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.session import runs_in_one_process, scratch_path
 from fleetpulse.settings import Database
@@ -11,26 +17,61 @@ _SETTINGS = "spark.fleetpulse.jdbc."
 
 
 class JdbcTables:
-    """The tables of one database. The jar for its JDBC address must be on Spark's class path."""
+    """The tables of one database, each keyed by its first column. Its JDBC jar must be on Spark's class path."""
 
-    def __init__(self, spark: SparkSession, database: Database, connections: int = 8, name_prefix: str = ""):
+    def __init__(self, spark: SparkSession, database: Database, name_prefix: str = ""):
         self.spark = spark
-        self._connections, self._name_prefix = connections, name_prefix
-        self._quote = "`" if database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        self._connections, self._name_prefix = database.connections, name_prefix
         self._options = {**_ROWS_PER_TRIP, **database.properties, "url": database.url}
+        self._jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def create_if_missing(self, table: Table) -> bool:
+        """Create the table with its key, required columns and the database's matching types. Returns whether it did."""
+        name = self._name_prefix + table.name
+        with self._transaction() as sql:
+            if self._jdbc.JdbcUtils.tableExists(sql.getConnection(), self._settings(name)):
+                return False
+            columns = ", ".join(
+                f"{self._quoted(field.name)} {self._type(field.type)}{' not null' * field.required}"
+                for field in table.fields
+            )
+            sql.execute(f"create table {name} ({columns}, primary key ({self._quoted(table.columns[0])}))")
+        return True
 
-    def write(self, table: Table, rows: DataFrame, mode: str = "errorifexists") -> None:
-        """Create the table with the database's matching types, text unlimited in length, and insert every row.
+    def publish(self, table: Table, rows: DataFrame, updates: bool) -> None:
+        """Insert the rows whose key is new and, with `updates`, overwrite the others: all of them or none.
 
-        Each task inserts in one database transaction. One that is lost just after committing inserts its rows
-        again, so compare `control_totals` of both sides after an export.
+        Executors fill a staging table, where a task that is repeated after its commit leaves its rows twice. One copy
+        of each is kept, and a single database transaction then moves them over by key.
         """
-        writer = table.shaped(rows).write.format("jdbc").options(**self._options).mode(mode)
-        writer.options(dbtable=self._name_prefix + table.name, numPartitions=self._connections).save()
+        name, stage = self._name_prefix + table.name, f"stage_{uuid.uuid4().hex[:20]}"
+        (key, *others), copy = map(self._quoted, table.columns), self._quoted("copy")
+        columns, is_same = ", ".join([key, *others]), f"{stage}.{key} = {name}.{key}"
+        # Unlike Spark's random numbers, a clock reading differs between two attempts of a task.
+        stamped = table.shaped(rows).withColumn("copy", F.expr("bigint(java_method('java.lang.System', 'nanoTime'))"))
+        self._insert(stage, stamped.limit(0))
+        try:
+            self._insert(stage, stamped)
+            with self._transaction() as sql:
+                with closing(sql.executeQuery(f"select {key} from {stage} group by {key} having count(*) > 1")) as keys:
+                    has_copies = keys.next()
+                if has_copies or updates:
+                    sql.execute(f"create index {stage}_key on {stage} ({key}, {copy})")
+                if has_copies:
+                    first = f"select min(other.{copy}) from {stage} other where other.{key} = {stage}.{key}"
+                    sql.execute(f"delete from {stage} where {copy} > ({first})")
+                if updates:
+                    values = ", ".join(f"{other} = (select {other} from {stage} where {is_same})" for other in others)
+                    sql.execute(f"update {name} set {values} where {key} in (select {key} from {stage})")
+                unknown = f"not exists (select 1 from {name} where {is_same})"
+                sql.execute(f"insert into {name} ({columns}) select {columns} from {stage} where {unknown}")
+        finally:
+            with self._transaction() as sql:
+                sql.execute(f"drop table {stage}")
 
     def read_as_written(self, table: Table) -> DataFrame:
-        """The table with the columns that it has in the database, in ranges of its first column, its key."""
-        name, key = self._name_prefix + table.name, f"{self._quote}{table.columns[0]}{self._quote}"
+        """The table with the columns that it has in the database, in ranges of its key."""
+        name, key = self._name_prefix + table.name, self._quoted(table.columns[0])
         lowest, highest = self._load(dbtable=f"(select min({key}) as lo, max({key}) as hi from {name}) bounds").first()
         if lowest is None:
             return self._load(dbtable=name)
@@ -43,6 +84,37 @@ class JdbcTables:
     def _load(self, **options) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, **options).load()
 
+    def _insert(self, name: str, rows: DataFrame) -> None:
+        writer = rows.write.format("jdbc").mode("append")
+        writer.options(**self._options, dbtable=name, numPartitions=self._connections).save()
+
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        """A JDBC statement for the SQL that Spark's writer cannot send. What it executes commits together."""
+        connect = self._dialect.createConnectionFactory(self._settings("unused"))
+        with closing(connect.apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @cached_property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _settings(self, name: str):
+        options = {key: str(value) for key, value in self._options.items()} | {"dbtable": name}
+        return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(options))
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
+    def _type(self, ddl: str) -> str:
+        parsed = self.spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(ddl)
+        return self._jdbc.JdbcUtils.getJdbcType(parsed, self._dialect).databaseTypeDefinition()
+
 
 def session_database(spark: SparkSession) -> Database:
     """The database named by `spark.fleetpulse.jdbc.url`, with the other settings under that prefix as properties.

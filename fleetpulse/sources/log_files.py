@@ -13,7 +13,6 @@ from fleetpulse.functions.messages import first_match
 from fleetpulse.session import tune_for_files
 from fleetpulse.settings import DEFAULT_PREFIX
 from fleetpulse.sources.log_layout import HOST_FOLDER, LOG_SUFFIX, LONE_HOST, host_of
-from fleetpulse.sources.log_tail import tail_logs
 from fleetpulse.sources.shared_folder import SharedFolder, glob_literal
 
 _SCHEME_AND_SERVER = r"^[^/]*:(?://[^/]*)?"
@@ -43,7 +42,7 @@ class LogFolders:
         return list({file.host_id: file for file in self.files()}.values())
 
     def read(self, files: Collection[LogFile]) -> DataFrame:
-        """`host_id`, `file_name`, `file_size` and `line` for every line of these files. No other file is opened."""
+        """`host_id`, `file_name` and `line` for every line of these files. No other file is opened."""
         if set(files) == set(self._listing):
             text = self._whole_root
         else:
@@ -51,14 +50,9 @@ class LogFolders:
         return text.select(
             self._host_id().alias("host_id"),
             _decoded(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("_metadata.file_size").alias("file_size", metadata={}),
             F.col("value").alias("line"),
         )
 
-    def follow(self) -> DataFrame:
-        """A stream of `host_id`, `file_name`, `byte_offset`, `polled_at` and `line` for each completed line."""
-        return tail_logs(self.spark, self._folder.root.removeprefix("file:"), self.prefix)
-
     @cached_property
     def _whole_root(self) -> DataFrame:
         """Every file under the root that is named like a log. Spark lists the folders in parallel."""
@@ -90,10 +84,10 @@ def _decoded(name: Column) -> Column:
 def log_scan(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every line of the application's log files, blank and malformed ones included."""
     folders = LogFolders(spark, root, prefix)
-    return folders.read(folders.files()).drop("file_size")
+    return folders.read(folders.files())
 
 
 def latest_log_scan(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every line of each host's newest log file."""
     folders = LogFolders(spark, root, prefix)
-    return folders.read(folders.newest_files()).drop("file_size")
+    return folders.read(folders.newest_files())

@@ -1,130 +1,166 @@
-"""A streaming source that follows log files while they grow and rotate.
+"""Reading what log files have gained since they were last read. Executors list, inspect and read them.
 
-Spark's file source reads each file once and misses what is appended later. This source's position is the size of
-every file, which a listing gives without opening any. A micro-batch is the bytes between two positions, cut into
-ranges that executors read. A line belongs to the range that holds its line feed, so it comes out exactly once and
-only when complete, wherever appends, polls, ranges and restarts fall.
+Spark's file source reads each file once and misses what is appended later. Here a file's position is the offset
+after its last complete line, with a fingerprint of the content up to there. A file whose fingerprint has changed was
+started anew, however long it has grown since. New bytes are cut into ranges, and a line belongs to the range that
+holds its line feed, so it comes out exactly once and only when complete.
 """
 
-import time
+import hashlib
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetpulse.session import ship_with_tasks
+from fleetpulse.plans.running import Series, with_prior_sum
+from fleetpulse.session import materialize, ship_with_tasks
+from fleetpulse.settings import DEFAULT_PREFIX
 from fleetpulse.sources import log_layout
 from fleetpulse.sources.log_layout import host_of
+from fleetpulse.sources.shared_folder import SharedFolder
 
 ship_with_tasks(__name__, log_layout.__name__)
 
 _TASK_BYTES = 32 * 2**20
-# Opening a file takes about as long as reading this much of one, which keeps a task from getting too many files.
-_OPEN_COST_BYTES = 256 * 2**10
-_LOOK_BACK_BYTES = 4096
-
-_SCHEMA = pa.schema(
-    [
-        ("host_id", pa.int64()),
-        ("file_name", pa.string()),
-        ("byte_offset", pa.int64()),
-        ("polled_at", pa.timestamp("us", "UTC")),
-        ("line", pa.string()),
-    ]
+_BLOCK_BYTES = 4096
+
+_LISTED = pa.schema({"host_id": pa.int64(), "path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+_INSPECTED = pa.schema([*_LISTED, ("start", pa.int64()), ("offset", pa.int64()), ("fingerprint", pa.string())])
+_LINES = pa.schema(
+    {
+        "host_id": pa.int64(),
+        "file_name": pa.string(),
+        "byte_offset": pa.int64(),
+        "place": pa.int64(),
+        "line": pa.string(),
+        "unread_bytes": pa.int64(),
+    }
 )
 
 
-class ByteRange(NamedTuple):
-    path: str
-    start: int
-    end: int
-
-
-class LogTailReader(DataSourceStreamReader):
-    """A file that has shrunk is read again from its start; one that has gone is forgotten."""
-
-    def __init__(self, options: dict):
-        self._root, self._prefix = options["path"], options["prefix"]
-        self._task_bytes = int(options.get("taskbytes", _TASK_BYTES))
-        self._position = self.initialOffset()
-
-    def initialOffset(self) -> dict:
-        return {"polled_at": 0, "sizes": {}}
-
-    def latestOffset(self) -> dict:
-        files, root = self._file_system()
-        listing = files.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
-        found = {info.path[len(root) + 1 :]: info.size for info in listing if info.is_file}
-        sizes = {path: found[path] for path in sorted(found) if host_of(path, self._prefix) is not None}
-        if sizes != self._position["sizes"]:
-            self._position = {"polled_at": time.time_ns() // 1000, "sizes": sizes}
-        return self._position
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        tasks, load = [[]], 0
-        for path, size in end["sizes"].items():
-            seen = start["sizes"].get(path, 0)
-            for first in range(seen if seen <= size else 0, size, self._task_bytes):
-                if load >= self._task_bytes:
-                    tasks.append([])
-                    load = 0
-                last = min(first + self._task_bytes, size)
-                tasks[-1].append(ByteRange(path, first, last))
-                load += last - first + _OPEN_COST_BYTES
-        return [InputPartition((end["polled_at"], ranges)) for ranges in tasks]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        files, root = self._file_system()
-        polled_at, ranges = partition.value
-        for path, start, end in ranges:
-            try:
-                with files.open_input_file(f"{root}/{path}") as file:
-                    offsets, lines = complete_lines(file, start, end)
-            except FileNotFoundError:
-                continue
-            if lines:
-                constants = host_of(path, self._prefix), path.rpartition("/")[2], polled_at
-                hosts, names, polls = (pa.repeat(value, len(lines)) for value in constants)
-                yield pa.record_batch([hosts, names, offsets, polls, lines], schema=_SCHEMA)
-
-    def _file_system(self) -> tuple[fs.FileSystem, str]:
-        files, root = fs.FileSystem.from_uri(self._root)
-        return files, root.rstrip("/")
+class GrowingLogs:
+    """The files `<prefix>*.log` in the hosts' folders under a root, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
+        self.spark, self._prefix = spark, prefix
+        self._root = SharedFolder(spark, str(root)).root.removeprefix("file:").replace("s3a://", "s3://", 1)
+
+    def listing(self) -> DataFrame:
+        """`host_id`, `path` below the root, `size` and `modified` of every file, empty ones too."""
+        root, prefix = self._root, self._prefix
+        folders = self.spark.range(1, numPartitions=1).mapInArrow(lambda _: _list_root(root), "folder string")
+        spread = folders.repartition(self.spark.sparkContext.defaultParallelism, "folder")
+        return spread.mapInArrow(lambda batches: _list_folders(batches, root, prefix), from_arrow_schema(_LISTED))
+
+    def advance(self, listing: DataFrame, positions: DataFrame) -> DataFrame:
+        """The listed files that differ from their `positions`, with the `start` of their new lines and a new position.
+
+        A position is a file's listing, `offset` and `fingerprint`. A file that is listed as before is not opened.
+        """
+        root, known = self._root, positions.select("path", F.struct("*").alias("known"))
+        is_same = F.struct("size", "modified").eqNullSafe(F.struct("known.size", "known.modified"))
+        changed = listing.join(known, "path", "left").where(~is_same)
+        changed = changed.select(*_LISTED.names, "known.offset", "known.fingerprint")
+        spread = changed.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return materialize(spread.mapInArrow(lambda batches: _inspect(batches, root), from_arrow_schema(_INSPECTED)))
+
+    def lines(self, advanced: DataFrame, new_bytes: int, task_bytes: int = _TASK_BYTES) -> DataFrame:
+        """`host_id`, `file_name`, `byte_offset` and `line` for the `new_bytes` that `advance` found. LF ends a line.
+
+        `place` is the line's offset within all those bytes. A range whose file has vanished or started anew since
+        gives one row with a null `line` and the number of `unread_bytes`.
+        """
+        root, order = self._root, Series([], ["path"], F.pmod(F.hash("path"), F.lit(256)))
+        ranges = (
+            with_prior_sum(advanced.where("start < offset"), "before", F.col("offset") - F.col("start"), order)
+            .withColumn("first", F.explode(F.sequence("start", F.col("offset") - 1, F.lit(task_bytes))))
+            .withColumn("end", F.least(F.col("first") + task_bytes, "offset"))
+            .repartition(new_bytes // task_bytes + self.spark.sparkContext.defaultParallelism, "path", "first")
+        )
+        return ranges.mapInArrow(lambda batches: _read_ranges(batches, root), from_arrow_schema(_LINES))
 
 
 def complete_lines(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, list[str]]:
     """The offsets and texts of the lines whose line feed lies from byte `start` up to `end`."""
     data = file.read_at(end - start, start)
-    pieces = [data[: data.rfind(b"\n") + 1]]
-    while pieces[0] and start > 0:
-        size = min(start, _LOOK_BACK_BYTES)
-        _, line_feed, beginning = file.read_at(size, start - size).rpartition(b"\n")
-        pieces.append(beginning)
-        start -= len(beginning) if line_feed else size
-        if line_feed:
-            break
-    data = b"".join(reversed(pieces))
+    if data := data[: data.rfind(b"\n") + 1]:
+        cut, start = start, _line_start(file, start, 0)
+        data = file.read_at(cut - start, start) + data
     ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1
     return start + np.concatenate(([0], ends))[:-1], data.decode(errors="replace").split("\n")[:-1]
 
 
-class LogTail(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "fleetpulse_log_tail"
+def _line_start(file: pa.NativeFile, offset: int, floor: int) -> int:
+    """Where the line that `offset` is in or about to begin starts, searching back no further than `floor`."""
+    while offset > floor:
+        size = min(offset - floor, _BLOCK_BYTES)
+        offset -= size
+        if (found := file.read_at(size, offset).rfind(b"\n")) >= 0:
+            return offset + found + 1
+    return floor
+
+
+def _fingerprint(file: pa.NativeFile, offset: int) -> str | None:
+    """A hash of the first and the last bytes before `offset`, or None if the file is shorter."""
+    if offset > file.size():
+        return None
+    size = min(offset, _BLOCK_BYTES)
+    return hashlib.sha256(file.read_at(size, 0) + file.read_at(size, offset - size)).hexdigest()[:32]
 
-    def schema(self) -> str:
-        return "host_id bigint, file_name string, byte_offset bigint, polled_at timestamp, line string"
 
-    def streamReader(self, schema) -> LogTailReader:
-        return LogTailReader(dict(self.options))
+def _list_root(uri: str) -> Iterator[pa.RecordBatch]:
+    files, root = fs.FileSystem.from_uri(uri)
+    inside = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    yield pa.record_batch({"folder": ["", *(f"{info.base_name}/" for info in inside if not info.is_file)]})
 
 
-def tail_logs(spark: SparkSession, root: str, prefix: str, task_bytes: int = _TASK_BYTES) -> DataFrame:
-    """Every line of the files `<prefix>*.log` as it is completed. `root` is an absolute path or a URI."""
-    spark.dataSource.register(LogTail)
-    return spark.readStream.format(LogTail.name()).options(prefix=prefix, taskbytes=task_bytes).load(root)
+def _list_folders(batches: Iterator[pa.RecordBatch], uri: str, prefix: str) -> Iterator[pa.RecordBatch]:
+    files, root = fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            found = [
+                {"host_id": host, "path": folder + info.base_name, "size": info.size, "modified": info.mtime_ns}
+                for info in files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
+                if info.is_file and (host := host_of(folder + info.base_name, prefix)) is not None
+            ]
+            yield pa.RecordBatch.from_pylist(found, _LISTED)
+
+
+def _opened(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[tuple[dict, pa.NativeFile | None]]:
+    """Each row with the file at its `path`, or with None if that is gone."""
+    files, root = fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        for row in batch.to_pylist():
+            try:
+                file = files.open_input_file(f"{root}/{row['path']}")
+            except FileNotFoundError:
+                yield row, None
+            else:
+                with file:
+                    yield row, file
+
+
+def _inspect(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    for row, file in _opened(batches, uri):
+        if file is not None:
+            goes_on = row["offset"] is not None and _fingerprint(file, row["offset"]) == row["fingerprint"]
+            start = row["offset"] if goes_on else 0
+            offset = _line_start(file, file.size(), start)
+            position = {"start": start, "offset": offset, "fingerprint": _fingerprint(file, offset)}
+            yield pa.RecordBatch.from_pylist([row | position], _INSPECTED)
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    for row, file in _opened(batches, uri):
+        if file is not None and _fingerprint(file, row["offset"]) == row["fingerprint"]:
+            (offsets, lines), unread = complete_lines(file, row["first"], row["end"]), None
+        else:
+            offsets, lines, unread = np.array([row["first"]]), [None], row["end"] - row["first"]
+        constants = {"host_id": row["host_id"], "file_name": row["path"].rpartition("/")[2], "unread_bytes": unread}
+        columns = {name: pa.repeat(value, len(lines)) for name, value in constants.items()}
+        columns |= {"byte_offset": offsets, "place": offsets - row["start"] + row["before"], "line": lines}
+        yield pa.record_batch(columns, schema=_LINES)

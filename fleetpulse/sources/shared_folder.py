@@ -33,6 +33,11 @@ class SharedFolder:
         matches = self._files.globStatus(self._new_path(f"{glob_literal(self.root)}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def move(self, name: str, new_name: str) -> None:
+        target = self._path(new_name)
+        if not (self._files.mkdirs(target.getParent()) and self._files.rename(self._path(name), target)):
+            raise OSError(f"Could not move {self.root}/{name} to {new_name}.")
+
     def change_suffixes(self, pattern: str, old: str, new: str) -> None:
         """Give the files that match a pattern and end in `old` the ending `new`, which Spark's writers cannot."""
         for status in self._files.globStatus(self._new_path(f"{glob_literal(self.root)}/{pattern}{old}")) or []:

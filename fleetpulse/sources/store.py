@@ -52,9 +52,8 @@ class Store:
     def exists(spark: SparkSession, root: str) -> bool:
         return Manifests(SharedFolder(spark, str(root))).latest().version > 0
 
-    def snapshot(self, version: int | None = None) -> "Snapshot":
-        """The store as it stands now, or as it stood at an earlier snapshot's `version`."""
-        return Snapshot(self, self.manifests.latest() if version is None else self.manifests.read(version))
+    def snapshot(self) -> "Snapshot":
+        return Snapshot(self, self.manifests.latest())
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now. To read several tables in one state, take a `snapshot`."""
@@ -94,9 +93,12 @@ class Snapshot:
         self.store, self.version = store, manifest.version
         self._manifest = manifest
 
-    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
-        """The table's rows with its partition column, if it has one. A table that was never written is empty."""
-        return self._read_folders(table, self._manifest.folders_of(table.name, partitions))
+    def read(self, table: Table, partitions: Partitions = None, after: int = 0) -> DataFrame:
+        """The table's rows, or those written `after` a version, with its partition column if it has one.
+
+        A table that was never written is empty.
+        """
+        return self._read_folders(table, self._manifest.folders_of(table.name, partitions, after))
 
     def table_names(self) -> list[str]:
         return sorted(self._manifest.folders)
@@ -111,9 +113,16 @@ class Snapshot:
         """The Parquet folders that make up a table, for any other reader."""
         return [self._path(name, folder) for folder in self._manifest.folders_of(name)]
 
-    def partitions(self, table: Table) -> list[str]:
+    def partitions(self, table: Table, after: int = 0) -> list[str]:
         """The partition value of each of the table's folders; a value comes once for every load that added to it."""
-        return [partition_of(folder) for folder in self._manifest.folders_of(table.name)]
+        return [partition_of(folder) for folder in self._manifest.folders_of(table.name, after=after)]
+
+    def rewritten(self, table: Table, after: int) -> set[str]:
+        """The partitions in which what was written `after` a version may repeat rows from before it."""
+        new = self._manifest.folders_of(table.name, after=after)
+        with_old = set(map(partition_of, set(self._manifest.folders_of(table.name)).difference(new)))
+        compacted = {partition_of(folder) for folder in new if folder.startswith(_COMPACTED)}
+        return compacted | (set(map(partition_of, new)) - with_old)
 
     def last_load(self, source: str) -> int | None:
         """The number of the source's latest applied load, if there is one."""
@@ -147,32 +156,43 @@ class _Swap(NamedTuple):
 
 
 class Transaction(Snapshot):
-    """One job's changes. Reads see the store as it was at the start; the writes run together at the end."""
+    """One job's changes. Reads see the store as it was at the start; the writes run together at the end.
+
+    The job runs again if another changes what it has read, unless it read that from `stored`.
+    """
 
     def __init__(self, store: Store, manifest: Manifest, load: Load | None):
         super().__init__(store, manifest)
-        self.load = load
+        self.load, self.stored = load, Snapshot(store, manifest)
+        self._loads = [load] if load else []
         self._swaps: list[_Swap] = []
         self._relied_on: list[tuple[str, Partitions]] = []
         self._replaced_whole: set[str] = set()
         self._cached: list[DataFrame] = []
         self._starts_over = False
 
-    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions = None, after: int = 0) -> DataFrame:
         self._relied_on.append((table.name, partitions))
-        return super().read(table, partitions)
+        return super().read(table, partitions, after)
+
+    def record(self, load: Load) -> None:
+        """Note a job's progress together with its changes."""
+        self._loads.append(load)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.replace(table, rows, partitions=())
 
-    def append_now(self, table: Table, rows: DataFrame, where: Column) -> DataFrame:
-        """Append to a partitioned table at once, and return the rows as written, to spare computing them again.
+    def append_now(self, table: Table, rows: DataFrame, where: Column, otherwise: Table) -> DataFrame:
+        """In one pass, append the rows that pass `where` to a partitioned table, and the others to `otherwise`.
 
-        Columns that the table lacks and rows that fail `where` come back too, but do not become part of the table.
+        Returns the former as written, with any columns that the table lacks, to spare computing them again.
         """
-        by, folder = table.partitioning, _LOAD + uuid.uuid4().hex
+        by, folder, files = table.partitioning, _LOAD + uuid.uuid4().hex, self.store.files
         added = self._write_partitions(table, rows.withColumn(by.name, F.when(where, by.value())), folder)
         self._swaps.append(_Swap(table, set(), lambda: added))
+        if files.exists(others := f"{table.name}/{folder}/{by.name}={_NULL_PARTITION}"):
+            files.move(others, f"{otherwise.name}/{folder}")
+            self._swaps.append(_Swap(otherwise, set(), lambda: [folder]))
         reader = self.store.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
         return reader.parquet(glob_literal(self._path(table.name, folder)))
 
@@ -208,28 +228,33 @@ class Transaction(Snapshot):
         return rows
 
     def with_new_ids(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Give each row an `id` that the table has never used. A job that fails leaves a gap.
+        """Give each row an `id` that the table has never used.
 
-        The rows are counted first, so their partitions must be fixed: those of a micro-batch, or of `cached` rows.
+        The rows are counted first, without reading their columns. So their partitions must be fixed, as those of a
+        scan of files, of a micro-batch and of `cached` rows are.
         """
         numbers = RowNumbers(rows)
+        return numbers.assign("id", self.reserve_ids(table, numbers.count))
+
+    def reserve_ids(self, table: Table, count: int) -> int:
+        """The first of `count` consecutive ids that no other job gets. A job that fails leaves a gap."""
 
         def reserve(latest: Manifest) -> Manifest:
             if table.name not in latest.next_ids:
                 stored = Snapshot(self.store, latest).read(table)
                 highest = stored.agg(F.max("id")).first()[0] if latest.folders_of(table.name) else None
                 latest.next_ids[table.name] = (highest or 0) + 1
-            latest.next_ids[table.name] += numbers.count
+            latest.next_ids[table.name] += count
             return latest
 
-        end = self.store.manifests.publish(reserve).next_ids[table.name] if numbers.count else 0
-        return numbers.assign("id", end - numbers.count)
+        return self.store.manifests.publish(reserve).next_ids[table.name] - count if count else 0
 
     def run(self, change: Callable[["Transaction"], object]) -> None:
         """Gather what `change` asks for, write it and publish it."""
         try:
             change(self)
-            if written := run_together(self.store.spark, [swap.write for swap in self._swaps]):
+            written = run_together(self.store.spark, [swap.write for swap in self._swaps])
+            if written or any(load != self.load for load in self._loads):
                 version = self.store.manifests.publish(partial(self._record, written)).version
                 names = ", ".join(sorted({swap.table.name for swap in self._swaps}))
                 logger.info("Committed version %d of %s: %s", version, self.store.root, names)
@@ -242,7 +267,8 @@ class Transaction(Snapshot):
         if rows is None:
             return []
         if by:
-            return self._write_partitions(table, table.shaped(rows.withColumn(by.name, by.value()), by.name), folder)
+            rows = table.shaped(rows.withColumn(by.name, by.value()), by.name)
+            return self._write_partitions(table, rows.hint("rebalance", by.name) if by.is_fine else rows, folder)
         table.shaped(rows).write.options(**WITHOUT_MARKER).parquet(self._path(table.name, folder))
         return [folder]
 
@@ -264,15 +290,14 @@ class Transaction(Snapshot):
         # A table that was replaced whole may have brought ids of its own.
         for name in self._replaced_whole:
             latest.next_ids.pop(name, None)
-        if self.load:
-            latest.loads[self.load.source] = self.load.number
+        latest.loads.update(self._loads)
         return latest
 
     def _conflicts_with(self, latest: Manifest) -> bool:
         start = self._manifest
         return (
             latest.generation != start.generation
-            or latest.has_applied(self.load)
+            or any(latest.loads.get(source) != start.loads.get(source) for source, _ in self._loads)
             or any(latest.folders_of(*read) != start.folders_of(*read) for read in self._relied_on)
             or any(not swap.dropped.issubset(latest.folders_of(swap.table.name)) for swap in self._swaps)
         )

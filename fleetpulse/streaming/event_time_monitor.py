@@ -1,46 +1,32 @@
-"""Keeping the issue ledger from event-time windows instead of polls.
-
-A finding can enter the ledger only once it is final, so this is the one stream that waits for a watermark. Spark holds
-the tallies of the open windows, and hands over each window once, when it closes.
-"""
-
-from dataclasses import replace
+"""Keeping the issue ledger from event-time windows instead of polls."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.jobs.ledger import read_open_issues, save_open_issues
-from fleetpulse.operators.detection import findings_from, tally
-from fleetpulse.operators.ledger import merge_issues
+from fleetpulse.functions.clock import period_end
+from fleetpulse.jobs.ledger import changes_table, evaluate_scopes, tallies_table
 from fleetpulse.settings import Rules
 from fleetpulse.sources.store import Store, Transaction
-from fleetpulse.streaming.live_tables import GRACE, WINDOW, WINDOW_FINDINGS
+from fleetpulse.streaming.live_tables import LATE_ENTRIES, WINDOW, is_too_late
 from fleetpulse.streaming.runner import start_stream
 
-FINAL_FINDINGS = replace(WINDOW_FINDINGS, name="final_findings")
+FINAL_TALLIES = tallies_table("final_tallies")
+FINAL_FINDINGS = changes_table("final_findings")
 
 
 def stream_final_findings(
-    entries: DataFrame, store: Store, rules: Rules = Rules(), poll_seconds: float | None = None, grace: int = GRACE
+    entries: DataFrame, store: Store, rules: Rules = Rules(), poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Append each closed window's findings to `final_findings`, and merge them into the ledger.
+    """Enter each window's findings into the ledger, and keep them with their issues in `final_findings`.
 
-    A window closes when an entry from `grace` seconds after its end has been seen; entries for it that come later
-    still are not evaluated. An entry that is dated ahead of its `created_at` counts at that time instead, so that one
-    fast clock does not close everyone's windows.
+    A finding enters at once and is revised while its window's entries come in. It is final when the window's grace
+    period is over: an entry that was stored later goes to `late_entries`. That is decided from the entry alone, so no
+    host's clock closes another's windows, and the last windows need no later entry to come out.
     """
 
-    def step(txn: Transaction, closed: DataFrame) -> None:
-        findings = txn.cached(findings_from(closed, ["window_start", "detected_at"], rules))
-        txn.append(FINAL_FINDINGS, findings)
-        save_open_issues(txn, merge_issues(read_open_issues(txn), findings))
-
-    windowed = (
-        entries.withColumn("event_time", F.least("log_timestamp", "created_at"))
-        .withWatermark("event_time", f"{grace} seconds")
-        .select("*", F.window("event_time", f"{WINDOW} seconds"))
-    )
-    bounds = {"window_start": F.col("window.start"), "detected_at": F.col("window.end")}
-    tallies = tally(windowed, ["window"], rules).withColumns(bounds)
-    return start_stream(tallies, store, "final_findings", step, poll_seconds, stateful=True)
+    def step(txn: Transaction, batch: DataFrame) -> None:
+        in_time = batch.where(~is_too_late()).withColumn("detected_at", period_end("log_timestamp", WINDOW))
+        txn.append(LATE_ENTRIES, batch.where(is_too_late()))
+        evaluate_scopes(txn, in_time, FINAL_TALLIES, FINAL_FINDINGS, rules)
+
+    return start_stream(entries, store, "final_findings", step, poll_seconds)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.clock import day_column, plus_seconds, utc_date
+from fleetpulse.functions.clock import plus_seconds, utc_date
 from fleetpulse.functions.messages import is_error
-from fleetpulse.jobs.incremental import Touched
+from fleetpulse.jobs.incremental import Touched, TouchedHosts
 from fleetpulse.operators import incidents
 from fleetpulse.operators.resources import alert_changes
 from fleetpulse.settings import Rules, Thresholds
 from fleetpulse.sources.store import Store, Transaction
 from fleetpulse.streaming.runner import start_stream
-from fleetpulse.tables import Partitioning, Table, by_day, fields
+from fleetpulse.tables import Table, by_day, by_day_and_host, fields
 
 ALERT_CHANGES = Table(
     "alert_changes",
@@ -23,7 +23,7 @@ ALERT_CHANGES = Table(
         "host_id bigint, resource string, changed_at timestamp, previous_level string, alert_level string, "
         "usage decimal(5,2)"
     ),
-    by_day("changed_at"),
+    by_day_and_host(partial(utc_date, "changed_at")),
 )
 ALERT_LEVELS = Table("alert_levels", fields("host_id bigint, resource string, alert_level string"))
 ALERT_READINGS = Table(
@@ -32,21 +32,21 @@ ALERT_READINGS = Table(
         "host_id bigint, metric_timestamp timestamp, cpu_usage decimal(5,2), memory_usage decimal(5,2), "
         "disk_usage decimal(5,2)"
     ),
-    by_day("metric_timestamp"),
+    by_day_and_host(partial(utc_date, "metric_timestamp")),
 )
 
 _RUN_FIELDS = fields(
     "host_id bigint, component string, started_at timestamp, ended_at timestamp, errors bigint, max_response_ms int"
 )
-ERROR_RUNS = Table("error_runs", _RUN_FIELDS, by_day("ended_at"))
-ERROR_BURSTS = Table("error_bursts", _RUN_FIELDS, by_day("ended_at"))
+ERROR_RUNS = Table("error_runs", _RUN_FIELDS, by_day_and_host(partial(utc_date, "ended_at")))
+ERROR_BURSTS = Table("error_bursts", _RUN_FIELDS, by_day_and_host(partial(utc_date, "ended_at")))
 
 # A row is a stretch of samples and the silence after it. It is filed under the day on which that silence ended, or
 # under the last day of the calendar while it lasts; no sample from a later day can change it.
 HOST_SILENCES = Table(
     "host_silences",
     fields("host_id bigint, started_at timestamp, ended_at timestamp, resumed_at timestamp"),
-    Partitioning(day_column("resumed_at"), "date", lambda: F.coalesce(utc_date("resumed_at"), F.lit(date.max))),
+    by_day_and_host(lambda: F.coalesce(utc_date("resumed_at"), F.lit(date.max))),
 )
 
 SLOW_ENTRIES = Table(
@@ -80,10 +80,10 @@ def stream_alert_changes(
 def update_alert_changes(txn: Transaction, metrics: DataFrame, thresholds: Thresholds = Thresholds()) -> None:
     """Take in new samples. Each host's changes since its earliest new one are undone and derived again."""
     readings, levels = ALERT_READINGS.shaped(metrics), txn.read(ALERT_LEVELS)
-    touched = Touched(txn, readings, "metric_timestamp")
-    if days := touched.days_onward(ALERT_READINGS):
+    touched = TouchedHosts(txn, readings, "metric_timestamp")
+    if days := touched.partitions(ALERT_READINGS):
         starts = txn.cached(readings.groupBy("host_id").agg(F.min("metric_timestamp").alias("start")))
-        stored = touched.read_onward(ALERT_READINGS, "metric_timestamp").join(starts, "host_id")
+        stored = touched.read(ALERT_READINGS, "metric_timestamp").join(starts, "host_id")
         readings = readings.unionByName(ALERT_READINGS.shaped(stored.where("metric_timestamp >= start")))
         levels = _override_levels(levels, _undo_changes(txn, starts, days))
     changes = txn.cached(alert_changes(readings, thresholds, starting_levels=levels))
@@ -120,11 +120,11 @@ def update_error_bursts(txn: Transaction, entries: DataFrame) -> None:
     errors, so a run that has grown is appended anew rather than rewritten.
     """
     spans, key = incidents.error_spans(entries), incidents.RUN_KEY
-    touched = Touched(txn, spans, "started_at", margin=incidents.BURST_GAP)
-    days = touched.days_onward(ERROR_RUNS)
+    touched = TouchedHosts(txn, spans, "started_at", margin=incidents.BURST_GAP)
+    days = touched.partitions(ERROR_RUNS)
     reach = spans.groupBy(*key).agg(plus_seconds(F.min("started_at"), -incidents.BURST_GAP).alias("since"))
     is_reached = F.coalesce(F.col("ended_at") >= F.col("since"), F.lit(False))
-    reached = incidents.latest_runs(touched.read_onward(ERROR_RUNS, "ended_at").join(reach, key).where(is_reached))
+    reached = incidents.latest_runs(touched.read(ERROR_RUNS, "ended_at").join(reach, key).where(is_reached))
     runs = txn.cached(incidents.error_runs(reached.unionByName(spans)))
     unchanged = ERROR_BURSTS.shaped(txn.read(ERROR_BURSTS, days).join(reach, key, "left").where(~is_reached))
     txn.append(ERROR_RUNS, runs)
@@ -140,7 +140,7 @@ def stream_silent_hosts(metrics: DataFrame, store: Store, poll_seconds: float |
 def update_silent_hosts(txn: Transaction, metrics: DataFrame) -> None:
     """Take in new samples. A late one may shorten a silence or split it in two."""
     arrived = incidents.sample_spans(metrics)
-    days = Touched(txn, arrived, "started_at").days_onward(HOST_SILENCES)
+    days = TouchedHosts(txn, arrived, "started_at").partitions(HOST_SILENCES)
     spans = txn.read(HOST_SILENCES, days).select(*arrived.columns).unionByName(arrived)
     txn.replace(HOST_SILENCES, incidents.reporting_stretches(spans), days)
 

@@ -1,26 +1,31 @@
 """Storing log lines and host samples as they arrive."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.jobs.ingest import append_new_lines, append_samples
+from fleetpulse.functions.clock import instant
+from fleetpulse.jobs.ingest import FILE_POSITIONS, append_new_lines, append_samples, take_file_lines
 from fleetpulse.jobs.reports import refresh_daily_reports
 from fleetpulse.operators.parsing import is_application_log
-from fleetpulse.operators.validation import accepted
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
-from fleetpulse.sources.log_files import LogFolders
+from fleetpulse.sources.log_tail import GrowingLogs
 from fleetpulse.sources.store import Store, Transaction
-from fleetpulse.streaming.runner import Step, drain, start_stream
-from fleetpulse.tables import SYSTEM_METRICS, Table, by_day, fields
+from fleetpulse.streaming.runner import Step, drain, start_polling, start_stream
+from fleetpulse.tables import Table, by_day, fields
 
 TAILED_LINES = Table(
     "tailed_lines",
     fields("host_id bigint, file_name string, byte_offset bigint, polled_at timestamp, line string"),
     by_day("polled_at"),
 )
+TAIL_POSITIONS = replace(FILE_POSITIONS, name="tail_positions")
+UNREAD_RANGES = Table(
+    "unread_ranges", fields("host_id bigint, file_name string, byte_offset bigint, unread_bytes bigint")
+)
 
 
 def stream_entries(
@@ -43,7 +48,7 @@ def stream_metrics(
     """
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        metrics = accepted(append_samples(txn, txn.with_new_ids(SYSTEM_METRICS, batch), datetime.now(timezone.utc)))
+        metrics = append_samples(txn, batch, datetime.now(timezone.utc))
         for follower in followers:
             follower(txn, metrics)
 
@@ -53,9 +58,19 @@ def stream_metrics(
 def stream_log_tail(
     root: str, store: Store, prefix: str = DEFAULT_PREFIX, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Follow the log files under `root` and keep every completed line, unparsed, in `tailed_lines`."""
-    lines = LogFolders(store.spark, root, prefix).follow()
-    return start_stream(lines, store, "log_tail", lambda txn, batch: txn.append(TAILED_LINES, batch), poll_seconds)
+    """Follow the log files under `root` and keep every completed line, unparsed, in `tailed_lines`.
+
+    Bytes that vanished between being listed and being read are reported in `unread_ranges`.
+    """
+    logs = GrowingLogs(store.spark, root, prefix)
+
+    def poll(txn: Transaction) -> None:
+        lines, _ = take_file_lines(txn, logs, logs.listing(), TAIL_POSITIONS)
+        if lines is not None:
+            polled = lines.drop("place").withColumn("polled_at", instant(datetime.now(timezone.utc)))
+            txn.append_now(TAILED_LINES, polled, where=polled["line"].isNotNull(), otherwise=UNREAD_RANGES)
+
+    return start_polling(store, "log_tail", poll, poll_seconds)
 
 
 def feeds_to_daily_health(

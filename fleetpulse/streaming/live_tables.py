@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,13 +66,17 @@ def stream_windowed_findings(
     return start_stream(entries, store, "windowed_findings", step, poll_seconds)
 
 
-def update_windowed_findings(txn: Transaction, entries: DataFrame, rules: Rules = Rules()) -> None:
-    """Take in new entries. One that was stored too long after its window ended goes to `late_entries` instead.
+def is_too_late() -> Column:
+    """Whether an entry was stored too long after its window ended to count in it.
 
     That is decided from the entry alone. With a watermark, a host whose clock runs ahead would make the others late.
     """
-    scope, window_end = ["window_start"], plus_seconds("window_start", WINDOW)
-    too_late = F.coalesce(F.col("created_at") > plus_seconds(window_end, GRACE), F.lit(False))
+    return F.coalesce(F.col("created_at") > plus_seconds(period_end("log_timestamp", WINDOW), GRACE), F.lit(False))
+
+
+def update_windowed_findings(txn: Transaction, entries: DataFrame, rules: Rules = Rules()) -> None:
+    """Take in new entries. One that is too late for its window goes to `late_entries` instead."""
+    scope, window_end, too_late = ["window_start"], plus_seconds("window_start", WINDOW), is_too_late()
     windowed = entries.withColumn("window_start", period_start("log_timestamp", WINDOW))
     arrived = txn.cached(tally(windowed.where(~too_late), scope, rules))
     touched = Touched(txn, arrived, "window_start")

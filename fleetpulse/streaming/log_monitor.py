@@ -1,12 +1,7 @@
 """Monitoring logs end to end: store the arriving lines, evaluate each poll, and keep the issue ledger current.
 
-A poll is all the lines that share a `polled_at`. Its lines may come in several micro-batches, and more lines can
-change or cancel a finding: one error in five is an issue, one in twenty is not. So findings are not added to the
-ledger once and for all. The monitor keeps each poll's tallies and a summary of the findings per hour, revises the
-hours that a batch touches, and merges the summaries into the open issues as it first found them.
-
-When another job changes the ledger, for instance to close an issue, the monitor takes that ledger as its new
-starting point. Its findings so far are then final, and stragglers of an earlier poll are evaluated by themselves.
+A poll is all the lines that share a `polled_at`. Its lines may come in several micro-batches, so the monitor keeps
+each poll's tallies and revises its findings. `ledger_changes` tells which issues each poll opened or extended.
 
 Both monitors take `followers`, such as `update_error_bursts`, which take in the new entries within the same commit.
 """
@@ -15,40 +10,18 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.clock import HOUR, period_start
-from fleetpulse.functions.exact import or_zero
-from fleetpulse.jobs.incremental import Touched
-from fleetpulse.jobs.ingest import LOADED_FILES, append_lines, append_new_lines
-from fleetpulse.jobs.ledger import read_open_issues, save_open_issues
-from fleetpulse.operators.detection import TALLIES, add_tallies, detect_issues, findings_from, tally
-from fleetpulse.operators.ledger import KEY, combine_summaries, merge_issues, merge_summaries, summarize_findings
+from fleetpulse.jobs.ingest import append_file_lines, append_new_lines
+from fleetpulse.jobs.ledger import changes_table, evaluate_scopes, tallies_table
 from fleetpulse.operators.parsing import is_application_log
-from fleetpulse.operators.validation import accepted
 from fleetpulse.settings import DEFAULT_PREFIX, Rules
-from fleetpulse.sources.log_files import LogFolders
+from fleetpulse.sources.log_tail import GrowingLogs
 from fleetpulse.sources.store import Store, Transaction
-from fleetpulse.streaming.runner import Step, start_stream
-from fleetpulse.tables import ISSUES, LOG_ENTRIES, Field, Table, by_day, fields
-
-POLL_TALLIES = Table(
-    "poll_tallies",
-    (*fields("polled_at timestamp, component string"), *(Field(name, "bigint") for name in TALLIES)),
-    by_day("polled_at"),
-)
-POLL_FINDINGS = Table(
-    "poll_findings",
-    fields(
-        "hour timestamp, issue_type string, component string, severity string, description string, "
-        "first_seen timestamp, last_seen timestamp, occurrence_count bigint"
-    ),
-    by_day("hour"),
-)
-STARTING_ISSUES = Table("monitor_starting_issues", ISSUES.fields)
-
-_POLL = ["polled_at"]
+from fleetpulse.streaming.runner import Step, start_polling, start_stream
+
+POLL_TALLIES = tallies_table("poll_tallies")
+LEDGER_CHANGES = changes_table("ledger_changes")
 
 
 def monitor_lines(
@@ -62,10 +35,7 @@ def monitor_lines(
     """Monitor a collector's stream of lines. A line that is delivered twice counts once."""
 
     def step(txn: Transaction, batch: DataFrame) -> None:
-        entries = append_new_lines(txn, batch, datetime.now(timezone.utc))
-        _evaluate_polls(txn, entries, rules)
-        for follower in followers:
-            follower(txn, entries)
+        _evaluate(txn, append_new_lines(txn, batch, datetime.now(timezone.utc)), rules, followers)
 
     return start_stream(lines.where(is_application_log(prefix)), store, "line_monitor", step, poll_seconds)
 
@@ -78,64 +48,17 @@ def monitor_files(
     poll_seconds: float | None = None,
     followers: Sequence[Step] = (),
 ) -> StreamingQuery:
-    """Monitor the log files under `root` as they grow, going on from where a batch load of a file ended.
+    """Monitor the log files under `root` as they grow, going on from where a batch load of a file ended."""
+    logs = GrowingLogs(store.spark, root, prefix)
 
-    Here a poll is always one whole micro-batch, so its findings are final at once.
-    """
+    def poll(txn: Transaction) -> None:
+        if (entries := append_file_lines(txn, logs, logs.listing(), datetime.now(timezone.utc))) is not None:
+            _evaluate(txn, entries.withColumn("polled_at", entries["created_at"]), rules, followers)
 
-    def step(txn: Transaction, batch: DataFrame) -> None:
-        entries = _append_tailed_lines(txn, batch)
-        findings = detect_issues(entries, _POLL, rules).withColumnRenamed("polled_at", "detected_at")
-        save_open_issues(txn, merge_issues(read_open_issues(txn), findings))
-        for follower in followers:
-            follower(txn, entries)
-
-    return start_stream(LogFolders(store.spark, root, prefix).follow(), store, "file_monitor", step, poll_seconds)
-
-
-def _append_tailed_lines(txn: Transaction, batch: DataFrame) -> DataFrame:
-    lines = (
-        txn.with_new_ids(LOG_ENTRIES, batch)
-        .join(txn.read(LOADED_FILES), ["host_id", "file_name"], "left")
-        .where(F.col("byte_offset") >= or_zero("file_size"))
-        .withColumn("line_no", F.lit(None).cast("bigint"))
-    )
-    classified = append_lines(txn, lines, datetime.now(timezone.utc))
-    # Registering a followed file keeps the batch loaders from taking it in as well.
-    new_files = classified.where(F.col("file_size").isNull()).select("host_id", "file_name").distinct()
-    if not new_files.isEmpty():
-        txn.append(LOADED_FILES, new_files.withColumn("file_size", F.lit(0)))
-    return accepted(classified)
-
-
-def _evaluate_polls(txn: Transaction, entries: DataFrame, rules: Rules) -> None:
-    arrived = txn.cached(tally(entries, _POLL, rules))
-    undisturbed = txn.last_writer(ISSUES) == txn.load.source
-    save_open_issues(txn, _revise(txn, arrived, rules) if undisturbed else _start_afresh(txn, arrived, rules))
-
-
-def _start_afresh(txn: Transaction, arrived: DataFrame, rules: Rules) -> DataFrame:
-    starting_issues, summaries = read_open_issues(txn), txn.cached(_summarize_hours(arrived, rules))
-    txn.replace(STARTING_ISSUES, starting_issues)
-    txn.replace(POLL_TALLIES, arrived)
-    txn.replace(POLL_FINDINGS, summaries)
-    return merge_summaries(starting_issues, combine_summaries(summaries))
-
-
-def _revise(txn: Transaction, arrived: DataFrame, rules: Rules) -> DataFrame:
-    touched = Touched(txn, arrived, "polled_at", whole_hours=True)
-    tallies = add_tallies(touched.read(POLL_TALLIES, "polled_at").unionByName(arrived), _POLL)
-    revised = txn.cached(_summarize_hours(tallies, rules))
-    txn.append(POLL_TALLIES, arrived)
-    touched.replace(POLL_FINDINGS, "hour", revised)
-
-    unchanged = POLL_FINDINGS.shaped(txn.read(POLL_FINDINGS).where(~touched.covers("hour")))
-    starting_issues = txn.read(STARTING_ISSUES)
-    merged = merge_summaries(starting_issues, combine_summaries(unchanged.unionByName(revised)))
-    ids_given = read_open_issues(txn).join(starting_issues, "id", "left_anti").select(*KEY, F.col("id").alias("given"))
-    return merged.join(ids_given, KEY, "left").withColumn("id", F.coalesce("id", "given")).drop("given")
-
-
-def _summarize_hours(tallies: DataFrame, rules: Rules) -> DataFrame:
-    findings = findings_from(tallies, _POLL, rules).withColumnRenamed("polled_at", "detected_at")
-    return summarize_findings(findings.withColumn("hour", period_start("detected_at", HOUR)), by=["hour"])
+    return start_polling(store, "file_monitor", poll, poll_seconds)
+
+
+def _evaluate(txn: Transaction, entries: DataFrame, rules: Rules, followers: Sequence[Step]) -> None:
+    evaluate_scopes(txn, entries.withColumnRenamed("polled_at", "detected_at"), POLL_TALLIES, LEDGER_CHANGES, rules)
+    for follower in followers:
+        follower(txn, entries)

@@ -16,13 +16,8 @@ Step = Callable[[Transaction, DataFrame], object]
 BATCHES_PER_COMPACTION = 60
 
 
-def start_stream(
-    rows: DataFrame, store: Store, name: str, step: Step, poll_seconds: float | None, stateful: bool = False
-) -> StreamingQuery:
-    """Apply `step` to each micro-batch exactly once: the store skips a batch that Spark repeats after a failure.
-
-    The state of `stateful` rows advances only when a batch is computed, so that is done once even for a skipped one.
-    """
+def start_stream(rows: DataFrame, store: Store, name: str, step: Step, poll_seconds: float | None) -> StreamingQuery:
+    """Apply `step` to each micro-batch exactly once: the store skips a batch that Spark repeats after a failure."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers belong to one checkpoint, and so does the query's id.
@@ -31,18 +26,19 @@ def start_stream(
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             _compact_own_tables(store, source)
 
-    def compute_and_apply(batch: DataFrame, batch_id: int) -> None:
-        try:
-            batch.persist().count()
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = rows.writeStream.foreachBatch(compute_and_apply if stateful else apply)
+    writer = rows.writeStream.foreachBatch(apply)
     return writer.option("checkpointLocation", store.checkpoint_path(name)).trigger(**trigger).start()
 
 
+def start_polling(
+    store: Store, name: str, poll: Callable[[Transaction], object], poll_seconds: float | None
+) -> StreamingQuery:
+    """Run a job that keeps its own positions at every trigger. With `poll_seconds` it never runs dry: stop it."""
+    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_stream(ticks, store, name, lambda txn, _: poll(txn), poll_seconds)
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait until the streams have worked off all that has arrived, and stop them. A failure in one is raised."""
     try:

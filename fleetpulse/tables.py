@@ -14,6 +14,8 @@ LOAD_TIME = object()
 
 INT32 = (-(2**31), 2**31 - 1)
 
+HOST_BUCKETS = 8
+
 
 @dataclass(frozen=True)
 class Field:
@@ -29,11 +31,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A derived column by which a stored table is split into folders."""
+    """A derived column by which a stored table is split into folders.
+
+    One that `is_fine` makes so many that rows are gathered by it first, or each task would write a file to each.
+    """
 
     name: str
     type: str
     value: Callable[[], Column]
+    is_fine: bool = False
 
 
 @dataclass(frozen=True)
@@ -73,6 +79,15 @@ def by_day(time: str) -> Partitioning:
     return Partitioning(day_column(time), "date", lambda: utc_date(time))
 
 
+def host_bucket() -> Column:
+    return F.pmod("host_id", F.lit(HOST_BUCKETS)).cast("string")
+
+
+def by_day_and_host(day: Callable[[], Column]) -> Partitioning:
+    """Folders such as `2024-01-30_5`, so that what one host's late row changes is apart from most other hosts."""
+    return Partitioning("day_and_hosts", "string", lambda: F.concat_ws("_", day(), host_bucket()), is_fine=True)
+
+
 def is_open() -> Column:
     """Whether an issue is open. One whose state is unknown is not."""
     return F.col("resolved").eqNullSafe(False)

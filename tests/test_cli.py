@@ -107,7 +107,7 @@ def test_findings_and_requests_change_the_ledger_once(run, store, tmp_path):
 def test_upkeep_compacts_every_table_and_expires_old_days(run, spark, store, tmp_path, capsys):
     for time in (*[at()] * 5, at(days=-3)):
         store.commit(lambda txn: txn.append(LOG_ENTRIES, frame(spark, LOG_ENTRIES, [entry(time=time)])))
-    run("refresh-rollup", *AS_OF)
+    run("refresh-rollup")
     run("expire", *configured(tmp_path, "logging: {retention_days: 2}"), *AS_OF)
     run("compact")
     assert len(capsys.readouterr().out.split()) == 6
@@ -120,7 +120,8 @@ def test_a_store_can_be_moved_through_a_database(run, spark, store, awkward, tmp
     config = configured(tmp_path, f"database: {{url: '{session_database(spark).url}'}}")
     run("create-store", "--source", awkward)
     before = rows(store.read(ISSUES))
-    run("export-database", *config)
+    for _ in range(2):
+        run("sync-database", *config)
     run("create-store", "--from-database", *config)
     assert_same_rows(rows(store.read(ISSUES)), before)
 
@@ -135,6 +136,16 @@ def test_queries_and_analyses_run_over_a_store_at_the_given_time(run, spark, sto
     assert rows(spark.read.parquet(output)) == rows(spark.read.parquet(*published)) == [("API", 1, 1, at(days=5))]
 
 
+def test_a_query_obeys_the_configured_rules_and_thresholds(spark, tmp_path):
+    deliver(tmp_path, LOG_ENTRIES, [entry(response_time=101)])
+    deliver(tmp_path, SYSTEM_METRICS, [metric(cpu=11)])
+    config = configured(tmp_path, "{rules: {slow_ms: 100}, thresholds: {cpu_warning: 10}}")
+    for name in ("detect_slow_responses", "threshold_alerts"):
+        arguments = ["run-query", "--query", name, "--source", tmp_path, "--output", tmp_path / name, *config]
+        main(list(map(str, arguments)), spark)
+        assert spark.read.parquet(str(tmp_path / name)).count() == 1
+
+
 def test_analyses_of_the_past_can_leave_out_what_came_later(run, spark, store, tmp_path):
     entries = frame(spark, LOG_ENTRIES, [entry("ERROR", time=time) for time in (at(-1), at(), at(1), at(days=3))])
     store.commit(lambda txn: txn.append(LOG_ENTRIES, entries))
@@ -166,7 +177,7 @@ def test_a_missing_log_folder_or_database_is_explained(run):
     with pytest.raises(SystemExit, match="--logs"):
         run("ingest-logs")
     with pytest.raises(SystemExit, match="database section"):
-        run("export-database")
+        run("sync-database")
 
 
 def test_a_database_can_be_named_by_host_and_keeps_its_password_out_of_logs(tmp_path):

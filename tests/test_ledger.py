@@ -1,11 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.jobs.ledger import apply_resolutions, merge_findings, raise_resource_issues, replay_history
+from fleetpulse.jobs.ledger import (
+    apply_resolutions,
+    merge_findings,
+    raise_resource_issues,
+    raise_stored_resource_issues,
+    replay_history,
+)
 from fleetpulse.operators import ledger
-from fleetpulse.tables import FINDINGS, ISSUE_RESOLUTIONS, ISSUES, REJECTED_RESOLUTIONS, SYSTEM_METRICS
+from fleetpulse.operators.fixes import fix_verification
+from fleetpulse.tables import FINDINGS, ISSUE_RESOLUTIONS, ISSUES, LOG_ENTRIES, REJECTED_RESOLUTIONS, SYSTEM_METRICS
 from tests.awkward import awkward_tables
-from tests.builders import at, finding, frame, issue, metric, request
+from tests.builders import at, entry, finding, frame, issue, metric, request
 from tests.comparison import assert_same_rows, column, rows
 
 
@@ -126,3 +133,33 @@ def test_resource_breaches_enter_the_ledger_once_their_hour_has_ended(spark, sto
 
     assert ledger_at(at(minutes=1)) == ledger_at(at(minutes=59)) == [(1, "CRITICAL", 1)]
     assert ledger_at(at(hours=1)) == ledger_at(at(hours=9)) == [(1, "MEDIUM", 2)]
+
+
+def test_a_breach_that_is_stored_after_its_hour_was_entered_counts_once(spark, store):
+    def ledger_after(*metrics):
+        if metrics:
+            store.commit(lambda txn: txn.append(SYSTEM_METRICS, frame(spark, SYSTEM_METRICS, list(metrics))))
+        raise_stored_resource_issues(store, at(days=2))
+        return sorted(rows(store.read(ISSUES).select("component", "severity", "occurrence_count")))
+
+    assert ledger_after(metric(cpu=75), metric(host_id=2)) == [("host-1", "MEDIUM", 1)]
+    late = metric(cpu=99), metric(cpu=99, host_id=2)
+    assert ledger_after(*late) == ledger_after() == [("host-1", "CRITICAL", 2), ("host-2", "CRITICAL", 1)]
+
+
+def test_a_fix_is_judged_by_the_day_after_it_which_excludes_its_start_and_includes_its_end(spark):
+    kinds = [("High Error Rate", "API"), ("Slow Response Time", "Cache"), ("High CPU", "host-1"), ("High Disk", "x")]
+    issues = [
+        issue(id, issue_type=issue_type, component=component, resolved=True, resolved_at=at())
+        for id, (issue_type, component) in enumerate([*kinds, ("Entered by hand", "API"), ("High CPU", None)])
+    ]
+    entries = [entry("ERROR", time=at(days=days)) for days in (-1, 0, 1, 1.001)]
+    entries += [entry(time=at(1), response_time=ms) for ms in (3000, 3001, *[None] * 7)]
+    tables = {ISSUES: issues, LOG_ENTRIES: entries, SYSTEM_METRICS: [metric(71, time=at()), metric(70, time=at(1))]}
+    verdicts = fix_verification(*(frame(spark, table, contents) for table, contents in tables.items()))
+    assert [row[4:] for row in sorted(rows(verdicts))] == [
+        (1, 1, 10, 1, "cleared"),
+        (1, 0, 10, 1, "persists"),
+        (1, 1, 1, 0, "cleared"),
+        (0, 0, 0, 0, "unknown"),
+    ]

@@ -1,13 +1,16 @@
 import os
+import time
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetpulse.jobs.ingest import BACKLOG_FINDINGS, catch_up, ingest_log_files
+from fleetpulse.jobs.ingest import BACKLOG_FINDINGS, FILE_POSITIONS, catch_up, ingest_log_files
 from fleetpulse.sources.log_files import latest_log_scan, log_scan
-from fleetpulse.sources.log_tail import LogTailReader
-from fleetpulse.streaming.ingest import TAILED_LINES, stream_log_tail
+from fleetpulse.sources.log_tail import GrowingLogs, complete_lines
+from fleetpulse.streaming.ingest import TAILED_LINES, UNREAD_RANGES, stream_log_tail
 from fleetpulse.streaming.log_monitor import monitor_files
 from fleetpulse.streaming.runner import drain
 from fleetpulse.tables import ISSUES, LOG_ENTRIES, REJECTED_LINES
@@ -72,9 +75,17 @@ def test_ingest_loads_each_file_once_and_keeps_equal_lines(store, root):
     append(root, "2/app_1.log", f"{log_text()}\n")
     ingest_log_files(store, str(root), at(2))
     ingest_log_files(store, str(root), at(3))
-    entries = store.read(LOG_ENTRIES).orderBy("id").select("id", "host_id", "created_at")
-    assert rows(entries) == [(1, 1, at(1)), (2, 1, at(1)), (4, 2, at(2))]
+    entries = store.read(LOG_ENTRIES).orderBy("id")
+    assert rows(entries.select("host_id", "created_at")) == [(1, at(1)), (1, at(1)), (2, at(2))]
+    assert len(set(column(entries, "id"))) == 3
     assert rows(store.read(REJECTED_LINES)) == [(1, "app_1.log", None, "junk", "no_match")]
+    assert store.spark.read.parquet(f"{store.root}/log_entries").count() == 3
+
+
+def test_a_loader_ends_lines_at_carriage_returns_too_and_numbers_each(store, root):
+    append(root, "1/app_1.log", f"{log_text()}\r\n{log_text()}\r{log_text()}\n")
+    ingest_log_files(store, str(root), at())
+    assert (len(set(column(store.read(LOG_ENTRIES), "id"))), store.read(REJECTED_LINES).count()) == (3, 0)
 
 
 def test_catching_up_evaluates_each_hosts_newest_file_once(store, root):
@@ -96,48 +107,102 @@ def test_tailing_survives_half_lines_rotation_and_restarts(store, root):
     query = stream_log_tail(str(root), store, poll_seconds=0)
     try:
         append(root, "1/app_1.log", b"one\r\nhalf \xc3")
-        query.processAllAvailable()
-        assert tailed() == [("app_1.log", 0, "one\r")]
-        append(root, "1/app_2.log", "rotated\n\n")
+        while query.isActive and not tailed():
+            time.sleep(0.2)
     finally:
-        drain(query)
+        query.stop()
+    assert tailed() == [("app_1.log", 0, "one\r")]
+    append(root, "1/app_2.log", "rotated\n\n")
     append(root, "1/app_1.log", b"\xa9 done\nunfinished")
     for _ in range(2):
-        drain(stream_log_tail(str(root), store, poll_seconds=0))
+        drain(stream_log_tail(str(root), store))
     first_file = [("app_1.log", 0, "one\r"), ("app_1.log", 5, "half é done")]
     assert tailed() == [*first_file, ("app_2.log", 0, "rotated"), ("app_2.log", 8, "")]
 
 
-def poll(reader, position):
-    latest = reader.latestOffset()
-    batches = [batch for task in reader.partitions(position, latest) for batch in reader.read(task)]
-    return latest, [(row["byte_offset"], row["line"]) for batch in batches for row in batch.to_pylist()]
-
-
 @settings(deadline=None, database=None)
 @given(
     texts=st.lists(st.text("aé𝒳\r ", max_size=6) | st.just("x" * 9000), max_size=8),
-    cuts=st.lists(st.floats(0, 1), max_size=4),
-    task_bytes=st.sampled_from([61, 4096, 100_000]),
+    cuts=st.lists(st.floats(0, 1), max_size=8),
 )
-def test_tailed_lines_do_not_depend_on_where_appends_and_ranges_fall(tmp_path_factory, texts, cuts, task_bytes):
-    root, content = tmp_path_factory.mktemp("logs"), "".join(f"{text}\n" for text in texts).encode()
-    reader = LogTailReader({"path": str(root), "prefix": "app", "taskbytes": task_bytes})
-    position, written, found = reader.initialOffset(), 0, []
-    for end in (*sorted(int(cut * len(content)) for cut in cuts), len(content)):
-        append(root, "1/app.log", content[written:end])
-        position, lines = poll(reader, position)
-        written, found = end, found + lines
+def test_lines_do_not_depend_on_where_ranges_fall(texts, cuts):
+    content = "".join(f"{text}\n" for text in texts).encode()
+    edges = [0, *sorted(int(cut * len(content)) for cut in cuts), len(content)]
+    found = [line for ends in pairwise(edges) for line in zip(*complete_lines(pa.BufferReader(content), *ends))]
     offsets = [sum(len(text.encode()) + 1 for text in texts[:number]) for number in range(len(texts))]
     assert found == list(zip(offsets, texts))
 
 
-def test_a_truncated_file_is_followed_from_its_start(root):
-    reader = LogTailReader({"path": str(root), "prefix": "app"})
-    append(root, "1/app.log", "a long first life\n")
-    position, _ = poll(reader, reader.initialOffset())
-    (root / "1/app.log").write_text("second\n")
-    assert poll(reader, position)[1] == [(0, "second")]
+def test_a_large_file_is_shared_between_tasks_and_its_lines_get_distinct_places(spark, store, root):
+    texts = [f"line {number}" * (number % 40) for number in range(300)]
+    for path in ("1/app.log", "2/app.log"):
+        append(root, path, "".join(f"{text}\n" for text in texts))
+    logs = GrowingLogs(spark, str(root))
+    lines = logs.lines(logs.advance(logs.listing(), store.read(FILE_POSITIONS)), 1, task_bytes=200)
+    found = rows(lines.selectExpr("host_id", "byte_offset", "line", "place", "spark_partition_id()"))
+    assert [row[2] for row in sorted(found)] == texts * 2
+    assert len({row[3] for row in found}) == 600 and len({row[4] for row in found if row[0] == 1}) > 1
+
+
+def load(store, root):
+    ingest_log_files(store, str(root), at())
+
+
+def monitor(store, root):
+    drain(monitor_files(str(root), store))
+
+
+def lines_saying(*messages):
+    return "".join(f"{log_text(message=message)}\n" for message in messages)
+
+
+def stored_messages(store):
+    assert store.read(REJECTED_LINES).isEmpty()
+    return sorted(column(store.read(LOG_ENTRIES), "message"))
+
+
+def test_a_line_that_is_half_written_at_the_hand_over_is_stored_whole(store, root):
+    text = lines_saying("First", "Query timeout after 9000ms")
+    append(root, "1/app.log", text[:-15])
+    catch_up(store, str(root), at())
+    append(root, "1/app.log", text[-15:])
+    monitor(store, root)
+    assert stored_messages(store) == ["First", "Query timeout after 9000ms"]
+
+
+@pytest.mark.parametrize("take", [load, monitor])
+def test_every_line_is_stored_once_through_growth_and_truncation_to_less_and_to_more(store, root, take):
+    append(root, "1/app.log", lines_saying("a"))
+    load(store, root)
+    for content in (lines_saying("a", "b", "c"), lines_saying("d"), lines_saying("e", "f", "g", "h")):
+        (root / "1/app.log").write_text(content)
+        take(store, root)
+    assert stored_messages(store) == list("abcdefgh")
+
+
+def test_an_empty_listing_forgets_no_position(store, root, tmp_path):
+    append(root, "1/app.log", lines_saying("a"))
+    load(store, root)
+    load(store, tmp_path / "not mounted")
+    append(root, "1/app.log", lines_saying("b"))
+    load(store, root)
+    assert stored_messages(store) == ["a", "b"]
+
+
+def test_bytes_that_vanish_before_they_are_read_are_reported(store, root, monkeypatch):
+    read = GrowingLogs.lines
+
+    def truncate_and_read(*arguments):
+        (root / "1/app.log").write_text("")
+        return read(*arguments)
+
+    monkeypatch.setattr(GrowingLogs, "lines", truncate_and_read)
+    append(root, "1/app.log", "gone\n")
+    load(store, root)
+    append(root, "1/app.log", "gone\n")
+    drain(stream_log_tail(str(root), store))
+    assert column(store.read(REJECTED_LINES), "reject_reason") == ["unread_bytes: 5"]
+    assert rows(store.read(UNREAD_RANGES)) == [(1, "app.log", 0, 5)]
 
 
 def test_the_file_monitor_and_the_batch_loaders_take_over_from_each_other(store, root):
@@ -145,8 +210,9 @@ def test_the_file_monitor_and_the_batch_loaders_take_over_from_each_other(store,
     catch_up(store, str(root), at())
     append(root, "1/app_1.log", f"{log_text('ERROR')}\n")
     append(root, "1/app_2.log", f"{log_text('ERROR')}\njunk\n")
-    drain(monitor_files(str(root), store, poll_seconds=0))
-    ingest_log_files(store, str(root), at())
-    assert sorted(column(store.read(LOG_ENTRIES), "id")) == [1, 3, 4]
+    monitor(store, root)
+    load(store, root)
+    ids = column(store.read(LOG_ENTRIES), "id")
+    assert len(ids) == len(set(ids)) == 3
     assert rows(store.read(ISSUES).select("id", "occurrence_count", "first_seen")) == [(1, 3, at())]
     assert column(store.read(REJECTED_LINES), "line") == ["junk"]

@@ -1,21 +1,24 @@
 import json
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetpulse.jobs.exchange import export_tables
+from fleetpulse.jobs.exchange import sync_tables
 from fleetpulse.jobs.incremental import Touched
 from fleetpulse.jobs.ingest import backfill_samples
 from fleetpulse.jobs.reports import refresh_daily_reports
 from fleetpulse.jobs.rollup import HOURLY_ROLLUP, refresh_hourly_rollup
 from fleetpulse.jobs.setup import create_store, inventory
-from fleetpulse.jobs.upkeep import compact, expire_entries
+from fleetpulse.jobs.upkeep import compact, expire_entries, refresh_message_fields
+from fleetpulse.operators.message_fields import MESSAGE_FIELDS
 from fleetpulse.operators.validation import conform
 from fleetpulse.session import run_together
-from fleetpulse.sources.dataset import Dataset
+from fleetpulse.sources.dataset import Dataset, Frames
 from fleetpulse.sources.jdbc import JdbcTables, session_database
 from fleetpulse.sources.manifest import Load
 from fleetpulse.sources.store import Store
@@ -133,7 +136,7 @@ def test_a_batch_reads_back_only_the_stored_times_near_its_own(spark, store):
         stored = Touched(store.snapshot(), batch, "log_timestamp", **widening).read(LOG_ENTRIES, "log_timestamp")
         return sorted((time - at()).total_seconds() for time in column(stored, "log_timestamp"))
 
-    assert (seconds_read(), seconds_read(margin=60), seconds_read(whole_hours=True)) == ([], [-60, 70], [70, 71, 3599])
+    assert (seconds_read(), seconds_read(margin=60)) == ([], [-60, 70])
 
 
 def test_a_widely_scattered_batch_replaces_exactly_what_it_read(spark, store):
@@ -189,23 +192,79 @@ def test_setting_up_again_replaces_the_tables_and_forgets_earlier_loads(spark, s
         assert column(store.read(SYSTEM_METRICS), "id") == [1]
 
 
-def test_the_rollup_takes_each_load_once_and_rewrites_only_the_days_that_it_touches(spark, store):
-    late, undated = entry(time=at(days=-3), created_at=at(days=-1)), entry(time=at(days=-3), created_at=None)
-    entries = frame(spark, LOG_ENTRIES, [entry(time=at(days=-5)), entry(time=at(days=-3)), late, undated])
+def refreshed(store, *entries):
+    if entries:
+        append(store, LOG_ENTRIES, list(entries))
+    refresh_hourly_rollup(store)
+    return rows(store.read(HOURLY_ROLLUP).orderBy("hour").select("entries", "loads"))
 
-    def refreshed(through):
-        refresh_hourly_rollup(store, entries, through)
-        return rows(store.read(HOURLY_ROLLUP).orderBy("hour").select("entries", "loads"))
 
-    assert refreshed(date(2024, 1, 29)) == refreshed(date(2024, 1, 29)) == [(1, 1), (1, 1)]
+def test_the_rollup_takes_each_load_once_and_rewrites_only_the_days_that_it_touches(store):
+    late, undated = entry(time=at(days=-3), created_at=at(days=-1)), entry(time=at(days=-3), created_at=None)
+    assert refreshed(store, entry(time=at(days=-5)), entry(time=at(days=-3))) == refreshed(store) == [(1, 1), (1, 1)]
     quiet_day = store.snapshot().paths(HOURLY_ROLLUP.name)[0]
-    assert refreshed(None) == refreshed(None) == [(1, 1), (3, 3)]
+    assert refreshed(store, late, undated) == refreshed(store) == [(1, 1), (3, 3)]
     assert quiet_day in store.snapshot().paths(HOURLY_ROLLUP.name)
 
 
-def test_every_value_comes_back_from_a_database_unchanged(spark, awkward):
-    dataset, database = Dataset(spark, awkward), JdbcTables(spark, session_database(spark), connections=3)
-    export_tables(dataset, database)
+def test_the_rollup_counts_later_rows_of_an_applied_date_and_outlasts_compaction_and_expiry(store):
+    assert refreshed(store, entry(), entry(created_at=None)) == [(2, 2)]
+    assert refreshed(store, entry(), entry(created_at=None)) == [(4, 2)]
+    append(store, LOG_ENTRIES, [entry()])
+    compact(store, LOG_ENTRIES, tolerated_folders=1)
+    assert refreshed(store, entry()) == [(6, 2)]
+    expire_entries(store, at(days=30))
+    assert refreshed(store, entry()) == [(7, 2)]
+
+
+def test_the_field_table_follows_the_entries(store):
+    for message in ("slot=crates:7 /v1/a?page=2 user_id:7 user_id= slot==", "9a=1 a_9=x\ty"):
+        append(store, LOG_ENTRIES, [entry(message=message)])
+        refresh_message_fields(store)
+    compact(store, LOG_ENTRIES, tolerated_folders=1)
+    refresh_message_fields(store)
+    found = store.read(MESSAGE_FIELDS).select("field_name", "value", "is_first")
+    assert sorted(rows(found)) == [("a_9", "x\ty", True), ("slot", "=", False), ("slot", "crates:7", True)]
+    expire_entries(store, at(days=30))
+    refresh_message_fields(store)
+    assert store.read(MESSAGE_FIELDS).isEmpty()
+
+
+@pytest.fixture
+def database(spark):
+    return JdbcTables(spark, replace(session_database(spark), connections=3))
+
+
+def test_every_value_comes_back_from_a_database_unchanged_and_a_second_sync_sends_nothing(
+    spark, awkward, database, monkeypatch
+):
+    dataset, sent = Dataset(spark, awkward), []
+    sync_tables(dataset, database)
     assert database.read(LOG_ENTRIES).rdd.getNumPartitions() == 3
     for table in MONITORING_TABLES:
         assert_same_rows(rows(database.read(table)), rows(dataset.read(table)))
+    monkeypatch.setattr(database, "publish", lambda table, changed, updates: sent.append(changed.count()))
+    sync_tables(dataset, database)
+    assert sent == [0] * 4
+
+
+def test_a_sync_inserts_new_issues_and_updates_changed_ones(spark, database):
+    for issues in ([issue(1), issue(2, notes="old")], [issue(1), issue(2, resolved=True, notes=None), issue(3)]):
+        source = Frames({ISSUES: frame(spark, ISSUES, issues)})
+        sync_tables(source, database, [ISSUES])
+        assert_same_rows(rows(database.read(ISSUES)), rows(source.read(ISSUES)))
+
+
+def test_rows_that_a_repeated_task_writes_twice_reach_the_database_once(spark, database):
+    entries = [entry(), entry(), entry()]
+    database.create_if_missing(LOG_ENTRIES)
+    for delivery in (entries[:2] * 2, entries * 3):
+        database.publish(LOG_ENTRIES, frame(spark, LOG_ENTRIES, delivery), updates=False)
+    assert_same_rows(rows(database.read(LOG_ENTRIES)), rows(frame(spark, LOG_ENTRIES, entries)))
+
+
+def test_a_sync_that_breaks_a_required_column_leaves_the_database_as_it_was(spark, database):
+    source = Frames({LOG_ENTRIES: frame(spark, LOG_ENTRIES, [entry(), entry(message=None)])})
+    with pytest.raises(Py4JJavaError, match="NULL"):
+        sync_tables(source, database, [LOG_ENTRIES])
+    assert database.read(LOG_ENTRIES).isEmpty()

@@ -6,16 +6,18 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetpulse.jobs.ledger import apply_resolutions
+from fleetpulse.jobs.ledger import apply_resolutions, merge_findings, raise_resource_issues
 from fleetpulse.operators.incidents import silences
 from fleetpulse.queries.catalog import all_queries
+from fleetpulse.session import run_together
 from fleetpulse.sources.dataset import Dataset
-from fleetpulse.sources.store import Store
+from fleetpulse.sources.store import Snapshot, Store
 from fleetpulse.streaming import incidents, ingest, live_tables, runner
 from fleetpulse.streaming.event_time_monitor import FINAL_FINDINGS, stream_final_findings
-from fleetpulse.streaming.log_monitor import monitor_lines
+from fleetpulse.streaming.log_monitor import LEDGER_CHANGES, monitor_lines
 from fleetpulse.streaming.runner import drain
 from fleetpulse.tables import (
+    FINDINGS,
     HEALTH_REPORTS,
     HOST_SAMPLES,
     ISSUE_RESOLUTIONS,
@@ -26,7 +28,7 @@ from fleetpulse.tables import (
     SYSTEM_METRICS,
 )
 from tests.awkward import awkward_tables
-from tests.builders import at, deliver, entry, frame, issue, line, log_text, metric, request, sample
+from tests.builders import at, deliver, entry, finding, frame, issue, line, log_text, metric, request, sample
 from tests.comparison import assert_same_rows, column, rows, run_sql
 
 # Per query: the job, the tables that it streams, and the table that it keeps.
@@ -102,6 +104,10 @@ def test_the_monitor_keeps_the_same_ledger_when_polls_are_split(spark, store, tm
     ledger, highest_id = store.read(ISSUES), max(row["id"] for row in data[ISSUES])
     with_prior_ids = ledger.selectExpr("*", f"if(id <= {highest_id}, id, null) as prior_id")
     assert_holds_definition(with_prior_ids, tmp_path, "log_monitor_stream")
+    prior_id = f"if(issue_id <= {highest_id}, issue_id, null) as prior_id"
+    changes = store.read(LEDGER_CHANGES).selectExpr("*", "detected_at as polled_at", prior_id)
+    assert_holds_definition(changes, tmp_path, "ledger_changes")
+    assert set(column(changes, "issue_id")) <= set(column(ledger, "id"))
     for ids in (column(ledger, "id"), column(store.read(LOG_ENTRIES), "id")):
         assert len(set(ids) - {None}) == len(ids)
     kept = {tuple(row.values()) for row in data[LOG_LINES] if row["file_name"] in ("app_1.log", "app_2.log")}
@@ -136,6 +142,65 @@ def test_the_monitor_respects_an_issue_that_was_closed_while_it_ran(spark, store
     assert rows(states) == [(1, True, 2, at()), (2, False, 1, at(5))]
 
 
+OTHER_JOBS = {
+    "request": lambda store: apply_resolutions(store, frame(store.spark, ISSUE_RESOLUTIONS, [request(1, 99)])),
+    "closing": lambda store: apply_resolutions(store, frame(store.spark, ISSUE_RESOLUTIONS, [request(1, 1)])),
+    "breach": lambda store: raise_resource_issues(store, frame(store.spark, SYSTEM_METRICS, [metric(cpu=99)]), at()),
+    "finding": lambda store: merge_findings(store, frame(store.spark, FINDINGS, [finding(1, at(3))])),
+}
+
+
+@pytest.mark.parametrize("other_job", OTHER_JOBS)
+def test_a_poll_that_is_split_around_another_job_gives_the_ledger_of_the_whole_poll(spark, tmp_path, other_job):
+    texts = [log_text("ERROR", "Cache"), *[log_text("ERROR")] * 3, *[log_text("INFO", "Cache")] * 19]
+    lines = [line(text, number) for number, text in enumerate(texts)]
+
+    def ledger_when_cut_at(cut):
+        folder = tmp_path / str(cut)
+        store = Store(spark, folder / "store")
+        store.commit(lambda txn: txn.replace(ISSUES, frame(spark, ISSUES, [issue(1)])))
+        feed(store, folder, monitor_lines, LOG_LINES, lines[:cut])
+        OTHER_JOBS[other_job](store)
+        if lines[cut:]:
+            feed(store, folder, monitor_lines, LOG_LINES, lines[cut:])
+        return rows(store.read(ISSUES).drop("id"))
+
+    split, whole = run_together(spark, [partial(ledger_when_cut_at, cut) for cut in (2, len(lines))])
+    assert_same_rows(split, whole)
+    assert not any("Cache" in row for row in whole)
+
+
+def test_a_batch_reads_only_the_days_that_it_touches_and_leaves_the_ledger_if_nothing_is_found(
+    store, tmp_path, monkeypatch
+):
+    history = [line(log_text("ERROR"), days, at(days=-days)) for days in (9, 5, 0)]
+    feed(store, tmp_path, monitor_lines, LOG_LINES, history)
+    ledger, opened, read = store.snapshot().paths(ISSUES.name), [], Snapshot._read_folders
+    monkeypatch.setattr(Snapshot, "_read_folders", lambda *given: opened.extend(given[-1]) or read(*given))
+    feed(store, tmp_path, monitor_lines, LOG_LINES, [line(log_text(), 10, at(5))])
+    assert {folder.rpartition("=")[2] for folder in opened} == {"2024-01-31", "true"}
+    assert store.snapshot().paths(ISSUES.name) == ledger
+
+
+@pytest.mark.parametrize(
+    ("update", "source", "output"),
+    [
+        (incidents.update_alert_changes, SYSTEM_METRICS, incidents.ALERT_CHANGES),
+        (incidents.update_silent_hosts, SYSTEM_METRICS, incidents.HOST_SILENCES),
+        (incidents.update_error_bursts, LOG_ENTRIES, incidents.ERROR_BURSTS),
+    ],
+)
+def test_a_row_that_is_two_days_late_leaves_the_files_of_other_hosts_alone(spark, store, update, source, output):
+    def files_after(*places):
+        row = partial(metric, 99) if source is SYSTEM_METRICS else partial(entry, "ERROR")
+        batch = frame(spark, source, [row(host_id=host, time=at(days=day)) for host, day in places for _ in range(6)])
+        store.commit(lambda txn: update(txn, batch))
+        return set(store.snapshot().paths(output.name))
+
+    changed = files_after((1, -1), (1, 0), (2, -1), (2, 0)) ^ files_after((1, -2))
+    assert changed and all(path.endswith("_1") for path in changed)
+
+
 def test_late_entries_are_set_aside_and_a_fast_clock_makes_no_other_late(store, tmp_path):
     job = live_tables.stream_windowed_findings
     feed(store, tmp_path, job, LOG_ENTRIES, [entry(time=at(days=400), created_at=at())])
@@ -171,15 +236,17 @@ def test_scheduled_runs_over_growing_feeds_double_nothing(spark, store, tmp_path
     assert_holds_definition(store.read(HEALTH_REPORTS), tmp_path, "raw_feeds_to_daily_health")
 
 
-def test_a_window_enters_the_ledger_once_it_has_closed_and_a_fast_clock_closes_none(spark, store, tmp_path):
-    from_the_future = entry(component="Queue", time=at(days=400), created_at=at(300))
+def test_a_window_enters_the_ledger_once_and_an_undated_entry_from_the_future_closes_none(spark, store, tmp_path):
+    from_the_future = entry(component="Queue", time=at(days=400), created_at=None)
+    too_late = entry("ERROR", time=at(2), created_at=at(421))
     with pytest.raises(StreamingQueryException, match="power cut"):
         first = [entry("ERROR", time=at()), from_the_future]
         feed(CrashingStore(spark, store.root), tmp_path, stream_final_findings, LOG_ENTRIES, first)
     feed(store, tmp_path, stream_final_findings, LOG_ENTRIES, [entry("ERROR", time=at(1)), entry(time=at(420))])
-    feed(store, tmp_path, stream_final_findings, LOG_ENTRIES, [entry("ERROR", time=at(2))])
-    assert rows(store.read(FINAL_FINDINGS).select("window_start", "occurrence_count")) == [(at(), 2)]
-    assert rows(store.read(ISSUES).select("last_seen", "occurrence_count")) == [(at(300), 2)]
+    feed(store, tmp_path, stream_final_findings, LOG_ENTRIES, [too_late, entry("ERROR", time=at(600))])
+    assert sorted(rows(store.read(FINAL_FINDINGS).select("detected_at", "added_count"))) == [(at(300), 2), (at(900), 1)]
+    assert rows(store.read(ISSUES).select("first_seen", "last_seen", "occurrence_count")) == [(at(300), at(900), 3)]
+    assert column(store.read(live_tables.LATE_ENTRIES), "id") == [too_late["id"]]
 
 
 def test_a_stream_compacts_its_small_batches_once(spark, store, tmp_path, monkeypatch):
