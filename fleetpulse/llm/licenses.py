@@ -180,7 +180,7 @@ def _wordings(family: notices.Family) -> list[str]:
 
 
 def _examples(families: Mapping[str, notices.Family], count: int) -> Iterator[tuple[str, str]]:
-    """Labelled paragraphs: notices in varied frames and surroundings, with a word lost from some long ones."""
+    """Labelled paragraphs: notices in varied frames and surroundings, and passages with their ends cut off."""
     chance = random.Random(0)
     # Each invented name is too rare to be learnt, which teaches that a notice without a known name is unknown.
     invented = [f"x{number}" for number in range(10 * count)]
@@ -188,15 +188,17 @@ def _examples(families: Mapping[str, notices.Family], count: int) -> Iterator[tu
 
     def notice(family: notices.Family) -> str:
         kinds = [(notices.NOTICE_FRAMES, family.names)] * 4
-        kinds += [([notices.IDENTIFIER_FRAME], family.identifiers), (["{}"], family.passages)]
+        kinds += [([notices.IDENTIFIER_FRAME], family.identifiers), (["{}"], list(map(excerpt, family.passages)))]
         frames, fillings = chance.choice([kind for kind in kinds if kind[1]])
         return chance.choice(frames).format(chance.choice(fillings))
 
+    def excerpt(passage: str) -> str:
+        words = passage.split()
+        spare = max(len(words) - 8, 0) // 3
+        return " ".join(words[chance.randint(0, spare) : len(words) - chance.randint(0, spare)])
+
     def varied(text: str) -> str:
-        words = text.split()
-        if len(words) > 16:
-            words.pop(chance.randrange(len(words)))
-        return " ".join([chance.choice(notices.OPENINGS), *words, chance.choice(notices.CLOSINGS)])
+        return " ".join([chance.choice(notices.OPENINGS), text, chance.choice(notices.CLOSINGS)])
 
     for name, family in {UNKNOWN: notices.Family(tuple(strange), tuple(invented)), **families}.items():
         yield from ((name, varied(notice(family))) for _ in range(count * (1 + (name == UNKNOWN))))
