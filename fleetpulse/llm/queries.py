@@ -138,8 +138,6 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-_WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
@@ -157,9 +155,9 @@ QUALIFY rank <= 5
 """
 
 # The columns of `quality_verdicts` that need no model.
-QUALITY_MEASURES_SQL = rf"""
+QUALITY_MEASURES_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS text, {_WORDS_SQL} AS words,
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
                AS lines
     FROM documents
@@ -168,9 +166,10 @@ WITH texts AS (
     FROM (
         SELECT doc_id, start
         FROM (
-            SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-                   unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS passage
-            FROM texts
+            SELECT doc_id, start, string_agg(word, ' ') OVER eight AS passage
+            FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+            WINDOW eight AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+            QUALIFY count(*) OVER eight = 8
         )
         QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1
     )
@@ -178,7 +177,7 @@ WITH texts AS (
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       (SELECT count(DISTINCT position) FROM repeated WHERE repeated.doc_id = texts.doc_id) AS n_repeat_words,
+       coalesce(covered, 0) AS n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
-FROM texts
+FROM texts LEFT JOIN (SELECT doc_id, count(DISTINCT position) AS covered FROM repeated GROUP BY ALL) USING (doc_id)
 """
