@@ -23,6 +23,8 @@ MATCH_DISTANCE = 60
 
 RUN_KEY = ["host_id", "component"]
 
+_LANES = 16
+
 
 def error_spans(entries: DataFrame) -> DataFrame:
     """Each error as a run of one."""
@@ -87,12 +89,16 @@ def busy_samples(metrics: DataFrame, thresholds: Thresholds = Thresholds()) -> D
 
 
 def slow_under_load(slow: DataFrame, busy: DataFrame) -> DataFrame:
-    """Each slow entry with each busy sample of its host that is close in time. They meet on host and time slice."""
+    """Each slow entry with each busy sample of its host that is close in time.
+
+    They meet on host, time slice and lane. The few samples go to every lane, so a host's flood is shared out.
+    """
     width = 2 * MATCH_DISTANCE
     nearby = into_slices(busy, "metric_timestamp", width, back=MATCH_DISTANCE, ahead=MATCH_DISTANCE)
     return (
         slow.withColumn("slice", period_number("log_timestamp", width))
-        .join(nearby, ["host_id", "slice"])
+        .withColumn("lane", F.pmod(F.hash("entry_id"), F.lit(_LANES)))
+        .join(nearby.withColumn("lane", F.explode(F.lit(list(range(_LANES))))), ["host_id", "slice", "lane"])
         .where(F.abs(micros_between("log_timestamp", "metric_timestamp")) <= MATCH_DISTANCE * MICROS)
         .select(
             "entry_id",
