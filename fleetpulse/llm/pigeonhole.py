@@ -6,7 +6,7 @@ out. Two fingerprints within the distance are then within the threshold on some
 its rare partitions widely and avoids its crowded ones. Estimates decide only the cost, never the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb, log2
 
@@ -43,15 +43,15 @@ def hamming_links(
     shared = fingerprints.sparkSession.sparkContext.broadcast(_estimates(fingerprints, partitions, count, distance))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flips = [[_flips(len(bits), radius) for radius in range(distance + 1)] for bits in partitions]
         for batch in batches:
-            yield from _index_and_probe(_unsigned(batch), partitions, flips, shared.value, tile_rows)
+            yield from _index_and_probe(_unsigned(batch), partitions, shared.value, tile_rows)
 
     return (
         fingerprints.select("fingerprint")
         .mapInArrow(deal, "tile bigint, probing boolean, fingerprint bigint")
         .repartition("tile")
-        .sortWithinPartitions("tile", "probing")
+        # A total order, so that a task which is run again reports the very same forest.
+        .sortWithinPartitions("tile", "probing", "fingerprint")
         .mapInArrow(lambda batches: _verify(batches, distance), "src bigint, dst bigint")
     )
 
@@ -122,7 +122,7 @@ def _flips(width: int, radius: int) -> np.ndarray:
     return np.array([sum(chosen) for chosen in combinations([1 << bit for bit in range(width)], radius)], np.uint64)
 
 
-def _summed(fingerprints: DataFrame, tally, size: int) -> np.ndarray:
+def _summed(fingerprints: DataFrame, tally: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """The sum over all batches of fingerprints of `tally`, an array of `size` counts."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,17 +166,17 @@ def _estimates(fingerprints: DataFrame, partitions: list[list[int]], count: int,
 
 
 def _index_and_probe(
-    values: np.ndarray, partitions: list[list[int]], flips: list[list[np.ndarray]], estimates: np.ndarray, side: int
+    values: np.ndarray, partitions: list[list[int]], estimates: np.ndarray, side: int
 ) -> Iterator[pa.RecordBatch]:
     """Each fingerprint's entry in its bucket of every partition, and its probes into the buckets around those."""
     keys = [_keys(values, bits) for bits in partitions]
     candidates = np.array([table[:, _cells(own)] for table, own in zip(estimates, keys)])
-    probes = np.cumsum([[len(masks) for masks in by_radius] for by_radius in flips], axis=1)
+    probes = np.cumsum([[comb(len(bits), r) for r in range(estimates.shape[1])] for bits in partitions], axis=1)
     thresholds = cheapest_thresholds(candidates + _PROBE_COST * probes[:, :, None])
     for number, (own, table) in enumerate(zip(keys, estimates)):
         yield from _into_tiles(values, own, False, number, table, side)
-        for radius, masks in enumerate(flips[number]):
-            probing = np.flatnonzero(thresholds[number] >= radius)
+        for radius in range(thresholds[number].max() + 1):
+            probing, masks = np.flatnonzero(thresholds[number] >= radius), _flips(len(partitions[number]), radius)
             for part in runs_of(np.full(len(probing), len(masks)), _ROWS_AT_ONCE):
                 buckets = (own[probing[part], None] ^ masks).ravel()
                 yield from _into_tiles(values[probing[part]].repeat(len(masks)), buckets, True, number, table, side)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.batches import bound_arrow_batches
 from fleetpulse.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -39,6 +40,7 @@ def top_k(
     repeated corpus row is a candidate each time; a repeated query id is asked once, with its least vector. Vectors
     so long that a score could overflow 64 bits raise a `ValueError`.
     """
+    bound_arrow_batches(corpus.sparkSession)
     blocks = materialize(_packed(_usable(corpus), tile[1]))
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     longest = [rows.agg(F.max("length")).first()[0] or 0 for rows in (blocks, _packed(queries, tile[0]))]
@@ -47,7 +49,9 @@ def top_k(
         raise ValueError("The inner products of these vectors may not fit into 64 bits.")
 
     def over_tiles(ranges: DataFrame, function: Callable[..., dict], ddl: str) -> DataFrame:
-        return _score_tiles(_packed(ranges.join(queries, "vec_id"), tile[0]), blocks, function, ddl, reach < 2**53)
+        # Sorted, so that a task which is run again packs the very same blocks.
+        asked = ranges.join(queries, "vec_id").sortWithinPartitions("vec_id")
+        return _score_tiles(_packed(asked, tile[0]), blocks, function, ddl, reach < 2**53)
 
     # `needed` of a query's best scores lie between `low` and `high`, and the others above.
     bounds = {"low": F.lit(-reach), "high": F.lit(reach), "needed": F.lit(k)}
