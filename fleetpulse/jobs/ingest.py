@@ -111,11 +111,9 @@ def catch_up(
     The findings are kept in `backlog_findings`. Lines that are in already are neither stored nor evaluated again.
     """
     logs = GrowingLogs(store.spark, root, prefix)
-    last_by_name = F.max_by(F.struct("*"), F.substring_index("path", "/", -1)).alias("file")
-    newest = logs.listing().groupBy("host_id").agg(last_by_name).select("file.*")
 
     def change(txn: Transaction) -> None:
-        if (entries := append_file_lines(txn, logs, newest, started_at)) is not None:
+        if (entries := append_file_lines(txn, logs, logs.newest(), started_at)) is not None:
             findings = txn.cached(_evaluate_hosts(entries, rules).withColumn("detected_at", instant(started_at)))
             txn.append(BACKLOG_FINDINGS, findings)
             save_open_issues(txn, merge_issues(read_open_issues(txn), findings, F.col("host_id")))

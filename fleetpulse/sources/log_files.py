@@ -1,93 +1,45 @@
-"""The hosts' log folders: a folder per host under one root, holding UTF-8 files named `<prefix>*.log`."""
+"""Scanning the hosts' log folders: a folder per host under one root, holding UTF-8 files named `<prefix>*.log`.
+
+A root that is missing or holds no matching file simply has no lines. Spark's text reader ends a line at LF, CRLF or a
+lone CR, and drops a byte-order mark from the start of a file.
+"""
 
 import re
-from collections.abc import Collection
-from functools import cached_property
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.messages import first_match
 from fleetpulse.session import tune_for_files
 from fleetpulse.settings import DEFAULT_PREFIX
-from fleetpulse.sources.log_layout import HOST_FOLDER, LOG_SUFFIX, LONE_HOST, host_of
+from fleetpulse.sources.log_layout import HOST_FOLDER, LOG_SUFFIX, LONE_HOST
+from fleetpulse.sources.log_tail import GrowingLogs
 from fleetpulse.sources.shared_folder import SharedFolder, glob_literal
 
-_SCHEME_AND_SERVER = r"^[^/]*:(?://[^/]*)?"
-
-
-class LogFile(NamedTuple):
-    host_id: int | None
-    name: str
-    relative_path: str
-
-
-class LogFolders:
-    """A root that is missing or holds no matching file simply has no lines."""
-
-    def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
-        tune_for_files(spark)
-        self.spark, self.prefix = spark, prefix
-        self._folder = SharedFolder(spark, str(root))
-        self._root_path = re.sub(_SCHEME_AND_SERVER, "", self._folder.root).rstrip("/")
-
-    def files(self) -> list[LogFile]:
-        """The application's log files in name order, empty ones too, as they were when first asked for."""
-        return sorted(file for file in self._listing if file.host_id is not None)
-
-    def newest_files(self) -> list[LogFile]:
-        """Each host's file whose name comes last. Names carry the date, whereas copying changes modification times."""
-        return list({file.host_id: file for file in self.files()}.values())
-
-    def read(self, files: Collection[LogFile]) -> DataFrame:
-        """`host_id`, `file_name` and `line` for every line of these files. No other file is opened."""
-        if set(files) == set(self._listing):
-            text = self._whole_root
-        else:
-            text = self.spark.read.text([glob_literal(f"{self._folder.root}/{file.relative_path}") for file in files])
-        return text.select(
-            self._host_id().alias("host_id"),
-            _decoded(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("value").alias("line"),
-        )
-
-    @cached_property
-    def _whole_root(self) -> DataFrame:
-        """Every file under the root that is named like a log. Spark lists the folders in parallel."""
-        names = f"{glob_literal(self.prefix)}*{LOG_SUFFIX}"
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-        return reader.text([glob_literal(self._folder.root)] if self._folder.exists() else [])
-
-    @cached_property
-    def _listing(self) -> list[LogFile]:
-        """The files that `_whole_root` reads. Those outside a host's folder have no `host_id`."""
-        paths = (unquote(re.sub(_SCHEME_AND_SERVER, "", uri)) for uri in self._whole_root.inputFiles())
-        relative = (path[len(self._root_path) + 1 :] for path in paths)
-        return [LogFile(host_of(path, self.prefix), path.rpartition("/")[2], path) for path in relative]
-
-    def _host_id(self) -> Column:
-        path = F.col("_metadata.file_path")
-        host_id = first_match(F.substring_index(path, "/", -2), f"^{HOST_FOLDER}/").cast("bigint")
-        if all("/" in file.relative_path for file in self._listing):
-            return host_id
-        depth = F.size(F.split(F.regexp_replace(path, _SCHEME_AND_SERVER, ""), "/")) - len(self._root_path.split("/"))
-        return F.when(depth == 1, LONE_HOST).otherwise(host_id)
-
-
-def _decoded(name: Column) -> Column:
-    """Spark reports a file's name as part of a URI."""
-    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+_SCHEME_AND_SERVER = r"^[^/]*:(?://[^/]*)?+"
 
 
 def log_scan(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Every line of the application's log files, blank and malformed ones included."""
-    folders = LogFolders(spark, root, prefix)
-    return folders.read(folders.files())
+    """`host_id`, `file_name` and `line` for every line of the application's log files, blank and malformed ones too."""
+    tune_for_files(spark)
+    folder = SharedFolder(spark, str(root))
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{glob_literal(prefix)}*{LOG_SUFFIX}")
+    return _of_hosts(reader.text([glob_literal(folder.root)] if folder.exists() else []), folder.root)
 
 
 def latest_log_scan(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Every line of each host's newest log file."""
-    folders = LogFolders(spark, root, prefix)
-    return folders.read(folders.newest_files())
+    """The same for each host's newest log file. Executors list the folders, and one path per host is collected."""
+    tune_for_files(spark)
+    newest, root = GrowingLogs(spark, root, prefix).newest(), SharedFolder(spark, str(root)).root
+    return _of_hosts(spark.read.text([glob_literal(f"{root}/{file.path}") for file in newest.collect()]), root)
+
+
+def _of_hosts(text: DataFrame, root: str) -> DataFrame:
+    """The lines of the files that lie in the root or directly in a host's folder. Spark opens no other file."""
+    depth = re.sub(_SCHEME_AND_SERVER, "", root).rstrip("/").count("/")
+    place = f"{_SCHEME_AND_SERVER}(?:/[^/]++){{{depth}}}/(?:{HOST_FOLDER}/)?[^/]++$"
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    # Spark reports a file's name as part of a URI.
+    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+    host_id = F.coalesce(first_match(path, place).cast("bigint"), F.lit(LONE_HOST))
+    return text.where(path.rlike(place)).select(host_id, decoded, "value").toDF("host_id", "file_name", "line")

@@ -56,6 +56,11 @@ class GrowingLogs:
         spread = folders.repartition(self.spark.sparkContext.defaultParallelism, "folder")
         return spread.mapInArrow(lambda batches: _list_folders(batches, root, prefix), from_arrow_schema(_LISTED))
 
+    def newest(self) -> DataFrame:
+        """Each host's file whose name comes last. Names carry the date, whereas copying changes modification times."""
+        last_by_name = F.max_by(F.struct("*"), F.substring_index("path", "/", -1)).alias("file")
+        return self.listing().groupBy("host_id").agg(last_by_name).select("file.*")
+
     def advance(self, listing: DataFrame, positions: DataFrame) -> DataFrame:
         """The listed files that differ from their `positions`, with the `start` of their new lines and a new position.
 
