@@ -64,7 +64,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     A node without edges spreads its rank over all, which only rescales the solution. So one unit enters at each
     node, flows along the edges and fades, and the totals that have passed through the nodes are normalised at the
-    end. What is still flowing bounds the error.
+    end. The flow soon fades by one ratio everywhere, and its rest is then a geometric series. How far it still departs
+    from that ratio bounds the error.
     """
     senders = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
@@ -75,11 +76,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     is_loop = F.col("share").isNull()
     state = moves.where(is_loop).select("src", F.lit(1.0).alias("passed"), F.lit(1.0).alias("flowing"))
     arriving = F.coalesce(F.sum(F.col("flowing") * F.col("share")), F.lit(0.0))
-    totals = (F.sum(F.when(is_loop, F.col("passed"))) + arriving).alias("passed"), arriving.alias("flowing")
+    passed, earlier = (F.sum(F.when(is_loop, F.col(name))) for name in ("passed", "flowing"))
+    totals = (passed + arriving).alias("passed"), arriving.alias("flowing"), earlier.alias("earlier")
     while True:
         for _ in range(_STEPS_PER_WRITE):
             state = moves.join(state, "src").groupBy(F.col("dst").alias("src")).agg(*totals)
         state = materialize(state)
-        total, flowing = state.agg(F.sum("passed"), F.sum("flowing")).first()
-        if not flowing or flowing * damping / (1 - damping) <= tolerance * total:
-            return state.select(F.col("src").alias("node"), (F.col("passed") / total).alias("rank"))
+        ratio = state.agg(F.try_divide(F.sum("flowing"), F.sum("earlier"))).first()[0] or 0.0
+        final = F.col("passed") + F.col("flowing") * ratio / (1 - ratio)
+        total, departure = state.agg(F.sum(final), F.sum(F.abs(F.col("flowing") - ratio * F.col("earlier")))).first()
+        if not departure or departure * damping / (1 - damping) / (1 - ratio) <= tolerance * total:
+            return state.select(F.col("src").alias("node"), (final / total).alias("rank"))
