@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -94,7 +94,8 @@ def encode_documents(docs: DataFrame, codec: Codec, chunk_chars: int = 512) -> D
 
     Chunks have about `chunk_chars` characters. Only their digests are shuffled for all documents; a text moves only
     if it shares a chunk. A null text is empty and has no ids. Repeated rows and null or repeated ids are encoded like
-    any other, because a chunk is recognised by its own 128-bit digest.
+    any other, because a chunk is recognised by its own 128-bit digest. Other columns are not read, and an empty table
+    gives no rows.
     """
     bound_arrow_batches(docs.sparkSession)
     docs = docs.select("doc_id", or_empty("text").alias("text"), F.xxhash64("doc_id", "text").alias("key"))
@@ -144,13 +145,15 @@ def encode_documents(docs: DataFrame, codec: Codec, chunk_chars: int = 512) -> D
     )
 
 
-def decoded(codec: Codec, ids: Column | str) -> Column:
-    """The text that an array of token ids stands for, as `Codec.decode` gives it."""
+def with_decoded(encoded: DataFrame, codec: Codec) -> DataFrame:
+    """Add `decoded`, the text that the token `ids` stand for, as `Codec.decode` gives it."""
 
-    def decode(lists: pa.Array) -> pa.Array:
-        return codec.decode(lists)
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
-    return F.arrow_udf(decode, "string")(ids)
+    # The ids pass through the function, which lets Spark run it in the worker that has just encoded them.
+    both = F.arrow_udf(decode, "ids array<int>, decoded string")("ids")
+    return encoded.withColumn("ids", both).withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
 
 
 def chunks(text: str, chunk_chars: int) -> list[tuple[bytes, int, int]]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from fleetpulse.llm import queries
-from fleetpulse.llm.bpe import Codec, chunks, decoded, encode_documents, splice
+from fleetpulse.llm.bpe import Codec, chunks, encode_documents, splice, with_decoded
 from tests.comparison import assert_same_rows, column, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -57,8 +57,9 @@ def test_odd_rows_and_shared_passages_encode_and_decode_as_the_library_does(spar
     passage = "".join(chance.choices(["a ", "a", "b", " b"] if "across" in tokenizer_file else FRAGMENTS, k=2000))
     texts = [*ODD_TEXTS, *(f"{'ab' * count}{passage} b" for count in range(30)), "ab" * 5000, passage * 40]
     docs = documents(spark, [*texts, *({"doc_id": id, "text": passage[9:]} for id in (None, 9, 9))])
-    encoded = encode_documents(docs, codec, chunk_chars=64)
-    found = rows(encoded.select("doc_id", "ids", decoded(codec, "ids"), "shared_chunks"))
+    encoded = with_decoded(encode_documents(docs, codec, chunk_chars=64), codec)
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") <= 2
+    found = rows(encoded.select("doc_id", "ids", "decoded", "shared_chunks"))
     ids = [(id, tokenizer.encode(text or "", add_special_tokens=False).ids) for id, text, *_ in rows(docs)]
     assert_same_rows([row[:3] for row in found], [(id, own, tokenizer.decode(own, False)) for id, own in ids])
     assert sum(row[3] > 10 for row in found) == 34
@@ -67,7 +68,7 @@ def test_odd_rows_and_shared_passages_encode_and_decode_as_the_library_does(spar
 def test_nothing_encodes_to_nothing_and_unknown_ids_decode_to_nothing(spark):
     codec = queries.standard_codec(spark)
     lists = spark.createDataFrame([(None,), ([],), ([None, 320, 10**6, -1, 321],)], "ids array<int>")
-    assert column(lists.select(decoded(codec, "ids").alias("text")), "text") == ["", "", "a</w> b</w>"]
+    assert column(with_decoded(lists, codec), "decoded") == ["", "", "a</w> b</w>"]
     assert rows(encode_documents(documents(spark, []), codec)) == []
 
 
