@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter by language, drop boilerplate and near copies, mix, and encode.
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared folder and read again,
-so a lost executor repeats at most one stage.
+so a lost executor repeats at most one stage. All stages but the last pass on every column, whatever its name. Texts
+are processed whole, and an empty corpus stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +14,42 @@ from fleetpulse.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are far from every language that the corpus has labels for."""
+    """Drop the documents that have no letter, or are far from every language that the corpus has labels for.
+
+    Null and empty texts go. A document whose own `lang` or `doc_id` is null is judged like any other.
+    """
     return language.in_known_languages(docs, language.fit_languages(docs))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates but for the first of each, and the documents that have nothing else."""
+    """Drop the lines of recurring templates but for the first of each, and the documents that have nothing else.
+
+    The first is that of the smallest `doc_id`. Null and empty texts stay, and repeated rows are treated alike.
+    """
     return line_templates.without_boilerplate(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and of repeated rows one.
+
+    Null and empty texts form one group. Rows without a `doc_id` stay, one per text.
+    """
     return simhash.without_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents as the standard mix takes them. A repeat keeps its `doc_id`."""
+    """Repeat or leave out whole documents as the standard mix takes them. A repeat keeps its `doc_id`.
+
+    Null is a source of its own. Null and empty texts have no words to give, and go.
+    """
     return mixing.mixed_documents(docs, standard_mix(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, the token `ids` and `n_tokens` for every row of the mix."""
-    encoded = bpe.encode_documents(docs, standard_codec(spark))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"))
+    """`doc_id`, the token `ids`, `n_tokens` and the `decoded` text for every row of the mix. A null text is empty."""
+    codec = standard_codec(spark)
+    encoded = bpe.with_decoded(bpe.encode_documents(docs, codec), codec)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "decoded")
 
 
 STAGES = [
