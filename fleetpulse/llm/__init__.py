@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, mixing and tokenising.
 
 Operators take a DataFrame with `doc_id` and `text` and ignore or pass on its other columns, whatever their names.
-Nothing else in the library depends on this subpackage.
+Every text is processed whole, however long, and an empty table gives an empty result. Nothing else in the library
+depends on this subpackage.
 """

@@ -62,6 +62,7 @@ def fit_languages(
 
     Document frequencies and floors come from all of them, and centroids from up to `max_examples` per language. A
     text is rejected below `tolerance` times the median similarity of its language's documents of about its length.
+    Long texts count whole, other columns are not read, and an empty table gives a model that knows no language.
     """
     bound_arrow_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")

@@ -122,7 +122,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = "\n") -
     """Per row of `docs`: `doc_id`, `license`, its sorted `families`, and its `notices` as `find_notices` gives them.
 
     `license` is the family of the likeliest confirmed notice, else `unknown` if there is a notice, else `none`. Rows
-    that share a `doc_id`, or have none, are told apart by their texts.
+    that share a `doc_id`, or have none, are told apart by their texts, and repeated rows come back repeated. A null or
+    empty text is `none`, long texts are scanned whole, other columns are not read, and an empty table gives no rows.
     """
     key = F.struct("doc_id", F.hash("text").alias("version"))
     notice = F.struct("paragraph_no", "family", "predicted", "probability", "similarity", "confirmed")

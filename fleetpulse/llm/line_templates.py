@@ -50,7 +50,8 @@ def drop_recurring_lines(
 
     Lines end at line feeds, and tokens at ASCII white space. Lines without a token always stay, a null text stays
     null, and a text that loses every line becomes empty. Rows that are equal in `doc_id` and `text`, null ids too,
-    count as one document and all get its result. Repeats within one document do not make a template recur.
+    count as one document and all get its result. Repeats within one document do not make a template recur. Long
+    texts are parsed whole, other columns stay inside `document`, and an empty table gives no rows.
     """
     document = F.struct("doc_id", F.hash("text").alias("version")).alias("key")
     parsed = _parse(docs.select(document, "text"), rules.depth)

@@ -50,7 +50,9 @@ def mix_sources(
     gives exactly its target, rounded, and repeats no document before it has used all. Reruns agree.
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null text has no words.
-    Rows that are equal in `doc_id` and `source` are one document, of the largest of their sizes.
+    Rows that are equal in `doc_id` and `source` are one document, of the largest of their sizes. Documents that draw
+    the same place go by `doc_id`, and a long one spans many blocks. Other columns are not read, and an empty table
+    gives an empty mix.
     """
     sizes = materialize(
         docs.groupBy("doc_id", _origin())

@@ -65,7 +65,8 @@ def judge_quality(docs: DataFrame, log_ratios: list[int], rules: QualityRules =
     - `n_repeat_words`: its words in windows that it has twice or more, the first included.
 
     A null or empty text measures and scores 0, and fails. A score equal to the threshold is kept. Repeated rows and
-    null ids are judged like any other.
+    null ids are judged like any other. Long texts count whole, other columns are not read, and an empty table gives
+    no rows.
     """
     ratios = constant(log_ratios, "array<int>")
     total = F.aggregate(_gram_hashes(), F.lit(0).cast("bigint"), lambda sum_, x: sum_ + ratios[x % len(log_ratios)])

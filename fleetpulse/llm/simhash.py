@@ -40,7 +40,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints are linked if they differ in at most `max_distance` bits, and links chain. Only distinct fingerprints
     are searched, so copies cost nothing there. Texts without words are linked like any other, repeated rows come
-    back repeated, and a null `doc_id` names no group.
+    back repeated, and a null `doc_id` names no group. A tied bit is 0, long texts count whole, other columns are not
+    read, and an empty table gives no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))

@@ -38,7 +38,8 @@ def top_k(
     Both tables have `vec_id` and an integer array `vector`. Ties go to the smaller `vec_id`, and a query never finds
     its own id. Rows with a null id, vector or component take no part, and a short vector is padded with zeros. A
     repeated corpus row is a candidate each time; a repeated query id is asked once, with its least vector. Vectors
-    so long that a score could overflow 64 bits raise a `ValueError`.
+    so long that a score could overflow 64 bits raise a `ValueError`. Other columns are not read, and if either table
+    is empty, so is the result.
     """
     bound_arrow_batches(corpus.sparkSession)
     blocks = materialize(_packed(_usable(corpus), tile[1]))

@@ -61,7 +61,10 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty text gets the lowest score there is."""
+        """The probability that a text is toxic, from all of it however long. A null or empty one scores lowest.
+
+        The score depends on nothing but the text, so equal texts and repeated rows score alike.
+        """
         features, weights, intercept = self.features, self.weights, self.intercept
 
         def scores(texts: list[str]) -> pa.Array:
@@ -82,7 +85,8 @@ def fit_toxicity(
     """Learn from the documents whose `doc_id` has `toxic` 0 or 1 in `labels`, at most `max_examples` of each kind.
 
     Other labels, null ids and labels without a document are ignored. Equal texts count once, as toxic if any of
-    their labels says so. Without a toxic example, every text scores below one half.
+    their labels says so. Without a toxic example, as with empty tables, every text scores below one half. Other
+    columns are not read, and features with equal evidence are ranked by their hash.
     """
     bound_arrow_batches(docs.sparkSession)
     labels = labels.where(F.col("toxic").cast("int").isin(0, 1)).dropna(subset="doc_id")

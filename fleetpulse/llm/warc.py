@@ -96,7 +96,8 @@ def write_archives(
     Of the pages with equal payloads of at least `min_revisit_bytes`, that with the smallest id is a response and the
     others revisit it. A null `html` is an empty payload and a null `url` is `about:blank`. Repeated rows give
     repeated records, and a page without an id is always a response. The dictionary is trained on up to
-    `dictionary_pages` pages. Spark commits the files, so a retried task leaves no second copy.
+    `dictionary_pages` pages. Spark commits the files, so a retried task leaves no second copy. A long page is
+    written whole, other columns are not read, and an empty table gives a folder without archives.
     """
     bound_arrow_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
