@@ -43,10 +43,11 @@ class KeyFilter:
 def sparse_left_join(rows: DataFrame, extras: DataFrame, key: str) -> DataFrame:
     """`rows.join(extras, key, "left")`, in which most rows without a match stay out of the shuffle.
 
-    Both sides are read twice.
+    Both sides are read twice. `extras` grows with the corpus, so it is never broadcast, and small runs take the plan
+    that large ones do.
     """
     likely = KeyFilter(extras.select(extras[key].cast(rows.schema[key].dataType)))
-    joined = likely.hits(rows, key).join(extras, key, "left")
+    joined = likely.hits(rows, key).join(extras.hint("merge"), key, "left")
     return likely.misses(rows, key).unionByName(joined, allowMissingColumns=True)
 
 
