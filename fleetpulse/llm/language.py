@@ -27,6 +27,7 @@ _BUCKETS = 2**_BUCKET_BITS
 _MAX_LANGUAGES = 256
 _MIN_CLUSTER = 20
 _LENGTH_BANDS = 33
+_ENTRY = np.dtype([("bucket", np.uint16), ("weight", np.float32)])
 _VERDICT = "lang string, similarity double, length_band int, rejected boolean"
 
 Vector = tuple[np.ndarray, np.ndarray]
@@ -138,19 +139,16 @@ def _centroids(sample: DataFrame, idf: np.ndarray, per_language: int) -> tuple[l
     """Cluster each language's bounded sample in a task of its own. A vector is bounded however long its text is."""
 
     def vectorise(texts: list[str]) -> pa.Array:
-        buckets, weights = zip(*_vectors(texts, idf)[0])
-        columns = [pa.array(buckets, pa.list_(pa.int64())), pa.array(weights, pa.list_(pa.float32()))]
-        return pa.StructArray.from_arrays(columns, ["buckets", "weights"])
+        return pa.array([np.rec.fromarrays(vector, _ENTRY).tobytes() for vector in _vectors(texts, idf)[0]])
 
     def cluster(group: pa.Table) -> pa.Table:
-        group = group.sort_by("order").flatten()
-        vectors = list(zip(group["vector.buckets"].to_numpy(), group["vector.weights"].to_numpy()))
+        entries = (np.frombuffer(group["vector"][row].as_buffer(), _ENTRY) for row in np.argsort(group["order"]))
+        vectors = [(own["bucket"], own["weight"]) for own in entries]
         found = list(_spherical_k_means(vectors, per_language).T)
         return pa.table({"lang": group["lang"][: len(found)], "number": range(len(found)), "centroid": found})
 
-    vector = per_text(vectorise, "buckets array<bigint>, weights array<float>", "text")
     table = (
-        sample.select("lang", F.xxhash64("text").alias("order"), vector.alias("vector"))
+        sample.select("lang", F.xxhash64("text").alias("order"), per_text(vectorise, "binary", "text").alias("vector"))
         .groupBy("lang")
         .applyInArrow(cluster, "lang string, number bigint, centroid array<float>")
         .toArrow()
