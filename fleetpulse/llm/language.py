@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import bound_arrow_batches, letters, per_text, run_starts, text_slices
 from fleetpulse.llm.subsets import class_sizes, sample_per_class
+from fleetpulse.plans.barrier import computed_once
 from fleetpulse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -179,7 +180,7 @@ def _usual_similarities(labelled: DataFrame, model: LanguageModel) -> np.ndarray
 
     A band with too few documents takes the value of the next shorter one, which errs towards accepting.
     """
-    verdicts = labelled.select(F.col("lang").alias("label"), model.identify("text").alias("verdict"))
+    verdicts = labelled.select(F.col("lang").alias("label"), computed_once(model.identify("text")).alias("verdict"))
     medians = (
         verdicts.where(F.col("label") == F.col("verdict.lang"))
         .groupBy("label", "verdict.length_band")
