@@ -270,7 +270,9 @@ def _trained_dictionary(pages: DataFrame, limit: int) -> bytes:
 
     Some empty records are always among them, as the trainer needs a few samples even if there is no page.
     """
-    small = pages.where(F.length("payload") <= 2**15).orderBy(F.xxhash64("page_id")).limit(limit).collect()
+    drawn = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(limit)
+    chosen = pages.join(F.broadcast(drawn), "page_id", "left_semi").where(F.length("payload") <= 2**15)
+    small = chosen.orderBy("page_id").limit(limit).collect()
     rows = [*small, *((number, None, b"") for number in range(32))]
     samples = [_record("2000-01-01T00:00:00Z", page_id, url, bytes(payload), None) for page_id, url, payload in rows]
     return zstandard.train_dictionary(2**16, samples, k=1024, d=8).as_bytes()
