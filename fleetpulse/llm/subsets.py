@@ -8,6 +8,7 @@ from fleetpulse.session import materialize
 
 # A key filter has at most this many 64-bit words, so about 4 MiB are broadcast however many keys there are.
 _FILTER_WORDS = 2**18
+_LANE_ROWS = 100
 
 
 class KeyFilter:
@@ -60,13 +61,14 @@ def class_sizes(rows: DataFrame, label: str, max_classes: int) -> dict:
 
 
 def sample_per_class(rows: DataFrame, label: str, sizes: dict, limit: int) -> DataFrame:
-    """Up to `limit` rows of each class in `sizes`: those with the least hash of `doc_id`, so that reruns agree.
+    """Up to `limit` rows of each class in `sizes`: chosen by a hash of `doc_id`, so that reruns agree.
 
-    A large class is thinned to a little over the limit before it is ranked, and so never meets in one task.
+    A large class is thinned to a little over the limit, and then ranked in lanes that each fill their share of it.
     """
     rates = F.create_map(*(F.lit(x) for name, size in sizes.items() for x in (name, (1.1 * limit + 50) / size)))
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     thinned = rows.where(draw < rates[F.col(label)] if sizes else F.lit(False))
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(draw))
+    lanes = max(limit // _LANE_ROWS, 1)
+    rank = F.row_number().over(Window.partitionBy(label, F.pmod(F.hash("doc_id"), F.lit(lanes))).orderBy(draw))
     ranked = thinned.select(whole_row(thinned).alias("row"), rank.alias("rank"))
-    return ranked.where(F.col("rank") <= limit).select("row.*")
+    return ranked.where(F.col("rank") <= limit // lanes).select("row.*")
