@@ -121,7 +121,9 @@ def encode_documents(docs: DataFrame, codec: Codec, chunk_chars: int = 512) -> D
 
     uses = materialize(docs.select("key", F.explode(per_text(digests, "array<binary>", "text")).alias("digest")))
     shared = uses.groupBy("digest").agg(F.count("*").alias("users"), F.min("key").alias("donor")).where("users > 1")
-    uses = materialize(join_back(uses, shared, ["digest"]).select("key", "digest", "donor").distinct())
+    # Moving on to another key leaves Spark free to split a very common chunk's side of the join.
+    uses = join_back(uses, shared, ["digest"]).select("key", "digest", "donor").repartition("key")
+    uses = materialize(uses.distinct())
     orders = uses.where(F.col("key") == F.col("donor"))
     encoded = (
         KeyFilter(orders)
@@ -195,8 +197,6 @@ def _append(codec: Codec, text: str, ids: bytearray, more: bytes, cut: int, end:
     A window around the cut is wide enough when each of its halves encodes to what that side has there, and the whole
     window starts and ends with the same tokens as its halves. The join then has no effect beyond it.
     """
-    if cut == 0:
-        return ids.extend(more)
     reach, size = 4, codec.id_type.itemsize
     while True:
         before = _LAST_WORD_END.search(text, 0, max(cut - reach, 0))
@@ -207,7 +207,7 @@ def _append(codec: Codec, text: str, ids: bytearray, more: bytes, cut: int, end:
         right_agrees = stop == end or (head and more.startswith(head) and window.endswith(head[-size:]))
         if left_agrees and right_agrees:
             ids[len(ids) - len(tail) :] = window + more[len(head) :]
-            return None
+            return
         reach *= 2
 
 
