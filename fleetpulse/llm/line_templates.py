@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.subsets import KeyFilter
-from fleetpulse.llm.text import has_word, lines, whole_row
+from fleetpulse.llm.text import has_word, lines, version, whole_row
 from fleetpulse.plans.barrier import computed_once
 from fleetpulse.plans.joins import join_back
 from fleetpulse.session import materialize
@@ -53,7 +53,7 @@ def drop_recurring_lines(
     count as one document and all get its result. Repeats within one document do not make a template recur. Long
     texts are parsed whole, other columns stay inside `document`, and an empty table gives no rows.
     """
-    document = F.struct("doc_id", F.hash("text").alias("version")).alias("key")
+    document = F.struct("doc_id", version()).alias("key")
     parsed = _parse(docs.select(document, "text"), rules.depth)
     places = materialize(parsed.select("key", "line_no", "leaf", "shape"))
     drops = _recurring(places, _generalised(parsed, places, rules), rules.min_documents, keep_first)

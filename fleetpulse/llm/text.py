@@ -42,6 +42,11 @@ def constant(value: list | dict, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), ddl)
 
 
+def version() -> Column:
+    """A hash of `text`, which tells documents apart whose `doc_id` is the same or null."""
+    return F.xxhash64("text").alias("version")
+
+
 def whole_row(rows: DataFrame) -> Column:
     """All columns as one struct, in which their names cannot clash with an operator's own."""
     return F.struct(rows["*"])
