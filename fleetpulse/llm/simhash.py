@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import per_text
 from fleetpulse.llm.pigeonhole import bits_of, hamming_links
+from fleetpulse.llm.text import version, whole_row
 from fleetpulse.plans.graphs import connected_components
 from fleetpulse.plans.joins import join_back
 from fleetpulse.session import materialize, ship_with_tasks
@@ -44,20 +45,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     read, and an empty table gives no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    components = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "label")
-    linked = materialize(components.join(distinct, "fingerprint"))
-    groups = join_back(linked, linked.groupBy("label").agg(F.min("first").alias("least")), ["label"])
-    names = distinct.join(groups.select("fingerprint", "least"), "fingerprint", "left")
-    names = names.select("fingerprint", F.coalesce("least", "first").alias("component_id"))
+    names = _least_linked(prints, "doc_id", max_distance).select("fingerprint", F.col("least").alias("component_id"))
     return join_back(prints, names, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The row with the smallest `doc_id` of each group, once and with all its columns.
+    """Exactly one row of each group, with all its columns: that with the smallest `doc_id`, where null is last.
 
-    Rows without a `doc_id` cannot be told to go; of those, one per text stays.
+    Rows that share a `doc_id` are judged each by its own text. Within a group, a hash of the text breaks their tie.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", version()).alias("key")
+    prints = docs.select(key, simhash("text", shingle_words).alias("fingerprint"))
+    kept = _least_linked(prints, "key", max_distance).where(F.col("first") == F.col("least"))
+    rows = docs.select(key, whole_row(docs).alias("row")).dropDuplicates(["key"])
+    return rows.join(kept.select(F.col("first").alias("key")), "key").select("row.*")
+
+
+def _least_linked(prints: DataFrame, name: str, max_distance: int) -> DataFrame:
+    """Per distinct `fingerprint`, the smallest `name` among its own rows, `first`, and in its whole group, `least`."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(name).alias("first")))
+    components = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "label")
+    linked = materialize(components.join(distinct, "fingerprint"))
+    groups = join_back(linked, linked.groupBy("label").agg(F.min("first").alias("least")), ["label"])
+    named = distinct.join(groups.select("fingerprint", "least"), "fingerprint", "left")
+    return named.withColumn("least", F.coalesce("least", "first"))

@@ -85,5 +85,15 @@ def test_odd_rows_have_defined_results(spark):
     assert_same_rows(rows(near_duplicate_groups(docs)), list(expected))
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(rows(kept.select("doc_id")), [(id,) for id in (0, 4, 5, 6, 7, 8, None)])
+    assert_same_rows(rows(kept.select("doc_id")), [(id,) for id in (0, 4, 5, 6, 7, 8)])
     assert rows(near_duplicate_groups(documents(spark, []))) == []
+
+
+def test_exactly_one_row_of_each_group_stays_when_ids_are_shared_or_null(spark):
+    chance = random.Random(2)
+    copied, clean, twins, unnamed = (prose(chance, 50) for _ in range(4))
+    given = [(1, copied), (2, copied), (2, clean), (3, twins), (3, f" {twins}"), (None, unnamed), (None, f"{unnamed} ")]
+    docs = documents(spark, [{"doc_id": id, "text": text} for id, text in [*given, *given, (None, copied)]])
+    kept = rows(without_near_duplicates(docs).select("doc_id", "text"))
+    assert_same_rows([(id, text.strip()) for id, text in kept], [(1, copied), (2, clean), (3, twins), (None, unnamed)])
+    assert_same_rows(rows(without_near_duplicates(docs.repartition(3)).select("doc_id", "text")), kept)
