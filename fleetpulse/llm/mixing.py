@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.text import WORD, or_empty, whole_row
+from fleetpulse.llm.text import WORD, or_empty, version, whole_row
+from fleetpulse.plans.joins import join_back
 from fleetpulse.plans.positions import with_positions
 from fleetpulse.plans.running import Series, with_prior_sum
 from fleetpulse.session import materialize
@@ -20,6 +21,8 @@ from fleetpulse.session import materialize
 # A source's documents, and its slots, are numbered in 2 ** _CHUNK_BITS independent chunks.
 _CHUNK_BITS = 10
 _CELL_BITS = 6
+_COPIES_AT_ONCE = 2**14
+_DOCUMENT = ("doc_id", "version", "copy")
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,8 @@ class Mix:
     - `documents`: `doc_id`, `source`, `size`, `source_size`, its source's `target`, and the words `taken` from it.
     - `schedule`: the mix itself, to be read in the order of `slot` and `position`. Each row is `words` words of
       `doc_id` and `source`, from `first_word` on, in that document's `epoch`. Slot numbers have gaps.
+
+    In both, `version` is a hash of the document's text, and `copy` numbers rows that are equal, from 0.
     """
 
     documents: DataFrame
@@ -50,40 +55,39 @@ def mix_sources(
     gives exactly its target, rounded, and repeats no document before it has used all. Reruns agree.
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null text has no words.
-    Rows that are equal in `doc_id` and `source` are one document, of the largest of their sizes. Documents that draw
-    the same place go by `doc_id`, and a long one spans many blocks. Other columns are not read, and an empty table
-    gives an empty mix.
+    Every row is a document, also if it is repeated or its `doc_id` is null. Documents that draw the same place go by
+    `doc_id`, and a long one spans many blocks. Other columns are not read, and an empty table gives an empty mix.
     """
-    sizes = materialize(
-        docs.groupBy("doc_id", _origin())
-        .agg(F.max(F.regexp_count(or_empty("text"), F.lit(WORD))).cast("bigint").alias("size"))
-    )
+    sizes = materialize(_sizes(docs))
     weights = weights.groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))
     sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size")).join(weights, "origin", "left")
     sources = _with_targets(materialize(sources), total, max_epochs)
     sized = sizes.join(sources, "origin")
     pieces = _pieces(sized, block_words, seed).join(_slots(sources, block_words), ["origin", "block"])
-    taken = pieces.select("origin", "doc_id", F.col("words").alias("taken"))
+    taken = pieces.select("origin", *_DOCUMENT, F.col("words").alias("taken"))
     documents = (
         sized.unionByName(taken, allowMissingColumns=True)
-        .groupBy("doc_id", "origin.source")
+        .groupBy(*_DOCUMENT, "origin.source")
         .agg(
             *(F.max(name).alias(name) for name in ("size", "source_size", "target")),
             F.coalesce(F.sum("taken"), F.lit(0)).alias("taken"),
         )
     )
-    return Mix(documents, pieces.select("slot", "position", "doc_id", "origin.source", "epoch", "first_word", "words"))
+    schedule = pieces.select("slot", "position", *_DOCUMENT, "origin.source", "epoch", "first_word", "words")
+    return Mix(documents, schedule)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row of `docs`, unchanged, as many times as the mix takes its document.
 
     Texts stay whole: the one document in which a source reaches its target counts if at least half of it is taken.
+    Rows that are equal in `doc_id`, `source` and `text` each come as often as the mix takes them on average, rounded.
     """
-    key = F.struct("doc_id", "source").alias("key")
-    times = F.round(F.try_divide("taken", "size")).cast("int").alias("times")
-    taken = mix.documents.select(key, times).where(F.col("times") > 0)
-    rows = docs.select(key, whole_row(docs).alias("row")).join(taken, "key")
+    key = F.struct("doc_id", "source", "version").alias("key")
+    times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")
+    taken = mix.documents.groupBy(key).agg(times).where(F.col("times") > 0)
+    rows = docs.select("doc_id", "source", version(), whole_row(docs).alias("row")).select(key, "row")
+    rows = join_back(rows, taken, ["key"])
     return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
@@ -92,6 +96,20 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    """The `size` of every row. Equal rows are counted, and then numbered in runs that go to different tasks."""
+    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))
+    copies = F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE, "count") - 1)
+    return (
+        docs.groupBy(_origin(), "doc_id", version(), size)
+        .count()
+        .withColumn("first", F.explode(firsts))
+        .repartition("origin", "doc_id", "version", "first")
+        .select("origin", "doc_id", "version", "size", F.explode(copies).alias("copy"))
+    )
+
+
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -118,11 +136,11 @@ def _pieces(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     last_epoch = _quotient(F.col("quota") - 1, F.col("source_size"))
     copies = (
         sized.where((F.col("size") > 0) & (F.col("quota") > 0))
-        .select("origin", "doc_id", "size", "quota", F.explode(F.sequence(F.lit(0), last_epoch)).alias("epoch"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+        .select("origin", *_DOCUMENT, "size", "quota", F.explode(F.sequence(F.lit(0), last_epoch)).alias("epoch"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *_DOCUMENT))
     )
     chunk = F.shiftleft("epoch", _CHUNK_BITS) + F.shiftright("draw", 64 - _CHUNK_BITS)
-    stream = with_prior_sum(copies, "start", F.col("size"), Series(["origin"], ["draw", "doc_id"], chunk))
+    stream = with_prior_sum(copies, "start", F.col("size"), Series(["origin"], ["draw", *_DOCUMENT], chunk))
     start, end = F.col("start"), F.least(F.col("start") + F.col("size"), "quota")
     blocks = F.sequence(_quotient(start, block_words), _quotient(end - 1, block_words))
     block_start = F.col("block") * block_words

@@ -68,10 +68,21 @@ def test_mixed_documents_are_whole_rows_and_odd_ones_have_defined_results(spark)
     given = [{"text": "a b", "source": "twice"}, {"text": "c d e", "source": "unweighted"}, {"source": "twice"}]
     docs = documents(spark, [*given, *[{"doc_id": None, "text": "f", "source": "twice"}] * 2])
     mix = mix_sources(docs, weights(spark, twice=1), total=9)
-    assert_same_rows(rows(mix.documents.select("doc_id", "taken")), [(0, 4), (1, 0), (2, 0), (None, 2)])
+    assert_same_rows(rows(mix.documents.select("doc_id", "taken")), [(0, 4), (1, 0), (2, 0), (None, 2), (None, 2)])
     mixed = mixed_documents(docs, mix)
     assert (mixed.dtypes, sorted(column(mixed, "text"))) == (docs.dtypes, ["a b"] * 2 + ["f"] * 4)
 
 
+def test_every_row_counts_when_ids_are_repeated_or_null(spark):
+    flood = [{"doc_id": 1, "text": "a b", "source": "x"}] * 20_000
+    unnamed = [{"doc_id": None, "text": "w " * size, "source": "x"} for size in range(1, 41)]
+    docs = documents(spark, [*flood, *unnamed, {"doc_id": 1, "text": "c d e f", "source": "x"}])
+    found = records(standard_mix(docs).documents)
+    assert Counter(row["size"] for row in found) == Counter([2] * 20_000 + [*range(1, 41), 4])
+    assert {(row["source_size"], row["target"]) for row in found} == {(40_824, 61_236)}
+    assert sum(row["taken"] for row in found) == 61_236
+    assert all(row["size"] <= row["taken"] <= 2 * row["size"] for row in found)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert rows(standard_mix(documents(spark, [])).documents) == []
