@@ -32,7 +32,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and of repeated rows one.
 
-    Null and empty texts form one group. Rows without a `doc_id` stay, one per text.
+    Null and empty texts form one group. A row without a `doc_id` stays only if no row of its group has one.
     """
     return simhash.without_near_duplicates(docs, shingle_words=3, max_distance=3)
 
