@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import period_start
 from fleetpulse.operators.detection import detect_issues
-from fleetpulse.operators.templates import assign_templates, learn_templates
+from fleetpulse.operators.templates import learn_from_masked, mask_numbers, shape_of
 from fleetpulse.plans.joins import join_back
 from fleetpulse.session import materialize
 from fleetpulse.settings import Rules
 
 _SCOPE = ["host_id", "window_start"]
 
+# What the fixed rules read. They look for words in a message, so they judge a masked one as they do the original.
+_RULE_INPUTS = ["component", "log_level", "response_time", "message"]
+
 # The context "anywhere in the window". Every other context is the id of the preceding template.
 _ANYWHERE = 0
 
@@ -31,11 +34,12 @@ def sequence_anomalies(
     `mix_surprise` is about the template that is most over-represented, and `order_surprise` about the one that most
     often follows a template that it seldom follows otherwise. A surprise of s has a chance of at most exp(-s), and
     `unusual_template` names the greater one. A window is `anomalous` if a surprise passes `cutoff` although none of
-    the fixed rules fires on it.
+    the fixed rules fires on it. The entries are scanned and masked once.
     """
     windowed = entries.withColumn("window_start", period_start("log_timestamp", window_seconds))
-    templates = learn_templates(entries)
-    counts = materialize(_count_in_contexts(assign_templates(windowed, templates)))
+    masked = materialize(mask_numbers(windowed).select(*_SCOPE, "log_timestamp", "id", *_RULE_INPUTS))
+    templates = learn_from_masked(masked)
+    counts = materialize(_count_in_contexts(masked.join(templates, shape_of("message") == F.col("shape"), "left")))
     is_mix, surprise = F.col("context") == _ANYWHERE, F.col("surprise")
     windows = (
         counts.join(_habits(counts), ["host_id", "context", "template_id"])
@@ -49,7 +53,7 @@ def sequence_anomalies(
         )
     )
     names = templates.select("template_id", F.col("template").alias("unusual_template")).distinct()
-    fired = detect_issues(windowed, _SCOPE, rules).select(*_SCOPE, F.lit(True).alias("rule_fired")).distinct()
+    fired = detect_issues(masked, _SCOPE, rules).select(*_SCOPE, F.lit(True).alias("rule_fired")).distinct()
     return (
         windows.join(fired, _SCOPE, "left")
         .join(names, "template_id")

@@ -32,9 +32,19 @@ def learn_templates(entries: DataFrame, min_variants: int = 3, min_endings: int
     A word becomes `<*>` once `min_variants` different ones were seen in its place. A message ends in `<...>` from
     where `min_endings` different continuations of as many lengths were seen.
     """
-    texts = entries.select(_masked_message().alias("text")).distinct()
+    return learn_from_masked(mask_numbers(entries), min_variants, min_endings)
+
+
+def mask_numbers(entries: DataFrame) -> DataFrame:
+    """The entries with `<n>` for each number in their `message`. What is left repeats, and so takes little storage."""
+    return entries.withColumn("message", _masked_message())
+
+
+def learn_from_masked(entries: DataFrame, min_variants: int = 3, min_endings: int = 8) -> DataFrame:
+    """`learn_templates` for entries that have been through `mask_numbers`."""
+    texts = entries.select(F.col("message").alias("text")).distinct()
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
-    shapes = materialize(texts.select(_digest(F.col("text")).alias("shape"), words.alias("words")))
+    shapes = materialize(texts.select(shape_of("text").alias("shape"), words.alias("words")))
     while not (blanks := materialize(_variable_places(_forms(shapes), min_variants))).isEmpty():
         shapes = materialize(_rewrite(shapes, blanks, _blanked()))
 
@@ -52,7 +62,7 @@ def assign_templates(entries: DataFrame, templates: DataFrame | None = None) ->
     Both are null for a message of a shape that the given templates have not seen.
     """
     templates = learn_templates(entries) if templates is None else templates
-    shaped = entries.withColumn("shape", computed_once(_masked_message())).withColumn("shape", _digest(F.col("shape")))
+    shaped = entries.withColumn("shape", computed_once(_masked_message())).withColumn("shape", shape_of("shape"))
     return shaped.join(templates, "shape", "left").drop("shape")
 
 
@@ -60,8 +70,8 @@ def _masked_message() -> Column:
     return F.regexp_replace("message", r"\d+(?:\.\d+)*+", NUMBER)
 
 
-def _digest(text: Column) -> Column:
-    """128 bits that stand for a text, so that entries need not carry it through a join."""
+def shape_of(text: Column | str) -> Column:
+    """128 bits that stand for a masked message, so that entries need not carry it through a join."""
     return F.struct(F.xxhash64(text).alias("low"), F.xxhash64(F.lit(1), text).alias("high"))
 
 
