@@ -47,30 +47,31 @@ def user_sessions(entries: DataFrame, gap: int = 1800) -> DataFrame:
 def transaction_traces(entries: DataFrame) -> DataFrame:
     """One row per transaction id: when it ran, its route through the components, and how it ended.
 
-    Routes are assembled per hour first, so even an id that is logged for weeks is sorted in many tasks.
+    Routes are assembled per hour first, so even an id that is logged for weeks is sorted in many tasks. Each
+    entry counts twice in that aggregate, for its hour's leg and for its host, so hosts are counted and not gathered.
     """
     steps = (
         entries.where(F.col("message").contains("transaction_id="))
         .withColumn("transaction_id", computed_once(transaction_id(F.col("message"))))
         .dropna(subset="transaction_id")
+        .withColumn("is_leg", F.explode(F.array(F.lit(True), F.lit(False))))
     )
-    order = ["log_timestamp", "id"]
-    legs = steps.groupBy("transaction_id", period_number("log_timestamp", HOUR).alias("hour")).agg(
+    order, is_leg = ["log_timestamp", "id"], F.col("is_leg")
+    hour, host = F.when(is_leg, period_number("log_timestamp", HOUR)), F.when(~is_leg, F.col("host_id"))
+    parts = steps.groupBy("transaction_id", "is_leg", hour.alias("hour"), host.alias("host")).agg(
         F.min("log_timestamp").alias("started_at"),
         F.count("*").alias("entries"),
         F.count_if(is_warning()).alias("warnings"),
-        F.collect_set("host_id").alias("hosts"),
-        joined_in_order("component", ">", *order).alias("route"),
+        joined_in_order(F.when(is_leg, F.col("component")), ">", *order).alias("route"),
         F.max(F.struct(*order, "log_level")).alias("last"),
         F.min(F.when(F.col("user_id").isNotNull(), F.struct(*order, "user_id"))).alias("first_user"),
     )
-    return legs.groupBy("transaction_id").agg(
+    return parts.groupBy("transaction_id").agg(
         F.min("started_at").alias("started_at"),
         F.max("last")["log_timestamp"].alias("ended_at"),
-        F.sum("entries").alias("entries"),
-        F.sum("warnings").alias("warnings"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("hosts")))).cast("bigint").alias("hosts"),
-        joined_in_order("route", ">", "hour").alias("route"),
+        *(F.sum(F.when(is_leg, F.col(name))).alias(name) for name in ("entries", "warnings")),
+        F.count("host").alias("hosts"),
+        joined_in_order(F.when(is_leg, F.col("route")), ">", "hour").alias("route"),
         F.max("last")["log_level"].alias("last_level"),
         F.min("first_user")["user_id"].alias("user_id"),
     )

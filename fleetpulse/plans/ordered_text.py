@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def joined_in_order(text: Column | str, separator: str, *order: Column | str) -> Column:
-    """Aggregate: the group's texts in the given order, with the separator between them."""
-    piece = F.struct(*order, (F.col(text) if isinstance(text, str) else text).alias("_text"))
+    """Aggregate: the group's texts in the given order, with the separator between them. Nulls are left out."""
+    text = F.col(text) if isinstance(text, str) else text
+    piece = F.when(text.isNotNull(), F.struct(*order, text.alias("_text")))
     return F.array_join(F.sort_array(F.collect_list(piece))["_text"], separator)
