@@ -202,7 +202,7 @@ class Transaction(Snapshot):
             self._replaced_whole.add(table.name)
         self._relied_on.append((table.name, partitions))
         dropped = set(self._manifest.folders_of(table.name, partitions))
-        self._swaps.append(_Swap(table, dropped, partial(self._write, table, rows, _LOAD)))
+        self._swaps.append(_Swap(table, dropped, partial(self._write, table, rows, _LOAD, partitions is None)))
 
     def compact(self, table: Table, tolerated_folders: int, only_new: bool) -> None:
         """Rewrite into evenly sized files the loads of each partition that has gathered too many of them.
@@ -262,13 +262,15 @@ class Transaction(Snapshot):
             for rows in reversed(self._cached):
                 rows.unpersist()
 
-    def _write(self, table: Table, rows: DataFrame | None, prefix: str) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame | None, prefix: str, is_whole: bool = False) -> list[str]:
         by, folder = table.partitioning, prefix + uuid.uuid4().hex
         if rows is None:
             return []
         if by:
             rows = table.shaped(rows.withColumn(by.name, by.value()), by.name)
-            return self._write_partitions(table, rows.hint("rebalance", by.name) if by.is_fine else rows, folder)
+            # A whole table spans all its days, and every task would write a file to each of them.
+            gathers = by.is_fine or (is_whole and by.type == "date")
+            return self._write_partitions(table, rows.hint("rebalance", by.name) if gathers else rows, folder)
         table.shaped(rows).write.options(**WITHOUT_MARKER).parquet(self._path(table.name, folder))
         return [folder]
 

@@ -45,6 +45,13 @@ def test_a_load_is_applied_once_even_by_another_process(spark, store):
     assert store.read(LOG_ENTRIES).count() == 2
 
 
+def test_a_whole_table_is_written_without_a_file_per_task_and_day(spark, store):
+    days = F.col("log_timestamp") + F.make_dt_interval(F.col("id") % 3)
+    entries = frame(spark, LOG_ENTRIES, [entry(id=id) for id in range(60)]).withColumn("log_timestamp", days)
+    store.commit(lambda txn: txn.replace(LOG_ENTRIES, entries.repartition(6)))
+    assert (store.read(LOG_ENTRIES).count(), len(store.read(LOG_ENTRIES).inputFiles())) == (60, 3)
+
+
 def test_a_job_that_fails_half_way_changes_nothing_and_can_be_repeated(spark, store):
     def change(txn, description):
         txn.append(LOG_ENTRIES, frame(spark, LOG_ENTRIES, [entry()]))
