@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant
-from fleetpulse.tables import LOAD_TIME, Field, Table
+from fleetpulse.tables import LOAD_TIME, REFUSED_ROWS, Field, Table
 
 _RECORD_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -32,11 +32,15 @@ def conform(rows: DataFrame, table: Table, as_of: datetime) -> Checked:
 
     Absent columns take their default, with `as_of` as the load time. Nothing is trimmed or cut to make it fit.
     """
-    checked = _check(rows, table, as_of)
-    refused = rejected(checked).select(
-        F.lit(table.name).alias("table_name"), F.to_json("record", _RECORD_FORMAT).alias("record"), "reject_reason"
-    )
-    return Checked(accepted(checked).drop("record"), refused)
+    checked = with_refusals(rows, table, as_of)
+    return Checked(accepted(checked).select(table.columns), rejected(checked).select(REFUSED_ROWS.columns))
+
+
+def with_refusals(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+    """All rows in the table's shape, followed by the columns of `refused_rows`, which are null if the row fits."""
+    refusal = {"table_name": F.lit(table.name), "record": F.to_json("record", _RECORD_FORMAT)}
+    is_refused = F.col("reject_reason").isNotNull()
+    return _check(rows, table, as_of).withColumns({name: F.when(is_refused, value) for name, value in refusal.items()})
 
 
 def verdict_counts(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:

@@ -28,6 +28,7 @@ from fleetpulse.tables import (
     ISSUES,
     LOG_ENTRIES,
     MONITORING_TABLES,
+    REFUSED_ROWS,
     REJECTED_SAMPLES,
     SYSTEM_METRICS,
 )
@@ -275,3 +276,26 @@ def test_a_sync_that_breaks_a_required_column_leaves_the_database_as_it_was(spar
     with pytest.raises(Py4JJavaError, match="NULL"):
         sync_tables(source, database, [LOG_ENTRIES])
     assert database.read(LOG_ENTRIES).isEmpty()
+
+
+def test_setting_up_reads_its_input_once_and_keeps_refused_rows_out_of_the_table(spark, store):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    given = frame(spark, LOG_ENTRIES, [entry(id=1), entry(id=2, component="x" * 51), entry(id=3)])
+    create_store(store, {LOG_ENTRIES: given.mapInArrow(counted, given.schema)}, at())
+    [refused] = records(store.read(REFUSED_ROWS))
+    assert seen.value == 3
+    assert (refused["table_name"], refused["reject_reason"]) == ("log_entries", "too_long: component")
+    assert json.loads(refused["record"])["component"] == "x" * 51
+    assert sorted(column(spark.read.parquet(f"{store.root}/log_entries"), "id")) == [1, 3]
+
+
+def test_setting_up_from_nothing_but_refused_rows_leaves_the_table_empty(spark, store):
+    create_store(store, {ISSUES: frame(spark, ISSUES, [issue(1)])}, at())
+    create_store(store, {ISSUES: frame(spark, ISSUES, [issue(2, severity="x" * 21)])}, at())
+    assert (store.read(ISSUES).count(), store.read(REFUSED_ROWS).count()) == (0, 1)
