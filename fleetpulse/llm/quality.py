@@ -20,6 +20,8 @@ _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOL = "[#*$%&|<>]"
 # Log ratios are whole numbers of this fraction of a nat, so that their sums do not depend on their order.
 _UNITS = 10_000
+# Stands among the starts of repeated windows where two different ones have met in the order of their hashes.
+_COLLISION = -1
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,8 @@ def _repeated_words(window: int) -> Column:
     """How many of `words` lie in a window that comes twice. Most texts have no two equal hashes among `windows`.
 
     In the others, each hash is packed with its start and sorted, which makes equal windows neighbours; their words
-    are then compared. Each repeated window adds the words up to the start of the next, or all of its own.
+    are then compared. A different window with the same hash could stand between two equal ones, so a text that has
+    one is sorted by its words instead. Each repeated window adds the words up to the start of the next, or all its own.
     """
     count = F.size("windows")
     room = F.call_function("div", F.lit(2**62), count).bitwiseOR(1)
@@ -122,12 +125,28 @@ def _repeated_words(window: int) -> Column:
 
     def starts_if_equal(a: Column, b: Column) -> Column:
         same_words = F.slice("words", a % count + 1, window) == F.slice("words", b % count + 1, window)
-        return F.when((b - a < count) & same_words, F.array(a % count, b % count))
+        return F.when(b - a < count, F.when(same_words, F.array(a % count, b % count)).otherwise(F.lit([_COLLISION])))
 
+    def settled(starts: Column) -> Column:
+        return F.when(F.array_contains(starts, _COLLISION), _repeated_starts_by_words(window)).otherwise(starts)
+
+    by_hash = F.flatten(F.array_compact(neighbours(packed, starts_if_equal)))
     covered = F.aggregate(
-        F.sort_array(F.flatten(F.array_compact(neighbours(packed, starts_if_equal)))),
+        F.sort_array(F.transform(F.array(by_hash), settled)[0]),
         F.array(F.lit(0), F.lit(-window)).cast("array<bigint>"),
         lambda state, at: F.array(state[0] + F.least(at - state[1], F.lit(window)), at),
         lambda state: state[0],
     )
     return F.when(F.size(F.array_distinct("windows")) < count, covered).otherwise(0)
+
+
+def _repeated_starts_by_words(window: int) -> Column:
+    """The starts of the windows that come twice, found without hashes. A start may be listed more than once."""
+
+    def spelled(_: Column, at: Column) -> Column:
+        return F.struct(F.slice("words", at + 1, window).alias("words"), at.cast("bigint").alias("start"))
+
+    def starts_if_equal(a: Column, b: Column) -> Column:
+        return F.when(a["words"] == b["words"], F.array(a["start"], b["start"]))
+
+    return F.flatten(F.array_compact(neighbours(F.sort_array(F.transform("windows", spelled)), starts_if_equal)))

@@ -61,3 +61,11 @@ def test_without_trusted_text_only_the_base_rules_decide(spark):
     found = judge_quality(docs, ratios, QualityRules(min_score=0)).select("doc_id", "score", "kept")
     assert rows(found) == [(0, 0, False), (None, 0, True), (1, 0, True), (1, 0, True)]
     assert rows(judge_quality(docs.limit(0), fit_log_ratios(docs.limit(0).selectExpr("text", "true trusted")))) == []
+
+
+def test_a_window_with_the_same_hash_neither_hides_a_repeat_nor_counts_as_one(spark):
+    # These two words have the same CRC-32.
+    one, other = (f"{word} b c d e f g h" for word in ("plumless", "buckeroo"))
+    texts = [f"{one} x {other} y {one}", f"{one} x {other}", f"{one} x {other} y {one} z {other}"]
+    judged = judge_quality(documents(spark, texts), [0])
+    assert sorted(rows(judged.select("doc_id", "n_repeat_words"))) == [(0, 16), (1, 0), (2, 32)]
