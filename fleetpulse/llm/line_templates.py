@@ -2,11 +2,12 @@
 
 Lines are parsed as log messages are by the fixed-depth tree of He, Zhu, Zheng and Lyu ("Drain", 2017). The path to a
 line's leaf is its token count and its leading tokens. In place of inserting lines one by one, which depends on their
-order, the distinct lines of a leaf vote on each position: tokens with many votes are constants, the rest are fields.
-Only built-in Spark functions are used.
+order, the distinct lines of a leaf vote on each position: tokens with a majority are constants, the rest are fields.
+The lines that do not fit are split into smaller groups, which vote again. Only built-in Spark functions are used.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class TemplateRules:
     """What makes a template, and when it recurs.
 
     - `depth`: the leading tokens on the path to a leaf.
-    - `min_votes`, `min_share`: a constant stands at its position in so many, and such a share, of a leaf's lines.
+    - `min_votes`: a constant stands at its position in so many distinct lines, however large their leaf is.
     - `similarity`: the share of a line's tokens that must be constants for its other tokens to become fields. At
       least one must lie beyond the path, so that short sentences are not merged for merely starting alike.
     - `min_documents`: a template recurs if its lines are in so many documents.
@@ -34,7 +35,6 @@ class TemplateRules:
 
     depth: int = 2
     min_votes: int = 3
-    min_share: float = 0.2
     similarity: float = 0.6
     min_documents: int = 5
 
@@ -106,38 +106,68 @@ def _parse(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _generalised(parsed: DataFrame, places: DataFrame, rules: TemplateRules) -> DataFrame:
-    """`shape` and `template` for the lines that fit a template of their leaf. Any other line is its own template.
+    """`shape` and `template` for each template that a line fits. A line that fits none is its own template.
 
-    A line that resembles its leaf's majority takes the majority's template, wherever it differs. Otherwise its own
-    constants make its template, so that several templates can share a leaf.
+    A line that resembles its group's majority takes the group's template, wherever it differs. The first groups are
+    the leaves. The other lines vote again in subgroups until none is left, so no `min_votes` lines that share enough
+    tokens all stay without a template. A subgroup is at most half of its group, which bounds the number of votes.
     """
     leaves = places.groupBy("leaf").agg(F.count_distinct("shape").alias("voters"))
-    leaves = materialize(leaves.where(F.col("voters") >= rules.min_votes))
-    voters = materialize(KeyFilter(leaves).hits(parsed.select("leaf", "tokens"), "leaf").distinct()).select(
-        "leaf",
+    crowded = KeyFilter(leaves.where(F.col("voters") >= rules.min_votes))
+    leaf, tokens = F.col("leaf"), F.split("tokens", " ")
+    # A cell is a token at a position of a leaf. The whole path is one cell, so its votes are the size of the group.
+    beyond = F.transform(F.slice(tokens, rules.depth + 1, F.size(tokens)), lambda word, at: F.xxhash64(leaf, at, word))
+    needed_beyond = F.greatest(F.ceil(rules.similarity * F.size(tokens)).cast("int") - rules.depth, F.lit(1))
+    voters = materialize(crowded.hits(parsed.select("leaf", "tokens"), "leaf").distinct()).select(
+        leaf.alias("group"),
         F.xxhash64("tokens").alias("shape"),
-        computed_once(F.transform(F.split("tokens", " "), lambda token, at: F.xxhash64(at, token))).alias("cells"),
+        (needed_beyond + 1).alias("needed"),
+        F.array_append(beyond, leaf).alias("cells"),
     )
-    votes = voters.select("leaf", F.explode("cells").alias("cell")).groupBy("leaf", "cell").count()
-    constants = (
-        votes.where(F.col("count") >= rules.min_votes)
-        .join(leaves, "leaf")
-        .where(F.col("count") >= rules.min_share * F.col("voters"))
-        .groupBy("leaf")
-        .agg(
-            F.collect_list("cell").alias("constants"),
-            F.sort_array(F.collect_list(F.when(2 * F.col("count") > F.col("voters"), F.col("cell")))).alias("majority"),
-        )
-        .where(F.size("constants") > rules.depth)
+    resembles = 2 * F.element_at("ranked", -F.col("needed"))["votes"] > F.element_at("ranked", -1)["votes"]
+    found = []
+    while True:
+        ranked = materialize(_vote(voters, rules.min_votes))
+        found.append(ranked.where(resembles).select("shape", F.col("group").alias("template")))
+        if ranked.where(~resembles).isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        voters = _subgroups(ranked.where(~resembles))
+
+
+def _vote(voters: DataFrame, min_votes: int) -> DataFrame:
+    """The lines with the `needed` number of cells that have `min_votes` in their group: `ranked`, the rarest first.
+
+    Cells that stand in the very same lines have the same `backers`.
+    """
+    ballots = voters.select("group", "shape", "needed", F.explode("cells").alias("cell"))
+    votes = ballots.groupBy("cell", "group").agg(F.count("*").alias("votes"), F.bit_xor("shape").alias("backers"))
+    votes = materialize(votes.where(F.col("votes") >= min_votes))
+    return (
+        KeyFilter(votes)
+        .hits(ballots, "cell")
+        .join(votes, ["cell", "group"])
+        .groupBy("group", "shape", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("votes", "backers", "cell"))).alias("ranked"))
+        .where(F.size("ranked") >= F.col("needed"))
     )
 
-    def resembles(cells: str) -> Column:
-        agreeing = F.size(F.array_intersect("cells", cells))
-        return (agreeing > rules.depth) & (agreeing >= rules.similarity * F.size("cells"))
 
-    own_constants = F.when(resembles("constants"), F.xxhash64("leaf", F.array_intersect("cells", "constants")))
-    template = F.when(resembles("majority"), F.xxhash64("leaf", "majority")).otherwise(own_constants)
-    return join_back(voters, constants, ["leaf"]).select("shape", computed_once(template).alias("template")).dropna()
+def _subgroups(unsettled: DataFrame) -> DataFrame:
+    """Each line once for every cell that could be the rarest constant of its template, with the cells from that on.
+
+    So all lines of a template meet in one subgroup, wherever their fields are. Cells with equal backers share one.
+    """
+    ranked, start = F.col("ranked"), F.col("start")
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size(ranked) - F.col("needed")),
+        lambda at: ~ranked[at]["backers"].eqNullSafe(F.get(ranked, at - 1)["backers"]),
+    )
+    return unsettled.withColumn("start", F.explode(starts)).select(
+        F.xxhash64("group", ranked[start]["backers"]).alias("group"),
+        "shape",
+        "needed",
+        F.slice("ranked.cell", start + 1, F.size(ranked)).alias("cells"),
+    )
 
 
 def _recurring(places: DataFrame, generalised: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:

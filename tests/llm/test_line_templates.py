@@ -1,6 +1,11 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import islice, product
+from string import ascii_lowercase
+
+import pytest
+from xxhash import xxh64_digest
 
 from fleetpulse.llm.line_templates import TemplateRules, drop_recurring_lines, without_boilerplate
 from tests.comparison import assert_same_rows, rows
@@ -16,20 +21,35 @@ def cleaned(spark, texts, **options):
 
 def cleaned_one_by_one(texts, rules):
     """The method in plain Python, for lines without evident fields."""
-    leaves, template = defaultdict(set), {}
+    leaves, templates = defaultdict(dict), defaultdict(set)
     for tokens in {tuple(line.split()) for text in texts for line in text.split("\n")}:
-        leaves[len(tokens), tokens[: rules.depth]].add(tokens)
-    for leaf, members in leaves.items():
-        votes = Counter(cell for tokens in members for cell in enumerate(tokens))
-        constants = {cell for cell, n in votes.items() if n >= max(rules.min_votes, rules.min_share * len(members))}
-        majority = frozenset(cell for cell in constants if 2 * votes[cell] > len(members))
-        for tokens in members:
-            cells, needed = frozenset(enumerate(tokens)), max(rules.depth + 1, rules.similarity * len(tokens))
-            own = cells & constants if len(cells & constants) >= needed else tokens
-            template[tokens] = leaf, majority if len(cells & majority) >= needed else own
-    lines = [[(line, template[tuple(line.split())]) for line in text.split("\n")] for text in texts]
-    spread = Counter(kind for own in lines for kind in {kind for _, kind in own})
-    return ["\n".join(line for line, kind in own if spread[kind] < rules.min_documents) for own in lines]
+        leaves[len(tokens), tokens[: rules.depth]][tokens] = list(enumerate(tokens))
+        templates[tokens].add(tokens)
+    groups = list(leaves.items())
+    for group, members in groups:
+        votes, backers, subgroups = Counter(), Counter(), defaultdict(dict)
+        for tokens, cells in members.items():
+            for cell in cells:
+                votes[cell] += 1
+                backers[cell] ^= int.from_bytes(xxh64_digest(" ".join(tokens).encode(), seed=42), signed=True)
+        for tokens, cells in members.items():
+            needed = max(rules.depth + 1, rules.similarity * len(tokens))
+            cells = sorted((c for c in cells if votes[c] >= rules.min_votes), key=lambda c: (votes[c], backers[c]))
+            if sum(2 * votes[cell] > len(members) for cell in cells) >= needed:
+                templates[tokens].add(group)
+                continue
+            for at, cell in enumerate(cells):
+                if len(cells) - at >= needed:
+                    subgroups[group, backers[cell]].setdefault(tokens, cells[at:])
+        groups += subgroups.items()
+    lines = [[(line, templates[tuple(line.split())]) for line in text.split("\n")] for text in texts]
+    spread = Counter(kind for own in lines for kind in {kind for _, kinds in own for kind in kinds})
+    kept = [[line for line, kinds in own if max(map(spread.get, kinds)) < rules.min_documents] for own in lines]
+    return ["\n".join(own) for own in kept]
+
+
+def distinct_words():
+    return map("".join, product(ascii_lowercase, repeat=4))
 
 
 def test_templates_with_names_numbers_and_addresses_go_and_prose_stays(spark):
@@ -42,6 +62,23 @@ def test_templates_with_names_numbers_and_addresses_go_and_prose_stays(spark):
     assert cleaned(spark, texts) == bodies
 
 
+@pytest.mark.parametrize("count", [6, 40])
+def test_equally_common_templates_of_one_leaf_all_go_though_they_share_their_names(spark, count):
+    words = distinct_words()
+    endings = [" ".join(islice(words, 3)) for _ in range(count)]
+    texts = [f"Posted by {name} {ending}" for ending in endings for name in NAMES]
+    assert cleaned(spark, texts) == [""] * len(texts)
+    assert [text for text in cleaned(spark, texts, keep_first=True) if text] == texts[:: len(NAMES)]
+
+
+def test_a_template_goes_among_many_unrelated_lines_of_its_leaf(spark):
+    words = distinct_words()
+    unrelated = [f"Posted by {' '.join(islice(words, 4))}" for _ in range(4500)]
+    posts = [f"Posted by {name} in the forum" for name in islice(words, 1000)]
+    posts += [f"Posted by {name} on our wiki" for name in islice(words, 5)]
+    assert cleaned(spark, unrelated + posts) == unrelated + [""] * len(posts)
+
+
 def test_random_lines_are_dropped_as_by_the_plain_method(spark):
     chance, rules = random.Random(2), TemplateRules(depth=1, min_documents=3)
 
