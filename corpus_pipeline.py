@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates but for the first of each, and the documents that have nothing else.
+    """Drop recurring templates and repeated lines but for the first of each, and the documents that have nothing else.
 
     The first is that of the smallest `doc_id`. Null and empty texts stay, and repeated rows are treated alike.
     """

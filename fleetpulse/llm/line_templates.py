@@ -30,7 +30,7 @@ class TemplateRules:
     - `min_votes`: a constant stands at its position in so many distinct lines, however large their leaf is.
     - `similarity`: the share of a line's tokens that must be constants for its other tokens to become fields. At
       least one must lie beyond the path, so that short sentences are not merged for merely starting alike.
-    - `min_documents`: a template recurs if its lines are in so many documents.
+    - `min_documents`: a template recurs if its lines are in so many documents. An exact repeat needs only two.
     """
 
     depth: int = 2
@@ -46,7 +46,8 @@ def drop_recurring_lines(
     `n_lines` before, and `dropped_lines`, their numbers from 0.
 
     With `keep_first` each template keeps its first line in the document with the smallest `doc_id`, so that a
-    document with many copies survives once.
+    document with many copies survives once. Any other line that stands token for token in two or more documents,
+    whatever its length, always keeps that first place and loses the rest.
 
     Lines end at line feeds, and tokens at ASCII white space. Lines without a token always stay, a null text stays
     null, and a text that loses every line becomes empty. Rows that are equal in `doc_id` and `text`, null ids too,
@@ -55,7 +56,7 @@ def drop_recurring_lines(
     """
     document = F.struct("doc_id", version()).alias("key")
     parsed = _parse(docs.select(document, "text"), rules.depth)
-    places = materialize(parsed.select("key", "line_no", "leaf", "shape"))
+    places = materialize(parsed.select("key", "line_no", "leaf", "shape", "wording"))
     drops = _recurring(places, _generalised(parsed, places, rules), rules.min_documents, keep_first)
     return (
         docs.select(document, whole_row(docs).alias("document"))
@@ -71,7 +72,7 @@ def drop_recurring_lines(
 
 
 def without_boilerplate(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """`docs` with each recurring template left in one place only, and without the documents that this empties.
+    """`docs` with each recurring template or line left in one place only, without the documents that this empties.
 
     All columns stay; `n_chars`, if there is one, follows the new text.
     """
@@ -86,12 +87,16 @@ def without_boilerplate(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def _parse(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line that has tokens: `tokens`, spaced singly and with evident fields masked, their hash `shape`, `leaf`."""
+    """Each line that has tokens: `tokens`, spaced singly and with evident fields masked, their hash `shape`, `leaf`.
+
+    `wording` is the hash before masking, or null where that equals `shape`.
+    """
     line, spaced, masked, tokens = (F.col(name) for name in ("line", "spaced", "masked", "tokens"))
     is_plain = ~(line.rlike(r"[0123456789@\t\x0B\f\r]") | line.contains("  ") | line.contains("://"))
     single_spaces = F.when(F.col("is_plain"), line).otherwise(F.regexp_replace(line, r"\s+", " "))
     masks = F.when(~F.col("is_plain"), F.regexp_replace(spaced, _EVIDENT_FIELD, "<*>"))
     count = F.octet_length(tokens) - F.octet_length(F.replace(tokens, F.lit(" "))) + 1
+    wording = F.when(tokens != spaced, F.xxhash64(spaced))
     return (
         docs.select("key", F.posexplode(lines("text")).alias("line_no", "line"))
         .where(has_word(line))
@@ -101,7 +106,7 @@ def _parse(docs: DataFrame, depth: int) -> DataFrame:
         # A row of figures is not a template: a line that masking leaves without a letter is taken as it is.
         .withColumn("tokens", computed_once(F.when(masked.rlike(r"\p{L}"), masked).otherwise(spaced)))
         .withColumn("leaf", computed_once(F.xxhash64(count, F.substring_index(tokens, " ", depth))))
-        .select("key", "line_no", "leaf", "tokens", F.xxhash64(tokens).alias("shape"))
+        .select("key", "line_no", "leaf", "tokens", F.xxhash64(tokens).alias("shape"), wording.alias("wording"))
     )
 
 
@@ -171,19 +176,23 @@ def _subgroups(unsettled: DataFrame) -> DataFrame:
 
 
 def _recurring(places: DataFrame, generalised: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
-    """`key` and `line_no` of the lines to drop."""
-    frequent = places.groupBy("shape").count().where(F.col("count") >= min_documents)
-    template = F.coalesce("template", "shape").alias("template")
+    """`key` and `line_no` of the lines to drop, once for each reason."""
+    frequent = places.groupBy("shape").count().where(F.col("count") >= min(min_documents, 2))
+    template, wording = (F.coalesce(name, "shape").alias(name) for name in ("template", "wording"))
     suspects = frequent.join(generalised, "shape", "full").select("shape", template)
-    uses = materialize(join_back(places, suspects, ["shape"]).select("template", "key", "line_no"))
+    uses = materialize(join_back(places, suspects, ["shape"]).select("template", wording, "key", "line_no"))
     place = F.struct("key", "line_no")
-    recurring = (
-        uses.groupBy("template")
-        .agg(F.count_distinct("key").alias("documents"), F.min(place).alias("first"))
-        .where(F.col("documents") >= min_documents)
-    )
-    drops = join_back(uses, recurring, ["template"])
-    return drops.where(place != F.col("first")) if keep_first else drops
+
+    def drops(kind: str, documents: int, spare_first: bool) -> DataFrame:
+        recurring = (
+            uses.groupBy(kind)
+            .agg(F.count_distinct("key").alias("documents"), F.min(place).alias("first"))
+            .where(F.col("documents") >= documents)
+        )
+        found = join_back(uses, recurring, [kind])
+        return (found.where(place != F.col("first")) if spare_first else found).select("key", "line_no")
+
+    return drops("template", min_documents, keep_first).unionByName(drops("wording", 2, spare_first=True))
 
 
 def _remaining_text() -> Column:

@@ -41,7 +41,7 @@ def standard_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs across documents, and which lines those were."""
+    """Every document without its lines of recurring templates or of earlier documents, and which lines those were."""
     cleaned = line_templates.drop_recurring_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     dropped = F.size("dropped_lines").alias("n_dropped")
     return cleaned.select("document.doc_id", "text", "n_lines", dropped, "dropped_lines")

@@ -44,7 +44,13 @@ def cleaned_one_by_one(texts, rules):
         groups += subgroups.items()
     lines = [[(line, templates[tuple(line.split())]) for line in text.split("\n")] for text in texts]
     spread = Counter(kind for own in lines for kind in {kind for _, kinds in own for kind in kinds})
-    kept = [[line for line, kinds in own if max(map(spread.get, kinds)) < rules.min_documents] for own in lines]
+    kept, seen = [[] for _ in texts], set()
+    for own, result in zip(lines, kept):
+        for line, kinds in own:
+            is_repeat = line in seen and spread[tuple(line.split())] > 1
+            if max(map(spread.get, kinds)) < rules.min_documents and not is_repeat:
+                result.append(line)
+            seen.add(line)
     return ["\n".join(own) for own in kept]
 
 
@@ -79,6 +85,18 @@ def test_a_template_goes_among_many_unrelated_lines_of_its_leaf(spark):
     assert cleaned(spark, unrelated + posts) == unrelated + [""] * len(posts)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_line_that_few_documents_share_exactly_stays_in_the_first_only(spark, keep_first):
+    chance, texts, expected = random.Random(3), [], []
+    for copies, length in product((2, 3, 4), (2, 8, 60)):
+        shared, bodies = prose(chance, length), [prose(chance, 20) for _ in range(copies)]
+        texts += [f"{body}\n{shared}" for body in bodies]
+        expected += [f"{bodies[0]}\n{shared}", *bodies[1:]]
+    alike = ["It cost 5 euros", "It cost 6 euros", *(f"Posted by {name} in the forum" for name in NAMES[:3])]
+    texts += [*alike, alike[1], alike[4]]
+    assert cleaned(spark, texts, keep_first=keep_first) == [*expected, *alike, "", ""]
+
+
 def test_random_lines_are_dropped_as_by_the_plain_method(spark):
     chance, rules = random.Random(2), TemplateRules(depth=1, min_documents=3)
 

@@ -30,7 +30,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 
     clean[0] = given[0]["text"]
     assert [id for id, _ in seen["language_id"]] == [*range(61), 60, 61, 62]
-    assert seen["line_dedup"][:61] == list(enumerate(clean)) and len(seen["line_dedup"]) == 64
+    assert seen["line_dedup"][:61] == list(enumerate(clean))
+    assert seen["line_dedup"][61:] == [(60, clean[60]), (61, f"{clean[60]} again")]
     assert seen["near_dedup"] == list(enumerate(clean))
     assert set(seen["source_mix"]) <= set(seen["near_dedup"]) and max(Counter(seen["source_mix"]).values()) == 2
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
