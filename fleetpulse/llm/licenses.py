@@ -3,12 +3,13 @@
 A sparse multinomial logistic regression on word unigrams and bigrams sorts every paragraph into a family, `unknown`
 (a notice, but of no family it knows) or none. Its probabilities are calibrated on held-out examples. A family is
 named only if it is likely enough and the paragraph also contains one of that family's names or standard passages.
+A notice that is wrapped over several paragraphs is read together with the words around each of them.
 The model is fitted on a bounded sample; the scan uses only built-in Spark functions.
 """
 
 import random
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -87,33 +88,61 @@ def find_notices(docs: DataFrame, model: LicenseModel, separator: str = "\n", mi
     largest share of one of that class's templates that the paragraph contains. `family` is the prediction if it is
     `confirmed` by both, and otherwise `unknown`. A paragraph with less than half of `min_similarity` is no notice. Of
     equally likely classes the first wins. Null texts have no notices.
+
+    A paragraph that is not confirmed alone is read again with the words before and after it, as far as the longest
+    template reaches and up to a paragraph without words. Then only templates that run across its ends count, so that
+    it does not take over its neighbour's notice.
     """
     weights = constant(model.weights, "map<string, array<double>>")
-    logits = F.aggregate(
-        "known",
-        constant(model.intercepts, "array<double>"),
-        lambda sums, gram: F.zip_with(sums, weights[gram], lambda total, weight: total + weight),
-    )
-    predicted = F.element_at(F.lit(model.classes), F.array_position("logits", F.col("top")).cast("int"))
-    probability = 1 / F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
-    templates = constant(model.templates, "map<string, array<array<string>>>")[F.col("predicted")]
-    contained = F.transform(templates, lambda grams: F.size(F.array_intersect("grams", grams)) / F.size(grams))
-    is_likely = (F.col("predicted") != UNKNOWN) & (F.col("probability") >= model.min_probability)
-    confirmed = is_likely & (F.col("similarity") >= min_similarity)
+    templates = constant(model.templates, "map<string, array<array<string>>>")
+
+    def classify(grams: str) -> Column:
+        def likeliest(logits: Column) -> Column:
+            top = F.array_max(logits)
+            predicted = F.element_at(F.lit(model.classes), F.array_position(logits, top).cast("int"))
+            probability = 1 / F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
+            return F.struct(predicted.alias("predicted"), probability.alias("probability"))
+
+        return F.aggregate(
+            _among(F.col(grams), list(model.weights)),
+            constant(model.intercepts, "array<double>"),
+            lambda sums, gram: F.zip_with(sums, weights[gram], lambda total, weight: total + weight),
+            likeliest,
+        )
+
+    def share(template: Column, grams: Column) -> Column:
+        return F.size(F.array_intersect(grams, template)) / F.size(template)
+
+    def within(template: Column) -> Column:
+        return share(template, F.col("grams"))
+
+    def across(template: Column) -> Column:
+        whole, sides = share(template, F.col("wide_grams")), (_grams(F.col(side)) for side in ("before", "after"))
+        return F.when(whole > F.greatest(within(template), *(share(template, side) for side in sides)), whole)
+
+    def reading(guess: str, contained: Callable[[Column], Column]) -> Column:
+        predicted, probability = F.col(f"{guess}.predicted"), F.col(f"{guess}.probability")
+        similarity = F.coalesce(F.array_max(F.transform(templates[predicted], contained)), F.lit(0.0))
+        return F.struct(predicted, probability, similarity.alias("similarity"))
+
+    def confirms(found: Column) -> Column:
+        is_likely = ~found["predicted"].isin(NONE, UNKNOWN) & (found["probability"] >= model.min_probability)
+        return is_likely & (found["similarity"] >= min_similarity)
+
+    # A template has a bigram for each word but its first.
+    reach = max(sum(" " in gram for gram in grams) for grams in chain(*model.templates.values())) + 1
+    readings = F.array(reading("alone", within), reading("wide", across), reading("alone", across))
     return (
-        _with_words(_paragraphs(docs, separator))
-        .withColumn("known", computed_once(_among(_grams(), list(model.weights))))
         # A paragraph without a weighted n-gram scores the intercepts, which say none.
-        .where(F.size("known") > 0)
-        .withColumn("logits", computed_once(logits))
-        .withColumn("top", F.array_max("logits"))
-        .withColumn("predicted", predicted)
-        .where(F.col("predicted") != NONE)
-        .withColumn("grams", computed_once(_grams()))
-        .withColumn("similarity", computed_once(F.array_max(contained)))
-        .where(F.col("similarity") >= min_similarity / 2)
-        .withColumn("probability", probability)
-        .select("doc_id", "paragraph_no", "predicted", "probability", "similarity", confirmed.alias("confirmed"))
+        _candidates(docs, separator, list(model.weights), reach)
+        .withColumn("grams", computed_once(_grams(F.col("words"))))
+        .withColumn("wide_grams", computed_once(_grams(F.concat("before", "words", "after"))))
+        .withColumn("alone", computed_once(classify("grams")))
+        .withColumn("wide", computed_once(classify("wide_grams")))
+        .withColumn("readings", computed_once(readings))
+        .withColumn("best", computed_once(F.coalesce(F.get(F.filter("readings", confirms), 0), F.col("readings")[0])))
+        .select("doc_id", "paragraph_no", "best.*", confirms(F.col("best")).alias("confirmed"))
+        .where((F.col("predicted") != NONE) & (F.col("similarity") >= min_similarity / 2))
         .withColumn("family", F.when(F.col("confirmed"), F.col("predicted")).otherwise(UNKNOWN))
     )
 
@@ -145,14 +174,44 @@ def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", separator)).alias("paragraph_no", "paragraph"))
 
 
-def _with_words(paragraphs: DataFrame) -> DataFrame:
-    """Add the runs of ASCII letters and digits, in lower case and with one spelling of "licence"."""
-    folded = F.replace(F.lower("paragraph"), F.lit("licenc"), F.lit("licens"))
-    return paragraphs.withColumn("words", computed_once(matches(folded, r"\p{Alnum}+")))
+def _candidates(docs: DataFrame, separator: str, vocabulary: Sequence[str], reach: int) -> DataFrame:
+    """The paragraphs with an n-gram of the vocabulary: their `words`, and up to `reach` words `before` and `after`.
+
+    They are picked within the document's row, so that the text is neither shuffled nor copied for each paragraph.
+    """
+
+    def until_blank(paragraphs: Column) -> Column:
+        sizes = F.array_append(F.transform(paragraphs, lambda words: F.size(words)), 0)
+        return F.slice(paragraphs, 1, F.array_position(sizes, 0).cast("int") - 1)
+
+    def candidate(words: Column, no: Column) -> Column:
+        count = F.least(no, F.lit(reach))
+        before = F.flatten(F.reverse(until_blank(F.reverse(F.slice("paragraphs", no - count + 1, count)))))
+        after = F.flatten(until_blank(F.slice("paragraphs", no + 2, reach)))
+        found = F.struct(
+            no.alias("paragraph_no"),
+            words.alias("words"),
+            F.reverse(F.slice(F.reverse(before), 1, reach)).alias("before"),
+            F.slice(after, 1, reach).alias("after"),
+        )
+        return F.when(F.exists(_grams(words), lambda gram: gram.isin(vocabulary)), found)
+
+    split = docs.select("doc_id", computed_once(F.transform(F.split("text", separator), _words)).alias("paragraphs"))
+    return split.select("doc_id", F.inline(F.array_compact(F.transform("paragraphs", candidate))))
+
+
+def _words(paragraph: Column) -> Column:
+    """The runs of ASCII letters and digits, in lower case and with one spelling of "licence"."""
+    return matches(F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), r"\p{Alnum}+")
+
+
+def _with_grams(paragraphs: DataFrame) -> DataFrame:
+    with_words = paragraphs.withColumn("words", computed_once(_words(F.col("paragraph"))))
+    return with_words.withColumn("grams", _grams(F.col("words")))
 
 
-def _grams() -> Column:
-    return F.concat("words", neighbours(F.col("words"), lambda first, second: F.concat(first, F.lit(" "), second)))
+def _grams(words: Column) -> Column:
+    return F.concat(words, neighbours(words, lambda first, second: F.concat(first, F.lit(" "), second)))
 
 
 def _among(grams: Column, vocabulary: Sequence[str]) -> Column:
@@ -162,7 +221,7 @@ def _among(grams: Column, vocabulary: Sequence[str]) -> Column:
 def _grams_of(spark: SparkSession, texts: Sequence[str]) -> list[list[str]]:
     """The n-grams of training texts, by the very expression that reads the corpus."""
     paragraphs = spark.range(1).select(F.posexplode(constant(list(texts), "array<string>")).alias("no", "paragraph"))
-    return [grams for _, grams in sorted(_with_words(paragraphs).select("no", F.array_distinct(_grams())).collect())]
+    return [grams for _, grams in sorted(_with_grams(paragraphs).select("no", F.array_distinct("grams")).collect())]
 
 
 def _background(docs: DataFrame, vocabulary: list[str], limit: int) -> list[list[str]]:
@@ -170,8 +229,8 @@ def _background(docs: DataFrame, vocabulary: list[str], limit: int) -> list[list
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(limit)
     paragraphs = _paragraphs(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi"), "\n")
     plain = paragraphs.where(~F.col("paragraph").rlike(_NOTICE_CUES)).orderBy(F.xxhash64("doc_id", "paragraph"))
-    known = F.array_intersect(_grams(), constant(vocabulary, "array<string>"))
-    return sorted(row[0] for row in _with_words(plain.limit(limit)).select(known).collect())
+    known = F.array_intersect("grams", constant(vocabulary, "array<string>"))
+    return sorted(row[0] for row in _with_grams(plain.limit(limit)).select(known).collect())
 
 
 def _wordings(family: notices.Family) -> list[str]:

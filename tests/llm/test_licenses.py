@@ -1,9 +1,11 @@
 import random
 import re
+import textwrap
 
 import pytest
 
 from fleetpulse.llm import queries
+from fleetpulse.llm.license_notices import FAMILIES
 from fleetpulse.llm.licenses import find_notices, fit_licenses, scan_licenses
 from tests.comparison import assert_same_rows, records, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -45,6 +47,28 @@ def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     assert (notice["predicted"], notice["confirmed"], notice["family"]) == ("MIT", False, "unknown")
 
 
+def test_hard_wrapped_passages_get_their_family_and_no_other(spark, model):
+    wrapped = [
+        (textwrap.fill(passage, width, initial_indent=margin, subsequent_indent=margin), name)
+        for name in ("MIT", "BSD", "ISC", "Apache", "MPL", "GPL", "LGPL", "AGPL")
+        for passage in FAMILIES[name].passages
+        for width, margin in ((80, ""), (72, " * "), (40, "# "), (20, ""))
+    ]
+    found = sorted(rows(scan_licenses(documents(spark, [text for text, _ in wrapped]), model)))
+    assert [(text, row[2]) for (text, name), row in zip(wrapped, found) if row[2] != [name]] == []
+
+
+def test_a_line_does_not_take_over_the_notice_next_to_it(spark, model):
+    passage = FAMILIES["MIT"].passages[0]
+    texts = [
+        "Released under the MIT License.\nLicensed under the Zope Public License 2.1\nMy brother teaches at MIT.",
+        f"All rights reserved.\n{textwrap.fill(passage, 80)}\nYou need a license to fish in this public lake.",
+        "\n\n".join(textwrap.wrap(passage, 80)),
+    ]
+    found = find_notices(documents(spark, texts), model).where("confirmed").select("doc_id", "paragraph_no", "family")
+    assert sorted(rows(found)) == [(0, 0, "MIT"), (1, 0, "proprietary"), (1, 1, "MIT"), (1, 2, "MIT")]
+
+
 def test_odd_rows_have_defined_results(spark, model):
     filler, notice = prose(random.Random(2), 100_000), "Released under the MIT License."
     given = [*ODD_TEXTS, f"{filler} {notice}\n\n{filler}\nAll rights reserved.", {"doc_id": None, "text": notice}]
