@@ -5,12 +5,13 @@ edges are combined before they are shuffled, and adaptive execution splits its s
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.joins import join_back
-from fleetpulse.session import materialize
+from fleetpulse.session import materialize, scratch_path
 
 _STEPS_PER_WRITE = 8
 
@@ -45,18 +46,27 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """`source`, `node` and `hops` for each other node that a source reaches. All searches advance by one join a hop."""
-    edges = materialize(edges.select("src", "dst"))
+    """`source`, `node` and `hops` for each other node that a source reaches. All searches advance by one join a hop.
+
+    Only merge joins are used. The pairs repeat few names and compress well, so their files still look small enough to
+    broadcast when their rows would fill hundreds of megabytes. Each hop adds a partition to one table, which keeps the
+    plan the same size however deep the search goes.
+    """
+    edges = materialize(edges.select("src", "dst")).hint("merge")
 
     def step(frontier: DataFrame) -> DataFrame:
         ends = frontier.join(edges, F.col("node") == F.col("src")).where(F.col("dst") != F.col("source"))
-        return ends.select("source", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops")).distinct()
-
-    frontier = reached = materialize(step(sources.withColumns({"node": F.col("source"), "hops": F.lit(0)})))
-    while not frontier.isEmpty():
-        frontier = materialize(step(frontier).join(reached, ["source", "node"], "left_anti"))
-        reached = reached.unionByName(frontier)
-    return reached
+        return ends.select("source", F.col("dst").alias("node")).distinct()
+
+    found = step(sources.withColumn("node", F.col("source")))
+    folder, schema = scratch_path(edges.sparkSession, "hops"), found.withColumn("hops", F.lit(1)).schema
+    for hops in count(1):
+        found.write.parquet(f"{folder}/hops={hops}")
+        reached = edges.sparkSession.read.schema(schema).parquet(folder)
+        frontier = reached.where(F.col("hops") == hops)
+        if frontier.isEmpty():
+            return reached
+        found = step(frontier).join(reached.hint("merge"), ["source", "node"], "left_anti")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:

@@ -55,6 +55,16 @@ def test_hops_are_the_fewest_and_a_cycle_does_not_lead_back_to_the_source(spark)
     assert sorted(rows(reached)) == [("a", "b", 1), ("a", "c", 1), ("a", "d", 2)]
 
 
+def test_a_search_through_a_hub_finds_every_pair_without_broadcasting_any(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    hub, sources, ends = 0, range(1, 41), range(41, 81)
+    edges = edge_frame(session, [*((node, hub) for node in [*sources, *ends]), *((hub, end) for end in ends)])
+    reached = shortest_hops(edges, edge_frame(session, zip(sources), ["source"]))
+    hops = {hub: 1} | dict.fromkeys(ends, 2)
+    assert sorted(rows(reached)) == [(source, *step) for source in sources for step in hops.items()]
+
+
 def test_pagerank_keeps_its_tolerance_with_dead_ends_and_a_closed_cycle(spark):
     chance = random.Random(5)
     weights = {tuple(chance.sample(range(25), 2)): chance.randint(1, 9) for _ in range(50)} | {(30, 31): 1, (31, 30): 2}
