@@ -64,13 +64,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest language, and whether it is too far from it. A quarter is held out of training."""
     docs, held_out = read(spark, data_dir, "documents"), _fold(4) == 2
-    verdict = language.fit_languages(docs.where(~held_out)).identify("text")
-    return docs.select(
+    model = language.fit_languages(docs.where(~held_out), defer_floors=True)
+    verdicts = docs.select(
         "doc_id",
         held_out.alias("held_out"),
-        verdict["lang"].alias("lang_pred"),
-        verdict["similarity"].alias("score"),
-        verdict["rejected"].alias("rejected"),
+        F.when(~held_out & language.is_labelled(), F.col("lang")).alias("label"),
+        model.identify("text").alias("verdict"),
+    )
+    return language.with_floors_applied(verdicts, model).select(
+        "doc_id",
+        "held_out",
+        F.col("verdict.lang").alias("lang_pred"),
+        F.col("verdict.similarity").alias("score"),
+        "verdict.rejected",
     )
 
 

@@ -1,12 +1,15 @@
 import random
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from fleetpulse.llm import queries
+from fleetpulse.llm import language, queries
+from fleetpulse.llm.batches import per_text
 from fleetpulse.llm.language import fit_languages, in_known_languages
-from tests.comparison import column, records, rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.comparison import assert_same_rows, column, records, rows
+from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose
 
 
 def verdicts(spark, model, texts):
@@ -61,3 +64,40 @@ def test_held_out_documents_get_their_language(spark, typical):
     assert len(found) == len(truth) and held_out == [row for row in found if row["held_out"]]
     assert sum(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) > 0.98 * len(held_out)
     assert sum(row["rejected"] for row in held_out) < 0.04 * len(held_out)
+
+
+def odd_corpus():
+    """Made-up texts: prose, gibberish that falls below the floors, and rows that are null, repeated or mislabelled."""
+    chance, labels = random.Random(4), {"en": "en", "de": "und", "es": None}
+    given = [
+        {"text": prose(chance, chance.choice([4, 20, 100]), style), "lang": labels[style]}
+        for style in chance.choices(list(labels), k=200)
+    ]
+    given += [{"text": text, "lang": lang} for text in [*ODD_TEXTS, "qqq xkcd " * 9] * 3 for lang in labels.values()]
+    return given + [{**row, "doc_id": doc_id} for row in given[:5] for doc_id in (None, 1, 1)]
+
+
+@pytest.mark.parametrize("given", [odd_corpus(), [None, "12"], []], ids=["odd", "unlabelled", "empty"])
+def test_deferred_floors_give_the_verdicts_of_the_whole_model(spark, tmp_path, given):
+    pq.write_table(document_table(given), tmp_path / "documents.parquet")
+    docs, held_out = queries.read(spark, tmp_path, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    verdict = fit_languages(docs.where(~held_out)).identify("text")
+    expected = docs.select("doc_id", held_out, verdict["lang"], verdict["similarity"], verdict["rejected"])
+    assert_same_rows(rows(queries.language_id(spark, tmp_path)), rows(expected))
+
+
+def test_floors_and_verdicts_come_from_one_scoring_of_each_document(spark, tmp_path, monkeypatch):
+    scored, given = spark.sparkContext.accumulator(0), odd_corpus()
+
+    def counting(function, ddl, text):
+        def counted(texts):
+            scored.add(len(texts))
+            return function(texts)
+
+        return per_text(counted if "similarity" in ddl else function, ddl, text)
+
+    monkeypatch.setattr(language, "per_text", counting)
+    pq.write_table(document_table(given), tmp_path / "documents.parquet")
+    found = records(queries.language_id(spark, tmp_path))
+    assert any(row["rejected"] and row["score"] > 0 for row in found)
+    assert scored.value == len(found) == len(given)
