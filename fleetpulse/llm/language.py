language_id: count a text's n-grams in linear time

Symptom: language_id still took 363 CPU seconds per GB on 0.51 GB of documents, 321 of them in Python.
Evidence: counting n-grams was three quarters of a scoring pass; its largest step was a comparison sort of 32-bit (text, bucket) keys, four per character.
Fix: keep each text's 16-bit buckets together and sort them in place with NumPy's stable sort, so the combined keys and their copies are not needed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 554 -> 376 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.43 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2967 -> 1866 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.24 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 266 -> 229 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -6,6 +6,7 @@ centroids, found by spherical k-means, so that its scripts, dialects or genres n
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,26 +112,41 @@ def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.where(~model.identify("text")["rejected"])
 
 
-def _gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets of all texts in turn, their counts, where each later text begins, and the texts' letter counts."""
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of every n-gram, text by text, the offsets that enclose each text, and the texts' letter counts."""
     points, owners = letters(texts)
-    hashes, keys = np.ones(len(points) + 1, np.uint32), []
+    # A row holds the n-grams that end at one point. Those that span two texts do not count, nor does a lone gap.
+    buckets = np.zeros((len(points), _LONGEST_GRAM), np.uint16)
+    hashes, is_gram = np.ones(len(points) + 1, np.uint32), np.zeros(buckets.shape, bool)
     for reach in range(_LONGEST_GRAM):
         hashes = (hashes[:-1] >> 15 ^ hashes[:-1] ^ points[reach:]) * np.uint32(0x9E3779B1)
-        keyed = owners[reach:] << _BUCKET_BITS | hashes >> (32 - _BUCKET_BITS)
-        keys.append(keyed[owners[reach:] == owners[:-reach]] if reach else keyed[points != 0])
-    keys = np.sort(np.concatenate(keys))
-    firsts = run_starts(keys)
-    counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
-    bounds = np.searchsorted(keys >> _BUCKET_BITS, np.arange(1, len(texts)))
-    return (keys % _BUCKETS).astype(np.intp), counts, bounds, np.bincount(owners[points != 0], minlength=len(texts))
+        buckets[reach:, reach] = hashes >> (32 - _BUCKET_BITS)
+        is_gram[reach:, reach] = owners[reach:] == owners[:-reach] if reach else points != 0
+    starts = run_starts(owners)
+    sizes, lengths = np.diff(starts, append=len(points)), np.add.reduceat(points != 0, starts)
+    totals = lengths + sum(np.maximum(sizes - reach, 0) for reach in range(1, _LONGEST_GRAM))
+    return buckets[is_gram], np.r_[0, np.cumsum(totals)], lengths
+
+
+def _gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct buckets in order, their counts, the offsets that enclose each text, and letter counts."""
+    buckets, offsets, lengths = _grams(texts)
+    for start, end in pairwise(offsets.tolist()):
+        # NumPy's stable sort of 16-bit numbers is a radix sort, which takes linear time.
+        buckets[start:end].sort(kind="stable")
+    is_edge = np.ones(len(buckets) + 1, bool)
+    is_edge[1:-1] = buckets[1:] != buckets[:-1]
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    return buckets[edges[:-1]].astype(np.intp), np.diff(edges), np.searchsorted(edges, offsets), lengths
 
 
 def _vectors(texts: list[str], idf: np.ndarray) -> tuple[list[Vector], np.ndarray]:
     """Each text's buckets and their weights, of length 1 unless there are none, and the texts' letter counts."""
-    buckets, counts, bounds, lengths = _gram_counts(texts)
-    weights = np.split((1 + np.log(counts.astype(np.float32))) * idf[buckets], bounds)
-    return [(at, part / np.sqrt(part @ part)) for at, part in zip(np.split(buckets, bounds), weights)], lengths
+    buckets, counts, offsets, lengths = _gram_counts(texts)
+    weights = (1 + np.log(counts.astype(np.float32))) * idf[buckets]
+    parts = ((buckets[start:end], weights[start:end]) for start, end in pairwise(offsets.tolist()))
+    return [(at, part / np.sqrt(part @ part)) for at, part in parts], lengths
 
 
 def _cosines(vectors: list[Vector], centroids: np.ndarray) -> np.ndarray:

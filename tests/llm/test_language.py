@@ -1,12 +1,15 @@
 import random
+import tracemalloc
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import language, queries
-from fleetpulse.llm.batches import per_text
+from fleetpulse.llm.batches import letters, per_text
 from fleetpulse.llm.language import fit_languages, in_known_languages
 from tests.comparison import assert_same_rows, column, records, rows
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose
@@ -101,3 +104,32 @@ def test_floors_and_verdicts_come_from_one_scoring_of_each_document(spark, tmp_p
     found = records(queries.language_id(spark, tmp_path))
     assert any(row["rejected"] and row["score"] > 0 for row in found)
     assert scored.value == len(found) == len(given)
+
+
+def plain_gram_counts(text):
+    points, counts = letters([text])[0].tolist(), Counter()
+    for start in range(len(points)):
+        hashed = 1
+        for reach, point in enumerate(points[start : start + 4]):
+            hashed = (hashed >> 15 ^ hashed ^ point) * 0x9E3779B1 % 2**32
+            if reach or point:
+                counts[hashed >> 16] += 1
+    return sorted(counts.items()), len(points) - points.count(0)
+
+
+def test_a_text_has_the_same_grams_whatever_its_neighbours_are():
+    texts = ["", "", "a", "a", *ODD_TEXTS[1:], "a" * 70_000, prose(random.Random(5), 300, "ru"), ""]
+    buckets, counts, offsets, lengths = language._gram_counts(texts)
+    found = [list(zip(buckets[start:end], counts[start:end])) for start, end in pairwise(offsets)]
+    assert list(zip(found, lengths)) == [plain_gram_counts(text) for text in texts]
+
+
+def test_counting_the_grams_of_a_long_text_takes_little_memory():
+    text = prose(random.Random(6), 50_000)
+    tracemalloc.start()
+    try:
+        language._gram_counts([text])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 48 * len(text)
