stream_alert_changes: find readings and their changes in one shuffle

Symptom: stream_alert_changes wrote and read 71 MB of shuffle for 24 MB of samples.
Evidence: samples were shuffled by host and moment, which only took 1,000,000 rows to 993,334, and then again by host and hour (28 MB) to compare neighbours.
Fix: peak_readings, which sustained_breaches also uses, shuffles by host and hour and merges repeats in the sort that the comparison needs; a bounded list of crowded hours is still combined first, so a flood at one moment fills no task.
Effect: at 1 GB of input CPU 317 -> 320 s, shuffle 0.73 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.31 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 831 -> 624 s, shuffle 4.47 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 328 -> 331 s, shuffle 0.76 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.45 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -14,6 +14,9 @@ from fleetpulse.settings import Thresholds
 ISSUE_TYPES = {"cpu": "High CPU", "memory": "High Memory", "disk": "High Disk"}
 USAGES = [f"{resource}_usage" for resource in ISSUE_TYPES]
 
+# Only this many of the most crowded chunks are broadcast. Any others give the same readings from a larger sort.
+_MAX_CROWDED_CHUNKS = 10_000
+
 
 def threshold_alerts(metrics: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One alert per sample and resource above its warning level, naming the highest level passed."""
@@ -57,9 +60,28 @@ def detect_resource_issues(metrics: DataFrame, thresholds: Thresholds = Threshol
     )
 
 
-def peak_readings(metrics: DataFrame) -> DataFrame:
-    """One reading per host and moment. Samples that disagree count with the highest usage of each resource."""
-    return metrics.groupBy("host_id", "metric_timestamp").agg(*(F.max(usage).alias(usage) for usage in USAGES))
+def peak_readings(metrics: DataFrame, chunk_seconds: int = HOUR) -> DataFrame:
+    """One reading per host and moment. Samples that disagree count with the highest usage of each resource.
+
+    The readings come sorted within each host and `chunk` of time, so a window over those needs no shuffle of its own.
+    """
+    chunk = period_number("metric_timestamp", chunk_seconds).alias("chunk")
+    samples = _combine_floods(metrics.select("host_id", chunk, "metric_timestamp", *USAGES), chunk_seconds)
+    keys = ["host_id", "chunk", "metric_timestamp"]
+    moment = Window.partitionBy(*keys).orderBy("metric_timestamp")
+    peaks = (F.max(usage).over(moment).alias(usage) for usage in USAGES)
+    copies = samples.repartition("host_id", "chunk").select(*keys, *peaks, F.row_number().over(moment).alias("copy"))
+    return copies.where(F.col("copy") == 1).drop("copy")
+
+
+def _combine_floods(samples: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Where a chunk has more than a sample a second, combine those of each moment before they meet in one task."""
+    keys = ["host_id", "chunk"]
+    sizes = samples.groupBy(*keys).count().where(F.col("count") > chunk_seconds)
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(_MAX_CROWDED_CHUNKS))
+    floods = samples.join(crowded, keys, "left_semi").groupBy(*keys, "metric_timestamp")
+    combined = floods.agg(*(F.max(usage).alias(usage) for usage in USAGES))
+    return samples.join(crowded, keys, "left_anti").unionByName(combined)
 
 
 def sustained_breaches(
@@ -77,8 +99,7 @@ def sustained_breaches(
     in_chunk = Window.partitionBy("host_id", "chunk").orderBy("metric_timestamp")
     paused = micros_between(F.lag("metric_timestamp").over(in_chunk), "metric_timestamp") > max_gap * MICROS
     numbered = (
-        peak_readings(metrics)
-        .withColumn("chunk", period_number("metric_timestamp", max(HOUR, max_gap)))
+        peak_readings(metrics, max(HOUR, max_gap))
         .withColumns({"paused": paused, "is_last": F.lead("metric_timestamp").over(in_chunk).isNull()})
         .withColumns({"step": F.row_number().over(in_chunk), "pauses": F.count_if("paused").over(in_chunk)})
     )
@@ -117,7 +138,7 @@ def alert_changes(
 
     Before its first reading a resource is `OK`, unless `starting_levels` has an `alert_level` for it.
     """
-    readings = _turning_points(peak_readings(metrics), thresholds)
+    readings = _turning_points(peak_readings(metrics, HOUR), thresholds)
     previous_usage = _for_resource({resource: F.col(f"previous.{resource}_usage") for resource in ISSUE_TYPES})
     levels = _per_resource(readings, thresholds).select(
         "host_id",
@@ -149,7 +170,7 @@ def _turning_points(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
     in_hour = Window.partitionBy("host_id", "hour").orderBy("metric_timestamp")
     reading_before = F.lag(F.struct(*USAGES)).over(in_hour)
     return (
-        readings.withColumn("hour", period_number("metric_timestamp", HOUR))
+        readings.withColumnRenamed("chunk", "hour")
         .withColumns({"previous": reading_before, "is_last": F.lead("metric_timestamp").over(in_hour).isNull()})
         .where(reduce(operator.or_, crossings, previous.isNull() | is_last))
         .withColumn("hour", F.when(previous.isNotNull() & ~is_last, F.col("hour")))

@@ -1,7 +1,10 @@
 """Comparing Spark's results with DuckDB's, and with each other."""
 
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -39,6 +42,14 @@ def column(result: DataFrame, name: str) -> list:
     return [record[name] for record in records(result)]
 
 
+def shuffled_rows(result: DataFrame) -> list[float]:
+    """Run the query, and tell to three digits how many rows each of its shuffles moved, the last shuffle first."""
+    result.collect()
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan.getvalue())]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
     """Equal rows, repeats included. Doubles may differ by floating-point error."""
     if not ordered:
