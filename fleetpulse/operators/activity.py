@@ -1,13 +1,14 @@
 """Following users and transactions through the logs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import DAY, HOUR, period_number, utc_date
+from fleetpulse.functions.clock import DAY, HOUR, period_number, plus_seconds, utc_date
 from fleetpulse.functions.messages import is_error, is_warning, transaction_id
 from fleetpulse.plans.barrier import computed_once
 from fleetpulse.plans.ordered_text import joined_in_order
 from fleetpulse.plans.runs import as_spans, combine_spans, with_run
+from fleetpulse.plans.spread import spread_by
 
 # 2**14 registers give a standard error of 0.8%. A sketch of few users stays far smaller than that.
 _SKETCH_BITS = 14
@@ -17,33 +18,52 @@ def user_sessions(entries: DataFrame, gap: int = 1800) -> DataFrame:
     """One row per stretch of a user's activity, across hosts, without a pause of more than `gap` seconds.
 
     A service account may never pause, so entries are combined per period of `gap` seconds and then per day before
-    a user's rows meet: by then there is one per day, session and component.
+    a user's rows meet. By then a session is a single row, unless it may run across midnight: such a one has a row
+    per day and component, so that a component of several days counts once.
     """
-    totals = [F.sum("actions").alias("actions"), F.sum("errors").alias("errors"), F.max("last").alias("last")]
+    sums = [F.sum("actions").alias("actions"), F.sum("errors").alias("errors")]
+    last = F.max(F.struct("ended_at", "id", "failed"))
+    totals = [*sums, last["failed"].alias("failed"), last["id"].alias("id")]
     actions = as_spans(entries.where(F.col("user_id").isNotNull()), "log_timestamp").withColumns(
         {
             "actions": F.lit(1),
             "errors": is_error().cast("int"),
-            "last": F.struct("log_timestamp", "id", is_error().alias("failed")),
+            "failed": is_error(),
             "day": period_number("log_timestamp", DAY),
             "period": period_number("log_timestamp", gap),
         }
     )
-    periods = combine_spans(actions, ["user_id", "day", "period", "component"], totals)
-    days = combine_spans(with_run(periods, ["user_id", "day"], gap), ["user_id", "day", "run", "component"], totals)
+    # Rows enter the next two shuffles in the order of these keys, and those of one component and time compress best.
+    periods = actions.groupBy("component", "day", "period", "user_id").agg(
+        F.min("started_at").alias("started_at"), *totals, last["ended_at"].alias("ended_at")
+    )
+    runs = with_run(spread_by(periods, "user_id", "day"), ["user_id", "day"], gap)
+    days = combine_spans(
+        runs.withColumn("open_component", F.when(~_is_whole_session(gap), F.col("component"))),
+        ["user_id", "day", "run", "open_component"],
+        [F.count_distinct("component").alias("components"), *totals],
+    )
     return (
-        with_run(days, ["user_id"], gap)
+        with_run(spread_by(days, "user_id"), ["user_id"], gap)
         .groupBy("user_id", F.col("run").alias("session_start"))
         .agg(
             F.max("ended_at").alias("session_end"),
-            F.sum("actions").alias("actions"),
-            F.sum("errors").alias("errors"),
-            F.count_distinct("component").alias("components"),
-            F.max("last")["failed"].alias("ended_in_error"),
+            *sums,
+            F.greatest(F.max("components"), F.count_distinct("open_component")).alias("components"),
+            last["failed"].alias("ended_in_error"),
         )
     )
 
 
+def _is_whole_session(gap: int) -> Column:
+    """Whether the row's `run` is too far from both ends of its `day` for an entry of another day to join it."""
+    run, day = F.col("run"), F.col("day")
+    starts_inside = period_number(plus_seconds(run, -gap), DAY) == day
+    reaches_next_day = period_number(plus_seconds("ended_at", gap), DAY) > day
+    closing_run = F.max(F.when(reaches_next_day, run)).over(Window.partitionBy("user_id", "day"))
+    return run.isNotNull() & starts_inside & ~run.eqNullSafe(closing_run)
+
+
 def transaction_traces(entries: DataFrame) -> DataFrame:
     """One row per transaction id: when it ran, its route through the components, and how it ended.
 
